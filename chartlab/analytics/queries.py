@@ -17,7 +17,7 @@ from chartlab.analytics import (
 from chartlab.checkpoints import work_folder
 from chartlab.records import responses
 from chartlab.sinks.tables import VersionedTable
-from chartlab.sources.tables import load, load_responses
+from chartlab.sources.tables import load, load_for_parsing, load_responses
 
 
 def slot_holders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +94,7 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_polls_with_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that were lost, doubled or never expected on the way to the topic."""
-    topic = load(spark, data_dir, "topic_messages")
+    topic = load_for_parsing(spark, data_dir, "topic_messages")
     return quality.reconcile(*load_responses(spark, data_dir), topic)
 
 

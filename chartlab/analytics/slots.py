@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chartlab.checkpoints import checkpoint
 from chartlab.operators.ordered import following, previous, rows_before, running
-from chartlab.operators.takeovers import SLOT, holders, reigns
+from chartlab.operators.takeovers import SLOT, holders, with_reign
 from chartlab.records.chart_rows import contest
 
 
@@ -25,8 +25,14 @@ def current_holders(rows: DataFrame) -> DataFrame:
 
 def reign_history(rows: DataFrame) -> DataFrame:
     """Every reign over every slot: whom it ousted, how long it lasted, what it kept and refused."""
+    reigns = (
+        with_reign(contest(rows))
+        .selectExpr(*SLOT, "reign.*", "title = reign.title AS kept")
+        .groupBy(*SLOT, "seq", "title", "seen_at")
+        .agg(F.expr("count_if(kept) AS n_kept"), F.expr("count_if(NOT kept) AS n_refused"))
+    )
     chained = running(
-        checkpoint(reigns(contest(rows))),
+        checkpoint(reigns),
         SLOT,
         ["seq"],
         earlier=rows_before(),

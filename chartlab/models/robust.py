@@ -1,120 +1,160 @@
 """Per-title lines under Huber loss, which stray positions cannot pull far.
 
-The fit is iteratively reweighted least squares. Ordinary titles are shuffled once and iterate
-inside their task, many at a time. A hot title stays spread out, and each of its iterations is a
-partial aggregation. Both run the same loop and differ only in who adds up the weighted sums.
+The fit is iteratively reweighted least squares. Rows are shuffled once, and titles iterate inside
+their task, many at a time. A title too large for that is cut into random pieces. The mean of their
+lines is nearly its own line, and the few remaining iterations are aggregations over all its rows.
 
 Streams are rescaled per title to x, with mean 0 and unit range; a line is (level, tilt) in x.
 """
 
-from collections.abc import Callable
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartlab.checkpoints import cached
-from chartlab.operators.skew import split_hot
+from chartlab.checkpoints import checkpoint
+from chartlab.operators.skew import lookup_stored, repeated_lookup
 
 ROBUST_MODELS = "title string, n_rows bigint, slope double, intercept double, mean_loss double"
 # Residuals up to this many positions count quadratically, larger ones linearly.
 _KNEE = 2.0
-# Once no fitted value moves by more than this share of the knee, the weighted residuals are
-# within that share of a dual solution, and the loss is within twice that share of its minimum.
-_SETTLED = 0.002
+# Once no fitted value moves by more than 0.2% of the knee, the weighted residuals are within that
+# share of a dual solution, and the loss is within twice that share of its minimum.
+_SETTLED = 0.002 * _KNEE
 _ROWS_PER_BUCKET = 20_000
-_SUMS = ["w", "w * x", "w * y", "w * x * x", "w * x * y", "loss"]
 
-# From title numbers and their lines to one row of _SUMS for each.
-Summer = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
+def fit_robust_lines(rows: DataFrame, piece_rows: int = 100_000) -> DataFrame:
+    """Each title's line and mean Huber loss over trainable `rows`, within 0.5% of the least.
 
-def fit_robust_lines(rows: DataFrame) -> DataFrame:
-    """Each title's line and mean Huber loss over trainable `rows`, within 0.5% of the least."""
-    ordinary, hot = split_hot(rows.select("row_seq", "title", "streams", "position"), ["title"])
-    bucket = F.pmod(F.xxhash64("title"), ordinary.count() // _ROWS_PER_BUCKET + 1)
-    models = ordinary.drop("row_seq").groupBy(bucket).applyInPandas(_fit_in_task, ROBUST_MODELS)
-    return models if hot is None else models.unionByName(_fit_across_tasks(hot))
+    No task holds much more than `piece_rows` rows of one title.
+    """
+    points = rows.select("row_seq", "title", "streams", "position")
+    titles = checkpoint(
+        points.groupBy("title").agg(
+            F.count("*").alias("n_rows"),
+            F.avg("streams").alias("centre"),
+            F.expr("coalesce(try_divide(1, double(max(streams)) - min(streams)), 0D) AS scale"),
+        )
+    )
+    total, largest = (size or 0 for size in titles.agg(F.sum("n_rows"), F.max("n_rows")).first())
+    if largest <= piece_rows:
+        return _fit_pieces(points.withColumn("piece", F.lit(0)), total)
+
+    large = titles.where(F.col("n_rows") > piece_rows)
+    piece = F.pmod(F.xxhash64("row_seq"), F.ceil(F.coalesce("n_rows", F.lit(1)) / piece_rows))
+    sized = lookup_stored(points, large.select("title", "n_rows"), ["title"], "left")
+    fitted = checkpoint(_fit_pieces(sized.withColumn("piece", piece), total))
+    averaged = fitted.groupBy("title").agg(
+        F.avg("slope").alias("slope"), F.avg("intercept").alias("intercept")
+    )
+    rough = large.join(averaged, "title").selectExpr(
+        "title",
+        "centre",
+        "scale",
+        "intercept + slope * centre AS level",
+        "coalesce(try_divide(slope, scale), 0D) AS tilt",
+    )
+    return fitted.join(large, "title", "left_anti").unionByName(_refine(points, rough))
+
+
+def _fit_pieces(points: DataFrame, n_rows: int) -> DataFrame:
+    bucket = F.pmod(F.xxhash64("title", "piece"), n_rows // _ROWS_PER_BUCKET + 1)
+    pieces = points.select("title", "piece", "streams", "position")
+    return pieces.groupBy(bucket).applyInPandas(_fit_in_task, ROBUST_MODELS)
 
 
 def _fit_in_task(rows: pd.DataFrame) -> pd.DataFrame:
-    by_title = rows.groupby("title")["streams"]
-    titles = by_title.agg(n_rows="size", centre="mean", low="min", high="max").reset_index()
-    number = by_title.ngroup().to_numpy()
-    x = (rows["streams"].to_numpy() - titles["centre"].to_numpy()[number]) * _scale(titles)[number]
-    y = rows["position"].to_numpy(float)
-
-    def add_up(open_titles: np.ndarray, lines: np.ndarray) -> np.ndarray:
-        nonlocal number, x, y
-        still_open = np.isin(number, open_titles)
-        number, x, y = number[still_open], x[still_open], y[still_open]
-        line = np.searchsorted(open_titles, number)
-        miss = np.abs(y - lines[line, 0] - lines[line, 1] * x)
-        w, near = _KNEE / np.maximum(miss, _KNEE), np.minimum(miss, _KNEE)
-        terms = w, w * x, w * y, w * x * x, w * x * y, near * (miss - near / 2)
-        return np.column_stack([np.bincount(line, term) for term in terms])
-
-    return _reweight(titles, add_up)
-
-
-def _fit_across_tasks(rows: DataFrame) -> DataFrame:
-    """One row per hot title is collected and broadcast; `hot_groups` bounds their number."""
-    spark = rows.sparkSession
-    described = rows.groupBy("title").agg(
-        F.count("*").alias("n_rows"),
-        F.avg("streams").alias("centre"),
-        F.min("streams").alias("low"),
-        F.max("streams").alias("high"),
-    )
-    titles = described.toPandas()
-    scales = titles.assign(number=titles.index, scale=_scale(titles))
-    points = rows.join(F.broadcast(spark.createDataFrame(scales)), "title").selectExpr(
-        "number", "(streams - centre) * scale AS x", "double(position) AS y"
+    streams = rows["streams"].astype(float)
+    by_piece = streams.groupby([rows["title"], rows["piece"]])
+    pieces = by_piece.agg(n_rows="size", centre="mean", low="min", high="max").reset_index()
+    span, centre = (pieces["high"] - pieces["low"]).to_numpy(), pieces["centre"].to_numpy()
+    scale = 1 / np.where(span > 0, span, np.inf)
+    number = by_piece.ngroup().to_numpy()
+    x = (streams.to_numpy() - centre[number]) * scale[number]
+    level, tilt, loss = _reweight(number, x, rows["position"].to_numpy(float))
+    return pieces[["title", "n_rows"]].assign(
+        slope=tilt * scale,
+        intercept=level - tilt * scale * centre,
+        mean_loss=loss / pieces["n_rows"],
     )
-    miss = "abs(y - level - tilt * x)"
-    near = f"least({miss}, {_KNEE}D)"
-    weight = f"{_KNEE}D / greatest({miss}, {_KNEE}D) AS w"
-    loss = f"{near} * ({miss} - {near} / 2) AS loss"
-
-    with cached(points):
-
-        def add_up(open_titles: np.ndarray, lines: np.ndarray) -> np.ndarray:
-            current = pd.DataFrame(lines, columns=["level", "tilt"]).assign(number=open_titles)
-            weighted = points.join(F.broadcast(spark.createDataFrame(current)), "number")
-            sums = weighted.selectExpr("*", weight, loss).groupBy("number")
-            totals = sums.agg(*(F.expr(f"sum({term})") for term in _SUMS)).collect()
-            return np.array(sorted(totals))[:, 1:]
-
-        return spark.createDataFrame(_reweight(titles, add_up), ROBUST_MODELS)
-
-
-def _reweight(titles: pd.DataFrame, add_up: Summer) -> pd.DataFrame:
-    """Iterate until every title has settled, and once more to measure the loss at its line."""
-    lines = np.zeros((len(titles), 2))
-    loss = np.zeros(len(titles))
-    moved = np.full(len(titles), np.inf)
-    open_titles = np.arange(len(titles))
-    while len(open_titles):
-        sums = add_up(open_titles, lines[open_titles])
-        loss[open_titles] = sums[:, -1]
-        unsettled = moved[open_titles] > _SETTLED * _KNEE
-        open_titles, sums = open_titles[unsettled], sums[unsettled]
-        mean_x, mean_y, mean_xx, mean_xy = (sums[:, 1:-1] / sums[:, :1]).T
+
+
+def _reweight(number: np.ndarray, x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The level, tilt and total loss of each group of points with the same `number`.
+
+    A group leaves the loop when its line has settled, or when rounding stops its loss falling.
+    """
+    count = number.max() + 1
+    level, tilt = np.zeros((2, count))
+    loss, moved = np.full((2, count), np.inf)
+    is_open = np.ones(count, bool)
+    while is_open.any():
+        miss = np.abs(y - level[number] - tilt[number] * x)
+        near, w = np.minimum(miss, _KNEE), _KNEE / np.maximum(miss, _KNEE)
+        earlier_loss = loss
+        loss = np.where(is_open, np.bincount(number, near * (miss - near / 2), count), loss)
+        is_open &= (moved > _SETTLED) & (loss < earlier_loss)
+
+        sums = [np.bincount(number, w * term, count)[is_open] for term in (1, x, y, x * x, x * y)]
+        mean_x, mean_y, mean_xx, mean_xy = np.array(sums[1:]) / sums[0]
         variance = mean_xx - mean_x**2
-        tilt = (mean_xy - mean_x * mean_y) / np.where(variance > 0, variance, np.inf)
-        better = np.column_stack([mean_y - tilt * mean_x, tilt])
-        moved[open_titles] = np.abs(better - lines[open_titles]).sum(axis=1)
-        lines[open_titles] = better
-    slope = lines[:, 1] * _scale(titles)
-    return titles[["title", "n_rows"]].assign(
-        slope=slope,
-        intercept=lines[:, 0] - slope * titles["centre"],
-        mean_loss=loss / titles["n_rows"],
+        new_tilt = (mean_xy - mean_x * mean_y) / np.where(variance > 0, variance, np.inf)
+        new_level = mean_y - new_tilt * mean_x
+        moved[is_open] = np.abs(new_level - level[is_open]) + np.abs(new_tilt - tilt[is_open])
+        level[is_open], tilt[is_open] = new_level, new_tilt
+
+        needed = is_open[number]
+        number, x, y = number[needed], x[needed], y[needed]
+    return level, tilt, loss
+
+
+def _refine(points: DataFrame, rough: DataFrame) -> DataFrame:
+    """Continue `_reweight` from the `rough` lines of some titles, one aggregation per step."""
+    unknown = F.lit(np.inf)
+    lines = checkpoint(rough.withColumns({"earlier_loss": unknown, "moved": unknown}))
+    with_line = repeated_lookup(points, lines, ["title"])
+    while lines.where(F.col("moved") > _SETTLED).count():
+        lines = checkpoint(_improve(_weighted_means(with_line(lines), lines.columns)))
+    return _weighted_means(with_line(lines), lines.columns).selectExpr(
+        "title",
+        "n_rows",
+        "tilt * scale AS slope",
+        "level - tilt * scale * centre AS intercept",
+        "mean_loss",
+    )
+
+
+def _weighted_means(points: DataFrame, line: list[str]) -> DataFrame:
+    terms = {"x": "x", "y": "y", "xx": "x * x", "xy": "x * y"}
+    return (
+        points.selectExpr(*line, "(streams - centre) * scale AS x", "double(position) AS y")
+        .selectExpr("*", "abs(y - level - tilt * x) AS miss")
+        .withColumn("near", F.least("miss", F.lit(_KNEE)))
+        .withColumn("w", _KNEE / F.greatest("miss", F.lit(_KNEE)))
+        .groupBy(*line)
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.expr("avg(near * (miss - near / 2)) AS mean_loss"),
+            *(F.expr(f"sum(w * {term}) / sum(w) AS mean_{name}") for name, term in terms.items()),
+        )
     )
 
 
-def _scale(titles: pd.DataFrame) -> np.ndarray:
-    """One over each title's range of streams; 0 if they are constant."""
-    span = titles["high"].to_numpy(float) - titles["low"].to_numpy(float)
-    return 1 / np.where(span > 0, span, np.inf)
+def _improve(means: DataFrame) -> DataFrame:
+    tilt = "if(variance > 0, (mean_xy - mean_x * mean_y) / variance, 0D)"
+    step = "abs(new_level - level) + abs(new_tilt - tilt)"
+    return (
+        means.withColumn("variance", F.expr("mean_xx - mean_x * mean_x"))
+        .withColumn("new_tilt", F.expr(tilt))
+        .withColumn("new_level", F.expr("mean_y - new_tilt * mean_x"))
+        .selectExpr(
+            "title",
+            "centre",
+            "scale",
+            "new_level AS level",
+            "new_tilt AS tilt",
+            "mean_loss AS earlier_loss",
+            f"if(mean_loss < earlier_loss, {step}, 0D) AS moved",
+        )
+    )

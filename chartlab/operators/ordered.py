@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chartlab.checkpoints import checkpoint
-from chartlab.operators.skew import group_hash, split_hot
+from chartlab.operators.skew import split_hot
 
 
 class Running(NamedTuple):
@@ -138,10 +138,11 @@ def _in_blocks(
     rows: DataFrame, keys: list[str], order: list[Column], columns: dict[str, Running]
 ) -> DataFrame:
     # Range bounds differ from run to run; the checkpoint fixes the blocks for both readers.
+    # As a struct, a group's key joins even if it holds nulls or has no columns.
     blocks = checkpoint(
-        rows.withColumn("_group", group_hash(keys))
-        .repartitionByRange("_group", *order)
-        .withColumn("_block", F.spark_partition_id())
+        rows.repartitionByRange(*keys, *order).withColumns(
+            {"_group": F.struct(F.lit(0), *keys), "_block": F.spark_partition_id()}
+        )
     )
     values = {name: F.expr(each.value) for name, each in columns.items()}
     across = Window.partitionBy("_group").orderBy("_block")

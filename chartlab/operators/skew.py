@@ -4,10 +4,12 @@ A group is hot if it has more rows than an average shuffle partition and is larg
 worth splitting. `spark.chartlab.hotGroupRows` replaces that rule with a fixed number of rows.
 """
 
+import math
 import re
 from collections.abc import Callable
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,41 +17,40 @@ from chartlab.checkpoints import checkpoint
 
 HOT_GROUP_ROWS = "spark.chartlab.hotGroupRows"
 _SMALLEST_HOT_GROUP = 50_000
-_MOST_HOT_GROUPS = 200_000
 _PIECES_PER_PARTITION = 4
 
 
-def group_hash(keys: list[str]) -> Column:
-    """A fixed-width stand-in for a group's key, which may be long, null or absent."""
-    return F.xxhash64(F.lit(0), *keys)
+class HotGroups(NamedTuple):
+    """The test for a row of a hot group, and how many pieces make the largest one harmless."""
 
+    is_hot: Column
+    pieces: int
 
-def hot_groups(rows: DataFrame, keys: list[str]) -> DataFrame | None:
-    """The hash (`_hot`) of each hot group and the `_pieces` to cut it in; None if there is none.
 
-    A hot group holds more than 1 / _MOST_HOT_GROUPS of the rows, which bounds the result to a
-    few megabytes, so it comes marked for broadcast.
+def hot_groups(rows: DataFrame, keys: list[str]) -> HotGroups | None:
+    """The hot groups among `rows`, found by one count of their hashed keys; None if there is none.
+
+    Fewer groups than there are shuffle partitions can outweigh an average partition, so only
+    that many counts are fetched, along with the total.
     """
-    sizes = rows.groupBy(group_hash(keys).alias("_hot")).count()
-    total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
-    if not total:
-        return None
     conf = rows.sparkSession.conf
-    usual = max(_SMALLEST_HOT_GROUP, total // int(conf.get("spark.sql.shuffle.partitions")))
-    limit = max(int(conf.get(HOT_GROUP_ROWS, str(usual))), total // _MOST_HOT_GROUPS, 1)
-    if largest <= limit:
+    partitions = int(conf.get("spark.sql.shuffle.partitions"))
+    key_hash = f"xxhash64({', '.join(keys)})"
+    counts = rows.selectExpr(f"{key_hash} AS key_hash").rollup("key_hash").count()
+    sizes = dict(counts.orderBy(F.desc("count")).take(partitions + 1))
+    usual = max(_SMALLEST_HOT_GROUP, sizes.pop(None, 0) // partitions)
+    limit = max(int(conf.get(HOT_GROUP_ROWS, str(usual))), 1)
+    hot = [f"{group}L" for group, size in sizes.items() if size > limit]
+    if not hot:
         return None
-    pieces = F.ceil(F.col("count") / limit * _PIECES_PER_PARTITION).alias("_pieces")
-    return F.broadcast(checkpoint(sizes.where(F.col("count") > limit).select("_hot", pieces)))
+    pieces = _PIECES_PER_PARTITION * min(math.ceil(max(sizes.values()) / limit), partitions)
+    return HotGroups(F.expr(f"{key_hash} IN ({', '.join(hot)})"), pieces)
 
 
 def split_hot(rows: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary groups, and those of hot groups if there are any."""
     hot = hot_groups(rows, keys)
-    if hot is None:
-        return rows, None
-    is_hot = group_hash(keys) == F.col("_hot")
-    return rows.join(hot, is_hot, "left_anti"), rows.join(hot, is_hot, "left_semi")
+    return (rows, None) if hot is None else (rows.where(~hot.is_hot), rows.where(hot.is_hot))
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
@@ -74,35 +75,51 @@ def repeated_lookup(
     rows: DataFrame, like: DataFrame, keys: list[str], how: str = "inner"
 ) -> Callable[[DataFrame], DataFrame]:
     """Prepare `lookup` once for a series of tables, none of them larger than `like`."""
-    if _fits_broadcast(like):
+    if like.selectExpr(_total_bytes(like)).first()[0] <= _broadcast_limit(like.sparkSession):
         return lambda table: rows.join(F.broadcast(table), keys, how)
+    return _salted_lookup(rows, keys, how)
+
+
+def matching(table: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of a large stored `table` whose key occurs in `batch`.
+
+    The batch's range of the first key is pushed into the scan, which then skips the files and
+    row groups outside it. A batch with few keys also spares the table a shuffle.
+    """
+    wanted = checkpoint(batch.select(*keys).distinct())
+    extent = [f"min({keys[0]})", f"max({keys[0]})", _total_bytes(wanted)]
+    low, high, size = wanted.selectExpr(*extent).first()
+    in_range = table.where(F.col(keys[0]).between(low, high))
+    if size <= _broadcast_limit(batch.sparkSession):
+        return in_range.join(F.broadcast(wanted), keys, "left_semi")
+    return _salted_lookup(in_range, keys, "left_semi")(wanted)
+
+
+def _salted_lookup(rows: DataFrame, keys: list[str], how: str) -> Callable[[DataFrame], DataFrame]:
+    """The hint keeps Spark from broadcasting, on a low estimate, what was measured as too large."""
     hot = hot_groups(rows, keys)
     if hot is None:
-        return lambda table: rows.join(table, keys, how)
+        return lambda table: rows.join(table.hint("merge"), keys, how)
+    pieces = F.when(hot.is_hot, hot.pieces).otherwise(1).cast("bigint")
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), pieces))
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(hot, group_hash(keys) == F.col("_hot"), "left")
-        return marked.select(*side.columns, salt.alias("_salt"))
+    def join(table: DataFrame) -> DataFrame:
+        copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+        return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
-    pieces = F.coalesce("_pieces", F.lit(1))
-    spread = salted(rows, F.pmod(F.xxhash64(*rows.columns), pieces))
-    every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
-    return lambda table: spread.join(salted(table, every_salt), [*keys, "_salt"], how).drop("_salt")
+    return join
 
 
-def matching(table: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
-    """The rows of a large `table` whose key occurs in `batch`; a small batch spares the shuffle."""
-    return lookup(table, batch.select(*keys).distinct(), keys, "left_semi")
+def _broadcast_limit(spark: SparkSession) -> int:
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return int(number) * 1024 ** " kmgtp".index(unit or " ")
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
-    setting = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    limit = int(number) * 1024 ** " kmgtp".index(unit or " ")
-    if limit < 0:
-        return False
-    row_bytes = " + ".join(_bytes(f"`{field.name}`", field.dataType) for field in table.schema)
-    return table.selectExpr(f"coalesce(sum(8 + {row_bytes}), 0)").first()[0] <= limit
+def _total_bytes(table: DataFrame) -> str:
+    """SQL for the size of a whole table in memory."""
+    fields = " + ".join(_bytes(f"`{field.name}`", field.dataType) for field in table.schema)
+    return f"coalesce(sum(8L + {fields}), 0)"
 
 
 def _bytes(path: str, kind: T.DataType) -> str:

@@ -6,73 +6,64 @@ than the last takeover's. Rows of the holding title do not move that time, so th
 be the newest row: A at 1, A at 5, B at 3 ends with B.
 
 A contest is a DataFrame with the non-null columns chart_id, position, seq (arrival order), title
-and seen_at (in whole seconds).
+and seen_at (in whole seconds). To continue an earlier contest, pass its holders as `sitting`:
+one row per slot with the contest's columns other than `seq`.
+
+Each decision depends on the last, which no window function expresses, so sorted partitions
+stream through a loop that remembers one holder. A hot slot is first cut into ranges of `seq`, and
+parallel tasks set aside the rows that provably cannot take over. What remains depends on the
+seconds that a range spans, about two rows for each, and not on its number of rows.
 """
 
 import math
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chartlab.checkpoints import checkpoint
 from chartlab.operators.ordered import as_of
-from chartlab.operators.skew import split_hot
+from chartlab.operators.skew import hot_groups
 
 SLOT = ["chart_id", "position"]
-CONTEST = [*SLOT, "seq", "title", "seen_at"]
-# The `seq` with which a sitting holder enters a contest that continues an earlier one.
+_REIGN = ["seq", "title", "seen_at"]
+CONTEST = [*SLOT, *_REIGN]
+# The `seq` with which a sitting holder enters a contest.
 BEFORE_ANY_ROW = -(2**63)
 
 Batches = Iterator[pa.RecordBatch]
 
 
-def takeovers(contest: DataFrame) -> DataFrame:
-    """The rows that take their slot over, with all their columns.
-
-    Each decision depends on the last, which no window function expresses, so sorted partitions
-    stream through a loop that remembers one holder. A hot slot is first cut into ranges of `seq`,
-    and parallel tasks set aside the rows that provably cannot take over. What remains depends on
-    the seconds that a range spans, about two rows for each, and not on its number of rows.
-    """
-    rows, hot = split_hot(contest, SLOT)
-    if hot is not None:
-        rows = rows.unionByName(_in_order(hot.repartitionByRange(*SLOT, "seq"), possible_winners))
-    return _in_order(rows.repartition(*SLOT), winners)
+def takeovers(contest: DataFrame, sitting: DataFrame | None = None) -> DataFrame:
+    """The rows that take their slot over, with all their columns."""
+    rows, hot = _entrants(contest, sitting)
+    return _by_slot(rows if hot is None else rows.unionByName(_narrowed(hot)), winners)
 
 
 def holders(contest: DataFrame) -> DataFrame:
     """One row per slot with its last takeover, as the struct `holder` of seq, title and seen_at."""
-    last = F.max(F.struct("seq", "title", "seen_at")).alias("holder")
+    last = F.max(F.struct(*_REIGN)).alias("holder")
     return takeovers(contest.select(*CONTEST)).groupBy(*SLOT).agg(last)
 
 
-def reigns(contest: DataFrame) -> DataFrame:
-    """One row per takeover, with the rows up to the next one counted in n_kept and n_refused."""
-    rows = contest.select(*CONTEST)
-    starts = takeovers(rows).select(*SLOT, "seq", F.struct("seq", "title", "seen_at").alias("reign"))
-    return (
-        as_of(rows.drop("seen_at"), checkpoint(starts), SLOT, "seq", "reign")
-        .groupBy(*SLOT, "reign")
-        .agg(
-            F.expr("count_if(title = reign.title) AS n_kept"),
-            F.expr("count_if(title <> reign.title) AS n_refused"),
-        )
-        .select(*SLOT, "reign.*", "n_kept", "n_refused")
-    )
+def with_reign(contest: DataFrame, sitting: DataFrame | None = None) -> DataFrame:
+    """Add `reign`: the seq, title and seen_at of the last takeover up to and including each row."""
+    rows, hot = _entrants(contest, sitting)
+    reign = F.struct(*_REIGN).alias("reign")
+    judged = _by_slot(rows, _add_reigns, rows.select("*", reign).schema)
+    if hot is None:
+        return judged
+    starts = checkpoint(_by_slot(_narrowed(hot), winners).select(*SLOT, "seq", reign))
+    return judged.unionByName(as_of(hot, starts, SLOT, "seq", "reign"))
 
 
 def winners(batches: Batches) -> Batches:
     """The takeovers among sorted rows that hold whole slots."""
-    current = holder = since = None
-    for batch in batches:
-        kept = []
-        for index, (slot, title, time) in enumerate(_bids(batch)):
-            if slot != current or (title != holder and time > since):
-                current, holder, since = slot, title, time
-                kept.append(index)
-        yield batch.take(pa.array(kept, "int64"))
+    for batch, places in _takeover_places(batches):
+        yield batch.take(places)
 
 
 def possible_winners(batches: Batches) -> Batches:
@@ -83,8 +74,8 @@ def possible_winners(batches: Batches) -> Batches:
     """
     current = last_title = own_floor = other_floor = None
     for batch in batches:
-        kept = []
-        for index, (slot, title, time) in enumerate(_bids(batch)):
+        places = []
+        for place, (slot, title, time) in enumerate(_bids(batch)):
             if slot != current:
                 own_floor = -math.inf
             elif time <= (other_floor if title == last_title else own_floor):
@@ -92,12 +83,51 @@ def possible_winners(batches: Batches) -> Batches:
             elif title != last_title:
                 own_floor = min(other_floor, time)
             current, last_title, other_floor = slot, title, time
-            kept.append(index)
-        yield batch.take(pa.array(kept, "int64"))
+            places.append(place)
+        yield batch.take(np.array(places, np.int64))
+
+
+def _entrants(contest: DataFrame, sitting: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
+    """The rows and sitting holders of ordinary slots, and those of hot slots if there are any."""
+    hot = hot_groups(contest, SLOT)
+    if sitting is not None:
+        contest = contest.unionByName(sitting.withColumn("seq", F.lit(BEFORE_ANY_ROW)))
+    if hot is None:
+        return contest, None
+    return contest.where(~hot.is_hot), contest.where(hot.is_hot)
 
 
-def _in_order(rows: DataFrame, choose: Callable[[Batches], Batches]) -> DataFrame:
-    return rows.sortWithinPartitions(*SLOT, "seq").mapInArrow(choose, rows.schema)
+def _by_slot(
+    rows: DataFrame, judge: Callable[[Batches], Batches], schema: StructType | None = None
+) -> DataFrame:
+    in_order = rows.repartition(*SLOT).sortWithinPartitions(*SLOT, "seq")
+    return in_order.mapInArrow(judge, schema or rows.schema)
+
+
+def _narrowed(hot: DataFrame) -> DataFrame:
+    in_ranges = hot.repartitionByRange(*SLOT, "seq").sortWithinPartitions(*SLOT, "seq")
+    return in_ranges.mapInArrow(possible_winners, hot.schema)
+
+
+def _takeover_places(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    current = holder = since = None
+    for batch in batches:
+        places = []
+        for place, (slot, title, time) in enumerate(_bids(batch)):
+            if slot != current or (title != holder and time > since):
+                current, holder, since = slot, title, time
+                places.append(place)
+        yield batch, np.array(places, np.int64)
+
+
+def _add_reigns(batches: Batches) -> Batches:
+    carried_over = []
+    for batch, places in _takeover_places(batches):
+        begun = batch.select(_REIGN).take(places).to_struct_array()
+        reigns = pa.concat_arrays([*carried_over, begun])
+        yet_to_begin = len(places) - np.searchsorted(places, np.arange(len(batch)), "right")
+        yield batch.append_column("reign", reigns.take(len(reigns) - 1 - yet_to_begin))
+        carried_over = [reigns[-1:]]
 
 
 def _bids(batch: pa.RecordBatch) -> Iterator[tuple[tuple[int, int], str, int]]:

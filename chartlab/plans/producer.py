@@ -34,7 +34,7 @@ class Producer:
     def __init__(self, spark: SparkSession, output: str, topic: str | None = None):
         self._output = output
         self._outbox = BatchTable(spark, f"{output}/outbox", _OUTBOX)
-        self.topic = open_topic(spark, topic or f"{output}/messages")
+        self.topic = open_topic(spark, topic or f"{output}/messages", owner=output)
         self.quarantine = BatchTable(spark, f"{output}/quarantine", _UNPUBLISHED)
 
     def publish(self, playlists: DataFrame, videos: DataFrame) -> None:

@@ -18,7 +18,7 @@ from chartlab.records import messages
 from chartlab.schemas import RECORD_FIELDS
 from chartlab.sinks.files import replace_chart_csv, replace_record_report
 from chartlab.sources.replay import replay
-from chartlab.sources.tables import load, load_responses, stream_table
+from chartlab.sources.tables import load, load_for_parsing, load_responses, stream_table
 
 
 def publish_chart_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,14 +48,14 @@ def publish_on_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_and_index_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One prediction document per title of the CSV chart files."""
     trainer = Trainer(spark, work_folder(spark, "training"))
-    trainer.train_on_csv(load(spark, data_dir, "chart_csv_lines"))
+    trainer.train_on_csv(load_for_parsing(spark, data_dir, "chart_csv_lines"))
     return trainer.index.read().select("title", *DOCUMENT)
 
 
 def train_and_report_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number, line and R-squared of each title of the CSV chart files."""
     reporter = FitReporter(spark, work_folder(spark, "fit-report"))
-    reporter.run(load(spark, data_dir, "chart_csv_lines"))
+    reporter.run(load_for_parsing(spark, data_dir, "chart_csv_lines"))
     return reporter.models.read().select("title", "title_indexed", *SUMMARY)
 
 
@@ -90,7 +90,7 @@ def responses_to_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def import_chart_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the CSV chart files, typed if it was accepted."""
-    lines = load(spark, data_dir, "chart_csv_lines")
+    lines = load_for_parsing(spark, data_dir, "chart_csv_lines")
     table, quarantine = loading.import_csv(lines, work_folder(spark, "import"))
     accepted = table.selectExpr(
         "row_seq AS line_id", "chart_id AS file_id", "true AS accepted", *RECORD_FIELDS
@@ -113,19 +113,21 @@ def record_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed chart rows rebuilt from the retained topic, with the producer's own clock."""
-    return loading.backfill(load(spark, data_dir, "topic_messages"), work_folder(spark, "backfill"))
+    topic = load_for_parsing(spark, data_dir, "topic_messages")
+    return loading.backfill(topic, work_folder(spark, "backfill"))
 
 
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message that ingest cannot take, with its reason."""
-    topic = load(spark, data_dir, "topic_messages")
+    topic = load_for_parsing(spark, data_dir, "topic_messages")
     stored = loading.quarantine_bad_messages(topic, work_folder(spark, "quarantine"))
     return stored.select("msg_offset", "chart_id", "reason", "field_name", messages.n_bytes())
 
 
 def merge_messages_into_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table with the replayed topic upserted into it."""
-    rows, topic = load(spark, data_dir, "chart_rows"), load(spark, data_dir, "topic_messages")
+    rows = load(spark, data_dir, "chart_rows")
+    topic = load_for_parsing(spark, data_dir, "topic_messages")
     merged = loading.merge_messages(rows, topic, work_folder(spark, "merged"))
     former_seq = "if(outcome = 'inserted', NULL, row_seq) AS row_seq"
     shown = merged.selectExpr(former_seq, "msg_offset", "outcome", "chart_id", *RECORD_FIELDS)
@@ -134,7 +136,7 @@ def merge_messages_into_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def typed_sink_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw records in the document sink's declared fields, with the values beyond 32 bits named."""
-    topic = load(spark, data_dir, "topic_messages")
+    topic = load_for_parsing(spark, data_dir, "topic_messages")
     return loading.index_documents(topic, work_folder(spark, "documents"))
 
 

@@ -20,6 +20,7 @@ DOCUMENT = ["position", "prediction", "artist", "likes", "streams", "datetime"]
 _DOCUMENT_TYPES = """
     position int, prediction double, artist string, likes bigint, streams bigint, datetime string
 """
+_INDEXED = f"run_no int, title string, {_DOCUMENT_TYPES}"
 _SCORED_LINES = """
     line_id bigint, title string, features array<double>, position int, prediction double
 """
@@ -34,9 +35,7 @@ class Trainer:
 
     def __init__(self, spark: SparkSession, output: str, index: str | None = None):
         self.models = VersionedTable(spark, f"{output}/models", lines.MODELS)
-        self.index = open_index(
-            spark, index or f"{output}/predictions", f"run_no int, title string, {_DOCUMENT_TYPES}"
-        )
+        self.index = open_index(spark, index or f"{output}/predictions", _INDEXED, owner=output)
         self.quarantine = _line_quarantine(spark, output)
 
     def train(self, rows: DataFrame, arrival: Column) -> int:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from chartlab.functions.text import first_reason
 from chartlab.functions.times import read_time
+from chartlab.operators.columns import with_column_once
 from chartlab.operators.takeovers import CONTEST
 
 LAST_POSITION = 100
@@ -22,7 +23,7 @@ _FAULTS = {
 
 def with_time(rows: DataFrame) -> DataFrame:
     """Add `seen_at` and its date `chart_day`, both null where `date_time` is unreadable."""
-    timed = rows.withColumn("seen_at", read_time(F.col("date_time")))
+    timed = with_column_once(rows, "seen_at", read_time(F.col("date_time")))
     return timed.withColumn("chart_day", F.expr("date(seen_at)"))
 
 

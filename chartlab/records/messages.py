@@ -46,7 +46,9 @@ def decode(messages: DataFrame) -> DataFrame:
     and bad_field. `dateTime` and unknown members never make a message bad.
     """
     parsed = with_column_once(messages, "json", json_object(value_text(), _MEMBERS))
-    missing = {name: f"string(json.{name}) IS NULL" for name in REQUIRED}
+    missing = {name: f"json.{name} IS NULL" for name in REQUIRED}
+    for name in ("title", "artist"):
+        missing[name] += f" OR is_variant_null(json.{name})"
     record = F.struct(
         *(whole_number(F.col(f"json.{name}")).alias(name) for name in NUMBERS),
         json_string(F.col("json.dateTime")).alias("date_time"),

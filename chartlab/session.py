@@ -12,16 +12,30 @@ _LOCAL_DISK_CHECKPOINTS = {
     "spark.sql.streaming.checkpointFileManagerClass": "org.apache.spark.sql.execution.streaming"
     ".checkpointing.FileSystemBasedCheckpointFileManager",
 }
+_ROCKSDB_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming"
+    ".state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def job_session(name: str) -> SparkSession:
     """The session of a submitted job; master and sizing are left to `spark-submit`."""
-    return (
+    spark = (
         SparkSession.builder.appName(f"chartlab {name}")
         .config("spark.ui.enabled", "false")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
+    keep_state_on_disk(spark)
+    return spark
+
+
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Keep streaming state, which grows with the data, off the heap, unless a store is chosen."""
+    for key, value in _ROCKSDB_STATE.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
 
 
 def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:

@@ -26,10 +26,12 @@ class ConnectorSink:
         writer.mode("append").save(self.target)
 
 
-def open_index(spark: SparkSession, location: str, schema: str) -> BatchTable | ConnectorSink:
+def open_index(
+    spark: SparkSession, location: str, schema: str, owner: str | None = None
+) -> BatchTable | ConnectorSink:
     """The index in a folder, or at `connector:FORMAT:TARGET?option=value&...`."""
     if not location.startswith(_CONNECTOR):
-        return BatchTable(spark, location, schema)
+        return BatchTable(spark, location, schema, owner)
     address, _, options = location.removeprefix(_CONNECTOR).partition("?")
     name, _, target = address.partition(":")
     return ConnectorSink(name, target, dict(parse_qsl(options)), StructType.fromDDL(schema).names)

@@ -34,23 +34,36 @@ class Folder:
 
     def numbers(self, kind: str) -> list[int]:
         """The numbers of the finished parts of a kind, ascending."""
-        found = self._files.globStatus(self._hadoop_path(f"{self.path}/{kind}=*")) or []
-        names = (re.fullmatch(r"\w+=(-?\d+)", each.getPath().getName()) for each in found)
+        names = (re.fullmatch(r"\w+=(-?\d+)", name) for name in self._names(f"{kind}=*"))
         return sorted(int(name[1]) for name in names if name)
 
     def commit(self, kind: str, number: int, write: Callable[[str], None]) -> None:
         """Have `write` fill a hidden folder, then publish that as a part."""
         staging = f"{self.path}/_staging-{uuid.uuid4().hex}"
-        target = self._hadoop_path(self.part(kind, number))
         try:
             write(staging)
-            taken = self._files.exists(target)
-            if taken or not self._files.rename(self._hadoop_path(staging), target):
-                raise RuntimeError(f"cannot publish {target}; is another job writing there?")
+            self.move_in(staging, kind, number)
         finally:
             self._files.delete(self._hadoop_path(staging), True)
         self._written.add((kind, number))
 
+    def move_in(self, finished: str, kind: str, number: int) -> None:
+        """Publish a finished folder as a part that does not exist yet."""
+        target = self._hadoop_path(self.part(kind, number))
+        taken = self._files.exists(target)
+        if taken or not self._files.rename(self._hadoop_path(finished), target):
+            raise RuntimeError(f"cannot publish {target}; is another job writing there?")
+
+    def claim(self, owner: str) -> None:
+        """Mark the folder as written by the job whose output folder is `owner`, or refuse.
+
+        A second job would take the first one's batches for its own and skip its writes.
+        """
+        mark = f"_owner-{uuid.uuid5(uuid.NAMESPACE_URL, owner.rstrip('/'))}"
+        if set(self._names("_owner-*")) - {mark}:
+            raise RuntimeError(f"{self.path} is written by another job than the one in {owner}")
+        self._files.mkdirs(self._hadoop_path(f"{self.path}/{mark}"))
+
     def add_version(self, write: Callable[[str], None]) -> int:
         """Commit the next `version`, counted from 1; the one before stays for its readers."""
         version = max(self.numbers("version"), default=0) + 1
@@ -63,3 +76,7 @@ class Folder:
         for part in [each for each in self._written if each[0] == kind and each[1] < below]:
             self._files.delete(self._hadoop_path(self.part(*part)), True)
             self._written.remove(part)
+
+    def _names(self, pattern: str) -> list[str]:
+        found = self._files.globStatus(self._hadoop_path(f"{self.path}/{pattern}")) or []
+        return [each.getPath().getName() for each in found]

@@ -38,7 +38,16 @@ class VersionedTable(_Table):
 
 
 class BatchTable(_Table):
-    """An append-only table of `batch=N` folders; a batch that comes again is ignored."""
+    """An append-only table of `batch=N` folders; a batch that comes again is ignored.
+
+    A job that is given the table's location passes its output folder as `owner`, so that the
+    batches of two jobs are never mistaken for each other.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, owner: str | None = None):
+        super().__init__(spark, path, schema)
+        if owner and not path.startswith(f"{owner}/"):
+            self._folder.claim(owner)
 
     def batches(self) -> list[int]:
         """The numbers of the stored batches, ascending."""

@@ -1,54 +1,73 @@
 """Feeding stored history to a streaming job, to build or rebuild its tables."""
 
 from collections.abc import Callable
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chartlab.checkpoints import work_folder
+from chartlab.session import keep_state_on_disk
+from chartlab.sinks.folders import Folder
+from chartlab.sources.tables import spread, stream_files
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _LEAST_ROWS_PER_PARTITION = 25_000
+_MOST_HEAP_STATE_ROWS_PER_PARTITION = 500_000
 
 
 def replay(start: Callable[..., StreamingQuery], *tables: DataFrame, batches: int = 3) -> None:
-    """Run a streaming job over whole tables, cut into `batches` slices of similar size.
+    """Run a streaming job over whole stored tables, cut into `batches` slices of similar size.
 
     A table's first column holds its arrival order. `start` gets one stream per table and must
     stop when its input is used up. It is called again for every slice and resumes from its
     checkpoint, so no batch is larger than a slice or sees half of one.
     """
-    sizes, slices = zip(*(_cut(table, batches) for table in tables))
-    spark = _session_for(tables[0].sparkSession, sum(sizes))
-    landings = [work_folder(spark, "replay") for _ in tables]
-    for arrivals in zip(*slices):
-        streams = []
-        for rows, landing in zip(arrivals, landings):
-            rows.write.mode("append").parquet(landing)
-            streams.append(spark.readStream.schema(rows.schema).parquet(landing))
+    feeds = [_Feed(table, batches) for table in tables]
+    spark = _session_for(tables[0].sparkSession, sum(feed.n_rows for feed in feeds))
+    streams = [feed.stream(spark) for feed in feeds]
+    for number in range(batches):
+        for feed in feeds:
+            feed.release(number)
         start(*streams).awaitTermination()
 
 
-def _cut(table: DataFrame, count: int) -> tuple[int, list[DataFrame]]:
-    """The table's number of rows, and its slices."""
-    order = table.columns[0]
-    quantiles = F.percentile_approx(order, [step / count for step in range(count)], 100)
-    size, starts = table.agg(F.count("*"), quantiles).first()
-    reached = ["true", *(f"{order} >= {start}" for start in (starts or [0] * count)[1:]), "false"]
-    return size, [table.where(f"{this} AND NOT ({later})") for this, later in pairwise(reached)]
+class _Feed:
+    """A table that is sliced in one pass; the slices then land in a folder one by one."""
+
+    def __init__(self, table: DataFrame, slices: int):
+        spark, order = table.sparkSession, table.columns[0]
+        folder = work_folder(spark, "replay")
+        self._waiting = Folder(spark, f"{folder}/waiting")
+        self._landed = Folder(spark, f"{folder}/landed")
+        self._schema = table.schema
+        quantiles = F.percentile_approx(order, [step / slices for step in range(slices)], 100)
+        self.n_rows, starts = table.agg(F.count("*"), quantiles).first()
+        passed = [f"int({order} >= {start})" for start in (starts or [])[1:]]
+        sliced = spread(table).selectExpr("*", f"{' + '.join(passed) or 0} AS slice")
+        sliced.write.partitionBy("slice").parquet(self._waiting.path)
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        return stream_files(spark, self._landed.path, self._schema)
+
+    def release(self, number: int) -> None:
+        if number in self._waiting.numbers("slice"):
+            self._landed.move_in(self._waiting.part("slice", number), "slice", number)
 
 
 def _session_for(spark: SparkSession, n_rows: int) -> SparkSession:
-    """A copy of the session with no more shuffle partitions than the history can fill.
+    """A copy of the session, with its state store sized for a history of `n_rows`.
 
-    Adaptive execution does not merge state partitions, and each writes files in every batch.
+    Adaptive execution does not merge state partitions, and each writes files in every batch, so
+    there are no more of them than the history can fill.
     """
     sized = spark.newSession()
-    for key, value in spark.conf.getAll.items():
-        if spark.conf.isModifiable(key):
+    inherited = sized.conf.getAll
+    for key, value in spark.conf.getAll.items() - inherited.items():
+        if spark.conf.isModifiable(key) or key.startswith("spark.chartlab."):
             sized.conf.set(key, value)
-    useful = n_rows // _LEAST_ROWS_PER_PARTITION + 1
-    sized.conf.set(_PARTITIONS, min(useful, int(spark.conf.get(_PARTITIONS))))
+    partitions = min(n_rows // _LEAST_ROWS_PER_PARTITION + 1, int(spark.conf.get(_PARTITIONS)))
+    sized.conf.set(_PARTITIONS, partitions)
+    if n_rows > partitions * _MOST_HEAP_STATE_ROWS_PER_PARTITION:
+        keep_state_on_disk(sized)
     return sized

@@ -1,6 +1,7 @@
 """Input tables, read with their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from chartlab import schemas
 from chartlab.sinks.folders import Folder
@@ -11,15 +12,26 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[table]).parquet(f"{data_dir}/{table}.parquet")
 
 
+def load_for_parsing(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A table of JSON or CSV text, `spread` because parsing costs far more than reading."""
+    return spread(load(spark, data_dir, table))
+
+
 def load_responses(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The saved playlist responses and video responses of a data folder."""
     return load(spark, data_dir, "playlist_responses"), load(spark, data_dir, "video_responses")
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One table of a data folder as a stream, read in place."""
+    """One table of a data folder as a stream, read in place and spread like a scan."""
     # A stream takes a single file only if its path is a pattern, which the braces make it.
-    return spark.readStream.schema(schemas.TABLES[table]).parquet(f"{data_dir}/{{{table}}}.parquet")
+    rows = spark.readStream.schema(schemas.TABLES[table]).parquet(f"{data_dir}/{{{table}}}.parquet")
+    return rows if _fills_cluster(load(spark, data_dir, table)) else rows.repartition(rows[0])
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Share out, by its first column, a scan that has too few splits to keep all cores busy."""
+    return scan if _fills_cluster(scan) else scan.repartition(scan[0])
 
 
 def read_files(spark: SparkSession, path: str, schema: str, form: str = "parquet") -> DataFrame:
@@ -28,7 +40,9 @@ def read_files(spark: SparkSession, path: str, schema: str, form: str = "parquet
     return reader.option("recursiveFileLookup", True).load(current_version(spark, path))
 
 
-def stream_files(spark: SparkSession, path: str, schema: str, form: str = "parquet") -> DataFrame:
+def stream_files(
+    spark: SparkSession, path: str, schema: StructType | str, form: str = "parquet"
+) -> DataFrame:
     """The files that land in a folder, as a stream; a batch takes all that are new."""
     Folder(spark, path).create()
     reader = spark.readStream.format(form).schema(schema).option("mode", "FAILFAST")
@@ -40,3 +54,7 @@ def current_version(spark: SparkSession, path: str) -> str:
     folder = Folder(spark, path)
     versions = folder.numbers("version")
     return folder.part("version", versions[-1]) if versions else path
+
+
+def _fills_cluster(scan: DataFrame) -> bool:
+    return scan.rdd.getNumPartitions() > scan.sparkSession.sparkContext.defaultParallelism

@@ -15,12 +15,12 @@ from chartlab.sources.tables import read_files, stream_files
 
 
 class FolderTopic:
-    """A topic kept as files. Each batch is published exactly once."""
+    """A topic kept as files. It has one publisher, its `owner`, and gets each batch once."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, owner: str | None = None):
         self._spark = spark
         self._path = path
-        self._log = BatchTable(spark, path, f"{schemas.MESSAGES}, source_id bigint")
+        self._log = BatchTable(spark, path, f"{schemas.MESSAGES}, source_id bigint", owner)
 
     def read(self) -> DataFrame:
         """All retained messages."""
@@ -80,11 +80,11 @@ class KafkaTopic:
 Topic = FolderTopic | KafkaTopic
 
 
-def open_topic(spark: SparkSession, location: str) -> Topic:
+def open_topic(spark: SparkSession, location: str, owner: str | None = None) -> Topic:
     """The topic in a folder, or at `kafka://host:port/name?option=value&...`."""
     address = urlsplit(location)
     if address.scheme != "kafka":
-        return FolderTopic(spark, location)
+        return FolderTopic(spark, location, owner)
     return KafkaTopic(spark, address.netloc, address.path[1:], dict(parse_qsl(address.query)))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from chartlab import schemas
 from chartlab.checkpoints import checkpoint
 from chartlab.operators.skew import lookup, matching
-from chartlab.operators.takeovers import BEFORE_ANY_ROW, CONTEST, SLOT, takeovers
+from chartlab.operators.takeovers import CONTEST, SLOT, takeovers
 from chartlab.records.chart_rows import dated
 from chartlab.sinks.tables import MergedTable
 
@@ -63,13 +63,9 @@ class ChartTable:
             return
         rows = records.selectExpr("msg_offset AS seq", "chart_id", *schemas.RECORD_FIELDS)
         bids = rows.selectExpr(*SLOT, "seq", "title", "date_time", "1L AS reign")
-        if self.exists():
-            sitting = _holders(matching(self._table.stored().where("took_over"), rows, SLOT))
-            first = F.lit(BEFORE_ANY_ROW).alias("seq")
-            bids = bids.unionByName(sitting.select(*SLOT, first, "holder.*"))
         # The sitting holder brings its reign's number, and every takeover adds one.
         outcomes = (
-            takeovers(dated(bids).select(*CONTEST, "reign"))
+            takeovers(dated(bids).select(*CONTEST, "reign"), self._sitting_holders(rows))
             .groupBy(*SLOT)
             .agg(F.sum("reign").alias("reign"), F.expr("max(struct(seq, title)) AS winner"))
         )
@@ -77,13 +73,20 @@ class ChartTable:
         marked = kept.selectExpr("*", "'stream' AS origin", "seq = winner.seq AS took_over")
         self._store(marked, batch)
 
+    def _sitting_holders(self, rows: DataFrame) -> DataFrame | None:
+        if not self.exists():
+            return None
+        sitting = _holders(matching(self._table.stored().where("took_over"), rows, SLOT))
+        return dated(sitting.select(*SLOT, "holder.*")).select(*SLOT, "title", "seen_at", "reign")
+
     def _store(self, rows: DataFrame, batch: int) -> None:
         # With the flagged rows together, Parquet skips the rest when only holders are wanted.
         self._table.apply(rows.sortWithinPartitions("took_over"), batch)
 
 
 def _holders(takeover_rows: DataFrame) -> DataFrame:
-    return takeover_rows.groupBy(*SLOT).agg(F.expr("max(struct(reign, title, date_time)) AS holder"))
+    holder = F.expr("max(struct(reign, title, date_time)) AS holder")
+    return takeover_rows.groupBy(*SLOT).agg(holder)
 
 
 def _survivors(stored: DataFrame) -> DataFrame:

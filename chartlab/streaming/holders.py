@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chartlab.checkpoints import checkpoint
 from chartlab.operators.skew import matching
-from chartlab.operators.takeovers import BEFORE_ANY_ROW, SLOT, reigns
+from chartlab.operators.takeovers import BEFORE_ANY_ROW, SLOT, with_reign
 from chartlab.records.chart_rows import contest
 from chartlab.sinks.tables import KeyedTable
 from chartlab.streaming.runner import for_each_batch
@@ -42,16 +42,14 @@ class SlotHolders:
         sitting = self.table.stored()
         if self.table.last_batch() is not None:
             sitting = checkpoint(self.table.newest(matching(sitting, bids, SLOT)))
-        defenders = sitting.select(
-            *SLOT, F.lit(BEFORE_ANY_ROW).alias("seq"), "title", F.col("takeover_at").alias("seen_at")
-        )
+        defenders = sitting.selectExpr(*SLOT, "title", "takeover_at AS seen_at")
         outcomes = (
-            reigns(bids.unionByName(defenders))
+            with_reign(bids, defenders)
             .groupBy(*SLOT)
             .agg(
-                F.expr("max(struct(seq, title, seen_at)) AS holder"),
-                F.count_if(F.col("seq") != BEFORE_ANY_ROW).alias("new_takeovers"),
-                F.sum("n_refused").alias("new_refusals"),
+                F.max("reign").alias("holder"),
+                F.expr(f"count_if(seq = reign.seq AND seq > {BEFORE_ANY_ROW}) AS new_takeovers"),
+                F.expr("count_if(title <> reign.title) AS new_refusals"),
             )
         )
         changes = outcomes.join(sitting, SLOT, "left").selectExpr(

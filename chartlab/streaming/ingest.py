@@ -35,7 +35,7 @@ class Ingest:
         self._own_clock = own_clock
         self.table = ChartTable(spark, f"{output}/table")
         self.quarantine = BatchTable(spark, f"{output}/quarantine", messages.BAD_MESSAGES)
-        self.raw_index = open_index(spark, raw_index, RAW_RECORDS) if raw_index else None
+        self.raw_index = open_index(spark, raw_index, RAW_RECORDS, output) if raw_index else None
 
     def start(self, topic: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume the job."""

@@ -23,7 +23,7 @@ class MessageScorer:
 
     def __init__(self, spark: SparkSession, output: str, index: str | None = None):
         self._output = output
-        self.index = open_index(spark, index or f"{output}/predictions", _SCORED)
+        self.index = open_index(spark, index or f"{output}/predictions", _SCORED, owner=output)
 
     def start(
         self, topic: DataFrame, models: DataFrame, interval: str | None = None

@@ -1,18 +1,17 @@
 """Jobs that move messages without reading the record in them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chartlab import schemas
-from chartlab.checkpoints import cached, checkpoint
+from chartlab.checkpoints import cached
 from chartlab.functions.json_text import json_object, without_member
 from chartlab.functions.times import time_text, utc_time
-from chartlab.operators.skew import matching
 from chartlab.records.messages import value_text
 from chartlab.sinks.tables import BatchTable
 from chartlab.sources.topics import open_topic
-from chartlab.streaming.runner import for_each_batch
+from chartlab.streaming.runner import drain, for_each_batch
 
 _TRANSPORT_MEMBER = "@version"
 _ARCHIVE = """
@@ -28,7 +27,7 @@ class Collector:
 
     def __init__(self, spark: SparkSession, output: str, topic: str | None = None):
         self._output = output
-        self.topic = open_topic(spark, topic or f"{output}/messages")
+        self.topic = open_topic(spark, topic or f"{output}/messages", owner=output)
         self.quarantine = BatchTable(
             spark, f"{output}/quarantine", f"{schemas.POSTS}, reason string"
         )
@@ -77,29 +76,33 @@ class RedeliveryFilter:
     """Passes the first of all messages with the same chart and bytes on to `output/table`.
 
     `dropDuplicates` would keep any of the copies within a batch and send them all to one task.
-    Here they are first reduced to the lowest offset, then checked against the stored digests.
+    Here the state is the lowest offset of each digest, which tasks reduce before the shuffle, and
+    a message passes if its own offset is such a lowest one.
     """
 
     def __init__(self, spark: SparkSession, output: str):
         self._output = output
-        self.table = BatchTable(spark, f"{output}/table", f"{schemas.MESSAGES}, digest binary")
+        self.table = BatchTable(spark, f"{output}/table", schemas.MESSAGES)
 
     def start(self, topic: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume the job. Messages without a value are dropped."""
-        digest = F.unhex(F.sha2("value", 256))
-        marked = topic.where("value IS NOT NULL").withColumn("digest", digest)
-        return for_each_batch(marked, self._pass_on, self._output, interval)
+        arrived = topic.where("value IS NOT NULL")
+        firsts = (
+            arrived.groupBy("chart_id", F.expr("unhex(sha2(value, 256)) AS digest"))
+            .agg(F.min("msg_offset").alias("msg_offset"))
+            .selectExpr("msg_offset", "true AS is_first")
+        )
+        both = arrived.unionByName(firsts, allowMissingColumns=True)
+        return for_each_batch(both, self._pass_on, self._output, interval, "update")
 
     def read(self) -> DataFrame:
         """The messages that were passed on."""
-        return self.table.read().drop("digest")
-
-    def _pass_on(self, arrived: DataFrame, batch: int) -> None:
-        content = ["chart_id", "digest"]
-        first = F.min_by(F.struct(*arrived.columns), "msg_offset").alias("first")
-        passed = arrived.groupBy(*content).agg(first).select("first.*")
-        if self.table.batches():
-            passed = checkpoint(passed)
-            known = matching(self.table.read().select(*content), passed, content)
-            passed = passed.join(known, content, "left_anti")
-        self.table.append(passed, batch)
+        return self.table.read()
+
+    def _pass_on(self, both: DataFrame, batch: int) -> None:
+        if self.table.has(batch):
+            drain(both)
+            return
+        is_first = F.max("is_first").over(Window.partitionBy("msg_offset"))
+        marked = both.withColumn("is_first", is_first)
+        self.table.append(marked.where("is_first AND value IS NOT NULL"), batch)
