@@ -16,6 +16,7 @@ from chartlab.records import responses
 _UPLOAD_WORDS = [
     "4k",
     "audio",
+    "final cut",
     "hd",
     "hq",
     "lyric",
@@ -34,7 +35,10 @@ _UPLOAD_WORDS = [
 ]
 _LABEL = rf"(?:\s*+(?:{'|'.join(_UPLOAD_WORDS)})\b)++\s*+"
 _UPLOAD_LABEL = rf"\({_LABEL}\)|\[{_LABEL}\]|\|{_LABEL}(?=[(\[|]|\z)"
-_NO_WORD = r"(?:[^\p{L}\p{M}\p{N}]|️)++"
+# U+FE0F counts as a mark, but only ever follows an emoji.
+_NO_WORD = r"(?:[^\p{L}\p{M}\p{N}]|\x{FE0F})++"
+_AFTER_CREDIT = r"\s\p{Pd}\s"
+_BETWEEN_ARTISTS = r"\s(?:&|x|feat\.?|ft\.?)\s"
 
 
 def song_groups(videos: DataFrame) -> DataFrame:
@@ -58,11 +62,19 @@ def song_groups(videos: DataFrame) -> DataFrame:
 def title_variants(rows: DataFrame) -> DataFrame:
     """Every title with the `canonical_title` of its song: the spelling with most rows.
 
-    Titles are one song if they have the same `song_key`. `n_rows` counts the title's own rows,
-    `n_variants` and `n_song_rows` the spellings and rows of the song.
+    Titles are one song if they have the same words, apart from case, Unicode form, punctuation,
+    emoji and upload labels. A joint credit, 'A & B - Song', belongs with 'B - Song' if that
+    occurs. `n_rows` counts the title's own rows, `n_variants` and `n_song_rows` the spellings and
+    rows of the song.
     """
     counts = rows.where("title IS NOT NULL").groupBy("title").agg(F.count("*").alias("n_rows"))
-    keyed = checkpoint(counts.withColumn("song_key", song_key(F.col("title"))))
+    plain = F.regexp_replace(F.arrow_udf(_fold_case, "string")("title"), _UPLOAD_LABEL, " ")
+    # A title without any word is a song of its own.
+    own_key = F.coalesce(F.nullif(_words(F.col("plain")), F.lit("")), "title")
+    spelled = checkpoint(counts.withColumn("plain", plain).withColumn("own_key", own_key))
+    keyed = lookup(spelled, _solo_keys(spelled), ["own_key"], "left").selectExpr(
+        "title", "n_rows", "coalesce(solo_key, own_key) AS song_key"
+    )
     songs = keyed.groupBy("song_key").agg(
         F.expr("min_by(title, struct(-n_rows, title)) AS canonical_title"),
         F.count("*").alias("n_variants"),
@@ -79,14 +91,22 @@ def with_canonical_titles(rows: DataFrame) -> DataFrame:
     return renamed.select(*rows.columns)
 
 
-def song_key(title: Column) -> Column:
-    """A title's words without case, Unicode form, punctuation, emoji and upload labels.
+def _solo_keys(spelled: DataFrame) -> DataFrame:
+    """For each joint credit, the most frequent key of its song under just one of the artists."""
+    parts = F.split("plain", _AFTER_CREDIT, 2)
+    artists, song = F.split(F.get(parts, 0), _BETWEEN_ARTISTS), F.get(parts, 1)
+    candidates = (
+        spelled.where(song.isNotNull() & (F.size(artists) > 1))
+        .select("own_key", F.explode(artists).alias("artist"), song.alias("song"))
+        .select("own_key", _words(F.concat_ws(" ", "artist", "song")).alias("solo_key"))
+    )
+    known = spelled.groupBy(F.col("own_key").alias("solo_key")).agg(F.sum("n_rows").alias("n"))
+    best = F.expr("min_by(solo_key, struct(-n, solo_key)) AS solo_key")
+    return lookup(candidates, known, ["solo_key"]).groupBy("own_key").agg(best)
+
 
-    A title that has no other words is its own key.
-    """
-    fold = F.arrow_udf(_fold_case, "string")
-    words = F.regexp_replace(F.regexp_replace(fold(title), _UPLOAD_LABEL, " "), _NO_WORD, " ")
-    return F.coalesce(F.nullif(F.trim(words), F.lit("")), title)
+def _words(text: Column) -> Column:
+    return F.trim(F.regexp_replace(text, _NO_WORD, " "))
 
 
 def _fold_case(titles: pa.Array) -> pa.Array:

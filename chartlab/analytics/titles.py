@@ -5,47 +5,25 @@ from pyspark.sql import functions as F
 
 from chartlab.checkpoints import checkpoint
 from chartlab.operators.ordered import group_total, min_before, rows_before, running
+from chartlab.operators.skew import lookup, split_hot
 from chartlab.records.chart_rows import charted
 
 
 def trailing_day(rows: DataFrame) -> DataFrame:
     """For each row, its title's positions on its chart over the 24 hours up to its time.
 
-    A sliding frame would sort a title's whole history in one task and rescan the frame for every
-    row. Rows are instead summed per second, and a trailing day is put together from two running
-    totals: today up to this time of day, and yesterday from this time of day on. No window then
-    holds more than two days of seconds.
+    The rows of a hot title on a hot chart are first summed per second, so that no window holds
+    more than two days of seconds.
     """
-    moment = ["chart_id", "title", "seen_at"]
-    placed = charted(rows).select("row_seq", *moment, "position")
-    seconds = (
-        placed.groupBy(*moment)
-        .agg(F.expr("struct(count(*) AS n, sum(position) AS total, min(position) AS best) AS sums"))
-        .selectExpr(*moment, "sums", "explode(array(0, 1)) AS days_back")
-        .selectExpr(
-            *moment,
-            "date_add(date(seen_at), days_back) AS day",
-            "seen_at - CAST(date(seen_at) AS timestamp_ntz) AS time_of_day",
-            "if(days_back = 0, sums, NULL) AS today",
-            "if(days_back = 1, sums, NULL) AS yesterday",
-        )
-    )
-    day = Window.partitionBy("chart_id", "title", "day")
-    frames = {
-        "today": day.orderBy("time_of_day"),
-        "yesterday": day.orderBy(F.desc("time_of_day")),
-    }
-    n, total = (
-        sum(F.zeroifnull(F.sum(f"{part}.{name}").over(frame)) for part, frame in frames.items())
-        for name in ("n", "total")
-    )
-    best = F.least(*(F.min(f"{part}.best").over(frame) for part, frame in frames.items()))
-    windows = (
-        seconds.withColumns({"n_rows": n, "total": total, "best_position": best})
-        .where("today IS NOT NULL")
-        .selectExpr(*moment, "n_rows", "total / n_rows AS mean_position", "best_position")
-    )
-    return placed.join(windows, moment).select("row_seq", *windows.columns)
+    stay, moment = ["chart_id", "title"], ["chart_id", "title", "seen_at"]
+    ordinary, hot = split_hot(charted(rows).select("row_seq", *moment, "position"), stay)
+    one_row = "struct(1L AS n, bigint(position) AS total, position AS best) AS sums"
+    result = _add_up_day(ordinary.repartition(*stay).selectExpr("row_seq", *moment, one_row))
+    if hot is None:
+        return result
+    one_second = "struct(count(*) AS n, sum(position) AS total, min(position) AS best) AS sums"
+    seconds = _add_up_day(hot.groupBy(*moment).agg(F.expr(one_second)))
+    return result.unionByName(lookup(hot.drop("position"), seconds, moment))
 
 
 def careers(rows: DataFrame) -> DataFrame:
@@ -103,3 +81,31 @@ def spread(rows: DataFrame) -> DataFrame:
         "coalesce(origin.chart_id, chart_id) AS origin_chart_id",
         "coalesce(bigint(first_seen_at - origin.first_seen_at), 0) AS lag_seconds",
     )
+
+
+def _add_up_day(rows: DataFrame) -> DataFrame:
+    """Replace each row's `sums` by the figures of its trailing 24 hours.
+
+    A sliding frame would be rescanned for every row. The day is instead put together from two
+    running totals: today up to this time of day, and yesterday from this time of day on.
+    """
+    kept = [name for name in rows.columns if name != "sums"]
+    on_both_days = rows.selectExpr("*", "explode(array(0, 1)) AS days_later").selectExpr(
+        *kept,
+        "date_add(date(seen_at), days_later) AS day",
+        "seen_at - CAST(date(seen_at) AS timestamp_ntz) AS time_of_day",
+        "if(days_later = 0, sums, NULL) AS today",
+        "if(days_later = 1, sums, NULL) AS yesterday",
+    )
+    day = Window.partitionBy("chart_id", "title", "day")
+    frames = {"today": day.orderBy("time_of_day"), "yesterday": day.orderBy(F.desc("time_of_day"))}
+    n, total = (
+        sum(F.zeroifnull(F.sum(f"{part}.{name}").over(frame)) for part, frame in frames.items())
+        for name in ("n", "total")
+    )
+    best = F.least(*(F.min(f"{part}.best").over(frame) for part, frame in frames.items()))
+    return (
+        on_both_days.withColumns({"n_rows": n, "total": total, "best_position": best})
+        .where("today IS NOT NULL")
+        .selectExpr(*kept, "n_rows", "total / n_rows AS mean_position", "best_position")
+    )

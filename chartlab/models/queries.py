@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chartlab import schemas
+from chartlab.analytics.identity import with_canonical_titles
 from chartlab.checkpoints import work_folder
 from chartlab.models import evaluation, features, lines, multivariate, next_poll, trajectories
 from chartlab.models.pooled import predict_latest_rows
@@ -39,6 +40,13 @@ def fit_title_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.fit_and_store(rows, work_folder(spark, "models")).select("title", *lines.SUMMARY)
 
 
+def fit_unified_title_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One line per song, fitted on the rows of all the ways in which its title is written."""
+    rows = load(spark, data_dir, "chart_rows").select(*evaluation.OBSERVATION)
+    songs = trainable(with_canonical_titles(rows))
+    return lines.fit_and_store(songs, work_folder(spark, "models")).select("title", *lines.SUMMARY)
+
+
 def score_chart_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every training row with the position that its title's stored model predicts."""
     rows = trainable(load(spark, data_dir, "chart_rows")).select(*evaluation.OBSERVATION)

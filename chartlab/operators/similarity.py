@@ -67,7 +67,7 @@ def similar_baskets(members: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def top_companions(members: DataFrame, k: int, small_basket: int = 128) -> DataFrame:
+def top_companions(members: DataFrame, k: int, small_basket: int = 256) -> DataFrame:
     """For each item, the `k` companions that share most baskets with it, ties to the lowest.
 
     Returns item, companion, n_baskets and companion_no. A row of a basket with at most

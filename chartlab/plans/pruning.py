@@ -1,13 +1,25 @@
 """Pruning a stored chart table so that each position holds one title."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chartlab import schemas
 from chartlab.operators.skew import lookup
 from chartlab.operators.takeovers import SLOT, holders
-from chartlab.records.chart_rows import PLACED, contest, dated, set_aside, unplaced
+from chartlab.records.chart_rows import (
+    PLACED,
+    contest,
+    dated,
+    set_aside,
+    trainable,
+    unplaced,
+    with_time,
+)
 from chartlab.sinks.tables import VersionedTable
 
+_IN_HISTORY = "holder IS NULL OR title = holder.title"
+_IN_TENURE = "title = holder.title AND row_seq >= holder.seq"
+
 
 def holder_history(rows: DataFrame) -> DataFrame:
     """What one pruning pass keeps: every row of each slot's final holder, readable or not.
@@ -15,13 +27,27 @@ def holder_history(rows: DataFrame) -> DataFrame:
     A slot without a readable row has no holder and keeps all its rows.
     """
     judged = lookup(rows.where(PLACED), holders(contest(rows)), SLOT, "left")
-    return judged.where("holder IS NULL OR title = holder.title").select(*rows.columns)
+    return judged.where(_IN_HISTORY).select(*rows.columns)
 
 
 def holder_tenure(rows: DataFrame) -> DataFrame:
     """What pruning after every row keeps: the holder's readable rows since its last takeover."""
     judged = lookup(dated(rows.where(PLACED)), holders(contest(rows)), SLOT)
-    return judged.where("title = holder.title AND row_seq >= holder.seq").select(*rows.columns)
+    return judged.where(_IN_TENURE).select(*rows.columns)
+
+
+def pruning_losses(rows: DataFrame) -> DataFrame:
+    """Per title, its trainable rows and how many of them each way of pruning would leave.
+
+    `loses_model` marks the titles of which the streaming job would leave nothing to train on.
+    """
+    judged = lookup(with_time(trainable(rows)), holders(contest(rows)), SLOT, "left")
+    counts = judged.groupBy("title").agg(
+        F.count("*").alias("n_rows"),
+        F.expr(f"count_if({_IN_HISTORY}) AS n_in_history"),
+        F.expr(f"count_if(seen_at IS NOT NULL AND {_IN_TENURE}) AS n_in_tenure"),
+    )
+    return counts.selectExpr("*", "n_in_tenure = 0 AS loses_model")
 
 
 class Pruner:

@@ -12,11 +12,12 @@ from chartlab.models.lines import SUMMARY
 from chartlab.plans import loading
 from chartlab.plans.application import Application, run_chain
 from chartlab.plans.producer import Producer
-from chartlab.plans.pruning import Pruner
+from chartlab.plans.pruning import Pruner, pruning_losses
 from chartlab.plans.training import DOCUMENT, FitReporter, Trainer, WeeklyIndex
 from chartlab.records import messages
 from chartlab.schemas import RECORD_FIELDS
 from chartlab.sinks.files import replace_chart_csv, replace_record_report
+from chartlab.sources.csv_files import read_csv_records
 from chartlab.sources.replay import replay
 from chartlab.sources.tables import load, load_for_parsing, load_responses, stream_table
 
@@ -106,6 +107,13 @@ def export_chart_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("row_seq", "chart_id", join_fields(RECORD_FIELDS).alias("line"))
 
 
+def reimport_exported_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored rows as a reader of the exported CSV files gets them."""
+    export = work_folder(spark, "export")
+    replace_chart_csv(load(spark, data_dir, "chart_rows"), export)
+    return read_csv_records(spark, export)
+
+
 def record_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-line text report that is written for each stored row."""
     return replace_record_report(load(spark, data_dir, "chart_rows"), work_folder(spark, "report"))
@@ -154,6 +162,11 @@ def replay_tenure_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return pruner.table.read()
 
 
+def pruning_loss_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each title's training data survives pruning, and which titles lose it all."""
+    return pruning_losses(load(spark, data_dir, "chart_rows"))
+
+
 def _first_start(spark: SparkSession, data_dir: str, home: str) -> Application:
     application = Application(spark, home)
     topic = stream_table(spark, data_dir, "topic_messages")

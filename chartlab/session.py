@@ -38,8 +38,10 @@ def keep_state_on_disk(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
-def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
-    """A session sized for one machine."""
+def local_session(
+    cores: int = 8, memory: str = "8g", settings: dict[str, str] | None = None
+) -> SparkSession:
+    """A session sized for one machine, with any further `settings`."""
     spark = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName("chartlab")
@@ -48,9 +50,10 @@ def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", 1000)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.shuffle.partitions", cores)
-        .config(map=_LOCAL_DISK_CHECKPOINTS)
+        .config(map=_LOCAL_DISK_CHECKPOINTS | (settings or {}))
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")

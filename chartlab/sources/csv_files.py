@@ -41,6 +41,7 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
-    """The records of well-formed files, such as an export, whose fields may span lines."""
-    reader = spark.read.schema(schemas.RECORD).options(**DIALECT, header=True, multiLine=True)
-    return reader.option("lineSep", "\n").csv(current_version(spark, path))
+    """The records of an export, whose fields may span lines, each with its folder's `chart_id`."""
+    reader = spark.read.schema(f"{schemas.RECORD}, chart_id bigint")
+    reader = reader.options(**DIALECT, header=True, multiLine=True, lineSep="\n")
+    return reader.csv(current_version(spark, path)).select("chart_id", *schemas.RECORD_FIELDS)

@@ -13,6 +13,11 @@ from tests import awkward_tables
 from tests.support import AS_IF_HUGE, settings
 
 _DEFAULT_DATASETS = "sf0.01,awkward"
+# On small data the JVM's optimising compiler costs more time than it saves.
+_QUICK_START = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    " -XX:+UseParallelGC"
+}
 
 
 def pytest_addoption(parser):
@@ -30,8 +35,9 @@ def pytest_generate_tests(metafunc):
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = local_session(cores=4, memory="4g")
+def spark(tmp_path_factory):
+    scratch = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints"))}
+    session = local_session(cores=4, memory="4g", settings=_QUICK_START | scratch)
     yield session
     session.stop()
 

@@ -1,9 +1,10 @@
 """Helpers shared by the tests."""
 
 import datetime
+import io
 import json
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 
 import duckdb
 import pyarrow as pa
@@ -63,6 +64,13 @@ def values(result, *columns):
     return [row[0] for row in rows] if len(columns) == 1 else rows
 
 
+def plan(result):
+    """The text of a DataFrame's physical plan."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 def sql_rows(data_dir, name_or_sql):
     """The rows of a named statement, or of SQL text, as DuckDB computes them."""
     with duckdb.connect(config={"threads": 2}) as database:
@@ -100,6 +108,18 @@ def chart_row(seq, title, second, position=1, **others):
     return row | dict(likes=1, comments=1, streams=100 + seq, position=position) | others
 
 
+def pruned_after_each(rows):
+    """The `row_seq` of the chart rows that survive if each is judged as it arrives."""
+    reigns = {}
+    for row in sorted(rows, key=lambda row: row["row_seq"]):
+        reign = reigns.setdefault((row["chart_id"], row["position"]), [])
+        if not reign or row["title"] == reign[0]["title"]:
+            reign.append(row)
+        elif row["date_time"] > reign[0]["date_time"]:
+            reign[:] = [row]
+    return sorted(row["row_seq"] for reign in reigns.values() for row in reign)
+
+
 def record(**changes):
     """The members of a good message."""
     members = dict(id=7, dateTime=str(START), title="Ann - Song", artist="Ann")

@@ -164,6 +164,17 @@ def test_unify_title_variants(run, data_dir):
     assert all(len(each) == 1 for each in names.values())
 
 
+def test_fit_unified_title_models(run, data_dir):
+    canonical = {row["title"]: row["canonical_title"] for row in run("unify_title_variants")}
+    training = sql_rows(data_dir, "training_rows")
+    songs = grouped([row | {"title": canonical[row["title"]]} for row in training], "title")
+    expected = []
+    for title, rows in songs.items():
+        x, y = centred(rows, "streams"), centred(rows, "position")
+        expected.append({"title": title, "n_rows": len(rows), "slope": x @ y / (x @ x or 1)})
+    assert_same_rows(picked(run("fit_unified_title_models"), "title", "n_rows", "slope"), expected)
+
+
 def test_split_training_rows(run, data_dir):
     sides = run("split_training_rows")
     training = sql_rows(data_dir, "training_rows")
