@@ -4,16 +4,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlab.checkpoints import checkpoint
-from chartlab.functions.json_text import json_object, json_string
+from chartlab.functions.json_text import json_string, with_json_object
 from chartlab.functions.text import report_text
-from chartlab.operators.columns import with_column_once
 from chartlab.operators.skew import matching
 from chartlab.records import responses
 
 
 def directory(headers: DataFrame) -> DataFrame:
     """Each chart's name, description and channel from its latest header that has a title."""
-    parsed = with_column_once(headers, "json", json_object(F.col("body"), "items variant"))
+    parsed = with_json_object(headers, "json", F.col("body"), "items variant")
 
     def member(name: str) -> Column:
         return json_string(F.try_variant_get("json.items", f"$[0].snippet.{name}", "variant"))

@@ -2,39 +2,37 @@
 
 import json
 import re
+import uuid
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartlab.operators.columns import with_column_once
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "broken",
 }
+_END_MARK = uuid.uuid4().hex
+# How `from_json` writes a list, an object, a number or a truth value into a string member.
+_OTHER_TYPES_AS_TEXT = r'^(?:[\[{"]|(?:[-+.0-9eE]++|true|false)\z)'
 _BETWEEN_TOKENS = re.compile(r"[ \t\r\n,:]*")
 
 
-def json_object(text: Column, members: str = "") -> Column:
-    """A struct of the `members` (a DDL field list) if `text` is exactly one JSON object.
+def with_json_object(rows: DataFrame, name: str, text: Column, *members: str) -> DataFrame:
+    """Add a struct of the `members`, given as DDL; null unless `text` is exactly one JSON object.
 
     `from_json` stops at the end of the first value and ignores what follows. The text is
-    therefore read as the first of two list elements; the second, which holds the text's hash, is
-    only found in its place if nothing else came between.
+    therefore read as the first of two list elements; the second, a mark that no input can know,
+    is only found in its place if nothing else came between.
     """
-    mark = F.xxhash64(text).cast("string")
-    parsed = F.from_json(
-        F.concat(F.lit('{"pair":['), text, F.lit(',{"_mark":'), mark, F.lit("}]}")),
-        f"pair array<struct<_mark string{members and ', '}{members}>>, broken string",
-        _STRICT,
-    )
-
-    def sole_object(result: Column) -> Column:
-        intact = result["broken"].isNull() & (F.get(result["pair"], 1)["_mark"] == mark)
-        return F.when(intact, F.get(result["pair"], 0))
-
-    # Passing the result through a lambda parses the text once, however often it is used.
-    return F.transform(F.array(parsed), sole_object)[0]
+    wrapped = F.concat(F.lit('{"pair":['), text, F.lit(',{"_end":"' + _END_MARK + '"}]}'))
+    schema = f"pair array<struct<{', '.join(['_end string', *members])}>>, broken string"
+    intact = f"{name}.broken IS NULL AND get({name}.pair, 1)._end = '{_END_MARK}'"
+    parsed = with_column_once(rows, name, F.from_json(wrapped, schema, _STRICT))
+    return parsed.withColumn(name, F.expr(f"if({intact}, get({name}.pair, 0), NULL)"))
 
 
 def json_string(value: Column) -> Column:
@@ -42,6 +40,16 @@ def json_string(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
+def string_member(parsed: Column, text: Column, name: str) -> Column:
+    """A member of the object `text` that was `parsed` as a string; null if it has another type.
+
+    Variants tell the type but are slow, so only a value that could be of another type, such as
+    the title 1999, is read again as one.
+    """
+    exact = json_string(F.from_json(text, f"{name} variant")[name])
+    return F.when(parsed[name].rlike(_OTHER_TYPES_AS_TEXT), exact).otherwise(parsed[name])
+
+
 def member_names(text: Column) -> Column:
     """The distinct top-level names of a JSON object, sorted and joined by commas."""
     return F.array_join(F.sort_array(F.array_distinct(F.json_object_keys(text))), ",")

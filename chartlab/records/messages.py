@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlab import schemas
-from chartlab.functions.json_text import json_object, json_string
+from chartlab.functions.json_text import string_member, with_json_object
 from chartlab.functions.text import first_reason, whole_number, without_commas
 from chartlab.functions.times import time_text
 from chartlab.operators.columns import with_column_once
@@ -13,10 +13,8 @@ REQUIRED = ["id", "title", "artist", "likes", "comments", "streams", "position"]
 NUMBERS = ["id", "likes", "comments", "streams", "position"]
 BAD_MESSAGES = f"{schemas.MESSAGES}, reason string, field_name string"
 
-_MEMBERS = """
-    id string, dateTime variant, title variant, artist variant,
-    likes string, comments string, streams string, position string
-"""
+# The text fields of a record, each with the name of its member in a message.
+_TEXTS = {"date_time": "dateTime", "title": "title", "artist": "artist"}
 
 
 def encode() -> Column:
@@ -45,17 +43,13 @@ def decode(messages: DataFrame) -> DataFrame:
     bare or quoted. The reasons, of which the first counts, are empty, not_object, missing_field
     and bad_field. `dateTime` and unknown members never make a message bad.
     """
-    parsed = with_column_once(messages, "json", json_object(value_text(), _MEMBERS))
-    missing = {name: f"json.{name} IS NULL" for name in REQUIRED}
-    for name in ("title", "artist"):
-        missing[name] += f" OR is_variant_null(json.{name})"
+    members = [f"{name} string" for name in [*NUMBERS, *_TEXTS.values()]]
+    parsed, json = with_json_object(messages, "json", value_text(), *members), F.col("json")
     record = F.struct(
-        *(whole_number(F.col(f"json.{name}")).alias(name) for name in NUMBERS),
-        json_string(F.col("json.dateTime")).alias("date_time"),
-        json_string(F.col("json.title")).alias("title"),
-        json_string(F.col("json.artist")).alias("artist"),
-        first_reason(**missing).alias("missing"),
-        F.expr("json IS NOT NULL AS is_object"),
+        *(whole_number(json[name]).alias(name) for name in NUMBERS),
+        *(string_member(json, value_text(), sent).alias(name) for name, sent in _TEXTS.items()),
+        first_reason(**{name: f"json.{name} IS NULL" for name in REQUIRED}).alias("missing"),
+        json.isNotNull().alias("is_object"),
     )
     unusable = {name: f"{name} IS NULL" for name in REQUIRED}
     unusable["position"] = "try_cast(position AS int) IS NULL"

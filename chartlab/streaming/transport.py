@@ -6,7 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chartlab import schemas
 from chartlab.checkpoints import cached
-from chartlab.functions.json_text import json_object, without_member
+from chartlab.functions.json_text import with_json_object, without_member
+from chartlab.functions.text import first_reason
 from chartlab.functions.times import time_text, utc_time
 from chartlab.records.messages import value_text
 from chartlab.sinks.tables import BatchTable
@@ -34,11 +35,9 @@ class Collector:
 
     def start(self, posts: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume the job."""
-        body = F.col("body")
-        reason = F.when(F.coalesce(body, F.lit("")) == "", "empty").when(
-            json_object(F.try_validate_utf8(body)).isNull(), "not_object"
-        )
-        judged = posts.withColumn("reason", reason)
+        parsed = with_json_object(posts, "json", F.try_validate_utf8("body"))
+        reason = first_reason(empty="coalesce(body, '') = ''", not_object="json IS NULL")
+        judged = parsed.select(*posts.columns, reason.alias("reason"))
         return for_each_batch(judged, self._forward, self._output, interval)
 
     def _forward(self, posts: DataFrame, batch: int) -> None:
