@@ -20,6 +20,7 @@ from chartlab.plans.training import FitReporter, Trainer, WeeklyIndex
 from chartlab.session import job_session
 from chartlab.sinks.files import replace_chart_csv, replace_record_report
 from chartlab.sinks.folders import Folder
+from chartlab.sinks.tables import superseded_parts
 from chartlab.sources.csv_files import read_csv_lines
 from chartlab.sources.tables import read_files, stream_files
 from chartlab.sources.topics import open_topic
@@ -48,7 +49,8 @@ _OPTIONS = {
     "form": {"help": "the format of the input files", "choices": ["parquet", "json"]},
     "index": {"help": "a folder, or connector:FORMAT:TARGET?option=value"},
     "interval": {"help": "the time between batches (default: %(default)s)"},
-    "job": {"help": "what to keep up to date", "choices": list(_FOLLOWERS)},
+    "job": {"help": "what is kept up to date", "choices": list(_FOLLOWERS)},
+    "job_output": {"help": "the output folder of the streaming job"},
     "models": {"help": "a stored model table"},
     "name": {"help": "the query, as shown by `list`"},
     "once": {"help": "take what is available, then stop", "action": "store_true"},
@@ -58,7 +60,7 @@ _OPTIONS = {
     "posts": {"help": "the folder in which request bodies land"},
     "raw_index": {"help": "also index each record as it came: a folder or connector:..."},
     "source": {"help": "the topic or folder to follow"},
-    "table": {"help": "a stored chart table"},
+    "table": {"help": "a stored table"},
     "tenure": {"help": "prune as if after every row", "action": "store_true"},
     "topic": {"help": "a folder, or kafka://host:port/name?option=value"},
     "videos": {"help": "saved video responses"},
@@ -105,11 +107,7 @@ def query(spark, name, data, output=None):
     known = catalog.queries()
     if name not in known:
         raise SystemExit(f"there is no query {name}; see `chartlab list`")
-    result = known[name](spark, data)
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show()
+    _deliver(known[name](spark, data), output)
 
 
 @_command
@@ -144,12 +142,25 @@ def ingest(spark, topic, output, raw_index=None, own_clock=False, interval=_INTE
     job.start(open_topic(spark, topic).stream(), interval).awaitTermination()
 
 
+@_command
+def read_ingested(spark, job_output, output=None):
+    """Show the table that `ingest` keeps, or write it as a chart table for the batch commands."""
+    _deliver(Ingest(spark, job_output).table.as_chart_rows(), output)
+
+
 @_command
 def train(spark, csv, output, index=None):
     """Fit every title of CSV chart files and index one prediction document for each."""
     Trainer(spark, output, index).train_on_csv(read_csv_lines(spark, csv))
 
 
+@_command
+def train_on_table(spark, table, output, index=None):
+    """Fit every title of a chart table and index one prediction document for each."""
+    rows = _rows(spark, table)
+    Trainer(spark, output, index).train(rows, rows["row_seq"])
+
+
 @_command
 def report_fit(spark, csv, output):
     """Fit every title of CSV chart files, score their rows and report R-squared."""
@@ -189,6 +200,13 @@ def follow(spark, job, source, output, form="parquet", interval=_INTERVAL):
     job_class(spark, output).start(stream, interval).awaitTermination()
 
 
+@_command
+def read_followed(spark, job, job_output, output=None):
+    """Show the table that `follow` keeps, or write it as Parquet."""
+    job_class, _ = _FOLLOWERS[job]
+    _deliver(job_class(spark, job_output).read(), output)
+
+
 @_command
 def match_responses(spark, playlists, videos, output, form="parquet", interval=_INTERVAL):
     """Pair playlist entries with their video responses while both arrive."""
@@ -254,6 +272,20 @@ def index_documents(spark, topic, index):
     loading.index_documents(open_topic(spark, topic).read(), index)
 
 
+@_command
+def superseded(spark, table):
+    """List the folders of a table that newer ones stand for, for a retention job to delete."""
+    for path in superseded_parts(spark, table):
+        print(path)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show()
+
+
 def _rows(spark: SparkSession, table: str) -> DataFrame:
     return read_files(spark, table, schemas.CHART_ROWS)
 

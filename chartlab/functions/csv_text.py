@@ -24,11 +24,15 @@ def split_fields(line: Column, names: list[str]) -> Column:
     return F.from_csv(line, ", ".join(f"{name} string" for name in names), DIALECT)
 
 
-def join_fields(names: list[str]) -> Column:
-    """The CSV record of the named columns, without a line break."""
-    return F.concat_ws(",", *(_field(F.col(name).cast("string")) for name in names))
+def join_fields(types: dict[str, str]) -> Column:
+    """The CSV record, without a line break, of the columns that `types` names with their types."""
+    fields = (
+        _quoted(F.col(name)) if kind == "string" else F.col(name).cast("string")
+        for name, kind in types.items()
+    )
+    return F.concat_ws(",", *(F.coalesce(field, F.lit("")) for field in fields))
 
 
-def _field(text: Column) -> Column:
+def _quoted(text: Column) -> Column:
     quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.coalesce(F.when(text.rlike(r'[,"\r\n]'), quoted), text, F.lit(""))
+    return F.when(text.rlike(r'^[^,"\r\n]*+\z'), text).otherwise(quoted)

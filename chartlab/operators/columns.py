@@ -8,6 +8,7 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is computed once per row.
 
     A filter on a plain projection is pushed below it with the expression copied into each of its
-    uses, which would parse a message a dozen times. Filters on a generator's output stay put.
+    uses, which would parse a message a dozen times. Filters on a generator's output stay put. The
+    generator only hands the value on, since it would interpret what a projection compiles.
     """
-    return rows.select("*", F.explode_outer(F.array(value)).alias(name))
+    return rows.withColumn(name, value).withColumn(name, F.expr(f"explode_outer(array({name}))"))

@@ -100,10 +100,7 @@ def running(rows: DataFrame, keys: list[str], order: list[str], **columns: Runni
     if not keys:
         return _in_blocks(rows, keys, sort_key, columns)
     ordinary, hot = split_hot(rows, keys)
-    group = Window.partitionBy(*keys).orderBy(*sort_key)
-    result = ordinary.withColumns(
-        {name: each.along(F.expr(each.value), group) for name, each in columns.items()}
-    )
+    result = ordinary.withColumns(_along(columns, Window.partitionBy(*keys).orderBy(*sort_key)))
     return result if hot is None else result.unionByName(_in_blocks(hot, keys, sort_key, columns))
 
 
@@ -134,6 +131,10 @@ def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _along(columns: dict[str, Running], window: WindowSpec) -> dict[str, Column]:
+    return {name: each.along(F.expr(each.value), window) for name, each in columns.items()}
+
+
 def _in_blocks(
     rows: DataFrame, keys: list[str], order: list[Column], columns: dict[str, Running]
 ) -> DataFrame:
@@ -144,19 +145,19 @@ def _in_blocks(
             {"_group": F.struct(F.lit(0), *keys), "_block": F.spark_partition_id()}
         )
     )
-    values = {name: F.expr(each.value) for name, each in columns.items()}
+    n_blocks = blocks.rdd.getNumPartitions()
+    within = _along(columns, Window.partitionBy("_group", "_block").orderBy(*order))
+    if n_blocks <= 1:
+        return blocks.withColumns(within).drop("_group", "_block")
+
     across = Window.partitionBy("_group").orderBy("_block")
-    carried = blocks.groupBy("_group", "_block").agg(
-        *(
-            each.along(each.summary(values[name], F.struct(*order)), across).alias(f"_carry_{name}")
-            for name, each in columns.items()
-        )
-    )
-    within = Window.partitionBy("_group", "_block").orderBy(*order)
-    return blocks.join(carried, ["_group", "_block"]).select(
-        *rows.columns,
-        *(
-            each.combine(each.along(values[name], within), F.col(f"_carry_{name}")).alias(name)
-            for name, each in columns.items()
-        ),
-    )
+    carries, results = [], []
+    for name, each in columns.items():
+        summary = each.summary(F.expr(each.value), F.struct(*order))
+        carries.append(each.along(summary, across).alias(f"_carry_{name}"))
+        results.append(each.combine(within[name], F.col(f"_carry_{name}")).alias(name))
+    # There are no more summaries than blocks plus hot groups, and no more of either than there are
+    # shuffle partitions. Routing by number keeps a hash from giving one task several blocks.
+    carried = F.broadcast(blocks.groupBy("_group", "_block").agg(*carries))
+    placed = blocks.repartitionById(n_blocks, "_block")
+    return placed.join(carried, ["_group", "_block"]).select(*rows.columns, *results)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from chartlab.checkpoints import checkpoint
 from chartlab.operators.ordered import group_total, rows_before, running, top_rows
-from chartlab.operators.skew import lookup, lookup_stored
+from chartlab.operators.skew import lookup, lookup_stored, shuffle_partitions
 
 _ROWS_PER_PIECE = 500
 
@@ -76,8 +76,10 @@ def top_companions(members: DataFrame, k: int, small_basket: int = 256) -> DataF
     """
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
     sized = checkpoint(lookup(members, sizes, ["basket"]))
+    # Adaptive execution would size the tasks by the baskets and not by what they expand to.
     counts = (
         sized.where(F.col("size") <= small_basket)
+        .repartition(shuffle_partitions(members.sparkSession), "basket")
         .groupBy("basket")
         .agg(F.collect_list("item").alias("items"))
         .select(F.explode("items").alias("item"), "items")

@@ -17,6 +17,8 @@ from chartlab.checkpoints import checkpoint
 
 HOT_GROUP_ROWS = "spark.chartlab.hotGroupRows"
 _SMALLEST_HOT_GROUP = 50_000
+# So many hits estimate a group's size to within about 5%.
+_ROWS_TO_TELL_A_SIZE = 500
 _PIECES_PER_PARTITION = 4
 
 
@@ -27,19 +29,27 @@ class HotGroups(NamedTuple):
     pieces: int
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def hot_groups(rows: DataFrame, keys: list[str]) -> HotGroups | None:
-    """The hot groups among `rows`, found by one count of their hashed keys; None if there is none.
+    """The hot groups among `rows`; None if there is none.
 
-    Fewer groups than there are shuffle partitions can outweigh an average partition, so only
-    that many counts are fetched, along with the total.
+    Sizes are estimated from a share of the hashed keys. They only decide which way a group takes,
+    and every way handles all rows exactly. Fewer groups than there are shuffle partitions can
+    outweigh an average partition, so only that many counts are fetched, along with the total.
     """
-    conf = rows.sparkSession.conf
-    partitions = int(conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
+    fixed = int(rows.sparkSession.conf.get(HOT_GROUP_ROWS, "0"))
+    share = min(_ROWS_TO_TELL_A_SIZE / (fixed or _SMALLEST_HOT_GROUP), 1.0)
     key_hash = f"xxhash64({', '.join(keys)})"
-    counts = rows.selectExpr(f"{key_hash} AS key_hash").rollup("key_hash").count()
-    sizes = dict(counts.orderBy(F.desc("count")).take(partitions + 1))
-    usual = max(_SMALLEST_HOT_GROUP, sizes.pop(None, 0) // partitions)
-    limit = max(int(conf.get(HOT_GROUP_ROWS, str(usual))), 1)
+    hashes = rows.select(*keys).sample(share, seed=0).selectExpr(f"{key_hash} AS key_hash")
+    counts = hashes.rollup("key_hash").count().orderBy(F.desc("count")).take(partitions + 1)
+    sizes = {group: count / share for group, count in counts}
+    total = sizes.pop(None, 0)
+    limit = fixed or max(_SMALLEST_HOT_GROUP, total / partitions)
     hot = [f"{group}L" for group, size in sizes.items() if size > limit]
     if not hot:
         return None

@@ -89,7 +89,7 @@ def _outbox_rows(playlists: DataFrame, videos: DataFrame, first_offset: int) ->
     milliseconds plus a number under 10,000, hashed from the entry so that retries agree.
     """
     polls = responses.polls(playlists)
-    sizes = polls.selectExpr(*_POLL, "array_size(items) AS size")
+    sizes = responses.polls(playlists.selectExpr(*_POLL, "array_size(items) AS size"))
     starts = checkpoint(running(sizes, [], ["polled_at", "poll_id"], start=sum_before("size")))
     listed = responses.flatten(polls.join(starts.select("poll_id", "start"), "poll_id"))
     fetched_at = F.col("fetched_at")

@@ -15,7 +15,7 @@ from chartlab.plans.producer import Producer
 from chartlab.plans.pruning import Pruner, pruning_losses
 from chartlab.plans.training import DOCUMENT, FitReporter, Trainer, WeeklyIndex
 from chartlab.records import messages
-from chartlab.schemas import RECORD_FIELDS
+from chartlab.schemas import RECORD_FIELDS, RECORD_TYPES
 from chartlab.sinks.files import replace_chart_csv, replace_record_report
 from chartlab.sources.csv_files import read_csv_records
 from chartlab.sources.replay import replay
@@ -104,7 +104,7 @@ def export_chart_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV record that is written for each stored row."""
     rows = load(spark, data_dir, "chart_rows")
     replace_chart_csv(rows, work_folder(spark, "export"))
-    return rows.select("row_seq", "chart_id", join_fields(RECORD_FIELDS).alias("line"))
+    return rows.select("row_seq", "chart_id", join_fields(RECORD_TYPES).alias("line"))
 
 
 def reimport_exported_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,18 @@ from pyspark.sql.types import StructType
 from chartlab.sinks.folders import Folder
 
 
+def superseded_parts(spark: SparkSession, path: str) -> list[str]:
+    """The folders of a table that no new reader opens. Jobs only remove those of their own run."""
+    folder = Folder(spark, path)
+    snapshots = folder.numbers("snapshot")
+    unused = {
+        "version": folder.numbers("version")[:-1],
+        "snapshot": snapshots[:-1],
+        "batch": [each for each in folder.numbers("batch") if snapshots and each <= snapshots[-1]],
+    }
+    return [folder.part(kind, number) for kind, numbers in unused.items() for number in numbers]
+
+
 class _Table:
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self._spark = spark

@@ -26,12 +26,12 @@ def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One table of a data folder as a stream, read in place and spread like a scan."""
     # A stream takes a single file only if its path is a pattern, which the braces make it.
     rows = spark.readStream.schema(schemas.TABLES[table]).parquet(f"{data_dir}/{{{table}}}.parquet")
-    return rows if _fills_cluster(load(spark, data_dir, table)) else rows.repartition(rows[0])
+    return rows if _fills_cluster(load(spark, data_dir, table)) else _on_all_cores(rows)
 
 
 def spread(scan: DataFrame) -> DataFrame:
     """Share out, by its first column, a scan that has too few splits to keep all cores busy."""
-    return scan if _fills_cluster(scan) else scan.repartition(scan[0])
+    return scan if _fills_cluster(scan) else _on_all_cores(scan)
 
 
 def read_files(spark: SparkSession, path: str, schema: str, form: str = "parquet") -> DataFrame:
@@ -56,5 +56,9 @@ def current_version(spark: SparkSession, path: str) -> str:
     return folder.part("version", versions[-1]) if versions else path
 
 
+def _on_all_cores(rows: DataFrame) -> DataFrame:
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, rows[0])
+
+
 def _fills_cluster(scan: DataFrame) -> bool:
     return scan.rdd.getNumPartitions() > scan.sparkSession.sparkContext.defaultParallelism

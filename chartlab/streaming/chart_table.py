@@ -41,6 +41,17 @@ class ChartTable:
         """The pruned table as of the last finished batch."""
         return self._table.read().select(*COLUMNS)
 
+    def as_chart_rows(self) -> DataFrame:
+        """The pruned table with a single `row_seq`, as the batch jobs and reports take it."""
+        seam = self._table.stored().selectExpr(
+            "coalesce(max(seq) FILTER (WHERE origin = 'stored'), 0)",
+            "coalesce(min(seq) FILTER (WHERE origin = 'stream'), 0)",
+        )
+        last_stored, first_streamed = seam.first()
+        shift = F.when(F.col("origin") == "stream", last_stored + 1 - first_streamed).otherwise(0)
+        row_seq = (F.col("seq") + shift).alias("row_seq")
+        return self.read().select(row_seq, "chart_id", *schemas.RECORD_FIELDS)
+
     def adopt(self, pruned: DataFrame) -> None:
         """Begin with chart rows that have been pruned once.
 

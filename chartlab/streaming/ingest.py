@@ -40,7 +40,9 @@ class Ingest:
     def start(self, topic: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume the job."""
         clock = utc_time(F.current_timestamp()) if self._own_clock else F.col("msg_time")
-        decoded = messages.decode(topic).withColumn("clock", clock)
+        # Only the quarantine needs a message's bytes, so the others are not cached.
+        bytes_if_bad = F.expr("if(reason IS NULL, NULL, value)")
+        decoded = messages.decode(topic).withColumns({"clock": clock, "value": bytes_if_bad})
         return for_each_batch(decoded, self._take_in, self._output, interval)
 
     def _take_in(self, decoded: DataFrame, batch: int) -> None:

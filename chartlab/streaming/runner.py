@@ -17,7 +17,7 @@ def for_each_batch(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], None],
     output: str,
-    interval: str | None,
+    interval: str | None = None,
     mode: str = "append",
 ) -> StreamingQuery:
     """Call `handle` with every batch and its number; the last may come again after a stop."""

@@ -73,12 +73,25 @@ def test_times_do_not_depend_on_the_session_zone(spark, check):
         check(lambda n: times.utc_time(F.timestamp_seconds(n)), {1_710_036_000: START}, "bigint")
 
 
-def test_exactly_one_strict_object_is_a_json_object(check):
-    objects = ["{}", ' {"a": [1, {"b": null}]}\n', '{"a": 1, "a": 2}', '{"_mark": {"x": 1}}']
+def test_exactly_one_strict_object_is_a_json_object(spark):
+    objects = ["{}", ' {"a": [1, {"b": null}]}\n', '{"a": 1, "a": 2}', '{"_end": {"x": 1}}']
     others = [None, "", "null", "[]", "[{}]", "{} x", "{}{}", "{},{}", "{}]}", '{"a": 1']
     lenient = ["{'a': 1}", "{a: 1}", '{"a": NaN}', '{"a": 01}', '{"a": 1,}', '{"a": "\n"}']
     cases = dict.fromkeys(objects, True) | dict.fromkeys(others + lenient, False)
-    check(lambda column: json_text.json_object(column).isNotNull(), cases)
+    texts = frame(spark, [(value,) for value in cases], "value string")
+    parsed = json_text.with_json_object(texts, "json", F.col("value"))
+    assert dict(parsed.selectExpr("value", "json IS NOT NULL").collect()) == cases
+
+
+def test_a_string_that_looks_like_another_type_is_still_a_string(spark):
+    others = ["1999", "-1.5e3", "1e400", "true", "false", "[1]", '{"a":1}', "null"]
+    cases = {f'{{"t": {other}}}': None for other in others}
+    cases |= {json.dumps({"t": string}): string for string in [*others, '"Hi"', "[HD] Song", ""]}
+    cases |= {'{"t": "5", "t": 5}': None, '{"t": 5, "t": "5"}': "5"}
+    texts, value = frame(spark, [(each,) for each in cases], "value string"), F.col("value")
+    parsed = json_text.with_json_object(texts, "json", value, "t string")
+    read = parsed.select(value, json_text.string_member(F.col("json"), value, "t"))
+    assert dict(read.collect()) == cases
 
 
 def test_removing_a_member_leaves_the_others_as_written(check):
@@ -107,6 +120,6 @@ def test_a_line_needs_all_fields_and_closed_quotes(check):
 def test_csv_fields_survive_a_round_trip(spark):
     fields = [" outer ", "a,b", '"', 'say "hi"', "back\\", '\\"', "#1", "\U0001f3b5", "x" * 5000]
     rows = frame(spark, [(a, b) for a in fields for b in fields], "a string, b string")
-    lines = rows.withColumn("line", csv_text.join_fields(["a", "b"]))
+    lines = rows.withColumn("line", csv_text.join_fields(dict(rows.dtypes)))
     for row in lines.withColumn("read", csv_text.split_fields(F.col("line"), ["a", "b"])).collect():
         assert list(row.read) == next(csv.reader([row.line])) == [row.a, row.b]
