@@ -5,9 +5,13 @@ import io
 import json
 import math
 from contextlib import contextmanager, redirect_stdout
+from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -41,6 +45,22 @@ def settings(spark, values):
                 spark.conf.unset(key)
 
 
+@contextmanager
+def stopped_before(target, method):
+    """Make a method fail for a while, as if the job were stopped just before calling it."""
+    failing = mock.patch.object(target, method, side_effect=RuntimeError("stopped for the test"))
+    with failing, pytest.raises(Exception, match="stopped for the test"):
+        yield
+
+
+def land(folder, rows, schema):
+    """Add tuples or dicts to a folder as a new Parquet file, and return the folder's path."""
+    folder = Path(folder)
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(rows, schema), folder / f"{len(list(folder.iterdir()))}.parquet")
+    return str(folder)
+
+
 def arrow_table(rows, schema):
     """Tuples or dicts as an Arrow table; fields that a dict leaves out are null."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
@@ -142,6 +162,16 @@ def video(title="Ann - Song", views="100", likes="3", comments="2"):
     return {"snippet": {"title": title}, "statistics": counters}
 
 
+def poll(poll_id, second, *titles):
+    """A poll of chart 1 that lists one video for each title, and the responses to its lookups."""
+    playlist = poll_id, 1, at(second), [entry(title, title) for title in titles]
+    answers = [
+        (100 * poll_id + place, poll_id, title, at(second + 1), [video(title, str(second + place))])
+        for place, title in enumerate(titles)
+    ]
+    return playlist, answers
+
+
 def _close(got, wanted, near_zero):
     if isinstance(got, list) and isinstance(wanted, list):
         return all(_close(a, b, near_zero) for a, b in zip(got, wanted, strict=True))
