@@ -32,6 +32,13 @@ def epoch_millis(time: Column) -> Column:
     return millis_between(F.expr(_EPOCH), time)
 
 
+def period_start(time: Column, seconds: int) -> Column:
+    """The start of the period around `time`, where periods of `seconds` are counted from 1970."""
+    millis = epoch_millis(time)
+    whole = millis - F.pmod(millis, 1000 * seconds)
+    return F.expr(_EPOCH) + whole * F.expr("INTERVAL '0.001' SECOND")
+
+
 def week_start(time: Column) -> Column:
     """The Monday on or before a date or time."""
     return F.trunc(time.cast("date"), "week")

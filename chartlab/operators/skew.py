@@ -20,6 +20,7 @@ _SMALLEST_HOT_GROUP = 50_000
 # So many hits estimate a group's size to within about 5%.
 _ROWS_TO_TELL_A_SIZE = 500
 _PIECES_PER_PARTITION = 4
+_HASH_TABLE_BYTES = 16 * 2**20
 
 
 class HotGroups(NamedTuple):
@@ -31,7 +32,8 @@ class HotGroups(NamedTuple):
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def hot_groups(rows: DataFrame, keys: list[str]) -> HotGroups | None:
@@ -85,9 +87,7 @@ def repeated_lookup(
     rows: DataFrame, like: DataFrame, keys: list[str], how: str = "inner"
 ) -> Callable[[DataFrame], DataFrame]:
     """Prepare `lookup` once for a series of tables, none of them larger than `like`."""
-    if like.selectExpr(_total_bytes(like)).first()[0] <= _broadcast_limit(like.sparkSession):
-        return lambda table: rows.join(F.broadcast(table), keys, how)
-    return _salted_lookup(rows, keys, how)
+    return _join_by_size(rows, keys, how, like.selectExpr(_total_bytes(like)).first()[0])
 
 
 def matching(table: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
@@ -100,22 +100,27 @@ def matching(table: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
     extent = [f"min({keys[0]})", f"max({keys[0]})", _total_bytes(wanted)]
     low, high, size = wanted.selectExpr(*extent).first()
     in_range = table.where(F.col(keys[0]).between(low, high))
-    if size <= _broadcast_limit(batch.sparkSession):
-        return in_range.join(F.broadcast(wanted), keys, "left_semi")
-    return _salted_lookup(in_range, keys, "left_semi")(wanted)
+    return _join_by_size(in_range, keys, "left_semi", size)(wanted)
 
 
-def _salted_lookup(rows: DataFrame, keys: list[str], how: str) -> Callable[[DataFrame], DataFrame]:
-    """The hint keeps Spark from broadcasting, on a low estimate, what was measured as too large."""
+def _join_by_size(
+    rows: DataFrame, keys: list[str], how: str, size: int
+) -> Callable[[DataFrame], DataFrame]:
+    spark = rows.sparkSession
+    if size <= _broadcast_limit(spark):
+        return lambda table: rows.join(F.broadcast(table), keys, how)
+    # A hash join spares `rows` the sort, if each task's share of the table fits in memory. Either
+    # hint keeps Spark from broadcasting, on a low estimate, what was measured as too large.
+    strategy = "shuffle_hash" if size <= shuffle_partitions(spark) * _HASH_TABLE_BYTES else "merge"
     hot = hot_groups(rows, keys)
     if hot is None:
-        return lambda table: rows.join(table.hint("merge"), keys, how)
+        return lambda table: rows.join(table.hint(strategy), keys, how)
     pieces = F.when(hot.is_hot, hot.pieces).otherwise(1).cast("bigint")
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), pieces))
 
     def join(table: DataFrame) -> DataFrame:
         copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-        return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+        return salted.join(copies.hint(strategy), [*keys, "_salt"], how).drop("_salt")
 
     return join
 

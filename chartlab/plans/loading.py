@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chartlab import schemas
 from chartlab.checkpoints import cached, checkpoint
 from chartlab.functions.times import read_time
-from chartlab.operators.skew import lookup_stored
+from chartlab.operators.skew import lookup
 from chartlab.records import messages
 from chartlab.records.csv_lines import parse_lines
 from chartlab.sinks.documents import open_index
@@ -74,7 +74,14 @@ def merge_messages(rows: DataFrame, topic: DataFrame, path: str) -> DataFrame:
         .groupBy(*_RECORD_KEY)
         .agg(F.max_by(content, "msg_offset").alias("message"))
     )
-    stored = lookup_stored(rows, latest, _RECORD_KEY, "left").selectExpr(
+    # Ids follow the clock, so only the table's tail can hold these records. The few messages that
+    # overwrite a row are found first, which usually lets the table be copied without a shuffle.
+    extent = ["min(id)", "max(id)", "coalesce(min(message.msg_offset), 0)"]
+    first_id, last_id, first_offset = latest.selectExpr(*extent).first()
+    tail = rows.where(F.col("id").between(first_id, last_id))
+    stored_keys = checkpoint(tail.select(*_RECORD_KEY).distinct())
+    updates = latest.join(stored_keys, _RECORD_KEY, "left_semi")
+    stored = lookup(rows, updates, _RECORD_KEY, "left").selectExpr(
         "row_seq",
         "date_time",
         *_RECORD_KEY,
@@ -83,9 +90,8 @@ def merge_messages(rows: DataFrame, topic: DataFrame, path: str) -> DataFrame:
         "if(message IS NULL, 'kept', 'updated') AS outcome",
     )
     last_seq = rows.agg(F.max("row_seq")).first()[0] or 0
-    first_offset = topic.agg(F.min("msg_offset")).first()[0] or 0
     inserted = (
-        latest.join(rows.select(*_RECORD_KEY).distinct(), _RECORD_KEY, "left_anti")
+        latest.join(stored_keys, _RECORD_KEY, "left_anti")
         .selectExpr(*_RECORD_KEY, "message.*", "'inserted' AS outcome")
         .withColumn("row_seq", F.col("msg_offset") - first_offset + (last_seq + 1))
     )

@@ -37,6 +37,11 @@ class Folder:
         names = (re.fullmatch(r"\w+=(-?\d+)", name) for name in self._names(f"{kind}=*"))
         return sorted(int(name[1]) for name in names if name)
 
+    def size(self, kind: str, numbers: list[int]) -> int:
+        """The bytes stored in some parts."""
+        paths = (self._hadoop_path(self.part(kind, number)) for number in numbers)
+        return sum(self._files.getContentSummary(path).getLength() for path in paths)
+
     def commit(self, kind: str, number: int, write: Callable[[str], None]) -> None:
         """Have `write` fill a hidden folder, then publish that as a part."""
         staging = f"{self.path}/_staging-{uuid.uuid4().hex}"

@@ -8,6 +8,8 @@ from pyspark.sql.types import StructType
 
 from chartlab.sinks.folders import Folder
 
+_GROWTH_PER_SNAPSHOT = 0.2
+
 
 def superseded_parts(spark: SparkSession, path: str) -> list[str]:
     """The folders of a table that no new reader opens. Jobs only remove those of their own run."""
@@ -88,9 +90,12 @@ class BatchTable(_Table):
 class MergedTable(_Table):
     """A table that is changed by appending batches in rising order.
 
-    `merge` turns stored rows into current ones and must accept its own output again. Every
-    `snapshot_every` batches the result is stored as `snapshot=N`, which stands for all batches up
-    to N. So a batch costs a write of its own size, and a reader opens only a few folders.
+    `merge` turns stored rows into current ones and must accept its own output again. From time to
+    time the result is stored as `snapshot=N`, which stands for all batches up to N and spares
+    readers their folders. That is considered every `snapshot_every` batches and done once they
+    have grown the table by a fifth, so writing stays in proportion to what arrives.
+
+    Files are sorted by `cluster_by`, which lets a filter on that column skip most of their pages.
     """
 
     def __init__(
@@ -100,10 +105,12 @@ class MergedTable(_Table):
         schema: str,
         merge: Callable[[DataFrame], DataFrame],
         snapshot_every: int = 20,
+        cluster_by: str | None = None,
     ):
         super().__init__(spark, path, schema)
         self._merge = merge
         self._snapshot_every = snapshot_every
+        self._cluster_by = cluster_by
 
     def last_batch(self) -> int | None:
         """The number of the last batch applied, if any."""
@@ -119,10 +126,10 @@ class MergedTable(_Table):
         """Store `changes` as `batch`, unless that has been done."""
         if self.has(batch):
             return
-        self._folder.commit("batch", batch, self._writer(changes))
+        self._store("batch", batch, changes)
         snapshot, batches = self._live_parts()
-        if len(batches) >= self._snapshot_every:
-            self._folder.commit("snapshot", batch, self._writer(self._merge(self.stored())))
+        if len(batches) % self._snapshot_every == 0 and self._has_grown(snapshot, batches):
+            self._store("snapshot", batch, self._merge(self.stored()))
             # What was current until now stays for readers that are under way.
             for replaced in snapshot:
                 self._folder.discard_own("snapshot", below=replaced)
@@ -140,6 +147,14 @@ class MergedTable(_Table):
         """The current rows."""
         return self._merge(self.stored())
 
+    def _store(self, kind: str, number: int, rows: DataFrame) -> None:
+        clustered = rows.sortWithinPartitions(self._cluster_by) if self._cluster_by else rows
+        self._folder.commit(kind, number, self._writer(clustered))
+
+    def _has_grown(self, snapshot: list[int], batches: list[int]) -> bool:
+        added = self._folder.size("batch", batches)
+        return added >= _GROWTH_PER_SNAPSHOT * self._folder.size("snapshot", snapshot)
+
     def _live_parts(self) -> tuple[list[int], list[int]]:
         snapshot = self._folder.numbers("snapshot")[-1:]
         batches = self._folder.numbers("batch")

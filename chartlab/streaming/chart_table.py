@@ -31,7 +31,8 @@ class ChartTable:
     """Rows with `origin` 'stored' or 'stream', and their `row_seq` or `msg_offset` as `seq`."""
 
     def __init__(self, spark: SparkSession, path: str, snapshot_every: int = 20):
-        self._table = MergedTable(spark, path, _STORED, _survivors, snapshot_every)
+        # With the flagged rows together, a batch reads the holders without the rest of the table.
+        self._table = MergedTable(spark, path, _STORED, _survivors, snapshot_every, "took_over")
 
     def exists(self) -> bool:
         """Whether anything has been adopted or appended."""
@@ -66,7 +67,7 @@ class ChartTable:
             "1L AS reign",
             "row_seq <=> first_seq AS took_over",
         )
-        self._store(marked, _ADOPTED_BATCH)
+        self._table.apply(marked, _ADOPTED_BATCH)
 
     def append(self, records: DataFrame, batch: int) -> None:
         """Add records in the order of `msg_offset`, pruning after each; once per `batch`."""
@@ -82,7 +83,7 @@ class ChartTable:
         )
         kept = lookup(rows, outcomes, SLOT).where("title = winner.title AND seq >= winner.seq")
         marked = kept.selectExpr("*", "'stream' AS origin", "seq = winner.seq AS took_over")
-        self._store(marked, batch)
+        self._table.apply(marked, batch)
 
     def _sitting_holders(self, rows: DataFrame) -> DataFrame | None:
         if not self.exists():
@@ -90,10 +91,6 @@ class ChartTable:
         sitting = _holders(matching(self._table.stored().where("took_over"), rows, SLOT))
         return dated(sitting.select(*SLOT, "holder.*")).select(*SLOT, "title", "seen_at", "reign")
 
-    def _store(self, rows: DataFrame, batch: int) -> None:
-        # With the flagged rows together, Parquet skips the rest when only holders are wanted.
-        self._table.apply(rows.sortWithinPartitions("took_over"), batch)
-
 
 def _holders(takeover_rows: DataFrame) -> DataFrame:
     holder = F.expr("max(struct(reign, title, date_time)) AS holder")

@@ -1,94 +1,102 @@
 """Live views of the record topic."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chartlab.checkpoints import checkpoint
+from chartlab.functions.times import period_start
 from chartlab.records import messages
 from chartlab.sinks.tables import VersionedTable
-from chartlab.streaming.runner import StreamingAggregate, for_each_batch
+from chartlab.streaming.runner import StreamingRollup, for_each_batch
 
 
-class HourlyActivity(StreamingAggregate):
+class HourlyActivity(StreamingRollup):
     """Messages, rejects and the highest view count per chart and clock hour."""
 
-    keys = ["chart_id", "hour_start"]
     schema = """
         chart_id bigint, hour_start timestamp_ntz,
         n_messages bigint, n_good bigint, n_bad bigint, max_streams bigint
     """
 
-    def aggregate(self, stream: DataFrame) -> DataFrame:
-        return (
-            messages.decode(stream)
-            .groupBy("chart_id", F.window("msg_time", "1 hour"))
-            .agg(
-                F.count("*").alias("n_messages"),
-                F.count("reason").alias("n_bad"),
-                F.expr("max(if(reason IS NULL, streams, NULL)) AS max_streams"),
-            )
-            .selectExpr("*", "window.start AS hour_start", "n_messages - n_bad AS n_good")
+    def totals_of_each(self, stream: DataFrame) -> DataFrame:
+        timed = messages.decode(stream).withColumn("hour", period_start(F.col("msg_time"), 3600))
+        return timed.selectExpr(
+            "chart_id",
+            "hour AS hour_start",
+            "1L AS n_messages",
+            "bigint(reason IS NULL) AS n_good",
+            "bigint(reason IS NOT NULL) AS n_bad",
+            "if(reason IS NULL, streams, NULL) AS max_streams",
         )
 
+    def add_up(self, totals: DataFrame) -> DataFrame:
+        counts = [F.sum(name).alias(name) for name in ("n_messages", "n_good", "n_bad")]
+        highest = F.max("max_streams").alias("max_streams")
+        return totals.groupBy("chart_id", "hour_start").agg(*counts, highest)
 
-class PollBursts(StreamingAggregate):
+
+class PollBursts(StreamingRollup):
     """The bursts in which polls sent their records; a pause of over a minute ends a burst.
 
-    A session window would need a watermark and so drop late messages. The state is instead kept
-    per chart and clock minute, within which no burst can end, with the positions seen as 64-bit
-    words. Reading joins the minutes into bursts, so a late message can still merge two.
+    A session window would need a watermark and so drop late messages. Totals are instead kept per
+    chart and clock minute, within which no burst can end, with the positions seen as the bits of
+    64-bit words. Reading joins the minutes into bursts, so a late message can still merge two.
     """
 
-    keys = ["chart_id", "minute", "word"]
     schema = """
         chart_id bigint, minute timestamp_ntz, word int, positions bigint, last_position int,
         started_at timestamp_ntz, ended_at timestamp_ntz, n_messages bigint
     """
 
-    def aggregate(self, stream: DataFrame) -> DataFrame:
-        word = F.shiftright("position", 6).alias("word")
-        return (
-            messages.good(messages.decode(stream))
-            .groupBy("chart_id", F.window("msg_time", "1 minute"), word)
-            .agg(
-                F.expr("bit_or(shiftleft(1L, position % 64)) AS positions"),
-                F.max("position").alias("last_position"),
-                F.min("msg_time").alias("started_at"),
-                F.max("msg_time").alias("ended_at"),
-                F.count("*").alias("n_messages"),
-            )
-            .withColumn("minute", F.col("window.start"))
+    def totals_of_each(self, stream: DataFrame) -> DataFrame:
+        records = messages.good(messages.decode(stream))
+        return records.withColumn("minute", period_start(F.col("msg_time"), 60)).selectExpr(
+            "chart_id",
+            "minute",
+            "shiftright(position, 6) AS word",
+            "shiftleft(1L, position % 64) AS positions",
+            "position AS last_position",
+            "msg_time AS started_at",
+            "msg_time AS ended_at",
+            "1L AS n_messages",
         )
 
+    def add_up(self, totals: DataFrame) -> DataFrame:
+        cells = totals.groupBy("chart_id", "minute", "word")
+        return cells.agg(F.bit_or("positions").alias("positions"), *_burst_totals())
+
     def read(self) -> DataFrame:
         """One row per burst; it is complete if its positions are exactly 1 to the highest."""
         cells = self.table.read()
+        # A chart's window holds one row per minute, however many messages the chart has.
         timeline = Window.partitionBy("chart_id").orderBy("minute")
         pause = F.col("started_at") - F.lag("ended_at").over(timeline)
         opens = F.coalesce(pause > F.expr("INTERVAL 60 SECONDS"), F.lit(True))
-        span = [F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")]
         bursts = (
             cells.groupBy("chart_id", "minute")
-            .agg(*span)
+            .agg(*_burst_totals())
             .withColumn("opening", F.when(opens, F.col("minute")))
-            .select("chart_id", "minute", F.max("opening").over(timeline).alias("burst"))
+            .select("chart_id", "minute", F.max("opening").over(timeline).alias("first_minute"))
         )
-        totals = [*span, F.sum("n_messages").alias("n_messages")]
-        highest = F.max("last_position").alias("last_position")
+        joined = cells.join(bursts, ["chart_id", "minute"])
         return (
-            cells.join(bursts, ["chart_id", "minute"])
-            .groupBy("chart_id", "burst", "word")
-            .agg(*totals, F.bit_or("positions").alias("positions"), highest)
-            .groupBy("chart_id", "burst")
+            self.add_up(joined.withColumn("minute", F.col("first_minute")))
+            .groupBy("chart_id", "minute")
             .agg(
-                *totals,
+                *_burst_totals(),
                 F.sum(F.bit_count("positions")).alias("n_positions"),
-                highest,
                 F.expr("any(word = 0 AND bit_get(positions, 0) = 1) AS has_zero"),
             )
-            .withColumn("is_complete", F.expr("n_positions = last_position AND NOT has_zero"))
-            .drop("burst", "has_zero")
+            .selectExpr(
+                "chart_id",
+                "started_at",
+                "ended_at",
+                "n_messages",
+                "n_positions",
+                "last_position",
+                "n_positions = last_position AND NOT has_zero AS is_complete",
+            )
         )
 
 
@@ -140,3 +148,12 @@ class FrequentArtists:
                 f"{batch}L AS batch_no",
             )
         )
+
+
+def _burst_totals() -> list[Column]:
+    return [
+        F.max("last_position").alias("last_position"),
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        F.sum("n_messages").alias("n_messages"),
+    ]

@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from chartlab.sinks.tables import KeyedTable
+from chartlab.sinks.tables import KeyedTable, MergedTable
 
 
 def for_each_batch(
@@ -39,8 +39,8 @@ def drain(batch: DataFrame) -> None:
 class StreamingAggregate:
     """A stateful aggregation whose changed rows are upserted into `output/table`.
 
-    Rows are combined in each task before they reach the state store, so a hot key costs one row
-    per task. There is no watermark: every row counts, however late.
+    It suits keys such as titles or videos, whose number does not grow with every hour. Rows are
+    combined in each task before they reach the state store, so a hot key costs one row per task.
     """
 
     keys: list[str]
@@ -67,3 +67,36 @@ class StreamingAggregate:
             drain(changes)
         else:
             self.table.apply(changes, batch)
+
+
+class StreamingRollup:
+    """Totals per period of time in `output/table`, where every row counts however late it is.
+
+    A windowed aggregation must either drop late rows behind a watermark or keep all periods in its
+    state for ever. Here each batch appends its own totals, and the table adds up those of a period.
+    """
+
+    schema: str
+
+    def __init__(self, spark: SparkSession, output: str):
+        self._output = output
+        self.table = MergedTable(spark, f"{output}/table", self.schema, self.add_up)
+
+    def totals_of_each(self, stream: DataFrame) -> DataFrame:
+        """The columns of `schema` for each row by itself."""
+        raise NotImplementedError
+
+    def add_up(self, totals: DataFrame) -> DataFrame:
+        """Combine the totals that have the same key."""
+        raise NotImplementedError
+
+    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start or resume the job."""
+        return for_each_batch(self.totals_of_each(stream), self._store, self._output, interval)
+
+    def read(self) -> DataFrame:
+        """The result as of the last finished batch."""
+        return self.table.read()
+
+    def _store(self, totals: DataFrame, batch: int) -> None:
+        self.table.apply(self.add_up(totals), batch)

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from chartlab.functions.times import period_start
 from chartlab.records import responses
 from chartlab.sinks.tables import BatchTable
-from chartlab.streaming.runner import StreamingAggregate, drain, for_each_batch
+from chartlab.streaming.runner import StreamingAggregate, StreamingRollup, drain, for_each_batch
 
+_READING = "struct<fetched_at timestamp_ntz, response_id bigint, streams bigint>"
 _PAIRS = """
     poll_id bigint, position int, response_id bigint, chart_id bigint, video_id string,
     fetched_at timestamp_ntz, streams bigint
@@ -33,27 +35,44 @@ class LatestVideoStats(StreamingAggregate):
         )
 
 
-class TrendingVideos(StreamingAggregate):
-    """The views each video gains in six-hour windows that start at every even UTC hour."""
+class TrendingVideos(StreamingRollup):
+    """The views each video gains in six-hour windows that start at every even UTC hour.
 
-    keys = ["video_id", "window_start"]
-    schema = """
-        video_id string, window_start timestamp_ntz,
-        n_readings bigint, first_streams bigint, last_streams bigint, gain bigint
+    A reading is counted once, in its two-hour period; reading the table adds three up to a window.
     """
 
-    def aggregate(self, stream: DataFrame) -> DataFrame:
-        order = F.struct("fetched_at", "response_id")
-        return (
-            responses.readings(stream)
-            .groupBy("video_id", F.window("fetched_at", "6 hours", "2 hours"))
-            .agg(
-                F.count("*").alias("n_readings"),
-                F.min_by("streams", order).alias("first_streams"),
-                F.max_by("streams", order).alias("last_streams"),
-            )
-            .where("n_readings >= 2")
-            .selectExpr("*", "window.start AS window_start", "last_streams - first_streams AS gain")
+    schema = f"""
+        video_id string, start timestamp_ntz, n_readings bigint, first {_READING}, last {_READING}
+    """
+
+    def totals_of_each(self, stream: DataFrame) -> DataFrame:
+        reading = F.struct("fetched_at", "response_id", "streams")
+        return responses.readings(stream).select(
+            "video_id",
+            period_start(F.col("fetched_at"), 2 * 3600).alias("start"),
+            F.expr("1L AS n_readings"),
+            reading.alias("first"),
+            reading.alias("last"),
+        )
+
+    def add_up(self, totals: DataFrame) -> DataFrame:
+        return totals.groupBy("video_id", "start").agg(
+            F.sum("n_readings").alias("n_readings"),
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+        )
+
+    def read(self) -> DataFrame:
+        """One row per video and window with at least two readings."""
+        windows = "explode(array(start, start - INTERVAL 2 HOURS, start - INTERVAL 4 HOURS))"
+        totals = self.add_up(self.table.stored().withColumn("start", F.expr(windows)))
+        return totals.where("n_readings >= 2").selectExpr(
+            "video_id",
+            "start AS window_start",
+            "n_readings",
+            "first.streams AS first_streams",
+            "last.streams AS last_streams",
+            "last.streams - first.streams AS gain",
         )
 
 

@@ -69,6 +69,8 @@ def test_times_do_not_depend_on_the_session_zone(spark, check):
     with settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
         check(times.time_text, {moment: "2024-03-10 02:00:00"}, "timestamp_ntz")
         check(times.epoch_millis, {moment: 1_710_036_000_999}, "timestamp_ntz")
+        hours = {moment: START, datetime.datetime(1969, 1, 1, 1, 59): datetime.datetime(1969, 1, 1)}
+        check(lambda time: times.period_start(time, 7200), hours, "timestamp_ntz")
         check(times.week_start, {moment: datetime.date(2024, 3, 4)}, "timestamp_ntz")
         check(lambda n: times.utc_time(F.timestamp_seconds(n)), {1_710_036_000: START}, "bigint")
 
