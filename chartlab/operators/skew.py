@@ -91,16 +91,16 @@ def repeated_lookup(
 
 
 def matching(table: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
-    """The rows of a large stored `table` whose key occurs in `batch`.
+    """The rows of a large stored `table` whose key occurs in a `batch` that is cheap to read twice.
 
     The batch's range of the first key is pushed into the scan, which then skips the files and
-    row groups outside it. A batch with few keys also spares the table a shuffle.
+    row groups outside it. A batch that is measured as small also spares the table a shuffle.
     """
-    wanted = checkpoint(batch.select(*keys).distinct())
+    wanted = batch.select(*keys)
     extent = [f"min({keys[0]})", f"max({keys[0]})", _total_bytes(wanted)]
     low, high, size = wanted.selectExpr(*extent).first()
     in_range = table.where(F.col(keys[0]).between(low, high))
-    return _join_by_size(in_range, keys, "left_semi", size)(wanted)
+    return _join_by_size(in_range, keys, "left_semi", size)(wanted.distinct())
 
 
 def _join_by_size(

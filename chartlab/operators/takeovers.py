@@ -7,7 +7,7 @@ be the newest row: A at 1, A at 5, B at 3 ends with B.
 
 A contest is a DataFrame with the non-null columns chart_id, position, seq (arrival order), title
 and seen_at (in whole seconds). To continue an earlier contest, pass its holders as `sitting`:
-one row per slot with the contest's columns other than `seq`.
+one row per slot with its title and seen_at. Further columns of a contest are passed through.
 
 Each decision depends on the last, which no window function expresses, so sorted partitions
 stream through a loop that remembers one holder. A hot slot is first cut into ranges of `seq`, and
@@ -37,16 +37,11 @@ BEFORE_ANY_ROW = -(2**63)
 Batches = Iterator[pa.RecordBatch]
 
 
-def takeovers(contest: DataFrame, sitting: DataFrame | None = None) -> DataFrame:
-    """The rows that take their slot over, with all their columns."""
-    rows, hot = _entrants(contest, sitting)
-    return _by_slot(rows if hot is None else rows.unionByName(_narrowed(hot)), winners)
-
-
 def holders(contest: DataFrame) -> DataFrame:
     """One row per slot with its last takeover, as the struct `holder` of seq, title and seen_at."""
-    last = F.max(F.struct(*_REIGN)).alias("holder")
-    return takeovers(contest.select(*CONTEST)).groupBy(*SLOT).agg(last)
+    rows, hot = _entrants(contest.select(*CONTEST), sitting=None)
+    takeovers = _by_slot(rows if hot is None else rows.unionByName(_narrowed(hot)), winners)
+    return takeovers.groupBy(*SLOT).agg(F.max(F.struct(*_REIGN)).alias("holder"))
 
 
 def with_reign(contest: DataFrame, sitting: DataFrame | None = None) -> DataFrame:
@@ -91,7 +86,8 @@ def _entrants(contest: DataFrame, sitting: DataFrame | None) -> tuple[DataFrame,
     """The rows and sitting holders of ordinary slots, and those of hot slots if there are any."""
     hot = hot_groups(contest, SLOT)
     if sitting is not None:
-        contest = contest.unionByName(sitting.withColumn("seq", F.lit(BEFORE_ANY_ROW)))
+        entering = sitting.withColumn("seq", F.lit(BEFORE_ANY_ROW))
+        contest = contest.unionByName(entering, allowMissingColumns=True)
     if hot is None:
         return contest, None
     return contest.where(~hot.is_hot), contest.where(hot.is_hot)

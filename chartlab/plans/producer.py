@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chartlab import schemas
-from chartlab.checkpoints import checkpoint
 from chartlab.functions.times import epoch_millis, time_text
 from chartlab.operators.ordered import running, sum_before
 from chartlab.operators.skew import matching
@@ -90,7 +89,7 @@ def _outbox_rows(playlists: DataFrame, videos: DataFrame, first_offset: int) ->
     """
     polls = responses.polls(playlists)
     sizes = responses.polls(playlists.selectExpr(*_POLL, "array_size(items) AS size"))
-    starts = checkpoint(running(sizes, [], ["polled_at", "poll_id"], start=sum_before("size")))
+    starts = running(sizes, [], ["polled_at", "poll_id"], start=sum_before("size"))
     listed = responses.flatten(polls.join(starts.select("poll_id", "start"), "poll_id"))
     fetched_at = F.col("fetched_at")
     entries = responses.resolve(listed, videos).withColumns(

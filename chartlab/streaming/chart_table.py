@@ -1,25 +1,27 @@
 """The chart table that is pruned after every record.
 
-A batch stores only its own surviving rows, each with the number of the reign in which it came,
-and flags the row that began the reign. Rows of earlier reigns thereby drop out of the table at
-once and out of the files with the next snapshot, so no batch rewrites the table.
+A batch stores only its own accepted rows, each with the time at which its title took the slot
+over, and flags the row that did so. That time rises with every takeover. Rows of earlier reigns
+thereby drop out of the table at once and out of the files with the next snapshot, so no batch
+rewrites the table.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlab import schemas
-from chartlab.checkpoints import checkpoint
 from chartlab.operators.skew import lookup, matching
-from chartlab.operators.takeovers import CONTEST, SLOT, takeovers
+from chartlab.operators.takeovers import BEFORE_ANY_ROW, SLOT, with_reign
 from chartlab.records.chart_rows import dated
 from chartlab.sinks.tables import MergedTable
 
 COLUMNS = ["origin", "seq", "chart_id", *schemas.RECORD_FIELDS]
 _STORED = f"""
-    origin string, seq bigint, chart_id bigint, {schemas.RECORD}, reign bigint, took_over boolean
+    origin string, seq bigint, chart_id bigint, {schemas.RECORD},
+    held_since timestamp_ntz, took_over boolean
 """
-_ADOPTED_BATCH = -1
+# Adopted rows come before the first streamed batch, which has the number 0.
+_ADOPTED_ROWS, _ADOPTED_HOLDERS = -2, -1
 
 
 def arrival_order() -> Column:
@@ -35,12 +37,12 @@ class ChartTable:
         self._table = MergedTable(spark, path, _STORED, _survivors, snapshot_every, "took_over")
 
     def exists(self) -> bool:
-        """Whether anything has been adopted or appended."""
-        return self._table.last_batch() is not None
+        """Whether an adoption or a batch has been completed."""
+        return self._table.has(_ADOPTED_HOLDERS)
 
     def read(self) -> DataFrame:
         """The pruned table as of the last finished batch."""
-        return self._table.read().select(*COLUMNS)
+        return self._table.read().where("origin IS NOT NULL").select(*COLUMNS)
 
     def as_chart_rows(self) -> DataFrame:
         """The pruned table with a single `row_seq`, as the batch jobs and reports take it."""
@@ -56,48 +58,47 @@ class ChartTable:
     def adopt(self, pruned: DataFrame) -> None:
         """Begin with chart rows that have been pruned once.
 
-        With its rivals gone, a title's first readable row is what took the slot over.
+        They are stored without `held_since`, which stands for the slot's first reign. With its
+        rivals gone, a title holds the slot since its first readable row; a row without `origin`
+        records that.
         """
-        rows = checkpoint(pruned)
-        firsts = dated(rows).groupBy(*SLOT).agg(F.min("row_seq").alias("first_seq"))
-        marked = lookup(rows, firsts, SLOT, "left").selectExpr(
-            "*",
-            "'stored' AS origin",
-            "row_seq AS seq",
-            "1L AS reign",
-            "row_seq <=> first_seq AS took_over",
+        unflagged = ["CAST(NULL AS timestamp_ntz) AS held_since", "false AS took_over"]
+        rows = pruned.selectExpr("*", "'stored' AS origin", "row_seq AS seq", *unflagged)
+        self._table.apply(rows, _ADOPTED_ROWS)
+        adopted = self._table.stored()
+        first_row = F.min(F.struct("seq", "title", "seen_at")).alias("first")
+        firsts = dated(adopted).groupBy(*SLOT).agg(first_row)
+        marks = firsts.selectExpr(
+            *SLOT, "first.title", "first.seen_at AS held_since", "true AS took_over"
         )
-        self._table.apply(marked, _ADOPTED_BATCH)
+        padded = marks.unionByName(adopted.limit(0), allowMissingColumns=True)
+        self._table.apply(padded, _ADOPTED_HOLDERS)
 
     def append(self, records: DataFrame, batch: int) -> None:
         """Add records in the order of `msg_offset`, pruning after each; once per `batch`."""
         if self._table.has(batch):
             return
         rows = records.selectExpr("msg_offset AS seq", "chart_id", *schemas.RECORD_FIELDS)
-        bids = rows.selectExpr(*SLOT, "seq", "title", "date_time", "1L AS reign")
-        # The sitting holder brings its reign's number, and every takeover adds one.
-        outcomes = (
-            takeovers(dated(bids).select(*CONTEST, "reign"), self._sitting_holders(rows))
-            .groupBy(*SLOT)
-            .agg(F.sum("reign").alias("reign"), F.expr("max(struct(seq, title)) AS winner"))
+        judged = with_reign(dated(rows).drop("chart_day"), self._sitting_holders(rows))
+        accepted = judged.where(f"title = reign.title AND seq > {BEFORE_ANY_ROW}").selectExpr(
+            "*", "'stream' AS origin", "reign.seen_at AS held_since", "seq = reign.seq AS took_over"
         )
-        kept = lookup(rows, outcomes, SLOT).where("title = winner.title AND seq >= winner.seq")
-        marked = kept.selectExpr("*", "'stream' AS origin", "seq = winner.seq AS took_over")
-        self._table.apply(marked, batch)
+        self._table.apply(accepted, batch)
 
     def _sitting_holders(self, rows: DataFrame) -> DataFrame | None:
         if not self.exists():
             return None
         sitting = _holders(matching(self._table.stored().where("took_over"), rows, SLOT))
-        return dated(sitting.select(*SLOT, "holder.*")).select(*SLOT, "title", "seen_at", "reign")
+        return sitting.selectExpr(*SLOT, "holder.title", "holder.held_since AS seen_at")
 
 
 def _holders(takeover_rows: DataFrame) -> DataFrame:
-    holder = F.expr("max(struct(reign, title, date_time)) AS holder")
-    return takeover_rows.groupBy(*SLOT).agg(holder)
+    return takeover_rows.groupBy(*SLOT).agg(
+        F.expr("max(struct(held_since, title)) AS holder"), F.expr("count(*) = 1 AS is_first_reign")
+    )
 
 
 def _survivors(stored: DataFrame) -> DataFrame:
     judged = lookup(stored, _holders(stored.where("took_over")), SLOT, "left")
-    current = judged.where("holder IS NULL OR (reign = holder.reign AND title = holder.title)")
-    return current.drop("holder")
+    in_reign = "title = holder.title AND coalesce(held_since = holder.held_since, is_first_reign)"
+    return judged.where(f"holder IS NULL OR ({in_reign})").select(*stored.columns)

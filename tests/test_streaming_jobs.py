@@ -67,6 +67,18 @@ def test_the_chart_table_is_pruned_after_every_batch(spark, output):
         assert values(table.read(), "seq") == pruned_after_each(rows[: 16 * (number + 1)])
 
 
+def test_adopted_rows_last_only_through_the_first_reign(spark, output):
+    stored = [chart_row(1, "A", "soon"), chart_row(2, "B", "soon"), chart_row(3, "A", 0, 2)]
+    table = ChartTable(spark, output, snapshot_every=1)
+    table.adopt(frame(spark, stored, schemas.CHART_ROWS))
+    batches = [[("A", 1, 1), ("B", 0, 2)], [("B", 2, 1), ("A", 3, 1), ("B", 2, 2), ("A", 3, 2)]]
+    for number, (bids, survivors) in enumerate(zip(batches, [[1, 3, 10], [21, 23]])):
+        rows = [chart_row(10 * number + 10 + n, *bid) for n, bid in enumerate(bids)]
+        records = frame(spark, rows, schemas.CHART_ROWS).withColumnRenamed("row_seq", "msg_offset")
+        table.append(records, number)
+        assert values(table.read(), "seq") == survivors
+
+
 def test_a_stop_between_the_index_and_the_table_loses_and_repeats_nothing(spark, output, arriving):
     topic = arriving([message(0, 0, title="A, old"), message(1, 5, title="B"), message(2, id="x")])
     ingest = Ingest(spark, output, f"{output}/raw")
