@@ -4,6 +4,7 @@ import datetime
 import io
 import json
 import math
+import re
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 from unittest import mock
@@ -91,6 +92,13 @@ def plan(result):
     return text.getvalue()
 
 
+def query_rows(spark, data_dir, name):
+    """The rows of a named query, whose plan must not pair all rows or call Python row by row."""
+    result = catalog.queries()[name](spark, data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan(result))
+    return dicts(result)
+
+
 def sql_rows(data_dir, name_or_sql):
     """The rows of a named statement, or of SQL text, as DuckDB computes them."""
     with duckdb.connect(config={"threads": 2}) as database:

@@ -3,11 +3,9 @@
 import pytest
 
 from chartlab import catalog
-from tests.support import assert_same_rows, dicts, sql_rows
+from tests.support import assert_same_rows, query_rows, sql_rows
 
-QUERIES = catalog.queries()
 
-
-@pytest.mark.parametrize("name", [name for name in QUERIES if catalog.statement(name)])
+@pytest.mark.parametrize("name", [name for name in catalog.queries() if catalog.statement(name)])
 def test_query_matches_its_statement(spark, data_dir, name):
-    assert_same_rows(dicts(QUERIES[name](spark, data_dir)), sql_rows(data_dir, name))
+    assert_same_rows(query_rows(spark, data_dir, name), sql_rows(data_dir, name))

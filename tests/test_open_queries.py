@@ -10,15 +10,14 @@ import pandas as pd
 import pytest
 
 from chartlab import catalog
-from tests.support import assert_same_rows, dicts, sql_rows
+from tests.support import assert_same_rows, query_rows, sql_rows
 
-QUERIES = catalog.queries()
 EPOCH = datetime.datetime(1970, 1, 1)
 
 
 @pytest.fixture
 def run(spark, data_dir):
-    return lambda name: dicts(QUERIES[name](spark, data_dir))
+    return lambda name: query_rows(spark, data_dir, name)
 
 
 def grouped(rows, key):
@@ -42,7 +41,7 @@ def centred(rows, name):
 
 
 def test_every_open_query_has_a_test_here():
-    for name in QUERIES:
+    for name in catalog.queries():
         assert catalog.statement(name) or f"test_{name}" in globals()
 
 
