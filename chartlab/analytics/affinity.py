@@ -9,7 +9,7 @@ from chartlab.operators.similarity import similar_baskets, top_companions
 
 
 def overlapping_charts(playlists: DataFrame, threshold: Fraction = Fraction(1, 5)) -> DataFrame:
-    """Every pair of charts whose sets of videos have a Jaccard similarity of `threshold` or more."""
+    """Every pair of charts whose sets of videos reach a Jaccard similarity of `threshold`."""
     return similar_baskets(_listings(playlists, "chart_id"), threshold).selectExpr(
         "basket_a AS chart_a",
         "basket_b AS chart_b",

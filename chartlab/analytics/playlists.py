@@ -40,7 +40,7 @@ def directory(headers: DataFrame) -> DataFrame:
 def preview(playlists: DataFrame, videos: DataFrame, length: int = 5) -> DataFrame:
     """The first entries of each chart's latest list, with views and likes as the API gave them."""
     listed = checkpoint(responses.flatten(_latest_lists(playlists, length, "chart_id")))
-    asked_for = matching(videos, listed, responses.REQUEST)
+    asked_for = responses.video_details(matching(videos, listed, responses.REQUEST))
     shown = responses.with_answers(listed, asked_for, "statistics").selectExpr(
         "chart_id",
         "position",
@@ -75,8 +75,9 @@ def closing_lists(playlists: DataFrame, length: int = 10) -> DataFrame:
 
 def rank_correlation(playlists: DataFrame, videos: DataFrame) -> DataFrame:
     """Spearman's rho between position and views in each poll; 1 if more views always sit higher."""
+    listed, details = responses.entries(playlists), responses.video_details(videos)
     used = (
-        responses.with_answers(responses.entries(playlists), videos, "streams")
+        responses.with_answers(listed, details, "streams")
         .select("poll_id", "chart_id", "position", "video.streams")
         .where("streams IS NOT NULL")
     )

@@ -141,7 +141,9 @@ def reconcile(playlists: DataFrame, videos: DataFrame, topic: DataFrame) -> Data
         .withColumn("date_time", time_text(F.col("fetched_at")))
     )
     received = messages.good(messages.decode(topic)).where("date_time IS NOT NULL")
-    status = first_reason(lost="n_received < n_expected", unexpected="n_expected = 0", doubled="true")
+    status = first_reason(
+        lost="n_received < n_expected", unexpected="n_expected = 0", doubled="true"
+    )
     return (
         expected.selectExpr(*record, "true AS expected")
         .unionByName(received.selectExpr(*record, "false AS expected"))

@@ -44,7 +44,7 @@ def video_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def playlist_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tracked charts and their current names."""
-    return playlists.directory(load(spark, data_dir, "playlist_headers"))
+    return playlists.directory(load_for_parsing(spark, data_dir, "playlist_headers"))
 
 
 def playlist_preview(spark: SparkSession, data_dir: str) -> DataFrame:

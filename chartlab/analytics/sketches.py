@@ -52,5 +52,8 @@ def stream_quantiles(rows: DataFrame) -> DataFrame:
         F.max("streams").alias("max_streams"),
         F.kll_sketch_agg_bigint("streams", _KLL_SIZE).alias("sketch"),
     )
-    quantiles = [f"kll_sketch_get_quantile_bigint(sketch, {p / 100}D) AS p{p}" for p in (10, 50, 90)]
+    quantiles = [
+        f"kll_sketch_get_quantile_bigint(sketch, {percent / 100}D) AS p{percent}"
+        for percent in (10, 50, 90)
+    ]
     return sketched.selectExpr("position", "n_rows", "min_streams", *quantiles, "max_streams")

@@ -1,3 +1,4 @@
+-- The pairs of charts that share at least a fifth of their videos.
 WITH members AS (
     SELECT chart_id, video_id, count(*) OVER (PARTITION BY chart_id) AS size
     FROM ${playlist_entries} WHERE video_id IS NOT NULL GROUP BY chart_id, video_id

@@ -1,3 +1,4 @@
+-- Every unbroken stay of a video on a chart, with its length and peak.
 WITH islands AS (
     SELECT *, poll_no = max(poll_no) OVER (PARTITION BY chart_id) AS is_last,
            poll_no - row_number() OVER (PARTITION BY chart_id, video_id ORDER BY poll_no) AS island

@@ -1,3 +1,4 @@
+-- Per chart, the stored rows that would break or mislead the jobs.
 SELECT chart_id, count(*) AS n_rows, count(*) - count(title) AS n_no_title,
        count(*) - count(streams) AS n_no_streams, count(*) - count(position) AS n_no_position,
        count(*) FILTER (position < 1 OR position > 100) AS n_off_chart,

@@ -1,3 +1,4 @@
+-- For each video, the five others that most often share a chart with it.
 WITH members AS (
     SELECT DISTINCT chart_id, polled_at::DATE AS chart_day, video_id FROM ${playlist_entries}
 )

@@ -1,3 +1,4 @@
+-- Each chart's top ten at the end of every day.
 WITH entries AS ${playlist_entries},
 days AS (
     SELECT chart_id,

@@ -1,3 +1,4 @@
+-- The 100 videos that gained most views on each day.
 WITH closing AS (
     SELECT video_id, fetched_at::DATE AS chart_day,
            last(streams ORDER BY fetched_at, response_id) AS streams

@@ -1,3 +1,4 @@
+-- Each chart entry with the last view count known when its poll began.
 WITH known AS (
     SELECT * FROM ${view_readings}
     QUALIFY row_number() OVER (PARTITION BY video_id, fetched_at ORDER BY response_id DESC) = 1

@@ -1,3 +1,4 @@
+-- One row per poll and position of the saved playlists.
 SELECT poll_id, position::INTEGER AS position, chart_id, polled_at, list_size,
        item.snippet.resourceId.videoId AS video_id, item.snippet.title AS title
 FROM (SELECT poll_id, chart_id, polled_at, len(items)::INTEGER AS list_size,

@@ -1,3 +1,4 @@
+-- Title, views and likes of the first five entries of each chart.
 SELECT chart_id, position, poll_id, video_id, title, raw.viewCount AS views, raw.likeCount AS likes,
        concat_ws(chr(10), 'Title: ' || coalesce(title, 'None'),
                           'Views: ' || coalesce(raw.viewCount, 'None'),

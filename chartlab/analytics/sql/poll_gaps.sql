@@ -1,3 +1,4 @@
+-- The outages in each chart's polling.
 WITH polls AS (
     SELECT DISTINCT poll_id, chart_id, polled_at, coalesce(len(items), 0) > 0 AS succeeded
     FROM playlist_responses

@@ -1,3 +1,4 @@
+-- Which videos climbed, fell, entered, returned or left from poll to poll.
 SELECT chart_id, poll_id, video_id, position, previous_position,
        previous_position - position AS places_gained,
        CASE WHEN places_gained > 0 THEN 'up' WHEN places_gained < 0 THEN 'down'

@@ -1,3 +1,4 @@
+-- The records that were lost, doubled or never expected on the way to the topic.
 WITH expected AS (
     SELECT chart_id, strftime(fetched_at, '%Y-%m-%d %H:%M:%S') AS date_time, position, title,
            count(*) AS n

@@ -1,3 +1,4 @@
+-- The clock-based ids that were given to more than one record.
 SELECT id, count(DISTINCT (chart_id, position, title)) AS n_records,
        count(DISTINCT chart_id) AS n_charts, count(*) AS n_rows,
        min(row_seq) AS first_seq, max(row_seq) AS last_seq

@@ -1,3 +1,4 @@
+-- Uploads linked into songs through the titles they have shared.
 WITH RECURSIVE named AS MATERIALIZED (
     SELECT DISTINCT video_id, title FROM ${video_details} WHERE title <> ''
 ),

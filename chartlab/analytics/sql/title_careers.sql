@@ -1,3 +1,4 @@
+-- Each title's debut, peak, reach and latest streams.
 SELECT title, last(artist ORDER BY seen_at, row_seq) FILTER (artist IS NOT NULL) AS artist,
        min(seen_at) AS first_seen_at, max(seen_at) AS last_seen_at,
        first(position ORDER BY seen_at, row_seq) AS debut_position, min(position) AS peak_position,

@@ -1,3 +1,4 @@
+-- Each video's titles as dated versions.
 WITH numbered AS (
     SELECT video_id, title, fetched_at,
            row_number() OVER (PARTITION BY video_id ORDER BY fetched_at, response_id) AS place,

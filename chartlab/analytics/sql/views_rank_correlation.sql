@@ -1,3 +1,4 @@
+-- How closely each poll's order follows its videos' view counts.
 WITH places AS (
     SELECT poll_id, chart_id, streams,
            row_number() OVER (PARTITION BY poll_id ORDER BY position) AS x,

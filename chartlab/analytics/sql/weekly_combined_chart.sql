@@ -1,3 +1,4 @@
+-- All charts merged into a weekly top 100, with last week's rank.
 WITH earned AS (
     SELECT title, chart_id, chart_day, date_trunc('week', chart_day)::DATE AS week_start,
            101 - min(position) AS day_points
@@ -5,7 +6,9 @@ WITH earned AS (
 ),
 ranked AS (
     SELECT week_start,
-           row_number() OVER (PARTITION BY week_start ORDER BY sum(day_points) DESC, title) AS week_rank,
+           row_number() OVER (
+               PARTITION BY week_start ORDER BY sum(day_points) DESC, title
+           ) AS week_rank,
            title, sum(day_points)::BIGINT AS points, count(DISTINCT chart_id) AS n_charts
     FROM earned GROUP BY week_start, title
 )

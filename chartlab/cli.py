@@ -16,6 +16,7 @@ from chartlab.plans import loading
 from chartlab.plans.application import Application, run_chain
 from chartlab.plans.producer import POLL_INTERVAL, Producer
 from chartlab.plans.pruning import Pruner
+from chartlab.plans.repair import repair_messages
 from chartlab.plans.training import FitReporter, Trainer, WeeklyIndex
 from chartlab.session import job_session
 from chartlab.sinks.files import replace_chart_csv, replace_record_report
@@ -168,10 +169,19 @@ def report_fit(spark, csv, output):
 
 
 @_command
-def start(spark, topic, output, table=None, index=None, interval=_INTERVAL):
+def start(
+    spark,
+    topic,
+    output,
+    table=None,
+    index=None,
+    raw_index=None,
+    own_clock=False,
+    interval=_INTERVAL,
+):
     """Train on the stored chart table, then ingest the topic on top of it."""
     stored = _rows(spark, table) if table and Folder(spark, table).exists() else None
-    application = Application(spark, output, index)
+    application = Application(spark, output, index, raw_index, own_clock)
     application.start(open_topic(spark, topic).stream(), stored, interval).awaitTermination()
 
 
@@ -266,6 +276,12 @@ def quarantine(spark, topic, output):
     loading.quarantine_bad_messages(open_topic(spark, topic).read(), output)
 
 
+@_command
+def repair(spark, topic, output):
+    """Complete the retained topic's bad messages where possible, for `merge` or `backfill`."""
+    repair_messages(open_topic(spark, topic).read(), output)
+
+
 @_command
 def index_documents(spark, topic, index):
     """Index the retained topic's records with the sink's eight declared fields."""

@@ -1,4 +1,4 @@
-"""Where and how far the per-title lines are wrong. Every function takes stored chart rows."""
+"""Where and how far the per-title lines are wrong. `rows` are stored chart rows."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from chartlab.records.chart_rows import dated, trainable
 OBSERVATION = ["row_seq", "chart_id", "title", "streams", "position"]
 _MAE = "avg(abs(prediction - position)) AS mae"
 _RMSE = "sqrt(avg(pow(prediction - position, 2))) AS rmse"
+_BASELINE_RMSE = "sqrt(avg(pow(mean_position - position, 2))) AS baseline_rmse"
 
 
 def hold_out_latest(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
@@ -37,7 +38,7 @@ def holdout_errors(rows: DataFrame) -> DataFrame:
             F.count("*").alias("n_test"),
             F.expr(_RMSE),
             F.expr(_MAE),
-            F.expr("sqrt(avg(pow(mean_position - position, 2))) AS baseline_rmse"),
+            F.expr(_BASELINE_RMSE),
         )
     )
 
@@ -51,7 +52,8 @@ def backtest_errors(rows: DataFrame) -> DataFrame:
     history = dated(trainable(rows)).select("row_seq", *day, "streams", "position")
     earlier = Window.partitionBy("title").orderBy("chart_day")
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-    sums = history.groupBy(*day).agg(*LINE_SUMS.of_rows()).select(*day, *LINE_SUMS.added_up(earlier))
+    daily = history.groupBy(*day).agg(*LINE_SUMS.of_rows())
+    sums = daily.select(*day, *LINE_SUMS.added_up(earlier))
     models = solve_lines(sums.where("n_rows > 0"), *day).select(*day, "n_rows", *LINE)
     return (
         lookup(history, models, day)
@@ -82,6 +84,27 @@ def errors_by_position(rows: DataFrame) -> DataFrame:
     )
 
 
+def drift(models: DataFrame, later: DataFrame, margin: float = 0.001) -> DataFrame:
+    """Per title, the errors of stored `models` on `later` observations.
+
+    A title `is_stale` if it has no model, or if its line misses by over `margin` more than its
+    mean training position would.
+    """
+    with_training_error = models.withColumnRenamed("rmse", "training_rmse")
+    is_worse = F.col("rmse") > F.col("baseline_rmse") + margin
+    return (
+        score(later, with_training_error, "training_rmse", "mean_position")
+        .groupBy("title")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.max("training_rmse").alias("training_rmse"),
+            F.expr(_RMSE),
+            F.expr(_BASELINE_RMSE),
+        )
+        .withColumn("is_stale", F.coalesce(is_worse, F.lit(True)))
+    )
+
+
 def outliers(rows: DataFrame, deviations: float = 3, margin: float = 0.001) -> DataFrame:
     """The rows that lie more than `deviations` times their title's rmse, plus `margin`, off."""
     residuals = _in_sample(rows, "rmse").selectExpr(

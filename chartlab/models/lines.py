@@ -63,7 +63,7 @@ def solve_lines(sums: DataFrame, *kept: str) -> DataFrame:
 
 
 def score(rows: DataFrame, models: DataFrame, *extra: str) -> DataFrame:
-    """Add each row's `prediction` and `extra` columns from stored `models`; null without a model."""
+    """Add each row's `prediction` and `extra` columns from its stored model, or nulls."""
     scored = lookup_stored(rows, models.select("title", *LINE, *extra), ["title"], "left")
     return scored.selectExpr(*rows.columns, f"{PREDICTION} AS prediction", *extra)
 

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartlab import schemas
 from chartlab.analytics.identity import with_canonical_titles
-from chartlab.checkpoints import work_folder
+from chartlab.checkpoints import checkpoint, work_folder
 from chartlab.models import evaluation, features, lines, multivariate, next_poll, trajectories
 from chartlab.models.pooled import predict_latest_rows
 from chartlab.models.robust import fit_robust_lines
 from chartlab.records.chart_rows import trainable, untrainable
+from chartlab.records.messages import observations
 from chartlab.sinks.tables import VersionedTable
-from chartlab.sources.tables import load, load_responses
+from chartlab.sources.tables import load, load_for_parsing, load_responses
 
 
 def title_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +70,13 @@ def daily_retraining_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.backtest_errors(load(spark, data_dir, "chart_rows"))
 
 
+def stale_title_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the stored table's models fare on the topic, and which titles need retraining."""
+    rows = trainable(load(spark, data_dir, "chart_rows"))
+    later = checkpoint(observations(load_for_parsing(spark, data_dir, "topic_messages")))
+    return evaluation.drift(lines.fit_and_store(rows, work_folder(spark, "models")), later)
+
+
 def prediction_error_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of the per-title models at each chart position."""
     return evaluation.errors_by_position(load(spark, data_dir, "chart_rows"))

@@ -1,3 +1,4 @@
+-- Each title's daily errors, had its model been retrained every midnight.
 WITH history AS (
     SELECT title, chart_day, streams, position FROM ${training_rows} WHERE seen_at IS NOT NULL
 ),

@@ -1,3 +1,4 @@
+-- Each title's errors on its latest rows, which its model has not seen.
 WITH sides AS (
     SELECT title, streams, position,
            row_number() OVER (PARTITION BY title ORDER BY seen_at DESC, row_seq DESC)

@@ -1,3 +1,4 @@
+-- Each chart's newest rows in the order that the models expect.
 WITH newest AS (
     SELECT * FROM ${scored_rows}
     QUALIFY row_number() OVER (PARTITION BY chart_id, position ORDER BY row_seq DESC) = 1

@@ -6,7 +6,9 @@ worth splitting. `spark.chartlab.hotGroupRows` replaces that rule with a fixed n
 
 import math
 import re
+from collections import defaultdict
 from collections.abc import Callable
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,10 +26,10 @@ _HASH_TABLE_BYTES = 16 * 2**20
 
 
 class HotGroups(NamedTuple):
-    """The test for a row of a hot group, and how many pieces make the largest one harmless."""
+    """Whether a row's group is hot, and how many pieces make it harmless; 1 if it is not hot."""
 
     is_hot: Column
-    pieces: int
+    pieces: Column
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -52,11 +54,17 @@ def hot_groups(rows: DataFrame, keys: list[str]) -> HotGroups | None:
     sizes = {group: count / share for group, count in counts}
     total = sizes.pop(None, 0)
     limit = fixed or max(_SMALLEST_HOT_GROUP, total / partitions)
-    hot = [f"{group}L" for group, size in sizes.items() if size > limit]
-    if not hot:
+    # Rounding up to powers of two leaves only a few cases to test for each row.
+    by_pieces = defaultdict(list)
+    for group, size in sizes.items():
+        if size > limit:
+            filled = 2 ** math.ceil(math.log2(min(size / limit, partitions)))
+            by_pieces[_PIECES_PER_PARTITION * filled].append(f"{group}L")
+    if not by_pieces:
         return None
-    pieces = _PIECES_PER_PARTITION * min(math.ceil(max(sizes.values()) / limit), partitions)
-    return HotGroups(F.expr(f"{key_hash} IN ({', '.join(hot)})"), pieces)
+    is_hot = F.expr(f"{key_hash} IN ({', '.join(chain(*by_pieces.values()))})")
+    cases = (f"WHEN {key_hash} IN ({', '.join(hot)}) THEN {n}L" for n, hot in by_pieces.items())
+    return HotGroups(is_hot, F.when(is_hot, F.expr(f"CASE {' '.join(cases)} END")).otherwise(1))
 
 
 def split_hot(rows: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame | None]:
@@ -115,11 +123,10 @@ def _join_by_size(
     hot = hot_groups(rows, keys)
     if hot is None:
         return lambda table: rows.join(table.hint(strategy), keys, how)
-    pieces = F.when(hot.is_hot, hot.pieces).otherwise(1).cast("bigint")
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), pieces))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), hot.pieces))
 
     def join(table: DataFrame) -> DataFrame:
-        copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+        copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.pieces - 1)))
         return salted.join(copies.hint(strategy), [*keys, "_salt"], how).drop("_salt")
 
     return join

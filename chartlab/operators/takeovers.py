@@ -48,11 +48,11 @@ def with_reign(contest: DataFrame, sitting: DataFrame | None = None) -> DataFram
     """Add `reign`: the seq, title and seen_at of the last takeover up to and including each row."""
     rows, hot = _entrants(contest, sitting)
     reign = F.struct(*_REIGN).alias("reign")
-    judged = _by_slot(rows, _add_reigns, rows.select("*", reign).schema)
+    decided = _by_slot(rows, _add_reigns, rows.select("*", reign).schema)
     if hot is None:
-        return judged
+        return decided
     starts = checkpoint(_by_slot(_narrowed(hot), winners).select(*SLOT, "seq", reign))
-    return judged.unionByName(as_of(hot, starts, SLOT, "seq", "reign"))
+    return decided.unionByName(as_of(hot, starts, SLOT, "seq", "reign"))
 
 
 def winners(batches: Batches) -> Batches:
@@ -94,15 +94,16 @@ def _entrants(contest: DataFrame, sitting: DataFrame | None) -> tuple[DataFrame,
 
 
 def _by_slot(
-    rows: DataFrame, judge: Callable[[Batches], Batches], schema: StructType | None = None
+    rows: DataFrame, decide: Callable[[Batches], Batches], schema: StructType | None = None
 ) -> DataFrame:
     in_order = rows.repartition(*SLOT).sortWithinPartitions(*SLOT, "seq")
-    return in_order.mapInArrow(judge, schema or rows.schema)
+    return in_order.mapInArrow(decide, schema or rows.schema)
 
 
 def _narrowed(hot: DataFrame) -> DataFrame:
-    in_ranges = hot.repartitionByRange(*SLOT, "seq").sortWithinPartitions(*SLOT, "seq")
-    return in_ranges.mapInArrow(possible_winners, hot.schema)
+    bids = hot.select(*CONTEST)
+    in_ranges = bids.repartitionByRange(*SLOT, "seq").sortWithinPartitions(*SLOT, "seq")
+    return in_ranges.mapInArrow(possible_winners, bids.schema)
 
 
 def _takeover_places(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

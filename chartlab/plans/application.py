@@ -20,9 +20,16 @@ class Application:
     another set of documents and resumes the topic where it stopped.
     """
 
-    def __init__(self, spark: SparkSession, home: str, index: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        home: str,
+        index: str | None = None,
+        raw_index: str | None = None,
+        own_clock: bool = False,
+    ):
         self.trainer = Trainer(spark, f"{home}/training", index)
-        self.ingest = Ingest(spark, f"{home}/ingest")
+        self.ingest = Ingest(spark, f"{home}/ingest", raw_index, own_clock)
         self.unusable_rows = VersionedTable(spark, f"{home}/unusable_rows", schemas.SET_ASIDE_ROWS)
 
     def start(

@@ -28,15 +28,14 @@ _LARGEST_INT = 2**31 - 1
 def import_csv(csv_lines: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
     """Store accepted lines in `output/table` and the others in `quarantine`; return both.
 
-    The table is a chart table in which each file is a chart and reading order is arrival order.
+    The lines must have a `chart_id`. They form a chart table whose rows arrive in reading order.
     """
     spark = csv_lines.sparkSession
     table = VersionedTable(spark, f"{output}/table", schemas.CHART_ROWS)
     quarantine = VersionedTable(spark, f"{output}/quarantine", schemas.CSV_LINES)
     with cached(parse_lines(csv_lines)) as rows:
         quarantine.replace(rows.where("NOT accepted"))
-        names = {"line_id": "row_seq", "file_id": "chart_id"}
-        table.replace(rows.where("accepted").withColumnsRenamed(names))
+        table.replace(rows.where("accepted").withColumnRenamed("line_id", "row_seq"))
     return table.read(), quarantine.read()
 
 
@@ -76,8 +75,7 @@ def merge_messages(rows: DataFrame, topic: DataFrame, path: str) -> DataFrame:
     )
     # Ids follow the clock, so only the table's tail can hold these records. The few messages that
     # overwrite a row are found first, which usually lets the table be copied without a shuffle.
-    extent = ["min(id)", "max(id)", "coalesce(min(message.msg_offset), 0)"]
-    first_id, last_id, first_offset = latest.selectExpr(*extent).first()
+    first_id, last_id = latest.agg(F.min("id"), F.max("id")).first()
     tail = rows.where(F.col("id").between(first_id, last_id))
     stored_keys = checkpoint(tail.select(*_RECORD_KEY).distinct())
     updates = latest.join(stored_keys, _RECORD_KEY, "left_semi")
@@ -90,6 +88,7 @@ def merge_messages(rows: DataFrame, topic: DataFrame, path: str) -> DataFrame:
         "if(message IS NULL, 'kept', 'updated') AS outcome",
     )
     last_seq = rows.agg(F.max("row_seq")).first()[0] or 0
+    first_offset = topic.agg(F.min("msg_offset")).first()[0] or 0
     inserted = (
         latest.join(stored_keys, _RECORD_KEY, "left_anti")
         .selectExpr(*_RECORD_KEY, "message.*", "'inserted' AS outcome")

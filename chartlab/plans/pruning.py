@@ -26,14 +26,14 @@ def holder_history(rows: DataFrame) -> DataFrame:
 
     A slot without a readable row has no holder and keeps all its rows.
     """
-    judged = lookup(rows.where(PLACED), holders(contest(rows)), SLOT, "left")
-    return judged.where(_IN_HISTORY).select(*rows.columns)
+    held = lookup(rows.where(PLACED), holders(contest(rows)), SLOT, "left")
+    return held.where(_IN_HISTORY).select(*rows.columns)
 
 
 def holder_tenure(rows: DataFrame) -> DataFrame:
     """What pruning after every row keeps: the holder's readable rows since its last takeover."""
-    judged = lookup(dated(rows.where(PLACED)), holders(contest(rows)), SLOT)
-    return judged.where(_IN_TENURE).select(*rows.columns)
+    held = lookup(dated(rows.where(PLACED)), holders(contest(rows)), SLOT)
+    return held.where(_IN_TENURE).select(*rows.columns)
 
 
 def pruning_losses(rows: DataFrame) -> DataFrame:
@@ -41,8 +41,8 @@ def pruning_losses(rows: DataFrame) -> DataFrame:
 
     `loses_model` marks the titles of which the streaming job would leave nothing to train on.
     """
-    judged = lookup(with_time(trainable(rows)), holders(contest(rows)), SLOT, "left")
-    counts = judged.groupBy("title").agg(
+    held = lookup(with_time(trainable(rows)), holders(contest(rows)), SLOT, "left")
+    counts = held.groupBy("title").agg(
         F.count("*").alias("n_rows"),
         F.expr(f"count_if({_IN_HISTORY}) AS n_in_history"),
         F.expr(f"count_if(seen_at IS NOT NULL AND {_IN_TENURE}) AS n_in_tenure"),

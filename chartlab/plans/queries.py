@@ -13,6 +13,7 @@ from chartlab.plans import loading
 from chartlab.plans.application import Application, run_chain
 from chartlab.plans.producer import Producer
 from chartlab.plans.pruning import Pruner, pruning_losses
+from chartlab.plans.repair import repair_messages
 from chartlab.plans.training import DOCUMENT, FitReporter, Trainer, WeeklyIndex
 from chartlab.records import messages
 from chartlab.schemas import RECORD_FIELDS, RECORD_TYPES
@@ -26,10 +27,7 @@ def publish_chart_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One JSON message per chart entry of the saved responses, decoded again."""
     producer = Producer(spark, work_folder(spark, "producer"))
     producer.publish(*load_responses(spark, data_dir))
-    decoded = messages.decode(producer.topic.published())
-    return decoded.withColumn("position", F.col("position").cast("int")).selectExpr(
-        "source_id AS poll_id", "chart_id", *RECORD_FIELDS
-    )
+    return messages.with_records(producer.topic.published(), "source_id AS poll_id", "chart_id")
 
 
 def publish_on_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +90,8 @@ def responses_to_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def import_chart_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the CSV chart files, typed if it was accepted."""
     lines = load_for_parsing(spark, data_dir, "chart_csv_lines")
-    table, quarantine = loading.import_csv(lines, work_folder(spark, "import"))
+    chart_per_file = lines.withColumn("chart_id", F.col("file_id"))
+    table, quarantine = loading.import_csv(chart_per_file, work_folder(spark, "import"))
     accepted = table.selectExpr(
         "row_seq AS line_id", "chart_id AS file_id", "true AS accepted", *RECORD_FIELDS
     )
@@ -132,6 +131,13 @@ def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("msg_offset", "chart_id", "reason", "field_name", messages.n_bytes())
 
 
+def repair_quarantined_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of bad messages, completed from the last good message with their title."""
+    topic = load_for_parsing(spark, data_dir, "topic_messages")
+    repaired = repair_messages(topic, work_folder(spark, "repaired"))
+    return messages.with_records(repaired, "msg_offset", "chart_id", "donor_offset")
+
+
 def merge_messages_into_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table with the replayed topic upserted into it."""
     rows = load(spark, data_dir, "chart_rows")

@@ -12,7 +12,7 @@ arrivals AS MATERIALIZED (
 outcomes AS (
     WITH bids AS (SELECT * FROM arrivals WHERE seen_at IS NOT NULL)
     SELECT chart_id, position, final_holder, final_seq, min(takeover_seq) < final_seq AS ousted
-    FROM ${judged_bids} GROUP BY chart_id, position, final_holder, final_seq
+    FROM ${bids_with_holders} GROUP BY chart_id, position, final_holder, final_seq
 )
 SELECT arrivals.* FROM arrivals LEFT JOIN outcomes USING (chart_id, position)
 WHERE final_holder IS NULL OR (title = final_holder AND (NOT ousted OR seq >= final_seq))

@@ -1,3 +1,4 @@
+-- The CSV record that is written for each stored row.
 SELECT row_seq, chart_id,
        array_to_string(list_transform(
            [id::TEXT, date_time, title, artist, likes::TEXT, comments::TEXT, streams::TEXT,

@@ -1,3 +1,4 @@
+-- Every line of the CSV chart files, typed if it was accepted.
 WITH cut AS (
     SELECT line_id, file_id, line,
            regexp_extract_all(',' || line, ',(?:"(?:[^"]|"")*"|[^,"][^,]*|)') AS pieces
@@ -13,7 +14,8 @@ unquoted AS (
 typed AS (
     SELECT *, CASE WHEN accepted THEN texts END AS t,
            list_transform(CASE WHEN accepted THEN texts END, lambda text:
-               CASE WHEN regexp_full_match(text, '[+-]?[0-9]+') THEN try_cast(text AS BIGINT) END) AS n
+               CASE WHEN regexp_full_match(text, '[+-]?[0-9]+')
+                    THEN try_cast(text AS BIGINT) END) AS n
     FROM unquoted
 )
 SELECT line_id, file_id, accepted, n[1] AS id, t[2] AS date_time, t[3] AS title, t[4] AS artist,

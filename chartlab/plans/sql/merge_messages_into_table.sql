@@ -1,3 +1,4 @@
+-- The stored table with the replayed topic upserted into it.
 WITH latest AS (
     SELECT * FROM ${message_rows}
     QUALIFY row_number() OVER (PARTITION BY chart_id, id, position ORDER BY msg_offset DESC) = 1

@@ -1,3 +1,4 @@
+-- Every message that ingest cannot take, with its reason.
 SELECT msg_offset, chart_id,
        CASE WHEN coalesce(octet_length(value), 0) = 0 THEN 'empty'
             WHEN NOT is_object THEN 'not_object'

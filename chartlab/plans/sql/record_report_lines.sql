@@ -1,3 +1,4 @@
+-- The one-line text report that is written for each stored row.
 SELECT row_seq,
        coalesce(title, 'None')
        || ' - Likes: ' || coalesce(likes::TEXT, 'None')

@@ -1,3 +1,4 @@
+-- The stored table as pruning after every record would have left it.
 WITH bids AS ${competing_rows}
 SELECT row_seq, chart_id, id, date_time, title, artist, likes, comments, streams, position
-FROM ${judged_bids} WHERE title = final_holder AND seq >= final_seq
+FROM ${bids_with_holders} WHERE title = final_holder AND seq >= final_seq

@@ -1,3 +1,4 @@
+-- The prediction index after the application has been stopped and started again.
 WITH runs AS (
     SELECT 1 AS run_no, row_seq AS seq, * FROM chart_rows
     UNION ALL BY NAME

@@ -1,3 +1,4 @@
+-- Each title's current document after retraining week by week.
 WITH points AS (
     SELECT *, date_trunc('week', seen_at)::DATE AS week_start, (week_start, title) AS model
     FROM ${training_rows} WHERE seen_at IS NOT NULL

@@ -82,6 +82,12 @@ def bad(decoded: DataFrame) -> DataFrame:
     return rejected.select("msg_offset", "chart_id", "msg_time", "value", "reason", "field_name")
 
 
+def with_records(messages: DataFrame, *kept: str) -> DataFrame:
+    """The `kept` SQL expressions of messages that are all good, followed by their records."""
+    decoded = decode(messages).withColumn("position", F.col("position").cast("int"))
+    return decoded.selectExpr(*kept, *schemas.RECORD_FIELDS)
+
+
 def without_text_commas(records: DataFrame) -> DataFrame:
     """Turn the commas of title and artist into dashes."""
     return records.withColumns({name: without_commas(name) for name in ("title", "artist")})
@@ -90,3 +96,9 @@ def without_text_commas(records: DataFrame) -> DataFrame:
 def as_stored(records: DataFrame) -> DataFrame:
     """Records as the chart table holds them: no commas, and timed by their message."""
     return without_text_commas(records).withColumn("date_time", time_text(F.col("msg_time")))
+
+
+def observations(topic: DataFrame) -> DataFrame:
+    """What the good messages tell the models, under the titles that the chart table uses."""
+    records = as_stored(good(decode(topic)))
+    return records.select("msg_offset", "chart_id", "title", "streams", "position")

@@ -50,24 +50,24 @@ def readings(videos: DataFrame) -> DataFrame:
     return video_details(videos).where("streams IS NOT NULL")
 
 
-def with_answers(listed: DataFrame, videos: DataFrame, *fields: str) -> DataFrame:
-    """Add `video`: the `response_id` and `fields` of the last response to each entry's request."""
+def with_answers(listed: DataFrame, details: DataFrame, *fields: str) -> DataFrame:
+    """Add `video`: the `response_id` and `fields` of the last `details` on each entry's request."""
     last = F.max_by(F.struct("response_id", *fields), "response_id").alias("video")
-    return listed.join(video_details(videos).groupBy(*REQUEST).agg(last), REQUEST, "left")
+    return listed.join(details.groupBy(*REQUEST).agg(last), REQUEST, "left")
 
 
 def resolve(listed: DataFrame, videos: DataFrame) -> DataFrame:
     """Add each entry's response and, if the entry cannot be published, the first `reason`."""
-    raw = [f"statistics.{name}" for name in _COUNTERS.values()]
-    reason = first_reason(
-        no_video_id="video_id IS NULL",
-        no_title="title IS NULL",
-        no_response="response_id IS NULL",
+    entry_fault = first_reason(
+        no_video_id="video_id IS NULL", no_title="title IS NULL", no_response="response_id IS NULL"
+    )
+    response_fault = first_reason(
         empty_response="NOT found",
-        no_video_title="artist IS NULL",
-        missing_counter=" OR ".join(f"{name} IS NULL" for name in raw),
+        no_video_title="title IS NULL",
+        missing_counter=" OR ".join(f"statistics.{raw} IS NULL" for raw in _COUNTERS.values()),
         bad_counter=" OR ".join(f"{name} IS NULL" for name in _COUNTERS),
     )
-    fields = ["fetched_at", "found", "artist", "statistics", *_COUNTERS]
-    answered = with_answers(listed, videos, *fields).select(*listed.columns, "video.*")
-    return answered.withColumn("reason", reason).drop("found", "statistics")
+    details = video_details(videos).withColumn("reason", response_fault)
+    answered = with_answers(listed, details, "fetched_at", "artist", *_COUNTERS, "reason")
+    flat = answered.select(*listed.columns, "video.*")
+    return flat.withColumn("reason", F.coalesce(entry_fault, "reason"))

@@ -1,7 +1,8 @@
 -- Every message with its converted fields and the first member that is missing or unusable.
 WITH documents AS (
     SELECT *, try(decode(value)) AS text,
-           CASE WHEN json_valid(text) THEN CASE WHEN json_type(text) = 'OBJECT' THEN text END END AS doc
+           CASE WHEN json_valid(text)
+                THEN CASE WHEN json_type(text) = 'OBJECT' THEN text END END AS doc
     FROM topic_messages
 ),
 members AS (

@@ -24,6 +24,10 @@ class Folder:
         """Whether anything is stored at the path."""
         return self._files.exists(self._hadoop_path(self.path))
 
+    def is_file(self) -> bool:
+        """Whether the path names a single file instead."""
+        return self.exists() and self._files.getFileStatus(self._hadoop_path(self.path)).isFile()
+
     def create(self) -> None:
         """Make sure that the folder exists."""
         self._files.mkdirs(self._hadoop_path(self.path))

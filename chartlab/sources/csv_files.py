@@ -12,7 +12,9 @@ from chartlab.sources.tables import current_version
 
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of the files under `path`, in the shape of the table `chart_csv_lines`.
+    """Every line of the files under `path`, as in the table `chart_csv_lines`, with a `chart_id`.
+
+    A file belongs to the chart that its folder `chart_id=N` names, or else to chart 0.
 
     Lines are read as text so that rejected ones can be quarantined unchanged. Files count in the
     order of their paths. A large file is read in splits, and only one row per split is sorted to
@@ -32,11 +34,14 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     splits = running(splits, [], ["file", "split"], before=sum_before("n_lines"))
     splits = running(splits, ["file"], ["split"], before_in_file=sum_before("n_lines"))
+    chart = "coalesce(try_cast(regexp_extract(file, '/chart_id=(-?[0-9]+)/') AS bigint), 0)"
+    splits = splits.withColumn("chart_id", F.expr(chart))
     return lookup(lines, splits, ["file", "split"]).selectExpr(
         "before + place - first_place AS line_id",
         "xxhash64(file) AS file_id",
         "before_in_file + place - first_place + 1 AS line_no",
         "line",
+        "chart_id",
     )
 
 

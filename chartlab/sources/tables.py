@@ -24,9 +24,9 @@ def load_responses(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
 
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One table of a data folder as a stream, read in place and spread like a scan."""
-    # A stream takes a single file only if its path is a pattern, which the braces make it.
-    rows = spark.readStream.schema(schemas.TABLES[table]).parquet(f"{data_dir}/{{{table}}}.parquet")
-    return rows if _fills_cluster(load(spark, data_dir, table)) else _on_all_cores(rows)
+    scan = load(spark, data_dir, table)
+    rows = stream_files(spark, f"{data_dir}/{table}.parquet", scan.schema)
+    return rows if _fills_cluster(scan) else _on_all_cores(rows)
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -43,8 +43,14 @@ def read_files(spark: SparkSession, path: str, schema: str, form: str = "parquet
 def stream_files(
     spark: SparkSession, path: str, schema: StructType | str, form: str = "parquet"
 ) -> DataFrame:
-    """The files that land in a folder, as a stream; a batch takes all that are new."""
-    Folder(spark, path).create()
+    """A file, or the files that land in a folder, as a stream; a batch takes all that are new."""
+    folder = Folder(spark, path)
+    if folder.is_file():
+        # A stream takes a single file only if its path is a pattern, which the braces make it.
+        parent, slash, name = path.rpartition("/")
+        path = f"{parent}{slash}{{{name}}}"
+    elif not folder.exists():
+        folder.create()
     reader = spark.readStream.format(form).schema(schema).option("mode", "FAILFAST")
     return reader.option("recursiveFileLookup", True).load(path)
 

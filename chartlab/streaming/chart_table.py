@@ -79,8 +79,8 @@ class ChartTable:
         if self._table.has(batch):
             return
         rows = records.selectExpr("msg_offset AS seq", "chart_id", *schemas.RECORD_FIELDS)
-        judged = with_reign(dated(rows).drop("chart_day"), self._sitting_holders(rows))
-        accepted = judged.where(f"title = reign.title AND seq > {BEFORE_ANY_ROW}").selectExpr(
+        decided = with_reign(dated(rows).drop("chart_day"), self._sitting_holders(rows))
+        accepted = decided.where(f"title = reign.title AND seq > {BEFORE_ANY_ROW}").selectExpr(
             "*", "'stream' AS origin", "reign.seen_at AS held_since", "seq = reign.seq AS took_over"
         )
         self._table.apply(accepted, batch)
@@ -99,6 +99,6 @@ def _holders(takeover_rows: DataFrame) -> DataFrame:
 
 
 def _survivors(stored: DataFrame) -> DataFrame:
-    judged = lookup(stored, _holders(stored.where("took_over")), SLOT, "left")
+    decided = lookup(stored, _holders(stored.where("took_over")), SLOT, "left")
     in_reign = "title = holder.title AND coalesce(held_since = holder.held_since, is_first_reign)"
-    return judged.where(f"holder IS NULL OR ({in_reign})").select(*stored.columns)
+    return decided.where(f"holder IS NULL OR ({in_reign})").select(*stored.columns)

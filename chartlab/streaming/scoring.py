@@ -34,7 +34,7 @@ class MessageScorer:
             with cached(records):
                 self.index.append(lines.score(records, models), batch)
 
-        return for_each_batch(_observations(topic), score_batch, self._output, interval)
+        return for_each_batch(messages.observations(topic), score_batch, self._output, interval)
 
 
 class LiveModels(StreamingAggregate):
@@ -44,9 +44,4 @@ class LiveModels(StreamingAggregate):
     schema = lines.MODELS
 
     def aggregate(self, stream: DataFrame) -> DataFrame:
-        return lines.fit_lines(_observations(stream))
-
-
-def _observations(topic: DataFrame) -> DataFrame:
-    records = messages.as_stored(messages.good(messages.decode(topic)))
-    return records.select("msg_offset", "chart_id", "title", "streams", "position")
+        return lines.fit_lines(messages.observations(stream))

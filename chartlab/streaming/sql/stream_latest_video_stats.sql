@@ -1,3 +1,4 @@
+-- Each video's latest title and counters.
 SELECT video_id, response_id, fetched_at, title, streams, likes, comments,
        count(*) OVER (PARTITION BY video_id) AS n_readings
 FROM ${view_readings}

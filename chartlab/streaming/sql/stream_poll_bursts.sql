@@ -1,3 +1,4 @@
+-- The topic regrouped into the bursts that polls sent, to spot incomplete ones.
 WITH paused AS (
     SELECT chart_id, msg_time, position,
            msg_time > lag(msg_time) OVER (PARTITION BY chart_id ORDER BY msg_time)

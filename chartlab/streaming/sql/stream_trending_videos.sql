@@ -1,3 +1,4 @@
+-- The views each video gains in sliding six-hour windows.
 SELECT video_id, time_bucket(INTERVAL 2 HOURS, fetched_at) - to_hours(back) AS window_start,
        count(*) AS n_readings,
        first(streams ORDER BY fetched_at, response_id) AS first_streams,

@@ -37,8 +37,8 @@ class Collector:
         """Start or resume the job."""
         parsed = with_json_object(posts, "json", F.try_validate_utf8("body"))
         reason = first_reason(empty="coalesce(body, '') = ''", not_object="json IS NULL")
-        judged = parsed.select(*posts.columns, reason.alias("reason"))
-        return for_each_batch(judged, self._forward, self._output, interval)
+        checked = parsed.select(*posts.columns, reason.alias("reason"))
+        return for_each_batch(checked, self._forward, self._output, interval)
 
     def _forward(self, posts: DataFrame, batch: int) -> None:
         with cached(posts):

@@ -44,7 +44,8 @@ BAD_TIMES = [
     "2024-03-01 10:00:00.5",
 ]
 BAD_COUNTERS = [None, "", "1.2K", "-5", "+5", " 5", "5\n", "٥", "9223372036854775808"]
-BAD_BODIES = [None, "", " ", "ping", "42", "null", "[]", '[{"id":1}]', '{"id":1', '{"id":1} x', "{}"]
+BAD_BODIES = [None, "", " ", "ping", "42", "null"]
+BAD_BODIES += ["[]", '[{"id":1}]', '{"id":1', '{"id":1} x', "{}"]
 
 
 def write_tables(folder, seed=1):
@@ -149,7 +150,9 @@ def _headers(draw):
 
     bodies = [body(title=name, description="a\nb", channelTitle="C") for name in ("Top", "top", "")]
     bodies += [body(title="Top", description=3), body(title=3), '{"items":[]}', '{"items":7}']
-    rows = [(n, n % 4, at(n // 8), _mostly(draw, draw.choice(bodies), *BAD_BODIES)) for n in range(50)]
+    rows = [
+        (n, n % 4, at(n // 8), _mostly(draw, draw.choice(bodies), *BAD_BODIES)) for n in range(50)
+    ]
     return [*rows, (50, 9, at(0), None)]
 
 

@@ -137,7 +137,7 @@ def chart_row(seq, title, second, position=1, **others):
 
 
 def pruned_after_each(rows):
-    """The `row_seq` of the chart rows that survive if each is judged as it arrives."""
+    """The `row_seq` of the chart rows that survive if each is decided as it arrives."""
     reigns = {}
     for row in sorted(rows, key=lambda row: row["row_seq"]):
         reign = reigns.setdefault((row["chart_id"], row["position"]), [])

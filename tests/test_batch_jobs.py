@@ -16,15 +16,7 @@ from chartlab.plans.training import FitReporter, Trainer, WeeklyIndex
 from chartlab.sinks.files import replace_chart_csv, replace_record_report
 from chartlab.sources.csv_files import read_csv_records
 from chartlab.sources.tables import load
-from tests.support import (
-    chart_row,
-    dicts,
-    frame,
-    message,
-    poll,
-    stopped_before,
-    values,
-)
+from tests.support import chart_row, frame, message, poll, stopped_before, values
 
 HEADER = "Id,DateTime,Title,Artist,Likes,Comments,Streams,Position"
 WEEK = 7 * 86_400
@@ -101,7 +93,8 @@ def test_training_stores_models_documents_and_rejected_lines(spark, output, csv_
 def test_training_on_nothing_stores_nothing(spark, output, csv_lines):
     trainer = Trainer(spark, output)
     trainer.train_on_csv(csv_lines.where("line_no = 1"))
-    assert all(each.read().isEmpty() for each in (trainer.models, trainer.index, trainer.quarantine))
+    for table in (trainer.models, trainer.index, trainer.quarantine):
+        assert table.read().isEmpty()
 
 
 def test_the_fit_report_scores_rows_and_writes_a_line_per_title(spark, output, csv_lines):
@@ -144,11 +137,12 @@ def test_rows_without_a_readable_time_have_no_tenure(spark, output):
     pruner = Pruner(spark, output)
     pruner.keep_tenure(frame(spark, rows, schemas.CHART_ROWS))
     assert values(pruner.table.read(), "row_seq") == [1]
-    assert values(pruner.quarantine.read(), "row_seq", "reason") == [(2, "bad_time"), (3, "no_title")]
+    set_aside = values(pruner.quarantine.read(), "row_seq", "reason")
+    assert set_aside == [(2, "bad_time"), (3, "no_title")]
 
 
 def test_import_quarantines_lines_unchanged(output, csv_lines):
-    table, quarantine = loading.import_csv(csv_lines, output)
+    table, quarantine = loading.import_csv(csv_lines.selectExpr("*", "1L AS chart_id"), output)
     assert values(table, "id") == [1, 2, 3, 5, 6, 7]
     assert values(quarantine, "line") == ["too,short"]
 

@@ -54,6 +54,25 @@ def test_batch_commands_read_each_others_tables(run, stored, tmp_path, capsys):
     assert capsys.readouterr().out.split() == [f"{tmp_path}/merged/version=1"]
 
 
+def test_the_application_starts_from_csv_files_and_a_single_topic_file(run, stored, tmp_path):
+    rows = [chart_row(1, "A", 0), chart_row(2, "B", 0, chart_id=10**10)]
+    land(tmp_path / "table", rows, schemas.CHART_ROWS)
+    land(tmp_path / "topic", [message(0, -60, title="C")], schemas.MESSAGES)
+    run("export-csv --table @table --output @csv")
+    run("import-csv --csv @csv --output @imported")
+    run("start --table @imported/table --topic @topic/0.parquet --output @home --own-clock --once")
+    run("read-ingested --job-output @home/ingest --output @pruned")
+    assert stored("pruned", "chart_id bigint, title string") == [(1, "C"), (10**10, "B")]
+
+
+def test_repaired_messages_can_be_replayed(run, stored, tmp_path):
+    sent = [message(0, likes=None), message(1, likes="8"), message(2, likes="?", streams="5")]
+    land(tmp_path / "topic", sent, schemas.MESSAGES)
+    run("repair --topic @topic --output @repaired")
+    run("backfill --topic @repaired --output @rows")
+    assert stored("rows", "msg_offset bigint, likes bigint, streams bigint") == [(2, 8, 5)]
+
+
 def test_a_followed_table_can_be_read(run, stored, tmp_path):
     land(tmp_path / "topic", [message(0), message(1)], schemas.MESSAGES)
     run("follow --job hourly-activity --source @topic --output @hours --once")

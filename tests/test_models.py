@@ -42,8 +42,10 @@ def test_lines_are_those_that_mllib_fits_title_by_title(spark):
         (seq, vector.toArray().tolist()) for seq, vector in values(vectors, "row_seq", "features")
     ]
     for ours in lines.fit_lines(rows).collect():
-        theirs = LinearRegression(labelCol="position").fit(vectors.where(vectors.title == ours.title))
-        assert (ours.slope, ours.intercept) == pytest.approx((theirs.coefficients[1], theirs.intercept))
+        own_rows = vectors.where(F.col("title") == ours.title)
+        theirs = LinearRegression(labelCol="position").fit(own_rows)
+        assert ours.slope == pytest.approx(theirs.coefficients[1])
+        assert ours.intercept == pytest.approx(theirs.intercept)
         r2 = theirs.summary.r2
         assert ours.r2 == (pytest.approx(r2, abs=1e-9) if math.isfinite(r2) else None)
 
@@ -85,7 +87,8 @@ def test_of_two_collinear_features_the_title_number_gets_no_weight(spark):
 def test_a_title_cut_into_pieces_gets_its_robust_line(spark):
     draw = random.Random(1)
     points = [(n, 100 if n % 11 == 0 else 60 - n // 10 + draw.randrange(4)) for n in range(400)]
-    rows = observed(spark, {"large": points, "flat": [(5, n) for n in range(70)], "small": [(1, 2)]})
+    flat = [(5, n) for n in range(70)]
+    rows = observed(spark, {"large": points, "flat": flat, "small": [(1, 2)]})
     models = {row["title"]: row for row in dicts(fit_robust_lines(rows, piece_rows=50))}
     x, y = np.array(points, float).T
     loss = huber(y - models["large"]["intercept"] - models["large"]["slope"] * x)
@@ -97,7 +100,9 @@ def test_a_title_cut_into_pieces_gets_its_robust_line(spark):
 
 def test_the_pooled_model_does_not_see_the_positions_it_predicts(spark):
     draw = random.Random(1)
-    rows = [chart_row(n, f"T{n % 7 + n // 90}", n, 1 + n % 7 + draw.randrange(3)) for n in range(100)]
+    rows = [
+        chart_row(n, f"T{n % 7 + n // 90}", n, 1 + n % 7 + draw.randrange(3)) for n in range(100)
+    ]
     stored = frame(spark, rows, schemas.CHART_ROWS)
     altered = stored.withColumn("position", F.expr("if(row_seq >= 80, 99, position)"))
     predicted, despite = (
@@ -116,8 +121,8 @@ def test_a_forecast_does_not_see_the_next_poll(spark):
         playlists, answers = zip(*earlier, poll(12, 3300 * 12, *last_titles))
         saved = frame(spark, playlists, schemas.PLAYLIST_RESPONSES)
         videos = frame(spark, sum(answers, []), schemas.VIDEO_RESPONSES)
-        rows = values(next_poll.forecast_positions(saved, videos), "poll_id", "video_id", "prediction")
-        return {(poll_id, video_id): prediction for poll_id, video_id, prediction in rows}
+        rows = next_poll.forecast_positions(saved, videos).collect()
+        return {(row.poll_id, row.video_id): row.prediction for row in rows}
 
     predicted = forecast("ABCDE")
     assert (11, "A") in predicted

@@ -69,7 +69,9 @@ def test_forward_posts_to_topic(run, data_dir):
             names = ",".join(sorted(members))
             expected[post["post_id"]] = [(post["chart_id"], post["received_at"], members, names)]
     assert expected == {
-        post_id: [(m["chart_id"], m["msg_time"], json.loads(m["value"]), m["field_names"]) for m in sent]
+        post_id: [
+            (m["chart_id"], m["msg_time"], json.loads(m["value"]), m["field_names"]) for m in sent
+        ]
         for post_id, sent in grouped(run("forward_posts_to_topic"), "post_id").items()
     }
 
@@ -303,7 +305,8 @@ def test_trajectory_clusters(run, data_dir):
         if len(rows) >= 8:
             rows.sort(key=lambda row: (row["seen_at"], row["row_seq"]))
             places, stages = centred(rows, "position"), 8 * np.arange(len(rows)) // len(rows)
-            expected.append({"title": title, "shape": [places[stages == n].mean() for n in range(8)]})
+            shape = [places[stages == n].mean() for n in range(8)]
+            expected.append({"title": title, "shape": shape})
     clustered = run("trajectory_clusters")
     assert_same_rows(picked(clustered, "title", "shape"), expected)
     clusters = grouped(clustered, "cluster_no")

@@ -104,7 +104,8 @@ def test_a_table_is_broadcast_by_its_measured_size(spark, lopsided, output):
 
 def test_matching_reads_only_the_range_of_the_batch(spark, output):
     spark.range(100).write.parquet(output)
-    table, batch = spark.read.parquet(output), frame(spark, [(7,), (9,), (9,), (None,)], "id bigint")
+    table = spark.read.parquet(output)
+    batch = frame(spark, [(7,), (9,), (9,), (None,)], "id bigint")
     found = skew.matching(table, batch, ["id"])
     assert "GreaterThanOrEqual(id,7), LessThanOrEqual(id,9)" in plan(found)
     assert values(found, "id") == [7, 9]

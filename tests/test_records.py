@@ -36,8 +36,8 @@ def test_each_bad_message_gets_its_first_reason(spark):
         body(id="7", likes=3, dateTime=[], extra={"id": None}): (None, None),
     }
     topic = frame(spark, [(n, 1, START, value) for n, value in enumerate(cases)], schemas.MESSAGES)
-    judged = dicts(messages.decode(topic).select("value", "reason", "field_name"))
-    assert {row["value"]: (row["reason"], row["field_name"]) for row in judged} == cases
+    checked = dicts(messages.decode(topic).select("value", "reason", "field_name"))
+    assert {row["value"]: (row["reason"], row["field_name"]) for row in checked} == cases
 
 
 def test_stored_records_lose_commas_and_take_the_message_time(spark):

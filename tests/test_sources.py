@@ -60,7 +60,10 @@ def test_saved_json_responses_are_read_with_their_nested_schema(spark, tmp_path)
 def test_a_kafka_location_carries_servers_topic_and_options(spark):
     topic = topics.open_topic(spark, "kafka://a:9092,b:9092/charts?startingOffsets=latest")
     assert topic.name == "charts"
-    assert topic.options == {"kafka.bootstrap.servers": "a:9092,b:9092", "startingOffsets": "latest"}
+    assert topic.options == {
+        "kafka.bootstrap.servers": "a:9092,b:9092",
+        "startingOffsets": "latest",
+    }
 
 
 def test_kafka_offsets_become_unique_and_keep_their_order(spark):
@@ -82,8 +85,8 @@ def test_kafka_offsets_become_unique_and_keep_their_order(spark):
 
 def test_messages_go_to_kafka_keyed_by_chart_and_in_order(spark):
     shuffled = frame(spark, [message(n, id=n) for n in (3, 0, 2, 1)], schemas.MESSAGES)
-    records = topics.to_kafka(shuffled).collect()
-    assert [(row.key, json.loads(row.value)["id"]) for row in records] == [("1", n) for n in range(4)]
+    sent = [(key, json.loads(value)["id"]) for key, value in topics.to_kafka(shuffled).collect()]
+    assert sent == [("1", n) for n in range(4)]
 
 
 def test_a_replay_delivers_every_row_once_in_ordered_batches(spark, output):

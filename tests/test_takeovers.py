@@ -15,7 +15,9 @@ from chartlab.plans.pruning import holder_history, holder_tenure
 from chartlab.records.chart_rows import contest
 from tests.support import AS_IF_HUGE, chart_row, frame, pruned_after_each, settings, values
 
-logs = st.lists(st.tuples(st.integers(1, 2), st.sampled_from("ABC"), st.integers(0, 9)), max_size=60)
+logs = st.lists(
+    st.tuples(st.integers(1, 2), st.sampled_from("ABC"), st.integers(0, 9)), max_size=60
+)
 
 
 def as_bids(log):
@@ -75,13 +77,13 @@ def test_every_row_gets_the_reign_in_force(spark, conf):
     draw.shuffle(rows)
     with settings(spark, conf):
         stored = frame(spark, rows, schemas.CHART_ROWS)
-        judged = values(takeovers.with_reign(contest(stored)), "seq", "reign.seq")
-        assert dict(judged) == reign_of_each(bids)
+        decided = values(takeovers.with_reign(contest(stored)), "seq", "reign.seq")
+        assert dict(decided) == reign_of_each(bids)
         assert values(holder_tenure(stored), "row_seq") == pruned_after_each(rows)
 
 
 def test_the_two_ways_of_pruning_on_edge_cases(spark):
-    # Each case: its rows as (title, time), then the places kept by one pass and by every-row pruning.
+    # Each case: its rows as (title, time), then those kept as history and those kept as tenure.
     cases = {
         "a tie keeps the holder": ([("A", 1), ("B", 1)], [0], [0]),
         "the holder's rows do not move the time": ([("A", 1), ("A", 5), ("B", 3)], [2], [2]),
