@@ -6,6 +6,7 @@ Streaming commands keep running unless --once is given.
 import argparse
 import datetime
 import inspect
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,6 +80,8 @@ def main(arguments: list[str] | None = None) -> None:
         return
     if options.pop("once", False):
         options["interval"] = None
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("chartlab").setLevel(logging.INFO)
     _COMMANDS[name](job_session(name), **options)
 
 

@@ -4,6 +4,7 @@ A group is hot if it has more rows than an average shuffle partition and is larg
 worth splitting. `spark.chartlab.hotGroupRows` replaces that rule with a fixed number of rows.
 """
 
+import logging
 import math
 import re
 from collections import defaultdict
@@ -17,6 +18,8 @@ from pyspark.sql import types as T
 
 from chartlab.checkpoints import checkpoint
 
+_log = logging.getLogger(__name__)
+
 HOT_GROUP_ROWS = "spark.chartlab.hotGroupRows"
 _SMALLEST_HOT_GROUP = 50_000
 # So many hits estimate a group's size to within about 5%.
@@ -62,6 +65,7 @@ def hot_groups(rows: DataFrame, keys: list[str]) -> HotGroups | None:
             by_pieces[_PIECES_PER_PARTITION * filled].append(f"{group}L")
     if not by_pieces:
         return None
+    _log.info("splitting hot groups of %s, the largest of about %d rows", keys, max(sizes.values()))
     is_hot = F.expr(f"{key_hash} IN ({', '.join(chain(*by_pieces.values()))})")
     cases = (f"WHEN {key_hash} IN ({', '.join(hot)}) THEN {n}L" for n, hot in by_pieces.items())
     return HotGroups(is_hot, F.when(is_hot, F.expr(f"CASE {' '.join(cases)} END")).otherwise(1))
@@ -120,6 +124,7 @@ def _join_by_size(
     # A hash join spares `rows` the sort, if each task's share of the table fits in memory. Either
     # hint keeps Spark from broadcasting, on a low estimate, what was measured as too large.
     strategy = "shuffle_hash" if size <= shuffle_partitions(spark) * _HASH_TABLE_BYTES else "merge"
+    _log.info("%d bytes are too many to broadcast; using a %s join on %s", size, strategy, keys)
     hot = hot_groups(rows, keys)
     if hot is None:
         return lambda table: rows.join(table.hint(strategy), keys, how)

@@ -4,12 +4,15 @@ Output is written under a hidden name and then renamed. As for streaming checkpo
 system must rename folders atomically, and a folder has one writer at a time.
 """
 
+import logging
 import re
 import uuid
 from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
+_log = logging.getLogger(__name__)
+
 
 class Folder:
     """A folder of parts named `kind=number`."""
@@ -55,6 +58,7 @@ class Folder:
         finally:
             self._files.delete(self._hadoop_path(staging), True)
         self._written.add((kind, number))
+        _log.info("stored %s", self.part(kind, number))
 
     def move_in(self, finished: str, kind: str, number: int) -> None:
         """Publish a finished folder as a part that does not exist yet."""
@@ -63,15 +67,19 @@ class Folder:
         if taken or not self._files.rename(self._hadoop_path(finished), target):
             raise RuntimeError(f"cannot publish {target}; is another job writing there?")
 
-    def claim(self, owner: str) -> None:
-        """Mark the folder as written by the job whose output folder is `owner`, or refuse.
+    def claim(self, owner: "Folder") -> None:
+        """Tie this folder to the `owner` in which its batches are counted, or refuse.
 
-        A second job would take the first one's batches for its own and skip its writes.
+        Another job, or this one after `owner` has been deleted, would count from 0 again, take
+        the stored batches for its own and skip its writes.
         """
-        mark = f"_owner-{uuid.uuid5(uuid.NAMESPACE_URL, owner.rstrip('/'))}"
-        if set(self._names("_owner-*")) - {mark}:
-            raise RuntimeError(f"{self.path} is written by another job than the one in {owner}")
-        self._files.mkdirs(self._hadoop_path(f"{self.path}/{mark}"))
+        mark = f"_owner{owner._identity()}"
+        if set(self._names("_owner_id-*")) - {mark}:
+            raise RuntimeError(
+                f"{self.path} was written by another job, or {owner.path} has been deleted since;"
+                " restore it or write to a new folder"
+            )
+        self._mark(mark)
 
     def add_version(self, write: Callable[[str], None]) -> int:
         """Commit the next `version`, counted from 1; the one before stays for its readers."""
@@ -85,6 +93,15 @@ class Folder:
         for part in [each for each in self._written if each[0] == kind and each[1] < below]:
             self._files.delete(self._hadoop_path(self.part(*part)), True)
             self._written.remove(part)
+            _log.info("removed %s", self.part(*part))
+
+    def _identity(self) -> str:
+        if not self._names("_id-*"):
+            self._mark(f"_id-{uuid.uuid4().hex}")
+        return min(self._names("_id-*"))
+
+    def _mark(self, name: str) -> None:
+        self._files.mkdirs(self._hadoop_path(f"{self.path}/{name}"))
 
     def _names(self, pattern: str) -> list[str]:
         found = self._files.globStatus(self._hadoop_path(f"{self.path}/{pattern}")) or []

@@ -61,7 +61,7 @@ class BatchTable(_Table):
     def __init__(self, spark: SparkSession, path: str, schema: str, owner: str | None = None):
         super().__init__(spark, path, schema)
         if owner and not path.startswith(f"{owner}/"):
-            self._folder.claim(owner)
+            self._folder.claim(Folder(spark, owner))
 
     def batches(self) -> list[int]:
         """The numbers of the stored batches, ascending."""

@@ -10,6 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from chartlab.sinks.folders import Folder
 from chartlab.sinks.tables import KeyedTable, MergedTable
 
 
@@ -21,11 +22,13 @@ def for_each_batch(
     mode: str = "append",
 ) -> StreamingQuery:
     """Call `handle` with every batch and its number; the last may come again after a stop."""
+    progress = Folder(stream.sparkSession, f"{output}/checkpoint")
+    Folder(stream.sparkSession, output).claim(progress)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(handle)
         .outputMode(mode)
-        .option("checkpointLocation", f"{output}/checkpoint")
+        .option("checkpointLocation", progress.path)
         .trigger(**trigger)
         .start()
     )

@@ -1,5 +1,8 @@
 """The commands, chained as a user would chain them."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from chartlab import catalog, cli, schemas
@@ -92,3 +95,8 @@ def test_every_query_is_listed_with_its_purpose(run, capsys):
     listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
     assert list(listed) == list(catalog.queries())
     assert "None" not in listed.values()
+
+
+def test_every_query_is_documented():
+    guide = (Path(__file__).parent.parent / "docs" / "queries.md").read_text("utf-8")
+    assert sorted(re.findall(r"^\| `(\w+)` \|", guide, re.MULTILINE)) == sorted(catalog.queries())

@@ -60,11 +60,18 @@ def test_a_batch_is_stored_once_and_whole(spark, output):
     assert superseded_parts(spark, output) == []
 
 
-def test_a_shared_folder_refuses_a_second_job(spark, output):
+def test_a_shared_folder_refuses_a_second_job(spark, output, tmp_path):
     for _ in range(2):
-        BatchTable(spark, output, "id bigint", owner="/jobs/first")
+        BatchTable(spark, output, "id bigint", owner=f"{tmp_path}/first")
     with pytest.raises(RuntimeError, match="another job"):
-        BatchTable(spark, output, "id bigint", owner="/jobs/second")
+        BatchTable(spark, output, "id bigint", owner=f"{tmp_path}/second")
+
+
+def test_small_batches_do_not_rewrite_a_large_table(spark, output):
+    table = KeyedTable(spark, output, PAIRS, ["key"], snapshot_every=1)
+    for batch, size in enumerate([20_000, 1, 1, 10_000]):
+        table.apply(spark.range(size).selectExpr("md5(string(id)) AS key", "id AS n"), batch)
+    assert [name for name in names_in(output) if "snapshot" in name] == ["snapshot=0", "snapshot=3"]
 
 
 def test_snapshots_do_not_change_an_upsert_table(spark, output):

@@ -1,6 +1,7 @@
 """Streaming jobs under stops, replayed batches and late rows. All input is made up."""
 
 import random
+import shutil
 from itertools import batched
 from pathlib import Path
 
@@ -93,6 +94,13 @@ def test_a_stop_between_the_index_and_the_table_loses_and_repeats_nothing(spark,
     assert values(ingest.quarantine.read(), "msg_offset", "reason") == [(2, "bad_field")]
 
 
+def test_a_job_that_lost_its_checkpoint_refuses_to_start(spark, output, arriving):
+    Archive(spark, output).start(arriving([message(0)])).awaitTermination()
+    shutil.rmtree(f"{output}/checkpoint")
+    with pytest.raises(RuntimeError, match="has been deleted"):
+        Archive(spark, output).start(arriving([message(1)]))
+
+
 def test_a_standing_job_times_rows_by_its_own_clock(spark, output, arriving):
     ingest = Ingest(spark, output, own_clock=True)
     query = ingest.start(arriving([message(0)]), "100 milliseconds")
