@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chartlab.checkpoints import checkpoint
-from chartlab.operators.skew import split_hot
+from chartlab.operators.skew import hot_groups
 
 
 class Running(NamedTuple):
@@ -98,10 +98,15 @@ def running(rows: DataFrame, keys: list[str], order: list[str], **columns: Runni
     """
     sort_key = [F.expr(part) for part in order]
     if not keys:
-        return _in_blocks(rows, keys, sort_key, columns)
-    ordinary, hot = split_hot(rows, keys)
-    result = ordinary.withColumns(_along(columns, Window.partitionBy(*keys).orderBy(*sort_key)))
-    return result if hot is None else result.unionByName(_in_blocks(hot, keys, sort_key, columns))
+        return _in_blocks(rows.repartitionByRange(*sort_key), keys, sort_key, columns)
+    in_one_window = _along(columns, Window.partitionBy(*keys).orderBy(*sort_key))
+    hot = hot_groups(rows, keys)
+    if hot is None:
+        return rows.withColumns(in_one_window)
+    # Without a number, adaptive execution would merge the ranges again if they compress well.
+    ranges = rows.where(hot.is_hot).repartitionByRange(hot.n_tasks, *keys, *sort_key)
+    ordinary = rows.where(~hot.is_hot).withColumns(in_one_window)
+    return ordinary.unionByName(_in_blocks(ranges, keys, sort_key, columns))
 
 
 def as_of(rows: DataFrame, facts: DataFrame, keys: list[str], at: str, fact: str) -> DataFrame:
@@ -136,14 +141,12 @@ def _along(columns: dict[str, Running], window: WindowSpec) -> dict[str, Column]
 
 
 def _in_blocks(
-    rows: DataFrame, keys: list[str], order: list[Column], columns: dict[str, Running]
+    ranges: DataFrame, keys: list[str], order: list[Column], columns: dict[str, Running]
 ) -> DataFrame:
     # Range bounds differ from run to run; the checkpoint fixes the blocks for both readers.
     # As a struct, a group's key joins even if it holds nulls or has no columns.
     blocks = checkpoint(
-        rows.repartitionByRange(*keys, *order).withColumns(
-            {"_group": F.struct(F.lit(0), *keys), "_block": F.spark_partition_id()}
-        )
+        ranges.withColumns({"_group": F.struct(F.lit(0), *keys), "_block": F.spark_partition_id()})
     )
     n_blocks = blocks.rdd.getNumPartitions()
     within = _along(columns, Window.partitionBy("_group", "_block").orderBy(*order))
@@ -160,4 +163,4 @@ def _in_blocks(
     # shuffle partitions. Routing by number keeps a hash from giving one task several blocks.
     carried = F.broadcast(blocks.groupBy("_group", "_block").agg(*carries))
     placed = blocks.repartitionById(n_blocks, "_block")
-    return placed.join(carried, ["_group", "_block"]).select(*rows.columns, *results)
+    return placed.join(carried, ["_group", "_block"]).select(*ranges.columns, *results)

@@ -29,10 +29,15 @@ _HASH_TABLE_BYTES = 16 * 2**20
 
 
 class HotGroups(NamedTuple):
-    """Whether a row's group is hot, and how many pieces make it harmless; 1 if it is not hot."""
+    """How to split the hot groups of some rows.
+
+    `pieces` is the number of pieces that make a row's group harmless, 1 unless it `is_hot`.
+    `n_tasks` is the number of tasks among which all hot rows together should be shared.
+    """
 
     is_hot: Column
     pieces: Column
+    n_tasks: int
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -68,7 +73,9 @@ def hot_groups(rows: DataFrame, keys: list[str]) -> HotGroups | None:
     _log.info("splitting hot groups of %s, the largest of about %d rows", keys, max(sizes.values()))
     is_hot = F.expr(f"{key_hash} IN ({', '.join(chain(*by_pieces.values()))})")
     cases = (f"WHEN {key_hash} IN ({', '.join(hot)}) THEN {n}L" for n, hot in by_pieces.items())
-    return HotGroups(is_hot, F.when(is_hot, F.expr(f"CASE {' '.join(cases)} END")).otherwise(1))
+    pieces = F.when(is_hot, F.expr(f"CASE {' '.join(cases)} END")).otherwise(1)
+    all_pieces = sum(n * len(hot) for n, hot in by_pieces.items())
+    return HotGroups(is_hot, pieces, min(all_pieces, partitions))
 
 
 def split_hot(rows: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame | None]:

@@ -37,8 +37,8 @@ class ChartTable:
         self._table = MergedTable(spark, path, _STORED, _survivors, snapshot_every, "took_over")
 
     def exists(self) -> bool:
-        """Whether an adoption or a batch has been completed."""
-        return self._table.has(_ADOPTED_HOLDERS)
+        """Whether anything has been adopted or appended."""
+        return self._table.last_batch() is not None
 
     def read(self) -> DataFrame:
         """The pruned table as of the last finished batch."""
@@ -58,26 +58,18 @@ class ChartTable:
     def adopt(self, pruned: DataFrame) -> None:
         """Begin with chart rows that have been pruned once.
 
-        They are stored without `held_since`, which stands for the slot's first reign. With its
-        rivals gone, a title holds the slot since its first readable row; a row without `origin`
-        records that.
+        They are stored without `held_since`, which stands for the slot's first reign.
         """
         unflagged = ["CAST(NULL AS timestamp_ntz) AS held_since", "false AS took_over"]
         rows = pruned.selectExpr("*", "'stored' AS origin", "row_seq AS seq", *unflagged)
         self._table.apply(rows, _ADOPTED_ROWS)
-        adopted = self._table.stored()
-        first_row = F.min(F.struct("seq", "title", "seen_at")).alias("first")
-        firsts = dated(adopted).groupBy(*SLOT).agg(first_row)
-        marks = firsts.selectExpr(
-            *SLOT, "first.title", "first.seen_at AS held_since", "true AS took_over"
-        )
-        padded = marks.unionByName(adopted.limit(0), allowMissingColumns=True)
-        self._table.apply(padded, _ADOPTED_HOLDERS)
 
     def append(self, records: DataFrame, batch: int) -> None:
         """Add records in the order of `msg_offset`, pruning after each; once per `batch`."""
         if self._table.has(batch):
             return
+        if self._table.last_batch() == _ADOPTED_ROWS:
+            self._mark_adopted_holders()
         rows = records.selectExpr("msg_offset AS seq", "chart_id", *schemas.RECORD_FIELDS)
         decided = with_reign(dated(rows).drop("chart_day"), self._sitting_holders(rows))
         accepted = decided.where(f"title = reign.title AND seq > {BEFORE_ANY_ROW}").selectExpr(
@@ -85,6 +77,20 @@ class ChartTable:
         )
         self._table.apply(accepted, batch)
 
+    def _mark_adopted_holders(self) -> None:
+        """With its rivals gone, a title holds its slot since its first readable row.
+
+        That is recorded in a flagged row without `origin`, so the adopted rows need no join.
+        """
+        adopted = self._table.stored()
+        first_row = F.min(F.struct("seq", "title", "seen_at")).alias("first")
+        firsts = dated(adopted).groupBy(*SLOT).agg(first_row)
+        marks = firsts.selectExpr(
+            *SLOT, "first.title", "first.seen_at AS held_since", "true AS took_over"
+        )
+        padded = marks.unionByName(adopted.limit(0), allowMissingColumns=True)
+        self._table.apply(padded, _ADOPTED_HOLDERS)
+
     def _sitting_holders(self, rows: DataFrame) -> DataFrame | None:
         if not self.exists():
             return None

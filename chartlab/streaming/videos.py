@@ -4,16 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from chartlab.checkpoints import checkpoint
 from chartlab.functions.times import period_start
+from chartlab.operators.skew import lookup, matching
 from chartlab.records import responses
-from chartlab.sinks.tables import BatchTable
-from chartlab.streaming.runner import StreamingAggregate, StreamingRollup, drain, for_each_batch
+from chartlab.sinks.tables import BatchTable, MergedTable
+from chartlab.streaming.runner import StreamingAggregate, StreamingRollup, for_each_batch
 
 _READING = "struct<fetched_at timestamp_ntz, response_id bigint, streams bigint>"
 _PAIRS = """
     poll_id bigint, position int, response_id bigint, chart_id bigint, video_id string,
     fetched_at timestamp_ntz, streams bigint
 """
+_ARRIVALS = f"{_PAIRS}, polled_at timestamp_ntz, batch_no bigint"
+_ENTRY = [*responses.REQUEST, "position", "chart_id", "polled_at"]
+_ANSWER = [*responses.REQUEST, "response_id", "fetched_at", "streams"]
+_IN_TIME = f"fetched_at BETWEEN polled_at AND polled_at + INTERVAL {responses.POLL_MINUTES} MINUTES"
 
 
 class LatestVideoStats(StreamingAggregate):
@@ -79,32 +85,41 @@ class TrendingVideos(StreamingRollup):
 class ResponseMatcher:
     """Pairs playlist entries with the responses fetched for them within one polling interval.
 
-    Either side may come first or arbitrarily late, so the join keeps both in the state store.
+    Either side may come first or arbitrarily late. A stream-stream join would keep both in its
+    state for ever and give all retries of a request to one task. Here both are appended to
+    `output/arrivals`, and each batch joins the stored rows of just the polls that it touches.
     """
 
     def __init__(self, spark: SparkSession, output: str):
         self._output = output
+        self._arrivals = MergedTable(
+            spark, f"{output}/arrivals", _ARRIVALS, lambda rows: rows, cluster_by="poll_id"
+        )
         self.table = BatchTable(spark, f"{output}/table", _PAIRS)
 
     def start(
         self, playlists: DataFrame, videos: DataFrame, interval: str | None = None
     ) -> StreamingQuery:
         """Start or resume the job."""
-        asked = responses.entries(playlists).drop("title", "list_size")
-        answers = responses.video_details(videos).select(
-            *responses.REQUEST, "response_id", "fetched_at", "streams"
-        )
-        deadline = f"polled_at + INTERVAL {responses.POLL_MINUTES} MINUTES"
-        pairs = asked.join(answers, responses.REQUEST)
-        timely = pairs.where(f"fetched_at BETWEEN polled_at AND {deadline}")
-        return for_each_batch(timely, self._store, self._output, interval)
+        asked = responses.flatten(playlists).select(*_ENTRY)
+        answers = responses.video_details(videos).select(*_ANSWER)
+        both = asked.unionByName(answers, allowMissingColumns=True)
+        return for_each_batch(both, self._pair_up, self._output, interval)
 
     def read(self) -> DataFrame:
         """The pairs found so far."""
         return self.table.read()
 
-    def _store(self, pairs: DataFrame, batch: int) -> None:
+    def _pair_up(self, both: DataFrame, batch: int) -> None:
         if self.table.has(batch):
-            drain(pairs)
-        else:
-            self.table.append(pairs, batch)
+            return
+        self._arrivals.apply(both.withColumn("batch_no", F.lit(batch).cast("bigint")), batch)
+        stored = self._arrivals.stored()
+        touched = checkpoint(stored.where(F.col("batch_no") == batch).select("poll_id").distinct())
+        related = matching(stored, touched, ["poll_id"])
+        # An entry counts from its first copy, and a pair belongs to the batch that completed it.
+        entries = related.where("position IS NOT NULL").groupBy(*_ENTRY)
+        asked = entries.agg(F.min("batch_no").alias("asked_in"))
+        answers = related.where("response_id IS NOT NULL").select(*_ANSWER, "batch_no")
+        pairs = lookup(answers, asked, responses.REQUEST).where(_IN_TIME)
+        self.table.append(pairs.where(F.greatest("asked_in", "batch_no") == batch), batch)

@@ -77,6 +77,12 @@ def test_a_single_group_is_shared_among_tasks(spark):
         assert largest_share(skew.lookup(rows, spark.range(2).toDF("key"), ["key"])) < 0.4
 
 
+def test_adaptive_execution_does_not_reunite_a_hot_group(spark):
+    rows = spark.range(300_000).selectExpr("id", "if(id % 3 = 0, id % 1000, -1) AS key")
+    numbered = ordered.running(rows, ["key"], ["id"], place=ordered.rows_before())
+    assert largest_share(numbered.where("key = -1 AND place >= 0")) < 0.4
+
+
 def test_as_of_takes_the_latest_fact_that_is_not_later(spark, as_if_huge):
     asking = [(key, time) for key in "ab" for time in range(20)]
     known = [("a", 5, 1), ("a", 5, 2), ("a", 15, 0), ("c", 0, 9)]
