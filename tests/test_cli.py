@@ -9,6 +9,8 @@ from chartlab import catalog, cli, schemas
 from chartlab.sources.tables import read_files
 from tests.support import chart_row, land, message, poll, values
 
+RESPONSES = "--playlists DATA/playlist_responses.parquet --videos DATA/video_responses.parquet"
+
 
 @pytest.fixture
 def run(spark, tmp_path, monkeypatch):
@@ -83,6 +85,31 @@ def test_a_followed_table_can_be_read(run, stored, tmp_path):
     assert stored("copy", "n_messages bigint") == [2]
 
 
+@pytest.mark.parametrize(
+    "line, written",
+    [
+        (f"publish-on-schedule {RESPONSES} --output @out --once", "out/messages"),
+        (f"match-responses {RESPONSES} --output @out --once", "out/table"),
+        (f"chain {RESPONSES} --output @out", "out/training/predictions"),
+        ("collect --posts DATA/collector_posts.parquet --output @out --once", "out/messages"),
+        ("retrain-weekly --table DATA/chart_rows.parquet --output @out --before 2024-03-04", "out"),
+        ("report-records --table DATA/chart_rows.parquet --output @out", "out"),
+        ("quarantine --topic DATA/topic_messages.parquet --output @out", "out"),
+        ("index-documents --topic DATA/topic_messages.parquet --index connector:json:@out", "out"),
+    ],
+    ids=lambda value: value.split()[0],
+)
+def test_a_command_writes_its_output(run, awkward_dir, tmp_path, line, written):
+    run(line.replace("DATA", awkward_dir))
+    assert any(file.stat().st_size for file in (tmp_path / written).rglob("part-*"))
+
+
+def test_a_single_csv_file_is_reported_on(run, stored, tmp_path):
+    (tmp_path / "chart.csv").write_text("header\n1,t,A,A,1,1,10,3\n2,t,A,A,1,1,20,1\n")
+    run("report-fit --csv @chart.csv --output @out")
+    assert stored("out/models", "title string, slope double") == [("A", -0.2)]
+
+
 def test_a_named_query_is_shown(run, samples, capsys):
     run(f"query --name playlist_entries --data {samples}/sf0.001")
     assert "list_size" in capsys.readouterr().out
