@@ -7,6 +7,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chartlab.session import settings
+
+_RELEASE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Rows may be megabytes wide, so the writer must look at its buffers from the first row on.
+_PARQUET_OPTIONS = {"compression": "zstd", "parquet.page.size.row.check.min": "1"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`; only a local session may go without one."""
@@ -32,6 +38,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """Write `rows` now as a table in the shared folder, and read that.
+
+    Unlike a checkpoint, the table is compressed, can be read by column and has a known size. The
+    shuffle files that led to it are released at once, since nothing can need them again.
+    """
+    spark = rows.sparkSession
+    path = work_folder(spark, label)
+    with settings(spark, _RELEASE_SHUFFLE_FILES):
+        rows.write.options(**_PARQUET_OPTIONS).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` while several outputs are written from them; lost blocks are recomputed."""

@@ -161,6 +161,8 @@ def _bytes(path: str, kind: T.DataType) -> str:
     if isinstance(kind, T.StructType):
         parts = [_bytes(f"{path}.`{field.name}`", field.dataType) for field in kind]
         return " + ".join(["16", *parts])
+    if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
+        return f"24 + (1L + {_bytes(path, kind.elementType)}) * coalesce(array_size({path}), 0)"
     if isinstance(kind, (T.ArrayType, T.MapType)):
         return f"8 + 2 * coalesce(octet_length(to_json({path})), 0)"
     if isinstance(kind, (T.StringType, T.BinaryType)):

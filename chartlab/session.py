@@ -3,6 +3,9 @@
 No job depends on these settings for its result: any time zone and either ANSI mode will do.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 # Without Hadoop's native library, the defaults start several processes for each streaming
@@ -38,10 +41,26 @@ def keep_state_on_disk(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change session settings for a while."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def local_session(
-    cores: int = 8, memory: str = "8g", settings: dict[str, str] | None = None
+    cores: int = 8, memory: str = "8g", extra: dict[str, str] | None = None
 ) -> SparkSession:
-    """A session sized for one machine, with any further `settings`."""
+    """A session sized for one machine, with any `extra` settings."""
     spark = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName("chartlab")
@@ -53,7 +72,7 @@ def local_session(
         .config("spark.sql.codegen.cache.maxEntries", 1000)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.shuffle.partitions", cores)
-        .config(map=_LOCAL_DISK_CHECKPOINTS | (settings or {}))
+        .config(map=_LOCAL_DISK_CHECKPOINTS | (extra or {}))
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")

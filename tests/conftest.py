@@ -8,9 +8,9 @@ from pathlib import Path
 
 import pytest
 
-from chartlab.session import local_session
+from chartlab.session import local_session, settings
 from tests import awkward_tables
-from tests.support import AS_IF_HUGE, settings
+from tests.support import AS_IF_HUGE
 
 _DEFAULT_DATASETS = "sf0.01,awkward"
 # On small data the JVM's optimising compiler costs more time than it saves.
@@ -37,13 +37,15 @@ def pytest_generate_tests(metafunc):
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints"))}
-    session = local_session(cores=4, memory="4g", settings=_QUICK_START | scratch)
+    session = local_session(cores=4, memory="4g", extra=_QUICK_START | scratch)
     yield session
     session.stop()
 
 
 @pytest.fixture(scope="session")
 def samples():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -30,22 +30,6 @@ AS_IF_HUGE = {
 }
 
 
-@contextmanager
-def settings(spark, values):
-    """Change session settings for a while."""
-    before = spark.conf.getAll
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in values:
-            if key in before:
-                spark.conf.set(key, before[key])
-            else:
-                spark.conf.unset(key)
-
-
 @contextmanager
 def stopped_before(target, method):
     """Make a method fail for a while, as if the job were stopped just before calling it."""

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from chartlab.functions import csv_text, json_text, text, times
-from tests.support import START, frame, settings
+from chartlab.session import settings
+from tests.support import START, frame
 
 
 @pytest.fixture

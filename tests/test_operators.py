@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from chartlab.operators import graphs, ordered, similarity, skew
 from chartlab.operators.moments import Moments, scatter
-from tests.support import AS_IF_HUGE, frame, plan, settings, values
+from chartlab.session import settings
+from tests.support import AS_IF_HUGE, frame, plan, values
 
 
 @pytest.fixture

@@ -9,12 +9,13 @@ import pytest
 
 from chartlab import schemas
 from chartlab.checkpoints import checkpoint, shared_folder, work_folder
+from chartlab.session import settings
 from chartlab.sources import topics
 from chartlab.sources.csv_files import read_csv_lines
 from chartlab.sources.replay import replay
 from chartlab.sources.tables import read_files
 from chartlab.streaming.runner import for_each_batch
-from tests.support import START, dicts, entry, frame, message, settings, values
+from tests.support import START, dicts, entry, frame, message, values
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

@@ -13,7 +13,8 @@ from chartlab import schemas
 from chartlab.operators import takeovers
 from chartlab.plans.pruning import holder_history, holder_tenure
 from chartlab.records.chart_rows import contest
-from tests.support import AS_IF_HUGE, chart_row, frame, pruned_after_each, settings, values
+from chartlab.session import settings
+from tests.support import AS_IF_HUGE, chart_row, frame, pruned_after_each, values
 
 logs = st.lists(
     st.tuples(st.integers(1, 2), st.sampled_from("ABC"), st.integers(0, 9)), max_size=60
