@@ -22,6 +22,11 @@ def mix(values: np.ndarray) -> np.ndarray:
     return bits.view(np.int64)
 
 
+def range_of(hashes: np.ndarray, n_ranges: int) -> np.ndarray:
+    """The number of each hash's range, of `n_ranges` equal and ascending ones."""
+    return ((hashes >> 32) + 2**31) * n_ranges >> 32
+
+
 def word_hashes(texts: pa.Array) -> Ragged:
     """A hash for each word of each text; ASCII white space separates words, and null has none."""
     data, offsets = Ragged.of_bytes(texts)

@@ -1,10 +1,38 @@
 """The corpus operators, applied with their production settings to the tables of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from chartlab.llm import bpe, packing
+from chartlab.llm.backoff import stupid_backoff_scores
+from chartlab.llm.embedding_dedup import embedding_groups
 from chartlab.llm.licenses import scan_licenses
 from chartlab.llm.line_dedup import remove_repeated_lines
-from chartlab.llm.tables import load
+from chartlab.llm.near_dedup import near_duplicate_groups
+from chartlab.llm.quality import classify_quality
+from chartlab.llm.tables import load, trusted_ids
+from chartlab.llm.urls import Rule, filter_urls
+from chartlab.llm.wordwise import vocabulary_file
+
+RANKS_FILE, TOKENIZER_FILE = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json"
+END_OF_DOCUMENT, SEQUENCE_LENGTH = 2, 1024
+URL_RULES = [
+    Rule("allow", "com"),
+    Rule("block", "example.com", "/en/"),
+    Rule("allow", "www.example.com", "/en/"),
+    Rule("block", "net", "/es/"),
+    Rule("block", "net", "/fr/"),
+]
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's perplexity under a model of those labelled good, and whether it is kept."""
+    return classify_quality(load(spark, data_dir, "documents"), trusted_ids(spark, data_dir))
+
+
+def lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's stupid-backoff score under the trigram counts of all the others."""
+    return stupid_backoff_scores(load(spark, data_dir, "documents"))
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,3 +43,42 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each document names or quotes."""
     return scan_licenses(load(spark, data_dir, "documents"))
+
+
+def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed, by a rule or else by how much its URL is like the ruled ones."""
+    return filter_urls(load(spark, data_dir, "pages"), URL_RULES)
+
+
+def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of those that share 85% of their three-word shingles."""
+    return near_duplicate_groups(load(spark, data_dir, "documents"), width=3, percent=85)
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of BPE tokens, with digests of its ids and of their decoding."""
+    docs = load(spark, data_dir, "documents")
+    return bpe.encode(docs, vocabulary_file(RANKS_FILE), with_decoded=True).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of each piece of each document in a training sequence, and a checksum of its ids."""
+    return packed_pieces(load(spark, data_dir, "documents"), keep_ids=False)
+
+
+def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links to near-identical ones of its label, and its group."""
+    return embedding_groups(load(spark, data_dir, "embeddings"), threshold=0.93)
+
+
+def packed_pieces(docs: DataFrame, keep_ids: bool) -> DataFrame:
+    """Documents cut and packed with the production tokenizer; each piece has its `ids_crc32`."""
+    tokenizer = vocabulary_file(TOKENIZER_FILE)
+    pieces = packing.cut_pieces(docs, tokenizer, END_OF_DOCUMENT, SEQUENCE_LENGTH)
+    pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))
+    return packing.pack(pieces if keep_ids else pieces.drop("ids"), SEQUENCE_LENGTH)

@@ -68,6 +68,11 @@ class Ragged(NamedTuple):
         """The lists as an Arrow column."""
         return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), self.values)
 
+    def to_binary(self) -> pa.BinaryArray:
+        """Lists of bytes as an Arrow column."""
+        buffers = [None, pa.array(self.offsets, pa.int32()).buffers()[1], pa.py_buffer(self.values)]
+        return pa.Array.from_buffers(pa.binary(), len(self.offsets) - 1, buffers)
+
 
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The integers from each start on, as many as its size, one range after the other."""

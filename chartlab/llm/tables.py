@@ -13,3 +13,8 @@ SCHEMAS = {
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One table of a data folder, stored as the file or folder `<table>.parquet`."""
     return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
+
+
+def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `doc_id` of the documents whose quality is labelled as good."""
+    return load(spark, data_dir, "labels").where("quality = 1").select("doc_id")
