@@ -32,6 +32,10 @@ def statement(name: str) -> str | None:
     for package in [*_PACKAGES, "records"]:
         file = resources.files(f"chartlab.{package}") / "sql" / f"{name}.sql"
         if file.is_file():
-            text = file.read_text(encoding="utf-8")
-            return re.sub(r"\$\{(\w+)\}", lambda other: f"(\n{statement(other[1])})", text)
+            return completed(file.read_text(encoding="utf-8"))
     return None
+
+
+def completed(text: str) -> str:
+    """SQL with each `${name}` replaced by that statement."""
+    return re.sub(r"\$\{(\w+)\}", lambda other: f"(\n{statement(other[1])})", text)

@@ -1,13 +1,17 @@
 """Intermediate results, kept where they outlive any executor."""
 
+import itertools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chartlab.session import settings
+from chartlab.sinks.folders import Folder
+
+Store = Callable[[DataFrame], DataFrame]
 
 _RELEASE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 # Rows may be megabytes wide, so the writer must look at its buffers from the first row on.
@@ -44,11 +48,25 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     Unlike a checkpoint, the table is compressed, can be read by column and has a known size. The
     shuffle files that led to it are released at once, since nothing can need them again.
     """
-    spark = rows.sparkSession
-    path = work_folder(spark, label)
-    with settings(spark, _RELEASE_SHUFFLE_FILES):
-        rows.write.options(**_PARQUET_OPTIONS).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    path = work_folder(rows.sparkSession, label)
+    _write(rows, path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, label: str) -> Iterator[Store]:
+    """Gives a function like `stored` whose tables are removed at the end of the block."""
+    folder, numbers = Folder(spark, work_folder(spark, label)), itertools.count()
+
+    def store(rows: DataFrame) -> DataFrame:
+        number = next(numbers)
+        folder.commit("table", number, lambda path: _write(rows, path))
+        return spark.read.schema(rows.schema).parquet(folder.part("table", number))
+
+    try:
+        yield store
+    finally:
+        folder.discard_own("table", below=next(numbers))
 
 
 @contextmanager
@@ -59,3 +77,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _write(rows: DataFrame, path: str) -> None:
+    with settings(rows.sparkSession, _RELEASE_SHUFFLE_FILES):
+        rows.write.options(**_PARQUET_OPTIONS).parquet(path)

@@ -1,5 +1,7 @@
 """Control over how often a costly expression is evaluated."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,3 +14,19 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     generator only hands the value on, since it would interpret what a projection compiles.
     """
     return rows.withColumn(name, value).withColumn(name, F.expr(f"explode_outer(array({name}))"))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with `value` computed once even if `body` uses it inside a lambda."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def range_number(value: Column, ends: list[int]) -> Column:
+    """How many of the ascending `ends` lie below `value`, by binary search."""
+    known = F.expr(f"array({', '.join(f'{end}L' for end in ends)})")
+    steps = F.lit([2**power for power in range(len(ends).bit_length(), -1, -1)])
+
+    def advance(found: Column, step: Column) -> Column:
+        return F.when(F.get(known, found + step - 1) < value, found + step).otherwise(found)
+
+    return F.aggregate(steps, F.lit(0), advance)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chartlab.checkpoints import checkpoint
-from chartlab.operators.skew import hot_groups
+from chartlab.operators.skew import hot_groups, lookup
 
 
 class Running(NamedTuple):
@@ -101,10 +101,10 @@ def running(rows: DataFrame, keys: list[str], order: list[str], **columns: Runni
         return _in_blocks(rows.repartitionByRange(*sort_key), keys, sort_key, columns)
     in_one_window = _along(columns, Window.partitionBy(*keys).orderBy(*sort_key))
     hot = hot_groups(rows, keys)
-    if hot is None:
+    if not hot:
         return rows.withColumns(in_one_window)
     # Without a number, adaptive execution would merge the ranges again if they compress well.
-    ranges = rows.where(hot.is_hot).repartitionByRange(hot.n_tasks, *keys, *sort_key)
+    ranges = checkpoint(rows.where(hot.is_hot)).repartitionByRange(hot.n_tasks, *keys, *sort_key)
     ordinary = rows.where(~hot.is_hot).withColumns(in_one_window)
     return ordinary.unionByName(_in_blocks(ranges, keys, sort_key, columns))
 
@@ -159,8 +159,7 @@ def _in_blocks(
         summary = each.summary(F.expr(each.value), F.struct(*order))
         carries.append(each.along(summary, across).alias(f"_carry_{name}"))
         results.append(each.combine(within[name], F.col(f"_carry_{name}")).alias(name))
-    # There are no more summaries than blocks plus hot groups, and no more of either than there are
-    # shuffle partitions. Routing by number keeps a hash from giving one task several blocks.
-    carried = F.broadcast(blocks.groupBy("_group", "_block").agg(*carries))
+    carried = blocks.groupBy("_group", "_block").agg(*carries)
+    # Routing by number keeps a hash from giving one task several blocks.
     placed = blocks.repartitionById(n_blocks, "_block")
-    return placed.join(carried, ["_group", "_block"]).select(*ranges.columns, *results)
+    return lookup(placed, carried, ["_group", "_block"]).select(*ranges.columns, *results)

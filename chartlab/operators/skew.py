@@ -6,9 +6,9 @@ worth splitting. `spark.chartlab.hotGroupRows` replaces that rule with a fixed n
 
 import logging
 import math
-import re
 from collections import defaultdict
 from collections.abc import Callable
+from contextlib import nullcontext
 from itertools import chain
 from typing import NamedTuple
 
@@ -16,7 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chartlab.checkpoints import checkpoint
+from chartlab.checkpoints import cached, checkpoint
+from chartlab.operators.columns import range_number
+from chartlab.session import byte_setting
 
 _log = logging.getLogger(__name__)
 
@@ -32,12 +34,20 @@ class HotGroups(NamedTuple):
     """How to split the hot groups of some rows.
 
     `pieces` is the number of pieces that make a row's group harmless, 1 unless it `is_hot`.
-    `n_tasks` is the number of tasks among which all hot rows together should be shared.
+    `n_tasks` is the number of tasks among which all hot rows together should be shared. Given an
+    order, `block` cuts each hot group into ranges of it, numbered from 0 to `last_block`; in other
+    groups both are 0.
     """
 
     is_hot: Column
     pieces: Column
     n_tasks: int
+    block: Column
+    last_block: Column
+
+    def __bool__(self) -> bool:
+        """Whether any group is hot."""
+        return self.n_tasks > 0
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -46,8 +56,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_groups(rows: DataFrame, keys: list[str]) -> HotGroups | None:
-    """The hot groups among `rows`; None if there is none.
+def hot_groups(rows: DataFrame, keys: list[str], order: str | None = None) -> HotGroups:
+    """The hot groups among `rows`, from one pass; `order` may name a whole-number column.
 
     Sizes are estimated from a share of the hashed keys. They only decide which way a group takes,
     and every way handles all rows exactly. Fewer groups than there are shuffle partitions can
@@ -56,57 +66,71 @@ def hot_groups(rows: DataFrame, keys: list[str]) -> HotGroups | None:
     partitions = shuffle_partitions(rows.sparkSession)
     fixed = int(rows.sparkSession.conf.get(HOT_GROUP_ROWS, "0"))
     share = min(_ROWS_TO_TELL_A_SIZE / (fixed or _SMALLEST_HOT_GROUP), 1.0)
-    key_hash = f"xxhash64({', '.join(keys)})"
-    hashes = rows.select(*keys).sample(share, seed=0).selectExpr(f"{key_hash} AS key_hash")
-    counts = hashes.rollup("key_hash").count().orderBy(F.desc("count")).take(partitions + 1)
-    sizes = {group: count / share for group, count in counts}
-    total = sizes.pop(None, 0)
-    limit = fixed or max(_SMALLEST_HOT_GROUP, total / partitions)
-    # Rounding up to powers of two leaves only a few cases to test for each row.
-    by_pieces = defaultdict(list)
-    for group, size in sizes.items():
-        if size > limit:
-            filled = 2 ** math.ceil(math.log2(min(size / limit, partitions)))
-            by_pieces[_PIECES_PER_PARTITION * filled].append(f"{group}L")
-    if not by_pieces:
-        return None
+    key_hash, zero = f"xxhash64({', '.join(keys)})", F.lit(0)
+    sample = rows.selectExpr(*keys, f"{order or 0} AS _place").sample(share, seed=0)
+    sample = sample.selectExpr(f"{key_hash} AS key_hash", "_place")
+    with cached(sample) if order else nullcontext():
+        counts = sample.rollup("key_hash").count().orderBy(F.desc("count")).take(partitions + 1)
+        sizes = {group: count / share for group, count in counts}
+        total = sizes.pop(None, 0)
+        limit = fixed or max(_SMALLEST_HOT_GROUP, total / partitions)
+        by_pieces = _by_pieces(sizes, limit, partitions)
+        if not by_pieces:
+            return HotGroups(F.lit(False), F.lit(1), 0, zero, zero)
+        listed = ", ".join(chain(*by_pieces.values()))
+        all_pieces = sum(n * len(hot) for n, hot in by_pieces.items())
+        ends = _range_ends(sample.where(f"key_hash IN ({listed})"), all_pieces) if order else []
     _log.info("splitting hot groups of %s, the largest of about %d rows", keys, max(sizes.values()))
-    is_hot = F.expr(f"{key_hash} IN ({', '.join(chain(*by_pieces.values()))})")
+    is_hot = F.expr(f"{key_hash} IN ({listed})")
     cases = (f"WHEN {key_hash} IN ({', '.join(hot)}) THEN {n}L" for n, hot in by_pieces.items())
-    pieces = F.when(is_hot, F.expr(f"CASE {' '.join(cases)} END")).otherwise(1)
-    all_pieces = sum(n * len(hot) for n, hot in by_pieces.items())
-    return HotGroups(is_hot, pieces, min(all_pieces, partitions))
+    return HotGroups(
+        is_hot,
+        F.when(is_hot, F.expr(f"CASE {' '.join(cases)} END")).otherwise(1),
+        min(all_pieces, partitions),
+        F.when(is_hot, range_number(F.col(order), ends)).otherwise(0) if order else zero,
+        F.when(is_hot, len(ends)).otherwise(0),
+    )
 
 
 def split_hot(rows: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary groups, and those of hot groups if there are any."""
     hot = hot_groups(rows, keys)
-    return (rows, None) if hot is None else (rows.where(~hot.is_hot), rows.where(hot.is_hot))
+    return (rows.where(~hot.is_hot), rows.where(hot.is_hot)) if hot else (rows, None)
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: list[str],
+    how: str = "inner",
+    hot: HotGroups | None = None,
+) -> DataFrame:
     """Join `rows`, where a key may be hot, to a `table` with few rows per key.
 
     The table is computed and measured first. It is broadcast if it is within the session's
     `spark.sql.autoBroadcastJoinThreshold`; otherwise hot keys are salted by a hash of the whole
     row, so `rows` should keep a column that tells them apart. `how` is inner, left, left_semi or
-    left_anti.
+    left_anti. Pass the `hot` groups if they are known, to spare `rows` the search for them.
     """
-    return lookup_stored(rows, checkpoint(table), keys, how)
+    return lookup_stored(rows, checkpoint(table), keys, how, hot)
 
 
 def lookup_stored(
-    rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: list[str],
+    how: str = "inner",
+    hot: HotGroups | None = None,
 ) -> DataFrame:
     """`lookup` for a table that is read from storage and so is cheap to read twice."""
-    return repeated_lookup(rows, table, keys, how)(table)
+    return _join_by_size(rows, keys, how, _measured(table), hot)(table)
 
 
 def repeated_lookup(
     rows: DataFrame, like: DataFrame, keys: list[str], how: str = "inner"
 ) -> Callable[[DataFrame], DataFrame]:
     """Prepare `lookup` once for a series of tables, none of them larger than `like`."""
-    return _join_by_size(rows, keys, how, like.selectExpr(_total_bytes(like)).first()[0])
+    return _join_by_size(rows, keys, how, _measured(like))
 
 
 def matching(table: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
@@ -122,18 +146,39 @@ def matching(table: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
     return _join_by_size(in_range, keys, "left_semi", size)(wanted.distinct())
 
 
+def _by_pieces(sizes: dict[int, float], limit: float, partitions: int) -> dict[int, list[str]]:
+    """The hashes of the groups beyond `limit`, as SQL, by the number of pieces that they need."""
+    by_pieces = defaultdict(list)
+    for group, size in sizes.items():
+        if size > limit:
+            # Rounding up to powers of two leaves only a few cases to test for each row.
+            filled = 2 ** math.ceil(math.log2(min(size / limit, partitions)))
+            by_pieces[_PIECES_PER_PARTITION * filled].append(f"{group}L")
+    return by_pieces
+
+
+def _range_ends(sample: DataFrame, n_ranges: int) -> list[int]:
+    shares = ", ".join(f"{step / n_ranges}D" for step in range(1, n_ranges))
+    quantiles = f"percentile_approx(_place, array({shares}), {20 * n_ranges})"
+    return sorted(set(sample.selectExpr(quantiles).first()[0]))
+
+
+def _measured(table: DataFrame) -> int:
+    return table.selectExpr(_total_bytes(table)).first()[0]
+
+
 def _join_by_size(
-    rows: DataFrame, keys: list[str], how: str, size: int
+    rows: DataFrame, keys: list[str], how: str, size: int, hot: HotGroups | None = None
 ) -> Callable[[DataFrame], DataFrame]:
     spark = rows.sparkSession
-    if size <= _broadcast_limit(spark):
+    if size <= byte_setting(spark, "spark.sql.autoBroadcastJoinThreshold"):
         return lambda table: rows.join(F.broadcast(table), keys, how)
     # A hash join spares `rows` the sort, if each task's share of the table fits in memory. Either
     # hint keeps Spark from broadcasting, on a low estimate, what was measured as too large.
     strategy = "shuffle_hash" if size <= shuffle_partitions(spark) * _HASH_TABLE_BYTES else "merge"
     _log.info("%d bytes are too many to broadcast; using a %s join on %s", size, strategy, keys)
-    hot = hot_groups(rows, keys)
-    if hot is None:
+    hot = hot_groups(rows, keys) if hot is None else hot
+    if not hot:
         return lambda table: rows.join(table.hint(strategy), keys, how)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), hot.pieces))
 
@@ -144,12 +189,6 @@ def _join_by_size(
     return join
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    return int(number) * 1024 ** " kmgtp".index(unit or " ")
-
-
 def _total_bytes(table: DataFrame) -> str:
     """SQL for the size of a whole table in memory."""
     fields = " + ".join(_bytes(f"`{field.name}`", field.dataType) for field in table.schema)

@@ -3,6 +3,7 @@
 No job depends on these settings for its result: any time zone and either ANSI mode will do.
 """
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -57,6 +58,14 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def byte_setting(spark: SparkSession, key: str) -> int:
+    """A setting such as 10m or 50GB, as a number of bytes."""
+    found = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(key).strip().lower())
+    if not found:
+        raise ValueError(f"{key} is not a size")
+    return int(found[1]) * 1024 ** " kmgtp".index(found[2] or " ")
+
+
 def local_session(
     cores: int = 8, memory: str = "8g", extra: dict[str, str] | None = None
 ) -> SparkSession:
