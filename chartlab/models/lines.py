@@ -12,7 +12,7 @@ from chartlab.operators.moments import Moments, mean, mean_fraction, scatter, wh
 from chartlab.operators.skew import lookup_stored
 from chartlab.sinks.tables import VersionedTable
 
-LINE_SUMS = Moments("streams", "position")
+LINE_SUMS = Moments("streams", ints=["position"])
 LINE = ["slope", "anchor", "level"]
 SUMMARY = ["n_rows", "slope", "intercept", "r2"]
 MODELS = """

@@ -19,7 +19,7 @@ def fit_global_model(rows: DataFrame) -> DataFrame:
     A constant feature gets coefficient 0, and so does the title number if the two are collinear.
     Rows are summed per title before titles are numbered, so they are never joined or shuffled.
     """
-    moments = Moments("title_indexed", "streams", "position")
+    moments = Moments("title_indexed", "streams", ints=["position"])
     per_title = (
         rows.where("title IS NOT NULL")
         .groupBy("title")
@@ -66,7 +66,7 @@ def fit_engagement_models(rows: DataFrame, penalty: float = 0.1) -> DataFrame:
         trainable(rows)
         .dropna(subset=counters)
         .groupBy("title")
-        .agg(*Moments("position", *counters).of_rows())
+        .agg(*Moments(*counters, ints=["position"]).of_rows())
         .selectExpr("*", *(f"sqrt(greatest({scatter(a, a)}, 0D)) AS norm_{a}" for a in counters))
     )
     standardised = sums.selectExpr(

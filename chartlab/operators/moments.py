@@ -1,47 +1,55 @@
 """Sums from which least-squares fits follow in closed form.
 
 Sums add up across tasks, days and micro-batches, so a fit costs one partial aggregation however
-its rows are skewed. They are kept as 38-digit decimals: view counts run into billions while
-moving by a few units, and doubles would lose that movement.
+its rows are skewed. They are exact: view counts run into billions while moving by a few units, and
+doubles would lose that movement. A sum of products can outgrow even a 38-digit decimal, so it is
+kept as three limbs, which count in units of 1, 2^32 and 2^64.
 """
 
+from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+_BASE = 2**32
+
 
 class Moments:
-    """The row count, sums and sums of products of some non-null integer columns."""
+    """The row count, sums and sums of products of non-null `bigints` and 32-bit `ints`."""
 
-    def __init__(self, *columns: str):
-        self._columns = sorted(columns)
-        self._terms = {"n_rows": "1"}
-        for a in self._columns:
-            self._terms[f"sum_{a}"] = f"CAST({a} AS decimal(28, 0))"
+    def __init__(self, *bigints: str, ints: Sequence[str] = ()):
+        limbs = {a: _limbs(a) for a in bigints} | {a: [f"bigint({a})"] for a in ints}
+        self._columns = sorted(limbs)
+        self._terms = {"n_rows": "1"} | {f"sum_{a}": _exact(a) for a in self._columns}
         for a, b in combinations_with_replacement(self._columns, 2):
-            self._terms[_product("sum", a, b)] = f"CAST({a} AS decimal(19, 0)) * {b}"
-            self._terms[_product("rough", a, b)] = f"double({a}) * {b}"
+            for name, limb in zip(_product_sums(a, b), _multiplied(limbs[a], limbs[b])):
+                self._terms[name] = limb and _exact(limb)
 
     def of_rows(self, where: str | None = None) -> list[Column]:
         """Aggregates that compute the sums from all rows, or from those that meet `where`."""
         only = f"FILTER (WHERE {where})" if where else ""
-        return [F.expr(f"try_sum({term}) {only} AS {name}") for name, term in self._terms.items()]
+        return [
+            F.expr(f"sum({term}) {only}" if term else "0BD").alias(name)
+            for name, term in self._terms.items()
+        ]
 
     def added_up(self, over: WindowSpec | None = None) -> list[Column]:
         """Aggregates, or window functions, that add sums up."""
-        totals = {name: F.try_sum(name) for name in self._terms}
+        totals = {name: F.sum(name) for name in self._terms}
         return [(each.over(over) if over else each).alias(name) for name, each in totals.items()]
 
     def with_constant(self, sums: DataFrame, column: str) -> DataFrame:
         """Complete per-group `sums` of the other columns with one that is constant per group."""
-        exact = f"CAST({column} AS decimal(19, 0))"
-        added = {f"sum_{column}": f"{exact} * n_rows"}
-        for other in self._columns:
-            total = added.get(f"sum_{other}", f"sum_{other}")
-            added[_product("sum", column, other)] = f"try_multiply({exact}, {total})"
-            added[_product("rough", column, other)] = f"double({column}) * double({total})"
-        return sums.withColumns({name: F.expr(sql) for name, sql in added.items()})
+        products = {
+            name: F.expr(limb)
+            for other in self._columns
+            for name, limb in zip(
+                _product_sums(column, other), _multiplied(_limbs(column), _limbs_of_sum(other))
+            )
+        }
+        total = F.expr(f"{_exact(column)} * n_rows")
+        return sums.withColumn(f"sum_{column}", total).withColumns(products)
 
 
 def mean(a: str) -> str:
@@ -63,15 +71,43 @@ def scatter(a: str, b: str) -> str:
     """SQL for the sum of (a - mean a) * (b - mean b).
 
     The columns are centred on the integer parts of their means in exact arithmetic, so a constant
-    column gives exactly 0. Doubles take over where the products outgrow 38 digits.
+    column gives exactly 0 and a common shift changes nothing. Carries are rounded to the nearest
+    unit; the limbs then cannot cancel each other when they are joined as doubles.
     """
-    return f"""
-        CASE WHEN {_product("rough", a, a)} * {_product("rough", b, b)} < 1e74
-        THEN double({_product("sum", a, b)}
-                    - {whole_mean(a)} * sum_{b} - {whole_mean(b)} * (sum_{a} % n_rows))
-             - double(sum_{a} % n_rows) * double(sum_{b} % n_rows) / n_rows
-        ELSE {_product("rough", a, b)} - {mean(a)} * double(sum_{b}) END"""
+    shift = _multiplied(_limbs(whole_mean(a)), _limbs_of_sum(b))
+    low, middle, high = (f"{total} - ({limb})" for total, limb in zip(_product_sums(a, b), shift))
+    carry = _exact(f"(below.carry + limb) / {_BASE}")
+    return f"""(
+        aggregate(
+            array({low} - {whole_mean(b)} * (sum_{a} % n_rows), {middle}),
+            struct({_exact("0")} AS carry, 0D AS rest),
+            (below, limb) -> struct(
+                {carry} AS carry,
+                (below.rest + double(below.carry + limb - {carry} * {_BASE})) / {_BASE} AS rest),
+            below -> (double({high} + below.carry) + below.rest) * {_BASE} * {_BASE})
+        - double(sum_{a} % n_rows) * double(sum_{b} % n_rows) / n_rows)"""
+
+
+def _exact(number: str) -> str:
+    return f"CAST({number} AS decimal(28, 0))"
+
+
+def _limbs(bigint: str) -> list[str]:
+    """The low and the high limb, neither beyond 2^31 in size, so that products fit a bigint."""
+    low = f"shiftright(shiftleft(bigint({bigint}), 32), 32)"
+    return [low, f"(shiftright(bigint({bigint}), 32) + int({low} < 0))"]
+
+
+def _limbs_of_sum(a: str) -> list[str]:
+    high = _exact(f"sum_{a} / {_BASE}")
+    return [f"(sum_{a} - {high} * {_BASE})", high]
+
+
+def _multiplied(a: list[str], b: list[str]) -> list[str]:
+    """The three limbs of a product; empty where the factors have too few."""
+    pairs = [(i + j, f"{x} * {y}") for i, x in enumerate(a) for j, y in enumerate(b)]
+    return [" + ".join(term for place, term in pairs if place == limb) for limb in range(3)]
 
 
-def _product(kind: str, a: str, b: str) -> str:
-    return "_".join([kind, *sorted([a, b])])
+def _product_sums(a: str, b: str) -> list[str]:
+    return ["_".join([limb, *sorted([a, b])]) for limb in ("low", "middle", "high")]

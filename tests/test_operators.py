@@ -46,8 +46,8 @@ def test_only_a_group_that_outweighs_a_partition_is_hot(spark):
     ordinary, hot = skew.split_hot(rows, ["key"])
     assert values(hot.select("key").distinct(), "key") == [-1]
     assert ordinary.count() == 400_000
-    assert skew.hot_groups(ordinary, ["key"]) is None
-    assert skew.hot_groups(rows.where("false"), ["key"]) is None
+    assert not skew.hot_groups(ordinary, ["key"])
+    assert not skew.hot_groups(rows.where("false"), ["key"])
 
 
 @pytest.mark.parametrize("keys", [[], ["a", "b"]], ids=["whole table", "groups"])
@@ -126,6 +126,21 @@ def test_sums_keep_small_moves_of_huge_numbers(spark):
     assert tuple(sums.selectExpr(scatter("x", "x"), scatter("x", "y")).first()) == (10, 40)
 
 
+def test_sums_are_exact_across_the_whole_range_of_bigints(spark):
+    draw = random.Random(4)
+    starts = [0, 2**31 - 5, 2**32 - 5, 11 * 10**17, 2**63 - 11, -(2**63), -(2**31) - 5]
+    groups = [[start + draw.randrange(11) for _ in range(50)] for start in starts]
+    groups += [[2**63 - 1] * 50, [draw.choice([-(2**63), 2**63 - 1]) for _ in range(50)]]
+    pairs = [(x, y) for x in groups for y in groups]
+    rows = [(at, n % 3, x[n], y[-n]) for at, (x, y) in enumerate(pairs) for n in range(50)]
+    moments = Moments("x", "y")
+    parts = frame(spark, rows, "at int, part int, x bigint, y bigint").groupBy("at", "part")
+    sums = parts.agg(*moments.of_rows()).groupBy("at").agg(*moments.added_up()).orderBy("at")
+    exact = [(50 * sum(x[n] * y[-n] for n in range(50)) - sum(x) * sum(y)) / 50 for x, y in pairs]
+    found = [row[0] for row in sums.selectExpr(scatter("x", "y")).collect()]
+    assert found == pytest.approx(exact, 1e-12)
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     chain = random.Random(1).sample(range(40), 40)
     links = [*pairwise(chain), *((150, n) for n in range(100, 130)), (200, 200), (150, 100)]
