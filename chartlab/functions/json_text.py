@@ -3,10 +3,13 @@
 import json
 import re
 import uuid
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from chartlab.operators.columns import with_column_once
 
@@ -14,30 +17,34 @@ _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "broken",
-}
-_END_MARK = uuid.uuid4().hex
+} | dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1))
+_MARK = f"m{uuid.uuid4().hex}"
 # How `from_json` writes a list, an object, a number or a truth value into a string member.
 _OTHER_TYPES_AS_TEXT = r'^(?:[\[{"]|(?:[-+.0-9eE]++|true|false)\z)'
-_BETWEEN_TOKENS = re.compile(r"[ \t\r\n,:]*")
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_TOKEN = re.compile(rf'{_STRING}|[{{}}\[\]]|[^\s,:{{}}\[\]"]++')
+# The parser takes names of up to 50,000 UTF-16 units, and has no option for more.
+_LONGEST_NAME = 25_000
+_VALID_CHARACTER = r'[^"\\\x00-\x1F]|\\["\\/bfnrt]|\\u\p{XDigit}{4}'
+_LONG_NAME = rf'"(?:{_VALID_CHARACTER}){{{_LONGEST_NAME},}}+"(?=\s*:)'
+# The type of a JSON value, by its first character.
+_TYPES = {'"': "string", "t": "boolean", "f": "boolean", "n": "null", "{": "object", "[": "array"}
+_FIELDS = "array<struct<path: string, json_type: string, text: string>>"
 
 
 def with_json_object(rows: DataFrame, name: str, text: Column, *members: str) -> DataFrame:
     """Add a struct of the `members`, given as DDL; null unless `text` is exactly one JSON object.
 
     `from_json` stops at the end of the first value and ignores what follows. The text is
-    therefore read as the first of two list elements; the second, a mark that no input can know,
-    is only found in its place if nothing else came between.
+    therefore read as the first of two list elements. The second is only found in its place if
+    nothing else came between, for both it and the list's name are a mark that no input can know.
     """
-    wrapped = F.concat(F.lit('{"pair":['), text, F.lit(',{"_end":"' + _END_MARK + '"}]}'))
-    schema = f"pair array<struct<{', '.join(['_end string', *members])}>>, broken string"
-    intact = f"{name}.broken IS NULL AND get({name}.pair, 1)._end = '{_END_MARK}'"
+    wrapped = F.concat(F.lit(f'{{"{_MARK}":['), _parsable(text), F.lit(f',{{"{_MARK}":true}}]}}'))
+    schema = f"{_MARK} array<struct<{', '.join([f'{_MARK} boolean', *members])}>>, broken string"
+    pair = f"{name}.{_MARK}"
+    intact = f"{name}.broken IS NULL AND get({pair}, 1).{_MARK}"
     parsed = with_column_once(rows, name, F.from_json(wrapped, schema, _STRICT))
-    return parsed.withColumn(name, F.expr(f"if({intact}, get({name}.pair, 0), NULL)"))
-
-
-def json_string(value: Column) -> Column:
-    """The text of a variant that is a JSON string; null for any other type."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    return parsed.withColumn(name, F.expr(f"if({intact}, get({pair}, 0), NULL)"))
 
 
 def string_member(parsed: Column, text: Column, name: str) -> Column:
@@ -46,37 +53,110 @@ def string_member(parsed: Column, text: Column, name: str) -> Column:
     Variants tell the type but are slow, so only a value that could be of another type, such as
     the title 1999, is read again as one.
     """
-    exact = json_string(F.from_json(text, f"{name} variant")[name])
-    return F.when(parsed[name].rlike(_OTHER_TYPES_AS_TEXT), exact).otherwise(parsed[name])
+    value = F.from_json(_parsable(text), f"{name} variant", _STRICT)[name]
+    is_string = ~parsed[name].rlike(_OTHER_TYPES_AS_TEXT) | (F.schema_of_variant(value) == "STRING")
+    return F.when(parsed[name].isNotNull() & is_string, parsed[name])
 
 
 def member_names(text: Column) -> Column:
-    """The distinct top-level names of a JSON object, sorted and joined by commas."""
-    return F.array_join(F.sort_array(F.array_distinct(F.json_object_keys(text))), ",")
+    """The distinct top-level names of a valid JSON object, sorted and joined by commas."""
+    names = F.json_object_keys(text)
+    beyond_limits = _in_python(_names, "array<string>", F.when(names.isNull(), text))
+    return F.array_join(F.sort_array(F.array_distinct(F.coalesce(names, beyond_limits))), ",")
 
 
 def without_member(text: Column, name: str) -> Column:
-    """A valid JSON object without its top-level member `name`.
+    """A valid JSON object without its top-level member `name`, which must be plain ASCII.
 
     The other members are copied as written, since Spark's JSON writer would alter numbers such
-    as 1.0 or 1e400. Only objects that have the member are handed to Python.
+    as 1.0 or 1e400. A pattern cuts the usual form, a scalar before any nested value. Only objects
+    that may still have the member after that, spelled out or with escapes, are handed to Python.
+    """
+    key = rf'"\Q{name}\E"\s*+:'
+    before = rf'^(\s*+\{{(?:(?!{key}){_STRING}|[^"{{\[]++)*+)'
+    cut = F.regexp_replace(text, rf'{before}{key}\s*+(?:{_STRING}|[^"{{\[,}}]++)[\s,]*+', "$1")
+    cut = F.when(text.contains(name), F.regexp_replace(cut, r",\s*+\}\s*+\z", "}")).otherwise(text)
+    escapes = "|".join(f"{ord(letter):04x}" for letter in name)
+    doubtful = F.when(cut.rlike(rf"{key}|\\u(?i:{escapes})"), text)
+    return F.coalesce(_in_python(lambda each: _cut_member(each, name), "string", doubtful), cut)
+
+
+def fields(documents: DataFrame, column: str) -> DataFrame:
+    """Replace a column of valid JSON objects by a row for each member, at any depth of objects.
+
+    A row has the `path` of names joined by dots, the `json_type` and, for a string, its `text`.
+    Of members with one name the last counts, and lists are not entered. Spark reads the top level.
+    Python gets only nested objects, and documents that a variant cannot hold.
     """
+    members = F.try_parse_json(F.col(column)).cast("map<string, variant>")
+    written = F.map_entries(F.transform_values(members, lambda _, value: F.to_json(value)))
+    whole = F.struct(F.lit(None).alias("key"), F.col(column).alias("value"))
+    top = documents.select("*", F.inline(F.coalesce(written, F.array(whole)))).drop(column)
+    path, value = F.col("key"), F.coalesce("value", F.lit("null"))
+    types = F.map_from_arrays(F.lit(list(_TYPES)), F.lit(list(_TYPES.values())))
+    kind = F.coalesce(types[F.left(value, F.lit(1))], F.lit("number"))
+    text = F.when(kind == "string", F.parse_json(value).cast("string"))
+    own = F.array(F.struct(path, kind, text)).cast(_FIELDS)
+    within = _in_python(_fields, _FIELDS, F.when(path.isNull() | (kind == "object"), value), path)
+    both = F.flatten(F.array_compact(F.array(F.when(path.isNotNull(), own), within)))
+    return top.select("*", F.inline(both)).drop("key", "value")
+
+
+def _parsable(text: Column) -> Column:
+    """The text without what the parser gets wrong: it refuses huge names and reads -0 as 0."""
+    minus_zero = rf'\G((?:{_STRING}|[eE]-|(?!-0[\s,}}])[^"])*+)-0'
+    long_name = rf'\G((?:(?!{_LONG_NAME}){_STRING}|[^"]++)*+){_LONG_NAME}'
+    mended = F.regexp_replace(F.regexp_replace(text, minus_zero, "$1-0.0"), long_name, '$1""')
+    is_affected = (F.octet_length(text) > _LONGEST_NAME) | text.rlike(r":\s*+-0")
+    return F.when(is_affected, mended).otherwise(text)
+
+
+def _in_python(function: Callable, result_type: str, text: Column, *others: Column) -> Column:
+    """Apply `function` to the few rows whose `text` is not null."""
+
+    def apply(*columns: pa.Array) -> pa.Array:
+        given = columns[0].is_valid()
+        rows = zip(*(column.filter(given).to_pylist() for column in columns))
+        results = pa.array([None, *(function(*row) for row in rows)], arrow_type)
+        is_given = given.to_numpy(zero_copy_only=False)
+        return results.take(is_given.cumsum() * is_given)
+
+    arrow_type = to_arrow_type(DataType.fromDDL(result_type))
+    return F.arrow_udf(apply, result_type)(text, *others)
+
+
+def _members(text: str) -> Iterator[tuple[str, str, str]]:
+    """The name, value and whole text of each member of a valid object of any size and depth."""
+    tokens = _TOKEN.finditer(text, text.index("{") + 1)
+    while (key := next(tokens))[0] != "}":
+        first = last = next(tokens)
+        depth = first[0] in "{["
+        while depth:
+            last = next(tokens)
+            depth += (last[0] in "{[") - (last[0] in "}]")
+        yield _unescaped(key[0]), text[first.start() : last.end()], text[key.start() : last.end()]
+
+
+def _unescaped(string: str) -> str:
+    """As in Spark, half a surrogate pair becomes a question mark."""
+    return json.loads(string).encode(errors="replace").decode()
 
-    @F.arrow_udf("string")
-    def cut(texts: pa.Array) -> pa.Array:
-        return pa.array([each and _cut_member(each, name) for each in texts.to_pylist()], "string")
 
-    return F.coalesce(cut(F.when(F.array_contains(F.json_object_keys(text), name), text)), text)
+def _names(text: str) -> list[str]:
+    return [name for name, _, _ in _members(text)]
 
 
 def _cut_member(text: str, name: str) -> str:
-    read = json.JSONDecoder(parse_int=str).raw_decode
-    kept = []
-    start = _BETWEEN_TOKENS.match(text, text.index("{") + 1).end()
-    while text[start] != "}":
-        key, end = read(text, start)
-        _, end = read(text, _BETWEEN_TOKENS.match(text, end).end())
-        if key != name:
-            kept.append(text[start:end])
-        start = _BETWEEN_TOKENS.match(text, end).end()
-    return "{" + ",".join(kept) + "}"
+    return "{" + ",".join(whole for key, _, whole in _members(text) if key != name) + "}"
+
+
+def _fields(text: str, path: str | None) -> list[tuple[str, str, str | None]]:
+    found, objects = [], [("" if path is None else f"{path}.", text)]
+    while objects:
+        prefix, text = objects.pop()
+        for name, value in {name: value for name, value, _ in _members(text)}.items():
+            kind = _TYPES.get(value[0], "number")
+            found.append((prefix + name, kind, _unescaped(value) if kind == "string" else None))
+            if kind == "object":
+                objects.append((f"{prefix}{name}.", value))
+    return found

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chartlab.functions import csv_text, json_text, text, times
 from chartlab.session import settings
-from tests.support import START, frame
+from tests.support import START, frame, values
 
 
 @pytest.fixture
@@ -79,6 +79,19 @@ def test_times_do_not_depend_on_the_session_zone(spark, check):
 def test_exactly_one_strict_object_is_a_json_object(spark):
     objects = ["{}", ' {"a": [1, {"b": null}]}\n', '{"a": 1, "a": 2}', '{"_end": {"x": 1}}']
     others = [None, "", "null", "[]", "[{}]", "{} x", "{}{}", "{},{}", "{}]}", '{"a": 1']
+    huge = [
+        "9" * 1200,
+        "[" * 2000 + "]" * 2000,
+        json.dumps({"\\" * 60_000: 1}),
+        '[-0, 1e-0, "a: -0"]',
+    ]
+    objects += [f'{{"n": -0, "a": {value}}}' for value in huge]
+    others += [
+        '{}],"pair":[{"a":1}',
+        '{}],"pair":[{}',
+        '{"' + "n" * 60_000 + '\\x": 1}',
+        '{"a": -00}',
+    ]
     lenient = ["{'a': 1}", "{a: 1}", '{"a": NaN}', '{"a": 01}', '{"a": 1,}', '{"a": "\n"}']
     cases = dict.fromkeys(objects, True) | dict.fromkeys(others + lenient, False)
     texts = frame(spark, [(value,) for value in cases], "value string")
@@ -103,6 +116,10 @@ def test_removing_a_member_leaves_the_others_as_written(check):
         '{"a": 1.0, "v": {"x": "}"}, "b": 1e400}': '{"a": 1.0,"b": 1e400}',
         '{"\\u0076": 1, "V": null, "v": 2}': '{"V": null}',
         '{"a": {"v": 1}}': '{"a": {"v": 1}}',
+        '{"a": "v\\": 1,}", "v": "\\"", "b": [1]}': '{"a": "v\\": 1,}", "b": [1]}',
+        '{"a": "v", "v": 1.5 }\n': '{"a": "v"}',
+        '{"v": 1, "v": 2}': "{}",
+        f'{{"a": {"[" * 5000}{"]" * 5000}, "v": 1}}': f'{{"a": {"[" * 5000}{"]" * 5000}}}',
         None: None,
     }
     check(lambda column: json_text.without_member(column, "v"), cases)
@@ -111,6 +128,26 @@ def test_removing_a_member_leaves_the_others_as_written(check):
 def test_member_names_sort_by_code_point(check):
     names = ["B", "a", "～", "\U0001f3b5"]
     check(json_text.member_names, {json.dumps(dict.fromkeys(names[::-1])): ",".join(names)})
+    check(json_text.member_names, {f'{{"b": {"9" * 1200}, "a": 1}}': "a,b"})
+
+
+def test_fields_are_listed_at_any_depth_and_the_last_of_a_name_counts(spark):
+    nested = '"o": {"s": "\\u00e9", "l": [{"x": 1}], "o": {"": null}}'
+    flat = '"s": "1", "n": -1e3, "t": true, "z": null'
+    documents = [f"{{{flat}, {nested}}}", f'{{"s": {{"gone": 1}}, {nested}, {flat}}}', "{}"]
+    found = json_text.fields(frame(spark, enumerate(documents), "id int, body string"), "body")
+    expected = [
+        ("n", "number", None),
+        ("o", "object", None),
+        ("o.l", "array", None),
+        ("o.o", "object", None),
+        ("o.o.", "null", None),
+        ("o.s", "string", "é"),
+        ("s", "string", "1"),
+        ("t", "boolean", None),
+        ("z", "null", None),
+    ]
+    assert values(found, *found.columns) == [(at, *each) for at in (0, 1) for each in expected]
 
 
 def test_a_line_needs_all_fields_and_closed_quotes(check):
