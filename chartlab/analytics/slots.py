@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chartlab.checkpoints import checkpoint
 from chartlab.operators.ordered import following, previous, rows_before, running
-from chartlab.operators.takeovers import SLOT, holders, with_reign
+from chartlab.operators.takeovers import SLOT, holders, hot_slots, with_reign
 from chartlab.records.chart_rows import contest
 
 
@@ -13,7 +13,8 @@ def current_holders(rows: DataFrame) -> DataFrame:
     """Each slot's last takeover; `is_stale` if the slot's newest row has another title."""
     bids = contest(rows)
     newest = bids.groupBy(*SLOT).agg(F.expr("max_by(title, struct(seen_at, seq)) AS newest_title"))
-    return newest.join(holders(bids), SLOT).selectExpr(
+    hot = hot_slots(rows.withColumnRenamed("row_seq", "seq"))
+    return newest.join(holders(bids, hot), SLOT).selectExpr(
         *SLOT,
         "holder.title",
         "holder.seen_at AS takeover_at",

@@ -7,12 +7,15 @@ be the newest row: A at 1, A at 5, B at 3 ends with B.
 
 A contest is a DataFrame with the non-null columns chart_id, position, seq (arrival order), title
 and seen_at (in whole seconds). To continue an earlier contest, pass its holders as `sitting`:
-one row per slot with its title and seen_at. Further columns of a contest are passed through.
+one row per slot with its title and seen_at.
 
-Each decision depends on the last, which no window function expresses, so sorted partitions
-stream through a loop that remembers one holder. A hot slot is first cut into ranges of `seq`, and
-parallel tasks set aside the rows that provably cannot take over. What remains depends on the
-seconds that a range spans, about two rows for each, and not on its number of rows.
+Each decision depends on the last, but window functions settle most of them. A row that is newer
+than all before it leaves its title as the holder, whatever happened. Further rows of that title
+change nothing, and if the next title comes with such a row too, it certainly takes over. Only the
+stretches between certain takeovers in which late or tied titles compete go through a loop.
+
+A hot slot is cut into blocks of `seq`, and parallel tasks set aside the rows that provably cannot
+take over. What remains is about two rows for each second that a block spans, however many came.
 """
 
 import math
@@ -20,13 +23,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from chartlab.checkpoints import checkpoint
-from chartlab.operators.ordered import as_of
-from chartlab.operators.skew import hot_groups
+from chartlab.operators.skew import HotGroups, hot_groups
 
 SLOT = ["chart_id", "position"]
 _REIGN = ["seq", "title", "seen_at"]
@@ -37,28 +38,60 @@ BEFORE_ANY_ROW = -(2**63)
 Batches = Iterator[pa.RecordBatch]
 
 
-def holders(contest: DataFrame) -> DataFrame:
-    """One row per slot with its last takeover, as the struct `holder` of seq, title and seen_at."""
-    rows, hot = _entrants(contest.select(*CONTEST), sitting=None)
-    takeovers = _by_slot(rows if hot is None else rows.unionByName(_narrowed(hot)), winners)
-    return takeovers.groupBy(*SLOT).agg(F.max(F.struct(*_REIGN)).alias("holder"))
+def hot_slots(rows: DataFrame) -> HotGroups:
+    """The hot slots of rows with a `seq`, to be found once and passed to all who need them."""
+    return hot_groups(rows, SLOT, order="seq")
+
+
+def takeovers(contest: DataFrame, hot: HotGroups, sitting: DataFrame | None = None) -> DataFrame:
+    """The rows that take their slot over, and the sitting holders."""
+    open_bids = checkpoint(_open_bids(_entrants(contest.select(*CONTEST), sitting), hot))
+    disputed = open_bids.where("disputed").drop("disputed")
+    if hot:
+        blocks = disputed.where(hot.is_hot).withColumn("block", hot.block)
+        disputed = disputed.where(~hot.is_hot).union(_in_order(blocks, possible_winners, "block"))
+    certain = open_bids.where("NOT disputed").select(*CONTEST)
+    return certain.union(_in_order(disputed, winners, "stretch"))
+
+
+def holders(contest: DataFrame, hot: HotGroups, sitting: DataFrame | None = None) -> DataFrame:
+    """One row per slot with its last takeover, as the struct `holder` of seq, title and seen_at.
+
+    `ousted` tells whether anyone held the slot before.
+    """
+    by_slot = takeovers(contest, hot, sitting).groupBy(*SLOT)
+    return by_slot.agg(F.max(F.struct(*_REIGN)).alias("holder"), F.expr("count(*) > 1 AS ousted"))
 
 
 def with_reign(contest: DataFrame, sitting: DataFrame | None = None) -> DataFrame:
-    """Add `reign`: the seq, title and seen_at of the last takeover up to and including each row."""
-    rows, hot = _entrants(contest, sitting)
-    reign = F.struct(*_REIGN).alias("reign")
-    decided = _by_slot(rows, _add_reigns, rows.select("*", reign).schema)
-    if hot is None:
-        return decided
-    starts = checkpoint(_by_slot(_narrowed(hot), winners).select(*SLOT, "seq", reign))
-    return decided.unionByName(as_of(hot, starts, SLOT, "seq", "reign"))
+    """Add `reign`: the seq, title and seen_at of the last takeover up to and including each row.
+
+    Each takeover is sorted in among the rows, in every block that its reign reaches.
+    """
+    hot = hot_slots(contest)
+    starts = takeovers(contest, hot, sitting).withColumn("block", hot.block)
+    if hot:
+        ends = F.lead("block").over(Window.partitionBy(*SLOT).orderBy("seq"))
+        reached = F.sequence("block", F.coalesce(ends, hot.last_block))
+        starts = starts.withColumn("reached", reached).withColumn("block", F.explode("reached"))
+    starts = starts.select(*SLOT, "block", "seq", F.struct(*_REIGN).alias("reign"))
+    rows = _entrants(contest, sitting).withColumn("block", hot.block)
+    both = rows.unionByName(starts, allowMissingColumns=True)
+    in_order = Window.partitionBy(*SLOT, "block").orderBy("seq", F.isnull("reign"))
+    in_force = F.last("reign", True).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    return both.select(*contest.columns, in_force.alias("reign")).where("title IS NOT NULL")
 
 
 def winners(batches: Batches) -> Batches:
-    """The takeovers among sorted rows that hold whole slots."""
-    for batch, places in _takeover_places(batches):
-        yield batch.take(places)
+    """The takeovers among sorted rows, in which each slot begins with one."""
+    current = holder = since = None
+    for batch in batches:
+        places = []
+        for place, (slot, title, time) in enumerate(_bids(batch)):
+            if slot != current or (title != holder and time > since):
+                current, holder, since = slot, title, time
+                places.append(place)
+        yield batch.take(np.array(places, np.int64))
 
 
 def possible_winners(batches: Batches) -> Batches:
@@ -82,52 +115,51 @@ def possible_winners(batches: Batches) -> Batches:
         yield batch.take(np.array(places, np.int64))
 
 
-def _entrants(contest: DataFrame, sitting: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
-    """The rows and sitting holders of ordinary slots, and those of hot slots if there are any."""
-    hot = hot_groups(contest, SLOT)
-    if sitting is not None:
-        entering = sitting.withColumn("seq", F.lit(BEFORE_ANY_ROW))
-        contest = contest.unionByName(entering, allowMissingColumns=True)
-    if hot is None:
-        return contest, None
-    return contest.where(~hot.is_hot), contest.where(hot.is_hot)
-
-
-def _by_slot(
-    rows: DataFrame, decide: Callable[[Batches], Batches], schema: StructType | None = None
-) -> DataFrame:
-    in_order = rows.repartition(*SLOT).sortWithinPartitions(*SLOT, "seq")
-    return in_order.mapInArrow(decide, schema or rows.schema)
-
-
-def _narrowed(hot: DataFrame) -> DataFrame:
-    bids = hot.select(*CONTEST)
-    in_ranges = bids.repartitionByRange(*SLOT, "seq").sortWithinPartitions(*SLOT, "seq")
-    return in_ranges.mapInArrow(possible_winners, bids.schema)
-
-
-def _takeover_places(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    current = holder = since = None
-    for batch in batches:
-        places = []
-        for place, (slot, title, time) in enumerate(_bids(batch)):
-            if slot != current or (title != holder and time > since):
-                current, holder, since = slot, title, time
-                places.append(place)
-        yield batch, np.array(places, np.int64)
-
+def _entrants(contest: DataFrame, sitting: DataFrame | None) -> DataFrame:
+    if sitting is None:
+        return contest
+    entering = sitting.withColumn("seq", F.lit(BEFORE_ANY_ROW))
+    return contest.unionByName(entering, allowMissingColumns=True)
 
-def _add_reigns(batches: Batches) -> Batches:
-    carried_over = []
-    for batch, places in _takeover_places(batches):
-        begun = batch.select(_REIGN).take(places).to_struct_array()
-        reigns = pa.concat_arrays([*carried_over, begun])
-        yet_to_begin = len(places) - np.searchsorted(places, np.arange(len(batch)), "right")
-        yield batch.append_column("reign", reigns.take(len(reigns) - 1 - yet_to_begin))
-        carried_over = [reigns[-1:]]
 
+def _open_bids(bids: DataFrame, hot: HotGroups) -> DataFrame:
+    """The rows that may take over, each with the `stretch` that the last certain takeover began.
 
-def _bids(batch: pa.RecordBatch) -> Iterator[tuple[tuple[int, int], str, int]]:
-    columns = batch["chart_id"], batch["position"], batch["title"], batch["seen_at"].cast("int64")
-    charts, positions, titles, times = (c.to_numpy(zero_copy_only=False).tolist() for c in columns)
-    return zip(zip(charts, positions), titles, times)
+    A row that is not `disputed` is a stretch by itself. A block does not know what came before
+    it, so in a hot slot nothing is certain. But after any two neighbours with different titles
+    the last takeover is as late as the earlier of them, and that floor rules out most rows.
+    """
+    along = "PARTITION BY chart_id, position, block ORDER BY seq"
+    earlier = f"OVER ({along} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    compared = bids.withColumns({"block": hot.block, "is_hot": hot.is_hot}).selectExpr(
+        "*",
+        f"NOT title <=> lag(title) OVER ({along}) AS changes",
+        f"lag(seen_at) OVER ({along}) AS time_before",
+        f"NOT is_hot AND (seen_at <= max(seen_at) {earlier}) IS NOT TRUE AS is_newest",
+    )
+    last = f"max(if({{}}, seq, NULL)) {earlier}".format
+    judged = compared.selectExpr(
+        "*",
+        f"({last('is_newest')} >= {last('changes')}) IS TRUE AS follows_holder",
+        f"max(if(changes AND time_before IS NOT NULL, least(seen_at, time_before), NULL)) {earlier}"
+        " AS floor",
+    )
+    hopeless = "seen_at <= floor OR NOT changes AND (follows_holder OR seen_at <= time_before)"
+    certain = "is_newest AND (follows_holder OR time_before IS NULL)"
+    return judged.where(f"({hopeless}) IS NOT TRUE").selectExpr(
+        *CONTEST,
+        f"count_if({certain}) OVER ({along} ROWS UNBOUNDED PRECEDING) AS stretch",
+        f"NOT ({certain} AND lead({certain}, 1, true) OVER ({along})) AS disputed",
+    )
+
+
+def _in_order(bids: DataFrame, decide: Callable[[Batches], Batches], part: str) -> DataFrame:
+    """Let `decide` take each `part` of a slot as a slot of its own."""
+    in_order = bids.repartition(*SLOT, part).sortWithinPartitions(*SLOT, part, "seq")
+    return in_order.mapInArrow(decide, bids.schema).drop(part)
+
+
+def _bids(batch: pa.RecordBatch) -> Iterator[tuple[tuple[int, ...], str, int]]:
+    keys = (column.to_numpy().tolist() for column in batch.drop_columns(_REIGN).columns)
+    times = batch["seen_at"].cast("int64").to_numpy().tolist()
+    return zip(zip(*keys), batch["title"].to_numpy(zero_copy_only=False), times)

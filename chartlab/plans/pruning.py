@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chartlab import schemas
 from chartlab.operators.skew import lookup
-from chartlab.operators.takeovers import SLOT, holders
+from chartlab.operators.takeovers import SLOT, holders, hot_slots
 from chartlab.records.chart_rows import (
     PLACED,
     contest,
@@ -26,13 +26,13 @@ def holder_history(rows: DataFrame) -> DataFrame:
 
     A slot without a readable row has no holder and keeps all its rows.
     """
-    held = lookup(rows.where(PLACED), holders(contest(rows)), SLOT, "left")
+    held = _with_holder(rows.where(PLACED), rows)
     return held.where(_IN_HISTORY).select(*rows.columns)
 
 
 def holder_tenure(rows: DataFrame) -> DataFrame:
     """What pruning after every row keeps: the holder's readable rows since its last takeover."""
-    held = lookup(dated(rows.where(PLACED)), holders(contest(rows)), SLOT)
+    held = _with_holder(dated(rows.where(PLACED)), rows)
     return held.where(_IN_TENURE).select(*rows.columns)
 
 
@@ -41,7 +41,7 @@ def pruning_losses(rows: DataFrame) -> DataFrame:
 
     `loses_model` marks the titles of which the streaming job would leave nothing to train on.
     """
-    held = lookup(with_time(trainable(rows)), holders(contest(rows)), SLOT, "left")
+    held = _with_holder(with_time(trainable(rows)), rows)
     counts = held.groupBy("title").agg(
         F.count("*").alias("n_rows"),
         F.expr(f"count_if({_IN_HISTORY}) AS n_in_history"),
@@ -66,3 +66,9 @@ class Pruner:
         """Prune as if after every row; see `holder_tenure`."""
         self.quarantine.replace(set_aside(rows, "no_title", "no_position", "bad_time"))
         self.table.replace(holder_tenure(rows))
+
+
+def _with_holder(chosen: DataFrame, rows: DataFrame) -> DataFrame:
+    """Give some `chosen` rows the final `holder` of their slot among all `rows`, or null."""
+    hot = hot_slots(rows.withColumnRenamed("row_seq", "seq"))
+    return lookup(chosen, holders(contest(rows), hot).drop("ousted"), SLOT, "left", hot)

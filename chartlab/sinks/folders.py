@@ -6,6 +6,7 @@ system must rename folders atomically, and a folder has one writer at a time.
 
 import logging
 import re
+import time
 import uuid
 from collections.abc import Callable
 
@@ -60,6 +61,14 @@ class Folder:
         self._written.add((kind, number))
         _log.info("stored %s", self.part(kind, number))
 
+    def date_in_order(self, staging: str) -> None:
+        """Give the files just written rising times by name; streams take files in that order."""
+        files = self._files.globStatus(self._hadoop_path(f"{staging}/part-*"))
+        millis = 0
+        for file in sorted(each.getPath().toString() for each in files):
+            millis = max(millis + 1, time.time_ns() // 10**6)
+            self._files.setTimes(self._hadoop_path(file), millis, -1)
+
     def move_in(self, finished: str, kind: str, number: int) -> None:
         """Publish a finished folder as a part that does not exist yet."""
         target = self._hadoop_path(self.part(kind, number))

@@ -81,6 +81,20 @@ class BatchTable(_Table):
         if not self.has(batch):
             self._folder.commit("batch", batch, self._writer(rows))
 
+    def append_in_order(self, rows: DataFrame, batch: int, order: str) -> None:
+        """`append` as ranges of `order`, which a stream meets in turn, even file by file."""
+
+        def write(staging: str) -> None:
+            self._writer(rows.repartitionByRange(order))(staging)
+            self._folder.date_in_order(staging)
+
+        if not self.has(batch):
+            self._folder.commit("batch", batch, write)
+
+    def discard_own(self) -> None:
+        """Remove the batches that this very object wrote."""
+        self._folder.discard_own("batch", below=self.next_batch())
+
     def read(self, batches: list[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all."""
         numbers = self.batches() if batches is None else batches
@@ -96,6 +110,7 @@ class MergedTable(_Table):
     have grown the table by a fifth, so writing stays in proportion to what arrives.
 
     Files are sorted by `cluster_by`, which lets a filter on that column skip most of their pages.
+    If `batches_are_merged` already when they come, a table of a single batch needs no merging.
     """
 
     def __init__(
@@ -106,11 +121,13 @@ class MergedTable(_Table):
         merge: Callable[[DataFrame], DataFrame],
         snapshot_every: int = 20,
         cluster_by: str | None = None,
+        batches_are_merged: bool = False,
     ):
         super().__init__(spark, path, schema)
         self._merge = merge
         self._snapshot_every = snapshot_every
         self._cluster_by = cluster_by
+        self._batches_are_merged = batches_are_merged
 
     def last_batch(self) -> int | None:
         """The number of the last batch applied, if any."""
@@ -129,11 +146,23 @@ class MergedTable(_Table):
         self._store("batch", batch, changes)
         snapshot, batches = self._live_parts()
         if len(batches) % self._snapshot_every == 0 and self._has_grown(snapshot, batches):
-            self._store("snapshot", batch, self._merge(self.stored()))
-            # What was current until now stays for readers that are under way.
-            for replaced in snapshot:
-                self._folder.discard_own("snapshot", below=replaced)
-                self._folder.discard_own("batch", below=replaced + 1)
+            self.compact()
+
+    def is_compact(self) -> bool:
+        """Whether the current files hold the current rows and no others."""
+        snapshot, batches = self._live_parts()
+        return not batches or (self._batches_are_merged and len(snapshot + batches) == 1)
+
+    def compact(self) -> None:
+        """Store the current rows as a snapshot, unless the table is compact."""
+        if self.is_compact():
+            return
+        snapshot, batches = self._live_parts()
+        self._store("snapshot", batches[-1], self._merge(self.stored()))
+        # What was current until now stays for readers that are under way.
+        for replaced in snapshot:
+            self._folder.discard_own("snapshot", below=replaced)
+            self._folder.discard_own("batch", below=replaced + 1)
 
     def stored(self) -> DataFrame:
         """The rows of the newest snapshot and all later batches, not yet merged."""
@@ -145,7 +174,7 @@ class MergedTable(_Table):
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._merge(self.stored())
+        return self.stored() if self.is_compact() else self._merge(self.stored())
 
     def _store(self, kind: str, number: int, rows: DataFrame) -> None:
         clustered = rows.sortWithinPartitions(self._cluster_by) if self._cluster_by else rows

@@ -1,27 +1,30 @@
 """The chart table that is pruned after every record.
 
-A batch stores only its own accepted rows, each with the time at which its title took the slot
-over, and flags the row that did so. That time rises with every takeover. Rows of earlier reigns
-thereby drop out of the table at once and out of the files with the next snapshot, so no batch
-rewrites the table.
+A batch needs only the holders of the slots that it touches, which a small keyed table gives it. It
+stores only those of its rows that are left when it ends, each with the time at which its title
+took the slot over. That time rises with every takeover, so the rows of earlier reigns drop out of
+the table at once. They leave the files with the next snapshot, so no batch rewrites the table.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlab import schemas
-from chartlab.operators.skew import lookup, matching
-from chartlab.operators.takeovers import BEFORE_ANY_ROW, SLOT, with_reign
+from chartlab.checkpoints import checkpoint
+from chartlab.operators.skew import lookup, lookup_stored, matching
+from chartlab.operators.takeovers import BEFORE_ANY_ROW, SLOT, holders, hot_slots
 from chartlab.records.chart_rows import dated
-from chartlab.sinks.tables import MergedTable
+from chartlab.sinks.tables import KeyedTable, MergedTable
 
 COLUMNS = ["origin", "seq", "chart_id", *schemas.RECORD_FIELDS]
+# `ousted` is set in the row that took its slot over, and tells whether it had a holder before.
 _STORED = f"""
     origin string, seq bigint, chart_id bigint, {schemas.RECORD},
-    held_since timestamp_ntz, took_over boolean
+    held_since timestamp_ntz, ousted boolean
 """
+_HOLDERS = "chart_id bigint, position int, title string, seen_at timestamp_ntz"
 # Adopted rows come before the first streamed batch, which has the number 0.
-_ADOPTED_ROWS, _ADOPTED_HOLDERS = -2, -1
+_ADOPTED = -1
 
 
 def arrival_order() -> Column:
@@ -33,16 +36,26 @@ class ChartTable:
     """Rows with `origin` 'stored' or 'stream', and their `row_seq` or `msg_offset` as `seq`."""
 
     def __init__(self, spark: SparkSession, path: str, snapshot_every: int = 20):
-        # With the flagged rows together, a batch reads the holders without the rest of the table.
-        self._table = MergedTable(spark, path, _STORED, _survivors, snapshot_every, "took_over")
+        self._table = MergedTable(
+            spark, path, _STORED, _survivors, snapshot_every, "ousted", batches_are_merged=True
+        )
+        self._holders = KeyedTable(spark, f"{path}/_holders", _HOLDERS, SLOT, snapshot_every)
 
     def exists(self) -> bool:
         """Whether anything has been adopted or appended."""
         return self._table.last_batch() is not None
 
+    def is_compact(self) -> bool:
+        """Whether the current files hold the pruned table and nothing else."""
+        return self._table.is_compact()
+
+    def compact(self) -> None:
+        """Write the pruned table as a snapshot, unless the current files are just that."""
+        self._table.compact()
+
     def read(self) -> DataFrame:
         """The pruned table as of the last finished batch."""
-        return self._table.read().where("origin IS NOT NULL").select(*COLUMNS)
+        return self._table.read().select(*COLUMNS)
 
     def as_chart_rows(self) -> DataFrame:
         """The pruned table with a single `row_seq`, as the batch jobs and reports take it."""
@@ -60,51 +73,48 @@ class ChartTable:
 
         They are stored without `held_since`, which stands for the slot's first reign.
         """
-        unflagged = ["CAST(NULL AS timestamp_ntz) AS held_since", "false AS took_over"]
-        rows = pruned.selectExpr("*", "'stored' AS origin", "row_seq AS seq", *unflagged)
-        self._table.apply(rows, _ADOPTED_ROWS)
+        unmarked = ["CAST(NULL AS timestamp_ntz) AS held_since", "boolean(NULL) AS ousted"]
+        rows = pruned.selectExpr("*", "'stored' AS origin", "row_seq AS seq", *unmarked)
+        self._table.apply(rows, _ADOPTED)
 
     def append(self, records: DataFrame, batch: int) -> None:
-        """Add records in the order of `msg_offset`, pruning after each; once per `batch`."""
-        if self._table.has(batch):
-            return
-        if self._table.last_batch() == _ADOPTED_ROWS:
-            self._mark_adopted_holders()
-        rows = records.selectExpr("msg_offset AS seq", "chart_id", *schemas.RECORD_FIELDS)
-        decided = with_reign(dated(rows).drop("chart_day"), self._sitting_holders(rows))
-        accepted = decided.where(f"title = reign.title AND seq > {BEFORE_ANY_ROW}").selectExpr(
-            "*", "'stream' AS origin", "reign.seen_at AS held_since", "seq = reign.seq AS took_over"
-        )
-        self._table.apply(accepted, batch)
-
-    def _mark_adopted_holders(self) -> None:
-        """With its rivals gone, a title holds its slot since its first readable row.
+        """Add records in the order of `msg_offset`, pruning after each; once per `batch`.
 
-        That is recorded in a flagged row without `origin`, so the adopted rows need no join.
+        The holders are written last, so a batch that was stopped halfway is decided as before.
         """
-        adopted = self._table.stored()
-        first_row = F.min(F.struct("seq", "title", "seen_at")).alias("first")
-        firsts = dated(adopted).groupBy(*SLOT).agg(first_row)
-        marks = firsts.selectExpr(
-            *SLOT, "first.title", "first.seen_at AS held_since", "true AS took_over"
+        if self._holders.has(batch):
+            return
+        if self._table.last_batch() == _ADOPTED:
+            self._holders.apply(_first_holders(self._table.stored()), _ADOPTED)
+        rows = records.selectExpr("msg_offset AS seq", "chart_id", *schemas.RECORD_FIELDS)
+        hot = hot_slots(rows)
+        decided = checkpoint(holders(dated(rows), hot, self._sitting_holders(rows)))
+        held = lookup_stored(dated(rows), decided, SLOT, hot=hot)
+        kept = held.where("title = holder.title AND seq >= holder.seq").selectExpr(
+            *rows.columns,
+            "'stream' AS origin",
+            "holder.seen_at AS held_since",
+            "if(seq = holder.seq, ousted, NULL) AS ousted",
         )
-        padded = marks.unionByName(adopted.limit(0), allowMissingColumns=True)
-        self._table.apply(padded, _ADOPTED_HOLDERS)
+        self._table.apply(kept, batch)
+        changed = decided.where(F.col("holder.seq") > BEFORE_ANY_ROW)
+        self._holders.apply(changed.select(*SLOT, "holder.*"), batch)
 
     def _sitting_holders(self, rows: DataFrame) -> DataFrame | None:
-        if not self.exists():
+        if self._holders.last_batch() is None:
             return None
-        sitting = _holders(matching(self._table.stored().where("took_over"), rows, SLOT))
-        return sitting.selectExpr(*SLOT, "holder.title", "holder.held_since AS seen_at")
+        return self._holders.newest(matching(self._holders.stored(), rows, SLOT)).drop("batch_no")
 
 
-def _holders(takeover_rows: DataFrame) -> DataFrame:
-    return takeover_rows.groupBy(*SLOT).agg(
-        F.expr("max(struct(held_since, title)) AS holder"), F.expr("count(*) = 1 AS is_first_reign")
-    )
+def _first_holders(adopted: DataFrame) -> DataFrame:
+    """With its rivals gone, a title holds its slot since its first readable row."""
+    first_row = F.min(F.struct("seq", "title", "seen_at")).alias("first")
+    return dated(adopted).groupBy(*SLOT).agg(first_row).select(*SLOT, "first.*")
 
 
 def _survivors(stored: DataFrame) -> DataFrame:
-    decided = lookup(stored, _holders(stored.where("took_over")), SLOT, "left")
-    in_reign = "title = holder.title AND coalesce(held_since = holder.held_since, is_first_reign)"
-    return decided.where(f"holder IS NULL OR ({in_reign})").select(*stored.columns)
+    last_takeover = F.expr("max(struct(held_since, title, ousted)) AS holder")
+    sitting = stored.where("ousted IS NOT NULL").groupBy(*SLOT).agg(last_takeover)
+    in_reign = "coalesce(held_since = holder.held_since, NOT holder.ousted)"
+    survives = f"holder IS NULL OR (title = holder.title AND {in_reign})"
+    return lookup(stored, sitting, SLOT, "left").where(survives).select(*stored.columns)

@@ -83,6 +83,34 @@ def test_every_row_gets_the_reign_in_force(spark, conf):
         assert values(holder_tenure(stored), "row_seq") == pruned_after_each(rows)
 
 
+@pytest.mark.parametrize("conf", [{}, AS_IF_HUGE], ids=["ordinary", "hot"])
+def test_thousands_of_random_logs_are_decided_by_the_rule(spark, conf):
+    draw = random.Random(3)
+    log = []
+    for position in range(2000):
+        titles, (pace, lateness) = draw.choice(["AB", "AAAB", "ABC"]), draw.sample(range(1, 6), 2)
+        for n in range(2000 if position < 3 else draw.randrange(30)):
+            time = n // pace - draw.choice([0, 0, 0, lateness])
+            log.append((position, draw.choice(titles), time))
+    bids = as_bids(log)
+    rows = frame(
+        spark, bids, "chart_id bigint, position int, seq bigint, title string, seen_at int"
+    )
+    with settings(spark, conf):
+        assert dict(values(takeovers.with_reign(rows), "seq", "reign.seq")) == reign_of_each(bids)
+
+
+def test_rows_that_arrive_in_time_never_reach_python(spark, monkeypatch):
+    def refuse(batches):
+        assert not sum(map(len, batches))
+        yield from ()
+
+    monkeypatch.setattr(takeovers, "winners", refuse)
+    rows = [chart_row(seq, title, seq - (seq == 1)) for seq, title in enumerate("AABCCA")]
+    bids = contest(frame(spark, rows, schemas.CHART_ROWS))
+    assert values(takeovers.takeovers(bids, takeovers.hot_slots(bids)), "seq") == [0, 2, 3, 5]
+
+
 def test_the_two_ways_of_pruning_on_edge_cases(spark):
     # Each case: its rows as (title, time), then those kept as history and those kept as tenure.
     cases = {
