@@ -35,10 +35,16 @@ _UPLOAD_WORDS = [
 ]
 _LABEL = rf"(?:\s*+(?:{'|'.join(_UPLOAD_WORDS)})\b)++\s*+"
 _UPLOAD_LABEL = rf"\({_LABEL}\)|\[{_LABEL}\]|\|{_LABEL}(?=[(\[|]|\z)"
+_LABEL_AFTER_DASH = rf"\s\p{{Pd}}\s{_LABEL}(?=[(\[]|\z)"
+_GUESTS_IN_BRACKETS = r"[(\[]\s*+(?:feat|ft|featuring)[.\s][^()\[\]]*+[)\]]"
+_GUESTS = r"\s(?:feat\.|ft\.|featuring\s)(?:(?!\s\p{Pd}\s)[^(\[])*+"
+_BESIDE_SONG = f"{_LABEL_AFTER_DASH}|{_GUESTS_IN_BRACKETS}|{_GUESTS}"
 # U+FE0F counts as a mark, but only ever follows an emoji.
 _NO_WORD = r"(?:[^\p{L}\p{M}\p{N}]|\x{FE0F})++"
+# In other scripts a mark makes another letter, so only Latin accents go.
+_ACCENT_OR_APOSTROPHE = r"(?<=\p{IsLatin})\p{Mn}++|['’‘ʼ`]"
 _AFTER_CREDIT = r"\s\p{Pd}\s"
-_BETWEEN_ARTISTS = r"\s(?:&|x|feat\.?|ft\.?)\s"
+_BETWEEN_ARTISTS = r"\s(?:&|x|feat\.?|ft\.?|featuring)\s"
 
 
 def song_groups(videos: DataFrame) -> DataFrame:
@@ -62,18 +68,26 @@ def song_groups(videos: DataFrame) -> DataFrame:
 def title_variants(rows: DataFrame) -> DataFrame:
     """Every title with the `canonical_title` of its song: the spelling with most rows.
 
-    Titles are one song if they have the same words, apart from case, Unicode form, punctuation,
-    emoji and upload labels. A joint credit, 'A & B - Song', belongs with 'B - Song' if that
-    occurs. `n_rows` counts the title's own rows, `n_variants` and `n_song_rows` the spellings and
-    rows of the song.
+    Titles are one song if artist and song each have the same words, apart from case, accents,
+    punctuation, emoji, upload labels and featured guests. A part without words counts by its
+    symbols. A joint credit, 'A & B - Song', belongs with 'B - Song' if that occurs, and so does
+    'B Song'. `n_rows` counts the title's own rows, `n_variants` and `n_song_rows` the spellings
+    and rows of the song.
     """
     counts = rows.where("title IS NOT NULL").groupBy("title").agg(F.count("*").alias("n_rows"))
-    plain = F.regexp_replace(F.arrow_udf(_fold_case, "string")("title"), _UPLOAD_LABEL, " ")
-    # A title without any word is a song of its own.
-    own_key = F.coalesce(F.nullif(_words(F.col("plain")), F.lit("")), "title")
-    spelled = checkpoint(counts.withColumn("plain", plain).withColumn("own_key", own_key))
-    keyed = lookup(spelled, _solo_keys(spelled), ["own_key"], "left").selectExpr(
-        "title", "n_rows", "coalesce(solo_key, own_key) AS song_key"
+    folded = F.regexp_replace(F.arrow_udf(_fold_case, "string")("title"), _ACCENT_OR_APOSTROPHE, "")
+    parts = F.split(F.regexp_replace(folded, _UPLOAD_LABEL, " "), _AFTER_CREDIT, 2)
+    spelled = counts.withColumn("parts", parts).select(
+        "title",
+        "n_rows",
+        F.expr("if(size(parts) = 2, parts[0], '') AS credit"),
+        F.regexp_replace(F.element_at("parts", -1), _BESIDE_SONG, " ").alias("song"),
+    )
+    # A title of which nothing is left is a song of its own.
+    own_key = F.coalesce(F.nullif(_key("credit", "song"), F.lit("\n")), "title")
+    spelled = checkpoint(spelled.withColumn("own_key", own_key))
+    keyed = lookup(spelled, _aliases(spelled), ["own_key"], "left").selectExpr(
+        "title", "n_rows", "coalesce(usual_key, own_key) AS song_key"
     )
     songs = keyed.groupBy("song_key").agg(
         F.expr("min_by(title, struct(-n_rows, title)) AS canonical_title"),
@@ -91,25 +105,34 @@ def with_canonical_titles(rows: DataFrame) -> DataFrame:
     return renamed.select(*rows.columns)
 
 
-def _solo_keys(spelled: DataFrame) -> DataFrame:
-    """For each joint credit, the most frequent key of its song under just one of the artists."""
-    parts = F.split("plain", _AFTER_CREDIT, 2)
-    artists, song = F.split(F.get(parts, 0), _BETWEEN_ARTISTS), F.get(parts, 1)
-    candidates = (
-        spelled.where(song.isNotNull() & (F.size(artists) > 1))
-        .select("own_key", F.explode(artists).alias("artist"), song.alias("song"))
-        .select("own_key", _words(F.concat_ws(" ", "artist", "song")).alias("solo_key"))
+def _aliases(spelled: DataFrame) -> DataFrame:
+    """For each joint or missing credit, the most frequent key of its song under one artist."""
+    artists = F.split("credit", _BETWEEN_ARTISTS)
+    is_credited, is_joint = F.col("credit") != "", F.size(artists) > 1
+    all_words = _words(F.concat_ws(" ", "credit", "song")).alias("handle")
+    solos = spelled.where(is_joint).withColumn("artist", F.explode(artists))
+    seeking = solos.select("own_key", _key("artist", "song").alias("handle"))
+    seeking = seeking.union(spelled.where(~is_credited).select("own_key", all_words))
+    offered = spelled.where(is_credited & ~is_joint).select(
+        F.explode(F.array("own_key", all_words)).alias("handle"), "own_key", "n_rows"
     )
-    known = spelled.groupBy(F.col("own_key").alias("solo_key")).agg(F.sum("n_rows").alias("n"))
-    best = F.expr("min_by(solo_key, struct(-n, solo_key)) AS solo_key")
-    return lookup(candidates, known, ["solo_key"]).groupBy("own_key").agg(best)
+    keys = offered.groupBy("handle", "own_key").agg(F.sum("n_rows").alias("n"))
+    best = keys.groupBy("handle").agg(F.expr("min(struct(-n, own_key)) AS best"))
+    found = lookup(seeking, best, ["handle"]).groupBy("own_key")
+    return found.agg(F.expr("min(best).own_key AS usual_key"))
+
+
+def _key(artist: str, song: str) -> Column:
+    return F.concat_ws("\n", _words(F.col(artist)), _words(F.col(song)))
 
 
 def _words(text: Column) -> Column:
-    return F.trim(F.regexp_replace(text, _NO_WORD, " "))
+    """The words of a text, or its symbols if it has none."""
+    words = F.nullif(F.trim(F.regexp_replace(text, _NO_WORD, " ")), F.lit(""))
+    return F.coalesce(words, F.regexp_replace(text, r"[\s\x{FE0F}]", ""))
 
 
 def _fold_case(titles: pa.Array) -> pa.Array:
     """Spark has no function for Unicode normalisation."""
     texts = titles.to_pylist()
-    return pa.array([t and unicodedata.normalize("NFKC", t).casefold() for t in texts], "string")
+    return pa.array([t and unicodedata.normalize("NFKD", t).casefold() for t in texts], "string")

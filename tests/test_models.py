@@ -142,7 +142,25 @@ def test_spellings_of_a_song_are_joined_and_other_recordings_are_not(spark):
         ["Bob - Night- Day 2"],
         ["\U0001f3b5"],
         [""],
+        ["Ed - +", "ED - + (Official Audio)"],
+        ["Ed - ="],
+        ["Ed - ÷"],
+        ["Ann Lee - Rose"],
+        ["Ann - Lee Rose"],
+        ["Renée - Don't Go", "Renee - Dont Go", "RENE\u0301E - Don’t Go!", "Renée: Don't Go"],
+        ["Di - Run", "Di - Run (feat. Cy)", "Di - Run - Official Video", "Di - Run ft. Cy [HD]"],
+        ["Di - Run (Remix)", "Di - Run feat. Cy (Remix)", "Di feat. Cy - Run - Remix"],
+        ["Di - Video"],
+        ["Di - Audio"],
+        ["Di - No Mean Feat Today"],
+        ["Di - No Mean"],
+        ["花 - かき"],
+        ["花 - がき"],
     ]
     points = {title: [(1, 1)] * (1 + (title == song[0])) for song in songs for title in song}
     unified = values(title_variants(observed(spark, points)), "title", "canonical_title")
     assert dict(unified) == {title: song[0] for song in songs for title in song}
+    found = {(a, b) for a, one in unified for b, other in unified if one == other and a < b}
+    labelled = {(a, b) for song in songs for a in song for b in song if a < b}
+    precision, recall = (len(found & labelled) / len(pairs) for pairs in (found, labelled))
+    assert precision == recall == 1
