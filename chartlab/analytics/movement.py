@@ -5,11 +5,12 @@ that are left without entries are skipped. Polls are chained while each is still
 comparing two of them needs no join.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlab.checkpoints import checkpoint
 from chartlab.functions.text import first_reason
+from chartlab.operators.columns import let
 from chartlab.operators.graphs import page_rank
 from chartlab.operators.ordered import following, previous, rows_before, running, sum_before
 from chartlab.records import responses
@@ -32,9 +33,27 @@ def chained_polls(playlists: DataFrame) -> DataFrame:
     )
 
 
-def position_in(videos: str) -> str:
-    """SQL for the best position of `video_id` in a list, null if it is absent."""
-    return f"int(nullif(array_position({videos}, video_id), 0))"
+def with_positions(polls: DataFrame, **lists: str) -> DataFrame:
+    """One row for each `video_id` in any of a poll's `lists`, with its best position in each.
+
+    A keyword names the new column, which is null where the list lacks the video. The lists are
+    sorted together, since searching them for each video would be quadratic in their length.
+    """
+
+    def by_video(firsts: Column) -> Column:
+        def row(entry: Column, at: Column) -> Column:
+            def position(number: int) -> Column:
+                nearby = [F.get(firsts, at + step) for step in range(number + 1)]
+                own = ((it.video == entry.video) & (it.list == number) for it in nearby)
+                return F.coalesce(*map(F.when, own, (it.place for it in nearby)))
+
+            positions = (position(number).alias(name) for number, name in enumerate(lists))
+            is_new = ~entry.video.eqNullSafe(F.get(firsts, at - 1).video)
+            return F.when(is_new, F.struct(entry.video.alias("video_id"), *positions))
+
+        return F.array_compact(F.transform(firsts, row))
+
+    return polls.select("*", F.inline(let(_first_listings(*lists.values()), by_video)))
 
 
 def moves(playlists: DataFrame) -> DataFrame:
@@ -100,18 +119,14 @@ def displacement_scores(playlists: DataFrame, steps: int = 20) -> DataFrame:
 
     `n_wins` counts the places that a video has taken.
     """
-    listed = chained_polls(playlists).selectExpr(
-        "*", "explode(array_distinct(videos)) AS video_id"
-    )
-    position = position_in("videos")
-    won = f"""
-        array_position(previous_videos, rival) = {position}
-        AND coalesce({position_in("previous_videos")} > {position}, true)
-    """
+    # A video that was listed twice held only the better of its places.
+    held = F.sort_array(F.transform(_listings("previous_videos"), _place_and_holder))
+    polls = chained_polls(playlists).withColumn("held", held)
+    listed = with_positions(polls, position="videos", previous_position="previous_videos")
+    rival = "if(previous_position <= position, NULL, get(held, position - 1).video) AS source"
     outcomes = checkpoint(
-        listed.where("video_id IS NOT NULL")
-        .withColumn("rival", F.expr(f"get(previous_videos, {position} - 1)"))
-        .groupBy(F.expr(f"if({won}, rival, NULL) AS source"), F.col("video_id").alias("target"))
+        listed.where("position IS NOT NULL")
+        .groupBy(F.expr(rival), F.col("video_id").alias("target"))
         .agg(F.count("*").alias("weight"))
     )
     wins = outcomes.groupBy(F.col("target").alias("node")).agg(
@@ -123,14 +138,32 @@ def displacement_scores(playlists: DataFrame, steps: int = 20) -> DataFrame:
 
 def _compare(polls: DataFrame) -> DataFrame:
     """Replace the two lists by one row per video in either, with its position in both."""
-    either = "array_union(videos, coalesce(previous_videos, array()))"
-    return (
-        polls.selectExpr("*", f"explode({either}) AS video_id")
-        .where("video_id IS NOT NULL")
-        .selectExpr(
-            "*",
-            f"{position_in('videos')} AS position",
-            f"{position_in('previous_videos')} AS previous_position",
-        )
-        .drop("videos", "previous_videos")
+    compared = with_positions(polls, position="videos", previous_position="previous_videos")
+    return compared.drop("videos", "previous_videos")
+
+
+def _listings(*lists: str) -> Column:
+    """All entries of some lists, sorted by `video`, `list` and `place`; `is_first` in its list."""
+    entries = (
+        f"transform(coalesce({videos}, array()),"
+        f" (video, at) -> struct(video, {n} AS list, at + 1 AS place))"
+        for n, videos in enumerate(lists)
     )
+
+    def marked(ordered: Column) -> Column:
+        def mark(entry: Column, at: Column) -> Column:
+            before = F.get(ordered, at - 1)
+            repeats = entry.video.eqNullSafe(before.video) & (entry.list == before.list)
+            return entry.withField("is_first", entry.video.isNotNull() & ~repeats)
+
+        return F.transform(ordered, mark)
+
+    return let(F.expr(f"sort_array(concat({', '.join(entries)}))"), marked)
+
+
+def _first_listings(*lists: str) -> Column:
+    return F.filter(_listings(*lists), lambda entry: entry.is_first)
+
+
+def _place_and_holder(entry: Column) -> Column:
+    return F.struct(entry.place, F.when(entry.is_first, entry.video).alias("video"))

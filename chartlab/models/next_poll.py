@@ -8,7 +8,7 @@ next, so nothing that happened later leaks in.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartlab.analytics.movement import POLL_ORDER, STAY, chained_polls, position_in
+from chartlab.analytics.movement import POLL_ORDER, STAY, chained_polls, with_positions
 from chartlab.analytics.videos import with_last_known_views
 from chartlab.checkpoints import checkpoint
 from chartlab.models.learners import predict_chances, predict_positions
@@ -61,21 +61,18 @@ def _examples(playlists: DataFrame) -> DataFrame:
     micros = "bigint(CAST({} - TIMESTAMP_NTZ '1970-01-01' AS decimal(20, 6)) * 1000000)".format
     span = playlists.selectExpr(micros("min(polled_at)"), micros("max(polled_at)"))
     earliest, latest = (moment or 0 for moment in span.first())
-    listed = (
-        checkpoint(chained_polls(playlists).where("next IS NOT NULL"))
-        .selectExpr("*", "explode(array_distinct(videos)) AS video_id")
-        .where("video_id IS NOT NULL")
-        .withColumn("position", F.expr(position_in("videos")))
-        .selectExpr(
-            *_EXAMPLE,
-            "polled_at",
-            "array_size(videos) AS list_size",
-            f"position - {position_in('previous_videos')} AS last_move",
-            "array_position(previous_videos, video_id) = 0 AS is_new",
-            "log1p(bigint(next.polled_at - polled_at) / 3600) AS wait",
-            f"{position_in('next.videos')} AS next_position",
-            f"5 * {micros('next.polled_at')} >= {earliest + 4 * latest} AS is_test",
-        )
+    polls = checkpoint(chained_polls(playlists).where("next IS NOT NULL"))
+    lists = {"position": "videos", "before": "previous_videos", "next_position": "next.videos"}
+    listed = with_positions(polls, **lists).where("position IS NOT NULL")
+    listed = listed.selectExpr(
+        *_EXAMPLE,
+        "polled_at",
+        "array_size(videos) AS list_size",
+        "position - before AS last_move",
+        "if(previous_videos IS NULL, NULL, before IS NULL) AS is_new",
+        "log1p(bigint(next.polled_at - polled_at) / 3600) AS wait",
+        "next_position",
+        f"5 * {micros('next.polled_at')} >= {earliest + 4 * latest} AS is_test",
     )
     history = running(listed, STAY, POLL_ORDER, n=rows_before(), total=sum_before("position"))
     off_usual = "position - (total + position) / (n + 1) AS off_usual"

@@ -53,10 +53,7 @@ def similar_baskets(members: DataFrame, threshold: Fraction) -> DataFrame:
         .distinct()
     )
     return (
-        candidates.join(shared.selectExpr("basket AS a", "item"), "a")
-        .join(shared.selectExpr("basket AS b", "item"), ["b", "item"])
-        .groupBy("a", "b", "sizes")
-        .agg(F.count("*").alias("n_shared"))
+        _with_shared_items(checkpoint(candidates), shared)
         .where(enough("n_shared", "sizes"))
         .selectExpr(
             "least(a, b) AS basket_a",
@@ -99,7 +96,8 @@ def _add_large_baskets(counts: DataFrame, members: DataFrame, k: int) -> DataFra
 
     Items in exactly the same large baskets form a class, and overlap is counted between classes.
     A companion that shares no small basket with an item is ranked by that overlap alone, so only
-    the best k + 1 of the item's class, one of which may be the item itself, can matter.
+    the best k + 1 of the item's class, one of which may be the item itself, can matter. Only
+    those are kept, and the overlap of the pairs in `counts` is counted for them alone.
     """
     classes = checkpoint(
         members.groupBy("item").agg(
@@ -107,23 +105,26 @@ def _add_large_baskets(counts: DataFrame, members: DataFrame, k: int) -> DataFra
         )
     )
     placed = checkpoint(lookup_stored(members, classes, ["item"]).drop("item").distinct())
-    placed = lookup(placed, placed.groupBy("basket").agg(F.count("*").alias("n_rows")), ["basket"])
-    overlaps = checkpoint(
-        _join_in_pieces(placed, placed.withColumnRenamed("class", "other"), "basket")
-        .groupBy("class", "other")
-        .agg(F.count("*").alias("n_large"))
-    )
-
     companions = classes.selectExpr("item AS companion", "class AS other")
-    lowest = top_rows(companions, ["other"], ["companion"], k + 1, "place")
-    best = top_rows(
-        lookup(overlaps, lowest, ["other"]), ["class"], ["-n_large", "companion"], k + 1, "place"
+    lowest = checkpoint(top_rows(companions, ["other"], ["companion"], k + 1, "place"))
+    leaders = lowest.where("place = 1").selectExpr("other AS class", "companion AS leader")
+    sizes = placed.groupBy("basket").agg(F.count("*").alias("n_rows"))
+    sized = checkpoint(lookup(lookup_stored(placed, leaders, ["class"]), sizes, ["basket"]))
+    overlaps = (
+        _join_in_pieces(sized.drop("leader"), sized.withColumnRenamed("class", "other"), "basket")
+        .groupBy("class", "other", "leader")
+        .agg(F.count("*").alias("n_large"))
     )
+    closest = checkpoint(top_rows(overlaps, ["class"], ["-n_large", "leader"], k + 1, "place"))
+    offered = lookup_stored(closest.drop("place"), lowest.drop("place"), ["other"])
+    best = top_rows(offered, ["class"], ["-n_large", "companion"], k + 1, "place")
     strangers = lookup(classes, best.select("class", "companion", "n_large"), ["class"])
 
-    known = lookup_stored(counts, classes, ["item"], "left")
-    known = lookup_stored(known, companions, ["companion"], "left")
-    known = lookup_stored(known, overlaps, ["class", "other"], "left")
+    known = lookup_stored(counts, classes.toDF("item", "a"), ["item"], "left")
+    known = checkpoint(lookup_stored(known, classes.toDF("companion", "b"), ["companion"], "left"))
+    wanted = checkpoint(known.select("a", "b").dropna().distinct())
+    in_large = _with_shared_items(wanted, placed.selectExpr("class AS basket", "basket AS item"))
+    known = lookup(known, in_large.withColumnRenamed("n_shared", "n_large"), ["a", "b"], "left")
     return (
         known.selectExpr("item", "companion", "n_baskets + coalesce(n_large, 0) AS n_baskets")
         .unionByName(strangers.selectExpr("item", "companion", "n_large AS n_baskets"))
@@ -132,6 +133,34 @@ def _add_large_baskets(counts: DataFrame, members: DataFrame, k: int) -> DataFra
     )
 
 
+def _with_shared_items(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """The stored `pairs` of baskets (a, b) that share items, with the number `n_shared` of those.
+
+    A basket may have many pairs, many items or both, so it is spread over a grid of tasks: its
+    pairs are dealt to the rows of the grid, and its items to the columns.
+    """
+    items = members.selectExpr("basket AS a", "item")
+
+    def n_pieces(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("a").agg(F.ceil(F.count("*") / _ROWS_PER_PIECE).alias(f"n_{name}"))
+
+    def dealt(rows: DataFrame, own: str, copied: str) -> DataFrame:
+        return lookup_stored(rows, grids, ["a"]).select(
+            *rows.columns,
+            F.pmod(F.xxhash64(*rows.columns), F.col(f"n_{own}")).alias(own),
+            F.explode(F.sequence(F.lit(0), F.col(f"n_{copied}") - 1)).alias(copied),
+        )
+
+    grids = checkpoint(n_pieces(pairs, "row").join(n_pieces(items, "column"), "a"))
+    return (
+        dealt(pairs, "row", "column")
+        .join(dealt(items, "column", "row"), ["a", "row", "column"])
+        .join(members.selectExpr("basket AS b", "item"), ["b", "item"])
+        .groupBy(*pairs.columns)
+        .agg(F.count("*").alias("n_shared"))
+    )
+
+
 def _join_in_pieces(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """A many-to-many join that spreads each key over tasks according to its `n_rows`."""
     pieces = F.ceil(F.col("n_rows") / _ROWS_PER_PIECE)
