@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlab.checkpoints import checkpoint
+from chartlab.functions.json_text import fields
 from chartlab.functions.text import first_reason, without_commas
 from chartlab.functions.times import millis_between, time_text
 from chartlab.operators.ordered import group_total, max_before, previous, running, sum_before
@@ -155,3 +156,18 @@ def reconcile(playlists: DataFrame, videos: DataFrame, topic: DataFrame) -> Data
         .where("n_expected <> n_received")
         .withColumn("status", status)
     )
+
+
+def field_inventory(raw_index: DataFrame) -> DataFrame:
+    """Per chart, each `path` and `json_type` in the indexed documents, to show how feeds drift.
+
+    A row tells how many documents have such a member, the first and last of them, and how many
+    different strings it has held.
+    """
+    members = fields(raw_index.select("chart_id", "msg_offset", "document"), "document")
+    return members.groupBy("chart_id", "path", "json_type").agg(
+        F.count_distinct("msg_offset").alias("n_documents"),
+        F.min("msg_offset").alias("first_offset"),
+        F.max("msg_offset").alias("last_offset"),
+        F.count_distinct("text").alias("n_texts"),
+    )

@@ -19,12 +19,12 @@ from chartlab.plans.producer import POLL_INTERVAL, Producer
 from chartlab.plans.pruning import Pruner
 from chartlab.plans.repair import repair_messages
 from chartlab.plans.training import FitReporter, Trainer, WeeklyIndex
-from chartlab.session import job_session
+from chartlab.session import job_session, settings
 from chartlab.sinks.files import replace_chart_csv, replace_record_report
 from chartlab.sinks.folders import Folder
 from chartlab.sinks.tables import superseded_parts
 from chartlab.sources.csv_files import read_csv_lines
-from chartlab.sources.tables import read_files, stream_files
+from chartlab.sources.tables import BYTES_PER_BATCH, read_files, stream_files
 from chartlab.sources.topics import open_topic
 from chartlab.streaming import holders, monitors, scoring, transport
 from chartlab.streaming.ingest import Ingest
@@ -45,6 +45,7 @@ _FOLLOWERS = {
 }
 # A command's options are its parameters, described here by name.
 _OPTIONS = {
+    "batch_size": {"help": "the most bytes of files that one batch takes, such as 50g"},
     "before": {"help": "leave out weeks from this Monday on", "type": datetime.date.fromisoformat},
     "csv": {"help": "a CSV chart file, a folder of them, or an export"},
     "data": {"help": "the folder that holds the input tables as <table>.parquet"},
@@ -53,6 +54,7 @@ _OPTIONS = {
     "interval": {"help": "the time between batches (default: %(default)s)"},
     "job": {"help": "what is kept up to date", "choices": list(_FOLLOWERS)},
     "job_output": {"help": "the output folder of the streaming job"},
+    "lines": {"help": "the folder in which files of JSON lines land, under chart_id=N"},
     "models": {"help": "a stored model table"},
     "name": {"help": "the query, as shown by `list`"},
     "once": {"help": "take what is available, then stop", "action": "store_true"},
@@ -82,7 +84,9 @@ def main(arguments: list[str] | None = None) -> None:
         options["interval"] = None
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("chartlab").setLevel(logging.INFO)
-    _COMMANDS[name](job_session(name), **options)
+    spark, batch_size = job_session(name), options.pop("batch_size", None)
+    with settings(spark, {BYTES_PER_BATCH: batch_size} if batch_size else {}):
+        _COMMANDS[name](spark, **options)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -97,6 +101,7 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(f"--{each.name.replace('_', '-')}", **need, **_OPTIONS[each.name])
             if each.name == "interval":
                 command.add_argument("--once", **_OPTIONS["once"])
+                command.add_argument("--batch-size", **_OPTIONS["batch_size"])
     return parser
 
 
@@ -139,11 +144,17 @@ def collect(spark, posts, output, topic=None, form="parquet", interval=_INTERVAL
     transport.Collector(spark, output, topic).start(landed, interval).awaitTermination()
 
 
+@_command
+def collect_lines(spark, lines, output, topic=None, interval=_INTERVAL):
+    """Forward bare JSON records, one per line of the landed files, to the topic."""
+    landed = stream_files(spark, lines, schemas.TEXT_LINES, "text")
+    transport.Collector(spark, output, topic).start_on_lines(landed, interval).awaitTermination()
+
+
 @_command
 def ingest(spark, topic, output, raw_index=None, own_clock=False, interval=_INTERVAL):
     """Append the topic's records to the chart table and prune it."""
-    job = Ingest(spark, output, raw_index, own_clock)
-    job.start(open_topic(spark, topic).stream(), interval).awaitTermination()
+    Ingest(spark, output, raw_index, own_clock).run(open_topic(spark, topic).stream(), interval)
 
 
 @_command
@@ -177,15 +188,22 @@ def start(
     topic,
     output,
     table=None,
+    csv=None,
     index=None,
     raw_index=None,
     own_clock=False,
     interval=_INTERVAL,
 ):
-    """Train on the stored chart table, then ingest the topic on top of it."""
-    stored = _rows(spark, table) if table and Folder(spark, table).exists() else None
+    """Train on the stored table or CSV files, then ingest the topic on top of them."""
+    if table and csv:
+        raise SystemExit("give either --table or --csv")
     application = Application(spark, output, index, raw_index, own_clock)
-    application.start(open_topic(spark, topic).stream(), stored, interval).awaitTermination()
+    messages = open_topic(spark, topic).stream()
+    if csv:
+        application.run_on_csv(messages, csv, interval)
+    else:
+        stored = _rows(spark, table) if table and Folder(spark, table).exists() else None
+        application.run(messages, stored, interval)
 
 
 @_command

@@ -12,6 +12,8 @@ DIALECT = {
 
 # A quote opens only at the start of a field. Possessive quantifiers keep matching linear.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!"))[^,]*+'
+_INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
+_WELL_FORMED_FIELD = rf'(?:"{_INSIDE_QUOTES}"|[^,"]*+)'
 
 
 def has_fields(line: Column, count: int) -> Column:
@@ -19,6 +21,21 @@ def has_fields(line: Column, count: int) -> Column:
     return line.rlike(rf"^{_FIELD}(?:,{_FIELD}){{{count - 1}}}\z")
 
 
+def has_odd_quotes(line: Column) -> Column:
+    """Whether `line` has an odd number of double quotes."""
+    return F.regexp_count(line, F.lit('"')) % 2 == 1
+
+
+def opens_field(line: Column) -> Column:
+    """Whether `line` is well-formed up to a quoted field that goes on in the next line."""
+    return line.rlike(rf'^(?:{_WELL_FORMED_FIELD},)*+"{_INSIDE_QUOTES}\z')
+
+
+def closes_field(line: Column) -> Column:
+    """Whether `line` ends a quoted field of an earlier line, and is well-formed from there."""
+    return line.rlike(rf'^{_INSIDE_QUOTES}"(?:,{_WELL_FORMED_FIELD})*+\r?\z')
+
+
 def split_fields(line: Column, names: list[str]) -> Column:
     """A struct of the line's fields as text, bound to `names` by place."""
     return F.from_csv(line, ", ".join(f"{name} string" for name in names), DIALECT)

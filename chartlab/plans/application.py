@@ -1,14 +1,18 @@
 """The jobs chained together: the standing application, and the whole chain in one run."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from chartlab import schemas
+from chartlab.checkpoints import checkpoint
 from chartlab.plans.producer import Producer
 from chartlab.plans.pruning import holder_history
 from chartlab.plans.training import Trainer
 from chartlab.records.chart_rows import unplaced
+from chartlab.records.csv_lines import chart_rows, parse_lines
+from chartlab.sinks.files import replace_chart_csv
+from chartlab.sinks.folders import Folder
 from chartlab.sinks.tables import VersionedTable
+from chartlab.sources.csv_files import read_csv_lines
 from chartlab.streaming.chart_table import arrival_order
 from chartlab.streaming.ingest import Ingest
 
@@ -28,22 +32,55 @@ class Application:
         raw_index: str | None = None,
         own_clock: bool = False,
     ):
+        self._home = home
         self.trainer = Trainer(spark, f"{home}/training", index)
         self.ingest = Ingest(spark, f"{home}/ingest", raw_index, own_clock)
         self.unusable_rows = VersionedTable(spark, f"{home}/unusable_rows", schemas.SET_ASIDE_ROWS)
 
-    def start(
+    def run(
         self, topic: DataFrame, stored: DataFrame | None = None, interval: str | None = None
-    ) -> StreamingQuery:
-        """Train, then start the stream. `stored` rows are adopted if there is no table yet."""
-        table = self.ingest.table
-        if stored is None or table.exists():
-            self.trainer.train(table.read(), arrival_order())
+    ) -> None:
+        """Train, then ingest until the stream ends. `stored` rows begin a table that is new."""
+        if stored is None or self.ingest.table.exists():
+            self._retrain()
         else:
             self.trainer.train(stored, stored["row_seq"])
-            self.unusable_rows.replace(unplaced(stored))
-            table.adopt(holder_history(stored))
-        return self.ingest.start(topic, interval)
+            self._adopt(stored)
+        self.ingest.run(topic, interval)
+
+    def run_on_csv(self, topic: DataFrame, csv: str, interval: str | None = None) -> None:
+        """`run` with the CSV files at `csv`, if there are any, as the stored table.
+
+        Whenever the table is compacted, and so when a bounded run ends, it is exported as the next
+        version of that folder, from which any other home can start. If `csv` is a single file,
+        the export goes to `home/csv`.
+        """
+        spark, table, files = topic.sparkSession, self.ingest.table, Folder(topic.sparkSession, csv)
+        if table.exists() or not files.exists():
+            self._retrain()
+        else:
+            lines = read_csv_lines(spark, csv)
+            self.trainer.train_on_csv(lines)
+            self._adopt(checkpoint(chart_rows(parse_lines(lines))))
+        export = f"{self._home}/csv" if files.is_file() else csv
+        is_exported = False
+
+        def export_if_compact() -> None:
+            nonlocal is_exported
+            if is_exported := table.is_compact():
+                replace_chart_csv(table.as_chart_rows(), export)
+
+        self.ingest.start(topic, interval, export_if_compact).awaitTermination()
+        if not is_exported:
+            table.compact()
+            export_if_compact()
+
+    def _retrain(self) -> None:
+        self.trainer.train(self.ingest.table.read(), arrival_order())
+
+    def _adopt(self, stored: DataFrame) -> None:
+        self.unusable_rows.replace(unplaced(stored))
+        self.ingest.table.adopt(holder_history(stored))
 
 
 def run_chain(
@@ -54,7 +91,7 @@ def run_chain(
     producer = Producer(spark, f"{home}/producer")
     producer.publish(playlists, videos)
     ingest = Ingest(spark, f"{home}/ingest")
-    ingest.start(producer.topic.stream()).awaitTermination()
+    ingest.run(producer.topic.stream())
     trainer = Trainer(spark, f"{home}/training", index)
     trainer.train(ingest.table.read(), arrival_order())
     return trainer

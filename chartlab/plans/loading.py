@@ -8,7 +8,7 @@ from chartlab.checkpoints import cached, checkpoint
 from chartlab.functions.times import read_time
 from chartlab.operators.skew import lookup
 from chartlab.records import messages
-from chartlab.records.csv_lines import parse_lines
+from chartlab.records.csv_lines import chart_rows, parse_lines
 from chartlab.sinks.documents import open_index
 from chartlab.sinks.tables import BatchTable, VersionedTable
 
@@ -35,7 +35,7 @@ def import_csv(csv_lines: DataFrame, output: str) -> tuple[DataFrame, DataFrame]
     quarantine = VersionedTable(spark, f"{output}/quarantine", schemas.CSV_LINES)
     with cached(parse_lines(csv_lines)) as rows:
         quarantine.replace(rows.where("NOT accepted"))
-        table.replace(rows.where("accepted").withColumnRenamed("line_id", "row_seq"))
+        table.replace(chart_rows(rows))
     return table.read(), quarantine.read()
 
 

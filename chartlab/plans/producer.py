@@ -11,14 +11,17 @@ from chartlab.functions.times import epoch_millis, time_text
 from chartlab.operators.ordered import running, sum_before
 from chartlab.operators.skew import matching
 from chartlab.records import messages, responses
-from chartlab.sinks.tables import BatchTable
+from chartlab.sinks.tables import BatchTable, MergedTable
 from chartlab.sources.topics import open_topic
 from chartlab.streaming.runner import for_each_batch
 
 POLL_INTERVAL = f"{responses.POLL_MINUTES} minutes"
 _POLL = ["poll_id", "chart_id", "polled_at"]
 _REQUEST = "poll_id bigint, chart_id bigint, video_id string, response_id bigint, reason string"
-_OUTBOX = f"{_REQUEST}, polled_at timestamp_ntz, msg_offset bigint, {schemas.RECORD}"
+_TAKEN_UP = "poll_id bigint, chart_id bigint, polled_at timestamp_ntz, next_offset bigint"
+_OUTBOX = f"""
+    {_REQUEST}, polled_at timestamp_ntz, msg_offset bigint, next_offset bigint, {schemas.RECORD}
+"""
 _UNPUBLISHED = f"{_REQUEST}, position int, title string"
 _ID_SPREAD = 10_000
 
@@ -27,23 +30,30 @@ class Producer:
     """Publishes each poll once, however often it is offered and wherever a run is stopped.
 
     A batch is first committed to `output/outbox`, which records its polls and the fate of their
-    entries. Messages and quarantine rows are copied from there, so they always agree.
+    entries. Messages and quarantine rows are copied from there, so they always agree. After that
+    only one row for each poll is kept, in `output/polls`.
     """
 
     def __init__(self, spark: SparkSession, output: str, topic: str | None = None):
         self._output = output
         self._outbox = BatchTable(spark, f"{output}/outbox", _OUTBOX)
+        self._polls = MergedTable(
+            spark, f"{output}/polls", _TAKEN_UP, lambda polls: polls, cluster_by="poll_id"
+        )
         self.topic = open_topic(spark, topic or f"{output}/messages", owner=output)
         self.quarantine = BatchTable(spark, f"{output}/quarantine", _UNPUBLISHED)
 
     def publish(self, playlists: DataFrame, videos: DataFrame) -> None:
         """Publish the polls among `playlists` that are new, looking entries up in `videos`."""
-        batch = self._outbox.next_batch()
-        if batch:
-            self._deliver(batch - 1)
-            known = matching(self.polls().select("poll_id"), playlists, ["poll_id"])
+        for interrupted in self._outbox.batches()[-1:]:
+            self._deliver(interrupted)
+        batch = first_offset = 0
+        if (last := self._polls.last_batch()) is not None:
+            batch, taken_up = last + 1, self._polls.stored()
+            first_offset = taken_up.agg(F.max("next_offset")).first()[0] or 0
+            known = matching(taken_up.select("poll_id"), playlists, ["poll_id"])
             playlists = responses.polls(playlists).join(known, "poll_id", "left_anti")
-        self._outbox.append(_outbox_rows(playlists, videos, self.topic.next_offset()), batch)
+        self._outbox.append(_outbox_rows(playlists, videos, first_offset), batch)
         self._deliver(batch)
 
     def start(
@@ -64,12 +74,13 @@ class Producer:
 
     def polls(self) -> DataFrame:
         """Every poll that has been taken up, including those without entries."""
-        return self._outbox.read().where("position IS NULL").select(*_POLL)
+        return self._polls.read().select(*_POLL)
 
     def _deliver(self, batch: int) -> None:
-        if self.quarantine.has(batch):
+        if self._polls.has(batch):
             return
-        entries = self._outbox.read([batch]).where("position IS NOT NULL")
+        rows = self._outbox.read([batch])
+        entries = rows.where("position IS NOT NULL")
         outgoing = entries.where("reason IS NULL").select(
             "msg_offset",
             "chart_id",
@@ -79,6 +90,8 @@ class Producer:
         )
         self.topic.publish(outgoing, batch)
         self.quarantine.append(entries.where("reason IS NOT NULL"), batch)
+        self._polls.apply(rows.where("position IS NULL"), batch)
+        self._outbox.discard_own()
 
 
 def _outbox_rows(playlists: DataFrame, videos: DataFrame, first_offset: int) -> DataFrame:
@@ -99,4 +112,5 @@ def _outbox_rows(playlists: DataFrame, videos: DataFrame, first_offset: int) ->
             "date_time": time_text(fetched_at),
         }
     )
-    return entries.unionByName(starts.select(*_POLL), allowMissingColumns=True)
+    taken_up = starts.selectExpr(*_POLL, f"start + size + {first_offset} AS next_offset")
+    return entries.unionByName(taken_up, allowMissingColumns=True)

@@ -16,9 +16,10 @@ from chartlab.plans.pruning import Pruner, pruning_losses
 from chartlab.plans.repair import repair_messages
 from chartlab.plans.training import DOCUMENT, FitReporter, Trainer, WeeklyIndex
 from chartlab.records import messages
+from chartlab.records.csv_lines import chart_rows, parse_lines
 from chartlab.schemas import RECORD_FIELDS, RECORD_TYPES
 from chartlab.sinks.files import replace_chart_csv, replace_record_report
-from chartlab.sources.csv_files import read_csv_records
+from chartlab.sources.csv_files import read_csv_lines
 from chartlab.sources.replay import replay
 from chartlab.sources.tables import load, load_for_parsing, load_responses, stream_table
 
@@ -76,7 +77,7 @@ def restart_and_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
     home = work_folder(spark, "application")
     _first_start(spark, data_dir, home)
     restarted = Application(spark, home)
-    restarted.start(stream_table(spark, data_dir, "topic_messages")).awaitTermination()
+    restarted.run(stream_table(spark, data_dir, "topic_messages"))
     return restarted.trainer.index.read()
 
 
@@ -107,10 +108,10 @@ def export_chart_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reimport_exported_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored rows as a reader of the exported CSV files gets them."""
+    """The stored rows as the training job gets them from the exported CSV files."""
     export = work_folder(spark, "export")
     replace_chart_csv(load(spark, data_dir, "chart_rows"), export)
-    return read_csv_records(spark, export)
+    return chart_rows(parse_lines(read_csv_lines(spark, export))).drop("row_seq")
 
 
 def record_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,5 +177,5 @@ def pruning_loss_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
 def _first_start(spark: SparkSession, data_dir: str, home: str) -> Application:
     application = Application(spark, home)
     topic = stream_table(spark, data_dir, "topic_messages")
-    application.start(topic, load(spark, data_dir, "chart_rows")).awaitTermination()
+    application.run(topic, load(spark, data_dir, "chart_rows"))
     return application

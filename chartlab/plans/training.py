@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlab import schemas
-from chartlab.checkpoints import cached, checkpoint
+from chartlab.checkpoints import cached, checkpoint, work_folder
 from chartlab.functions.times import week_start
 from chartlab.models import lines
 from chartlab.models.features import FEATURES, index_titles
@@ -14,6 +14,7 @@ from chartlab.records.chart_rows import dated, trainable, untrainable
 from chartlab.records.csv_lines import parse_lines
 from chartlab.sinks.documents import open_index
 from chartlab.sinks.files import replace_text
+from chartlab.sinks.folders import Folder
 from chartlab.sinks.tables import MergedTable, VersionedTable
 
 DOCUMENT = ["position", "prediction", "artist", "likes", "streams", "datetime"]
@@ -103,11 +104,13 @@ class WeeklyIndex:
         if before:
             pending = pending.where(F.col("week_start") < before)
         fitted = lines.fit_with_documents(pending, F.col("row_seq"), "run", "week_start")
-        documents = checkpoint(
-            fitted.selectExpr("run", "title", "week_start", "1L AS n_versions", *DOCUMENT)
-        )
-        for (run,) in sorted(documents.select("run").distinct().collect()):
-            self._table.apply(documents.where(F.col("run") == run), run)
+        documents = fitted.selectExpr("run", "title", "week_start", "1L AS n_versions", *DOCUMENT)
+        spark = rows.sparkSession
+        weeks = Folder(spark, work_folder(spark, "weeks"))
+        documents.write.partitionBy("run").parquet(weeks.path)
+        reader = spark.read.schema(documents.drop("run").schema)
+        for run in weeks.numbers("run"):
+            self._table.apply(reader.parquet(weeks.part("run", run)), run)
 
 
 def _latest_documents(stored: DataFrame) -> DataFrame:

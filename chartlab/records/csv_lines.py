@@ -24,5 +24,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def chart_rows(parsed: DataFrame) -> DataFrame:
+    """The accepted lines, which need a `chart_id`, as chart rows that arrive in reading order."""
+    return parsed.where("accepted").selectExpr("line_id AS row_seq", "chart_id", *RECORD_FIELDS)
+
+
 def _typed(text: Column, kind: str) -> Column:
     return F.nullif(text, F.lit("")) if kind == "string" else whole_number(text, kind, signed=True)

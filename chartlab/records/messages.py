@@ -69,11 +69,11 @@ def decode(messages: DataFrame) -> DataFrame:
     )
 
 
-def good(decoded: DataFrame) -> DataFrame:
-    """The records of the good messages, as they were sent."""
+def good(decoded: DataFrame, *extra: str) -> DataFrame:
+    """The records of the good messages, as they were sent, and any `extra` SQL expressions."""
     position = F.col("position").try_cast("int")
     records = decoded.where("reason IS NULL").withColumn("position", position)
-    return records.select("msg_offset", "chart_id", "msg_time", *schemas.RECORD_FIELDS)
+    return records.selectExpr("msg_offset", "chart_id", "msg_time", *schemas.RECORD_FIELDS, *extra)
 
 
 def bad(decoded: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ CHART_ROWS = f"row_seq bigint, chart_id bigint, {RECORD}"
 SET_ASIDE_ROWS = f"{CHART_ROWS}, reason string"
 CSV_LINES = "line_id bigint, file_id bigint, line_no bigint, line string"
 MESSAGES = "msg_offset bigint, chart_id bigint, msg_time timestamp_ntz, value binary"
+TEXT_LINES = "value string"
 POSTS = "post_id bigint, chart_id bigint, received_at timestamp_ntz, body string"
 PLAYLIST_HEADERS = "poll_id bigint, chart_id bigint, fetched_at timestamp_ntz, body string"
 PLAYLIST_RESPONSES = """

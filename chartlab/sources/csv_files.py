@@ -3,50 +3,47 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlab import schemas
 from chartlab.checkpoints import checkpoint
-from chartlab.functions.csv_text import DIALECT
-from chartlab.operators.ordered import running, sum_before
+from chartlab.functions.csv_text import closes_field, has_odd_quotes, opens_field
+from chartlab.operators.ordered import following, rows_before, running
 from chartlab.operators.skew import lookup
 from chartlab.sources.tables import current_version
+from chartlab.sources.text_files import FILE_OPTIONS, WITHOUT_LINE_END, numbered, with_origin
 
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of the files under `path`, as in the table `chart_csv_lines`, with a `chart_id`.
+    """Every record of the files under `path`, as in the table `chart_csv_lines`, with a `chart_id`.
 
-    A file belongs to the chart that its folder `chart_id=N` names, or else to chart 0.
-
-    Lines are read as text so that rejected ones can be quarantined unchanged. Files count in the
-    order of their paths. A large file is read in splits, and only one row per split is sorted to
-    find where its line numbers start.
+    Records are read as text so that rejected ones can be quarantined unchanged. A quoted field may
+    span lines if all such fields of its file are well-formed, as they are in an export. In any
+    other file each line is a record, so that a cut-off line cannot swallow those after it.
     """
-    text = spark.read.option("recursiveFileLookup", True).text(current_version(spark, path))
-    lines = checkpoint(
-        text.selectExpr(
-            "_metadata.file_path AS file",
-            "_metadata.file_block_start AS split",
-            "monotonically_increasing_id() AS place",
-            "value AS line",
-        )
-    )
-    splits = lines.groupBy("file", "split").agg(
-        F.min("place").alias("first_place"), F.count("*").alias("n_lines")
-    )
-    splits = running(splits, [], ["file", "split"], before=sum_before("n_lines"))
-    splits = running(splits, ["file"], ["split"], before_in_file=sum_before("n_lines"))
-    chart = "coalesce(try_cast(regexp_extract(file, '/chart_id=(-?[0-9]+)/') AS bigint), 0)"
-    splits = splits.withColumn("chart_id", F.expr(chart))
-    return lookup(lines, splits, ["file", "split"]).selectExpr(
-        "before + place - first_place AS line_id",
-        "xxhash64(file) AS file_id",
-        "before_in_file + place - first_place + 1 AS line_no",
-        "line",
-        "chart_id",
+    text = spark.read.options(**FILE_OPTIONS).text(current_version(spark, path))
+    lines = numbered(with_origin(text))
+    unbalanced = checkpoint(lines.where(has_odd_quotes(F.col("line"))))
+    if not unbalanced.isEmpty():
+        lines = _joined(lines, _quoted_breaks(unbalanced))
+    return lines.withColumn("line", F.expr(WITHOUT_LINE_END))
+
+
+def _quoted_breaks(unbalanced: DataFrame) -> DataFrame:
+    """The `line_id` of each line of a record that spans several, with that of its `first`."""
+    paired = running(
+        unbalanced, ["file_id"], ["line_id"], n=rows_before(), last=following("line_id")
     )
-
-
-def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
-    """The records of an export, whose fields may span lines, each with its folder's `chart_id`."""
-    reader = spark.read.schema(f"{schemas.RECORD}, chart_id bigint")
-    reader = reader.options(**DIALECT, header=True, multiLine=True, lineSep="\n")
-    return reader.csv(current_version(spark, path)).select("chart_id", *schemas.RECORD_FIELDS)
+    line, is_first = F.col("line"), F.col("n") % 2 == 0
+    opens = opens_field(line) & F.col("last").isNotNull()
+    fits = F.when(is_first, opens).otherwise(closes_field(line))
+    paired = checkpoint(paired.withColumn("fits", fits).drop("line"))
+    damaged = paired.where("NOT fits").select("file_id").distinct()
+    records = lookup(paired.where(is_first), damaged, ["file_id"], "left_anti")
+    return records.selectExpr("line_id AS first", "explode(sequence(line_id, last)) AS line_id")
+
+
+def _joined(lines: DataFrame, spanning: DataFrame) -> DataFrame:
+    marked = lookup(lines, spanning, ["line_id"], "left")
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_id", "line")))["line"], "\n")
+    parts = marked.where("first IS NOT NULL").groupBy("first", "file_id", "chart_id")
+    records = parts.agg(F.expr("min(line_no) AS line_no"), text.alias("line"))
+    single = marked.where("first IS NULL").select(*lines.columns)
+    return single.unionByName(records.withColumnRenamed("first", "line_id"))

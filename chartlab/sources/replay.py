@@ -1,5 +1,6 @@
 """Feeding stored history to a streaming job, to build or rebuild its tables."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,24 +8,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chartlab.checkpoints import work_folder
+from chartlab.operators.columns import range_number
 from chartlab.session import keep_state_on_disk
 from chartlab.sinks.folders import Folder
-from chartlab.sources.tables import spread, stream_files
+from chartlab.sources.tables import BYTES_PER_BATCH, spread, stream_files
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
+_MOST_ROWS_PER_BATCH = 10**9
 _LEAST_ROWS_PER_PARTITION = 25_000
 _MOST_HEAP_STATE_ROWS_PER_PARTITION = 500_000
 
 
 def replay(start: Callable[..., StreamingQuery], *tables: DataFrame, batches: int = 3) -> None:
-    """Run a streaming job over whole stored tables, cut into `batches` slices of similar size.
+    """Run a streaming job over whole stored tables, cut into at least `batches` similar slices.
 
     A table's first column holds its arrival order. `start` gets one stream per table and must
     stop when its input is used up. It is called again for every slice and resumes from its
     checkpoint, so no batch is larger than a slice or sees half of one.
     """
+    n_rows = sum(table.count() for table in tables)
+    batches = max(batches, math.ceil(n_rows / _MOST_ROWS_PER_BATCH))
     feeds = [_Feed(table, batches) for table in tables]
-    spark = _session_for(tables[0].sparkSession, sum(feed.n_rows for feed in feeds))
+    spark = _session_for(tables[0].sparkSession, n_rows)
     streams = [feed.stream(spark) for feed in feeds]
     for number in range(batches):
         for feed in feeds:
@@ -41,10 +46,9 @@ class _Feed:
         self._waiting = Folder(spark, f"{folder}/waiting")
         self._landed = Folder(spark, f"{folder}/landed")
         self._schema = table.schema
-        quantiles = F.percentile_approx(order, [step / slices for step in range(slices)], 100)
-        self.n_rows, starts = table.agg(F.count("*"), quantiles).first()
-        passed = [f"int({order} >= {start})" for start in (starts or [])[1:]]
-        sliced = spread(table).selectExpr("*", f"{' + '.join(passed) or 0} AS slice")
+        quantiles = F.percentile_approx(order, [at / slices for at in range(slices)], 30 * slices)
+        ends = (table.agg(quantiles).first()[0] or [])[1:]
+        sliced = spread(table).withColumn("slice", range_number(F.col(order), ends))
         sliced.write.partitionBy("slice").parquet(self._waiting.path)
 
     def stream(self, spark: SparkSession) -> DataFrame:
@@ -66,6 +70,7 @@ def _session_for(spark: SparkSession, n_rows: int) -> SparkSession:
     for key, value in spark.conf.getAll.items() - inherited.items():
         if spark.conf.isModifiable(key) or key.startswith("spark.chartlab."):
             sized.conf.set(key, value)
+    sized.conf.unset(BYTES_PER_BATCH)
     partitions = min(n_rows // _LEAST_ROWS_PER_PARTITION + 1, int(spark.conf.get(_PARTITIONS)))
     sized.conf.set(_PARTITIONS, partitions)
     if n_rows > partitions * _MOST_HEAP_STATE_ROWS_PER_PARTITION:

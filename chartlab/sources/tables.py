@@ -4,7 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from chartlab import schemas
+from chartlab.session import byte_setting
 from chartlab.sinks.folders import Folder
+from chartlab.sources.text_files import FILE_OPTIONS
+
+BYTES_PER_BATCH = "spark.chartlab.maxBytesPerTrigger"
 
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -43,7 +47,10 @@ def read_files(spark: SparkSession, path: str, schema: str, form: str = "parquet
 def stream_files(
     spark: SparkSession, path: str, schema: StructType | str, form: str = "parquet"
 ) -> DataFrame:
-    """A file, or the files that land in a folder, as a stream; a batch takes all that are new."""
+    """A file, or the files that land in a folder, as a stream.
+
+    A batch takes all new files, or the oldest of them up to `spark.chartlab.maxBytesPerTrigger`.
+    """
     folder = Folder(spark, path)
     if folder.is_file():
         # A stream takes a single file only if its path is a pattern, which the braces make it.
@@ -52,7 +59,9 @@ def stream_files(
     elif not folder.exists():
         folder.create()
     reader = spark.readStream.format(form).schema(schema).option("mode", "FAILFAST")
-    return reader.option("recursiveFileLookup", True).load(path)
+    if spark.conf.get(BYTES_PER_BATCH, None):
+        reader = reader.option("maxBytesPerTrigger", byte_setting(spark, BYTES_PER_BATCH))
+    return reader.options(**FILE_OPTIONS).load(path)
 
 
 def current_version(spark: SparkSession, path: str) -> str:

@@ -5,11 +5,12 @@ Either one gives messages with the columns msg_offset, chart_id, msg_time and va
 
 from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlab import schemas
 from chartlab.functions.times import utc_time
+from chartlab.operators.skew import hot_groups
 from chartlab.sinks.tables import BatchTable
 from chartlab.sources.tables import read_files, stream_files
 
@@ -34,21 +35,13 @@ class FolderTopic:
         """What `publish` wrote, with the poll or post behind each message as `source_id`."""
         return self._log.read()
 
-    def next_offset(self) -> int:
-        """An offset above all that were published."""
-        for batch in reversed(self._log.batches()):
-            last = self._log.read([batch]).agg(F.max("msg_offset")).first()[0]
-            if last is not None:
-                return last + 1
-        return 0
-
     def publish(self, messages: DataFrame, batch: int) -> None:
         """Append messages, which also have a `source_id`, unless the batch is there already."""
-        self._log.append(messages, batch)
+        self._log.append_in_order(messages, batch, "msg_offset")
 
 
 class KafkaTopic:
-    """A Kafka topic keyed by chart; needs the spark-sql-kafka package.
+    """A Kafka topic keyed by chart, with one publisher; needs the spark-sql-kafka package.
 
     Publishing is at least once: a batch that is replayed after a failure is sent again.
     """
@@ -60,20 +53,16 @@ class KafkaTopic:
 
     def read(self) -> DataFrame:
         """All retained messages."""
-        reader = self._spark.read.format("kafka")
+        reader = self._spark.read.format("kafka").option("includeHeaders", True)
         return from_kafka(reader.options(**self.options, subscribe=self.name).load())
 
     def stream(self) -> DataFrame:
         """The messages as a stream, by default from the oldest."""
-        reader = self._spark.readStream.format("kafka")
+        reader = self._spark.readStream.format("kafka").option("includeHeaders", True)
         return from_kafka(reader.options(**self.options, subscribe=self.name).load())
 
-    def next_offset(self) -> int:
-        """Zero, since the broker numbers the messages itself."""
-        return 0
-
     def publish(self, messages: DataFrame, batch: int) -> None:
-        """Send messages, each chart's in the order of their offsets."""
+        """Send messages; see `to_kafka`."""
         to_kafka(messages).write.format("kafka").options(**self.options, topic=self.name).save()
 
 
@@ -91,18 +80,31 @@ def open_topic(spark: SparkSession, location: str, owner: str | None = None) ->
 def from_kafka(records: DataFrame) -> DataFrame:
     """Kafka records as messages; those without a numeric key belong to chart 0.
 
-    The partition goes into the low 16 bits of the offset, which makes it unique in the topic and
-    keeps it rising within each chart.
+    Offset and time are those that `to_kafka` sent along, or else the broker's. The partition then
+    goes into the low 16 bits of the offset, which makes it unique in the topic and keeps it rising
+    within each chart.
     """
+
+    def header(name: str, kind: str, otherwise: Column) -> Column:
+        sent = F.expr(f"string(get(filter(headers, header -> header.key = '{name}'), 0).value)")
+        return F.coalesce(sent.try_cast(kind), otherwise).alias(name)
+
     return records.select(
-        F.expr("shiftleft(offset, 16) + partition AS msg_offset"),
+        header("msg_offset", "bigint", F.expr("shiftleft(offset, 16) + partition")),
         F.expr("coalesce(try_cast(string(key) AS bigint), 0) AS chart_id"),
-        utc_time(F.col("timestamp")).alias("msg_time"),
+        header("msg_time", "timestamp_ntz", utc_time(F.col("timestamp"))),
         "value",
     )
 
 
 def to_kafka(messages: DataFrame) -> DataFrame:
-    """Messages as Kafka records. Kafka keeps order per sender, so a chart has one per batch."""
-    in_order = messages.repartition("chart_id").sortWithinPartitions("msg_offset")
-    return in_order.selectExpr("string(chart_id) AS key", "value")
+    """Messages as Kafka records, with their own offset and time as headers.
+
+    Kafka keeps order per sender, so a chart's batch has one sender unless it is too large for one
+    task. A hot chart is sent by many, and consumers order each of their batches by the header.
+    """
+    piece = F.pmod(F.xxhash64("msg_offset"), hot_groups(messages, ["chart_id"]).pieces)
+    in_order = messages.repartition("chart_id", piece).sortWithinPartitions("msg_offset")
+    header = "struct('{0}' AS key, binary(string({0})) AS value)".format
+    headers = f"array({header('msg_offset')}, {header('msg_time')}) AS headers"
+    return in_order.selectExpr("string(chart_id) AS key", "value", headers)

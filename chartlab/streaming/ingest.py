@@ -1,5 +1,7 @@
 """The consumer: from the record topic to the pruned chart table."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,15 +15,16 @@ from chartlab.sinks.tables import BatchTable
 from chartlab.streaming.chart_table import ChartTable
 from chartlab.streaming.runner import for_each_batch
 
-RAW_RECORDS = f"msg_offset bigint, chart_id bigint, {schemas.RECORD}"
+RAW_RECORDS = f"msg_offset bigint, chart_id bigint, {schemas.RECORD}, document string"
 
 
 class Ingest:
     """Keeps `output/table` pruned as messages arrive; bad ones go to `output/quarantine`.
 
-    With a `raw_index` location every good record is also indexed as it came. Each output is
-    written by batch number, so a restart completes the ones that a stop left out. Rows are timed
-    by their message, which makes a replay repeatable, or with `own_clock` by when they came in.
+    With a `raw_index` location every good record is also indexed as it came, with its whole
+    message as `document`. Each output is written by batch number, so a restart completes the ones
+    that a stop left out. Rows are timed by their message, which makes a replay repeatable, or with
+    `own_clock` by when they came in.
     """
 
     def __init__(
@@ -37,18 +40,34 @@ class Ingest:
         self.quarantine = BatchTable(spark, f"{output}/quarantine", messages.BAD_MESSAGES)
         self.raw_index = open_index(spark, raw_index, RAW_RECORDS, output) if raw_index else None
 
-    def start(self, topic: DataFrame, interval: str | None = None) -> StreamingQuery:
+    def start(
+        self,
+        topic: DataFrame,
+        interval: str | None = None,
+        after_batch: Callable[[], None] = lambda: None,
+    ) -> StreamingQuery:
         """Start or resume the job."""
         clock = utc_time(F.current_timestamp()) if self._own_clock else F.col("msg_time")
-        # Only the quarantine needs a message's bytes, so the others are not cached.
-        bytes_if_bad = F.expr("if(reason IS NULL, NULL, value)")
-        decoded = messages.decode(topic).withColumns({"clock": clock, "value": bytes_if_bad})
-        return for_each_batch(decoded, self._take_in, self._output, interval)
+        decoded = messages.decode(topic).withColumn("clock", clock)
+        if not self.raw_index:
+            # Only the quarantine needs a message's bytes, so the others are not cached.
+            decoded = decoded.withColumn("value", F.expr("if(reason IS NULL, NULL, value)"))
+
+        def handle(rows: DataFrame, batch: int) -> None:
+            self._take_in(rows, batch)
+            after_batch()
+
+        return for_each_batch(decoded, handle, self._output, interval)
+
+    def run(self, topic: DataFrame, interval: str | None = None) -> None:
+        """Run the job until it ends, and leave files that hold only the pruned table."""
+        self.start(topic, interval).awaitTermination()
+        self.table.compact()
 
     def _take_in(self, decoded: DataFrame, batch: int) -> None:
         with cached(decoded):
             self.quarantine.append(messages.bad(decoded), batch)
-            records = messages.good(decoded.withColumn("msg_time", F.col("clock")))
             if self.raw_index:
-                self.raw_index.append(records, batch)
+                self.raw_index.append(messages.good(decoded, "string(value) AS document"), batch)
+            records = messages.good(decoded.withColumn("msg_time", F.col("clock")))
             self.table.append(messages.as_stored(records), batch)

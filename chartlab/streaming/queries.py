@@ -7,6 +7,7 @@ and returns what the job stored.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartlab.analytics.quality import field_inventory
 from chartlab.checkpoints import work_folder
 from chartlab.functions.json_text import member_names
 from chartlab.models import lines
@@ -34,18 +35,21 @@ def forward_posts_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_and_prune_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chart table after ingesting the topic, with one title at every position."""
-    ingest = Ingest(spark, work_folder(spark, "ingest"))
-    replay(ingest.start, load(spark, data_dir, "topic_messages"))
+    ingest = _ingested(spark, data_dir, with_raw_index=False)
     return ingest.table.read().drop("origin").withColumnRenamed("seq", "msg_offset")
 
 
 def ingest_with_raw_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every good record as it came, and whether it survives in the chart table."""
-    output = work_folder(spark, "ingest")
-    ingest = Ingest(spark, output, raw_index=f"{output}/raw_index")
-    replay(ingest.start, load(spark, data_dir, "topic_messages"))
+    ingest = _ingested(spark, data_dir, with_raw_index=True)
     survivors = ingest.table.read().selectExpr("seq AS msg_offset", "true AS in_table")
-    return ingest.raw_index.read().join(survivors, "msg_offset", "left").fillna(False, "in_table")
+    records = ingest.raw_index.read().drop("document")
+    return records.join(survivors, "msg_offset", "left").fillna(False, "in_table")
+
+
+def index_whole_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields and types that each chart's messages have brought into the raw index."""
+    return field_inventory(_ingested(spark, data_dir, with_raw_index=True).raw_index.read())
 
 
 def stream_slot_holders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,6 +112,14 @@ def stream_score_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorer.index.read()
 
 
+def _ingested(spark: SparkSession, data_dir: str, with_raw_index: bool) -> Ingest:
+    output = work_folder(spark, "ingest")
+    ingest = Ingest(spark, output, f"{output}/raw_index" if with_raw_index else None)
+    replay(ingest.start, load(spark, data_dir, "topic_messages"))
+    ingest.table.compact()
+    return ingest
+
+
 def _result(job_class: type, spark: SparkSession, data_dir: str, *tables: str) -> DataFrame:
     job = job_class(spark, work_folder(spark, job_class.__name__))
     replay(job.start, *(load(spark, data_dir, table) for table in tables))

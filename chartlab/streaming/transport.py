@@ -11,10 +11,12 @@ from chartlab.functions.text import first_reason
 from chartlab.functions.times import time_text, utc_time
 from chartlab.records.messages import value_text
 from chartlab.sinks.tables import BatchTable
+from chartlab.sources.text_files import numbered, with_origin
 from chartlab.sources.topics import open_topic
 from chartlab.streaming.runner import drain, for_each_batch
 
 _TRANSPORT_MEMBER = "@version"
+_OFFSETS_PER_BATCH = 2**40
 _ARCHIVE = """
     msg_offset bigint, chart_id bigint, msg_time timestamp_ntz, value_text string, stamped_at string
 """
@@ -35,10 +37,25 @@ class Collector:
 
     def start(self, posts: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume the job."""
-        parsed = with_json_object(posts, "json", F.try_validate_utf8("body"))
-        reason = first_reason(empty="coalesce(body, '') = ''", not_object="json IS NULL")
-        checked = parsed.select(*posts.columns, reason.alias("reason"))
-        return for_each_batch(checked, self._forward, self._output, interval)
+        return for_each_batch(_with_reason(posts), self._forward, self._output, interval)
+
+    def start_on_lines(self, text: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start or resume the job on a stream of text files that hold one bare body per line.
+
+        A file belongs to the chart that its folder `chart_id=N` names. Offsets follow the lines,
+        and within a batch the paths of the files. Messages are timed by the collector's clock.
+        """
+
+        def forward(lines: DataFrame, batch: int) -> None:
+            posts = numbered(lines).select(
+                (F.col("line_id") + batch * _OFFSETS_PER_BATCH).alias("post_id"),
+                "chart_id",
+                utc_time(F.current_timestamp()).alias("received_at"),
+                F.col("line").alias("body"),
+            )
+            self._forward(_with_reason(posts), batch)
+
+        return for_each_batch(with_origin(text), forward, self._output, interval)
 
     def _forward(self, posts: DataFrame, batch: int) -> None:
         with cached(posts):
@@ -105,3 +122,9 @@ class RedeliveryFilter:
         is_first = F.max("is_first").over(Window.partitionBy("msg_offset"))
         marked = both.withColumn("is_first", is_first)
         self.table.append(marked.where("is_first AND value IS NOT NULL"), batch)
+
+
+def _with_reason(posts: DataFrame) -> DataFrame:
+    parsed = with_json_object(posts, "json", F.try_validate_utf8("body"))
+    reason = first_reason(empty="coalesce(body, '') = ''", not_object="json IS NULL")
+    return parsed.select(*posts.columns, reason.alias("reason"))

@@ -13,8 +13,9 @@ from chartlab.plans import loading
 from chartlab.plans.producer import Producer
 from chartlab.plans.pruning import Pruner
 from chartlab.plans.training import FitReporter, Trainer, WeeklyIndex
+from chartlab.records.csv_lines import parse_lines
 from chartlab.sinks.files import replace_chart_csv, replace_record_report
-from chartlab.sources.csv_files import read_csv_records
+from chartlab.sources.csv_files import read_csv_lines
 from chartlab.sources.tables import load
 from tests.support import chart_row, frame, message, poll, stopped_before, values
 
@@ -165,7 +166,7 @@ def test_exported_files_hold_a_header_and_their_charts_records_in_order(spark, d
 def test_a_new_export_replaces_the_earlier_one(spark, output):
     for row in (chart_row(1, "old", 0), chart_row(2, "new", 0, chart_id=2)):
         replace_chart_csv(frame(spark, [row], schemas.CHART_ROWS), output)
-    assert values(read_csv_records(spark, output), "chart_id", "title") == [(2, "new")]
+    assert values(parse_lines(read_csv_lines(spark, output)), "chart_id", "title") == [(2, "new")]
 
 
 def test_the_record_report_is_written_as_text(spark, output):

@@ -1,5 +1,6 @@
 """The commands, chained as a user would chain them."""
 
+import json
 import re
 from pathlib import Path
 
@@ -7,7 +8,7 @@ import pytest
 
 from chartlab import catalog, cli, schemas
 from chartlab.sources.tables import read_files
-from tests.support import chart_row, land, message, poll, values
+from tests.support import chart_row, land, message, poll, record, values
 
 RESPONSES = "--playlists DATA/playlist_responses.parquet --videos DATA/video_responses.parquet"
 
@@ -70,6 +71,42 @@ def test_the_application_starts_from_csv_files_and_a_single_topic_file(run, stor
     assert stored("pruned", "chart_id bigint, title string") == [(1, "C"), (10**10, "B")]
 
 
+def test_training_on_an_export_equals_training_on_the_table(run, stored, tmp_path):
+    # The last title is made up to look like a record of its own.
+    titles = ["a\rb", "a\r\nb", '"\n"', 'c, "d"', "e\n", "x\n9,t,Ghost,g,1,1,500,3\ny"]
+    rows = [chart_row(seq, title, 0, seq) for seq, title in enumerate(titles * 2)]
+    land(tmp_path / "table", rows, schemas.CHART_ROWS)
+    run("export-csv --table @table --output @csv")
+    run("train --csv @csv --output @from_csv")
+    run("train-on-table --table @table --output @from_table")
+    columns = "title string, position int, prediction double"
+    assert stored("from_csv/predictions", columns) == stored("from_table/predictions", columns)
+    assert stored("from_csv/models", "title string") == sorted(titles)
+
+
+def test_the_application_leaves_csv_files_for_its_next_start(run, stored, tmp_path):
+    land(tmp_path / "table", [chart_row(1, "A", 0), chart_row(2, "B", 0, 2)], schemas.CHART_ROWS)
+    land(tmp_path / "topic", [message(0, 9, title="C,\nc")], schemas.MESSAGES)
+    run("export-csv --table @table --output @csv")
+    run("start --csv @csv --topic @topic --output @home --once")
+    run("start --csv @csv --topic @quiet --output @elsewhere --once")
+    assert stored("home/training/predictions", "title string") == ["A", "B"]
+    assert stored("elsewhere/training/predictions", "title string") == ["B", "C-\nc"]
+
+
+def test_bare_records_reach_the_raw_index_whole_and_once(run, stored, tmp_path):
+    sent = [record(title=title, extra={"kept": [1]}) for title in "ABA"]
+    files = {"1.jsonl": [sent[0] | {"@version": "1"}, [], sent[1]], "2.jsonl": sent[2:]}
+    (tmp_path / "lines/chart_id=7").mkdir(parents=True)
+    for name, lines in files.items():
+        (tmp_path / "lines/chart_id=7" / name).write_text("\n".join(map(json.dumps, lines)))
+        run("collect-lines --lines @lines --topic @topic --output @collector --once")
+    run("ingest --topic @topic --output @ingest --raw-index @raw --batch-size 1k --once")
+    indexed = stored("raw", "msg_offset bigint, chart_id bigint, document string")
+    assert [(chart, json.loads(text)) for _, chart, text in indexed] == [(7, each) for each in sent]
+    assert stored("collector/quarantine", "body string, reason string") == [("[]", "not_object")]
+
+
 def test_repaired_messages_can_be_replayed(run, stored, tmp_path):
     sent = [message(0, likes=None), message(1, likes="8"), message(2, likes="?", streams="5")]
     land(tmp_path / "topic", sent, schemas.MESSAGES)

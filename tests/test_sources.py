@@ -13,7 +13,7 @@ from chartlab.session import settings
 from chartlab.sources import topics
 from chartlab.sources.csv_files import read_csv_lines
 from chartlab.sources.replay import replay
-from chartlab.sources.tables import read_files
+from chartlab.sources.tables import BYTES_PER_BATCH, read_files
 from chartlab.streaming.runner import for_each_batch
 from tests.support import START, dicts, entry, frame, message, values
 
@@ -73,7 +73,7 @@ def test_kafka_offsets_become_unique_and_keep_their_order(spark):
         spark,
         [(b"7", b"first", 1, 0, sent), (None, b"other", 0, 0, sent), (b"7", b"second", 1, 1, sent)],
         "key binary, value binary, partition int, offset bigint, timestamp timestamp",
-    )
+    ).selectExpr("*", "CAST(NULL AS array<struct<key: string, value: binary>>) AS headers")
     with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
         read = dicts(topics.from_kafka(records).orderBy("msg_offset"))
     assert len({row.pop("msg_offset") for row in read}) == 3
@@ -86,10 +86,41 @@ def test_kafka_offsets_become_unique_and_keep_their_order(spark):
 
 def test_messages_go_to_kafka_keyed_by_chart_and_in_order(spark):
     shuffled = frame(spark, [message(n, id=n) for n in (3, 0, 2, 1)], schemas.MESSAGES)
-    sent = [(key, json.loads(value)["id"]) for key, value in topics.to_kafka(shuffled).collect()]
+    sent = [(key, json.loads(value)["id"]) for key, value, _ in topics.to_kafka(shuffled).collect()]
     assert sent == [("1", n) for n in range(4)]
 
 
+def test_a_hot_chart_is_sent_by_many_tasks_and_keeps_its_offsets_and_times(spark, as_if_huge):
+    messages = frame(spark, [message(n, n / 7) for n in range(200)], schemas.MESSAGES)
+    sent = topics.to_kafka(messages).selectExpr(
+        "*", "spark_partition_id() AS partition", "0L AS offset", "now() AS timestamp"
+    )
+    assert max(values(sent.groupBy("partition").count(), "count")) < 120
+    assert values(topics.from_kafka(sent), *messages.columns) == values(messages, *messages.columns)
+
+
+def test_a_topic_read_in_small_batches_keeps_the_order_of_its_offsets(spark, output, as_if_huge):
+    topic, batches = topics.open_topic(spark, f"{output}/topic"), []
+    for batch in range(2):
+        messages = frame(spark, [message(40 * batch + n) for n in range(40)], schemas.MESSAGES)
+        topic.publish(messages.repartition(3).selectExpr("*", "0L AS source_id"), batch)
+    with settings(spark, {BYTES_PER_BATCH: "1"}):
+        stream = topic.stream()
+    job = for_each_batch(stream, lambda rows, _: batches.append(values(rows, "msg_offset")), output)
+    job.awaitTermination()
+    assert len(batches) > 4 and sum(batches, []) == list(range(80))
+
+
+def test_only_a_well_formed_file_has_records_that_span_lines(spark, tmp_path):
+    whole = ["head", '1,"a\r\n""b""\n\nc",x,"d\ne"', '2,"f\rg"', '3,"\n"']
+    damaged = ["head", '4,"cut off', "5,fine", '6,"cut off too', '7,a"']
+    for name, records in {"a.csv": whole, "b.csv": damaged}.items():
+        (tmp_path / name).write_bytes("\n".join(records).encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "12"}):
+        read = values(read_csv_lines(spark, str(tmp_path)), "line_id", "line")
+    assert [line for _, line in read] == whole + damaged
+
+
 def test_a_replay_delivers_every_row_once_in_ordered_batches(spark, output):
     batches = []
 
