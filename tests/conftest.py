@@ -18,6 +18,12 @@ _QUICK_START = {
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
     " -XX:+UseParallelGC"
 }
+_EVENT_LOG = {
+    "spark.eventLog.enabled": "true",
+    "spark.eventLog.compress": "false",
+    "spark.eventLog.rolling.enabled": "false",
+    "spark.sql.maxMetadataStringLength": "1000",
+}
 
 
 def pytest_addoption(parser):
@@ -36,8 +42,11 @@ def pytest_generate_tests(metafunc):
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    scratch = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints"))}
-    session = local_session(cores=4, memory="4g", extra=_QUICK_START | scratch)
+    scratch = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+    }
+    session = local_session(cores=4, memory="4g", extra=_QUICK_START | _EVENT_LOG | scratch)
     yield session
     session.stop()
 

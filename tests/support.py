@@ -76,11 +76,41 @@ def plan(result):
     return text.getvalue()
 
 
+@contextmanager
+def logged_events(spark, *kinds):
+    """A list that is filled, on leaving, with the events of some kinds logged meanwhile."""
+    (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("[!.]*")
+    flush = spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty
+    flush()
+    events, start = [], log.stat().st_size
+    yield events
+    # The log is only written out when a job ends.
+    spark.range(1).collect()
+    flush()
+    with log.open("rb") as lines:
+        lines.seek(start)
+        wanted = re.compile(rf'{{"Event":"[\w.]*({"|".join(kinds)})"'.encode())
+        events.extend(
+            json.loads(line) for line in lines if wanted.match(line) and line[-1:] == b"\n"
+        )
+
+
+@contextmanager
+def executed_plans(spark):
+    """A list that is filled, on leaving, with the text of every plan that ran meanwhile."""
+    plans = []
+    with logged_events(spark, "SQLExecutionStart") as events:
+        yield plans
+    plans.extend(event["physicalPlanDescription"] for event in events)
+
+
 def query_rows(spark, data_dir, name):
-    """The rows of a named query, whose plan must not pair all rows or call Python row by row."""
-    result = catalog.queries()[name](spark, data_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan(result))
-    return dicts(result)
+    """The rows of a named query; none of its plans may pair all rows or call Python row by row."""
+    with executed_plans(spark) as plans:
+        rows = dicts(catalog.queries()[name](spark, data_dir))
+    assert len(plans) > 1
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", "".join(plans))
+    return rows
 
 
 def sql_rows(data_dir, name_or_sql):

@@ -10,7 +10,7 @@ from chartlab.records import messages
 from chartlab.records.chart_rows import trainable
 from chartlab.records.csv_lines import parse_lines
 from chartlab.sources.tables import load
-from tests.support import plan
+from tests.support import logged_events, plan
 
 
 @pytest.fixture
@@ -26,7 +26,7 @@ def test_all_titles_are_fitted_from_three_columns_with_one_shuffle_of_sums(table
     text = plan(lines.fit_lines(trainable(table("chart_rows"))))
     assert "ReadSchema: struct<title:string,streams:bigint,position:int>" in text
     assert "PushedFilters: [IsNotNull(title), IsNotNull(position), IsNotNull(streams)]" in text
-    assert shuffles(text) == 1 and "partial_try_sum" in text
+    assert shuffles(text) == 1 and "partial_sum" in text
 
 
 def test_documents_cost_no_further_shuffle(table):
@@ -36,7 +36,7 @@ def test_documents_cost_no_further_shuffle(table):
 
 def test_filters_do_not_repeat_the_parsing(table):
     good = plan(messages.good(messages.decode(table("topic_messages"))))
-    assert good.count('{"pair":[') == 1 and "Python" not in good and shuffles(good) == 0
+    assert good.count(":true}]}") == 1 and "Python" not in good and shuffles(good) == 0
     assert plan(trainable(parse_lines(table("chart_csv_lines")))).count("from_csv") == 1
 
 
@@ -49,3 +49,20 @@ def test_a_daily_top_list_is_cut_before_its_shuffle(spark, awkward_dir):
 def test_nested_titles_are_not_read_where_they_are_not_needed(spark, awkward_dir, name):
     read = re.findall("ReadSchema: .*", plan(catalog.queries()[name](spark, awkward_dir)))
     assert read and not any("title" in each or "likeCount" in each for each in read)
+
+
+@pytest.mark.parametrize("name", ["prune_chart_table", "slot_holders", "slot_takeovers"])
+def test_hot_slots_cost_at_most_three_scans(spark, awkward_dir, as_if_huge, name):
+    def row_counters(node):
+        if "chart_rows.parquet" in node["metadata"].get("Location", ""):
+            yield from (each["accumulatorId"] for each in node["metrics"] if "rows" in each["name"])
+        for child in node["children"]:
+            yield from row_counters(child)
+
+    with logged_events(spark, "SQLExecutionStart", "ExecutionUpdate", "StageCompleted") as events:
+        catalog.queries()[name](spark, awkward_dir).collect()
+    plans = [event["sparkPlanInfo"] for event in events if "sparkPlanInfo" in event]
+    counters = {counter for each in plans for counter in row_counters(each)}
+    stages = [event["Stage Info"] for event in events if "Stage Info" in event]
+    n_scans = sum(each["ID"] in counters for stage in stages for each in stage["Accumulables"])
+    assert 1 <= n_scans <= 3

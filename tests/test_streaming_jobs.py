@@ -9,6 +9,7 @@ import pytest
 
 from chartlab import schemas
 from chartlab.plans.application import Application
+from chartlab.sinks.tables import KeyedTable
 from chartlab.sources.tables import stream_files
 from chartlab.streaming.chart_table import ChartTable
 from chartlab.streaming.holders import SlotHolders
@@ -19,9 +20,11 @@ from chartlab.streaming.videos import LatestVideoStats, ResponseMatcher
 from tests.support import (
     at,
     chart_row,
+    executed_plans,
     frame,
     land,
     message,
+    plan,
     poll,
     pruned_after_each,
     stopped_before,
@@ -68,6 +71,32 @@ def test_the_chart_table_is_pruned_after_every_batch(spark, output):
         assert values(table.read(), "seq") == pruned_after_each(rows[: 16 * (number + 1)])
 
 
+def test_a_bounded_run_leaves_files_with_only_the_pruned_rows(spark, output, arriving):
+    ingest = Ingest(spark, output)
+    ingest.run(arriving([message(n, n, title=title) for n, title in enumerate("ABCC")]))
+    assert values(spark.read.parquet(f"{output}/table/batch=0"), "seq") == [2, 3]
+    ingest.run(arriving([message(n, n, title=title) for n, title in enumerate("CDD", 4)]))
+    assert values(spark.read.parquet(f"{output}/table/snapshot=1"), "seq") == [5, 6]
+    assert "Join" not in plan(ingest.table.read())
+
+
+def test_a_batch_needs_only_the_holders_and_survives_a_stop_before_them(spark, output):
+    def records(*log):
+        rows = frame(spark, [chart_row(*row) for row in log], schemas.CHART_ROWS)
+        return rows.withColumnRenamed("row_seq", "msg_offset")
+
+    table = ChartTable(spark, output)
+    table.append(records((0, "A", 5)), 0)
+    later = records((1, "B", 4), (2, "B", 6), (3, "A", 6), (4, "B", 1))
+    with stopped_before(KeyedTable, "apply"):
+        table.append(later, 1)
+    with executed_plans(spark) as plans:
+        table.append(later, 1)
+    assert not [text for text in plans if f"{output}/batch=" in text]
+    table.append(records((5, "A", 6), (6, "B", 0)), 2)
+    assert values(table.read(), "seq") == [2, 4, 6]
+
+
 def test_adopted_rows_last_only_through_the_first_reign(spark, output):
     stored = [chart_row(1, "A", "soon"), chart_row(2, "B", "soon"), chart_row(3, "A", 0, 2)]
     table = ChartTable(spark, output, snapshot_every=1)
@@ -126,7 +155,7 @@ def test_the_application_retrains_on_what_it_left_behind(spark, output, arriving
     topic = arriving([message(0, 3, title="C"), message(1, 0, title="Y", position=2)])
     for _ in range(2):
         application = Application(spark, output)
-        application.start(topic, rows).awaitTermination()
+        application.run(topic, rows)
     table = application.ingest.table
     assert values(table.read(), "origin", "seq") == [("stored", 5), ("stream", 0), ("stream", 1)]
     assert values(table.as_chart_rows(), "row_seq", "title") == [(5, "Y"), (6, "C"), (7, "Y")]
@@ -137,7 +166,7 @@ def test_the_application_retrains_on_what_it_left_behind(spark, output, arriving
 
 def test_the_application_starts_without_a_stored_table(spark, output, arriving):
     application = Application(spark, output)
-    application.start(arriving([message(0)])).awaitTermination()
+    application.run(arriving([message(0)]))
     assert application.trainer.index.read().isEmpty()
     assert values(application.ingest.table.read(), "seq") == [0]
 
