@@ -1,19 +1,12 @@
 """Column expressions that several corpus operators share."""
 
-import string
 import json
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, with `value` computed once even if `body` uses it inside a lambda."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def digest(*values: Column) -> Column:
     """A 128-bit hash; among the billions of things in a corpus, 64 bits would collide."""
     return F.struct(F.xxhash64(*values).alias("high"), F.xxhash64(F.lit(1), *values).alias("low"))

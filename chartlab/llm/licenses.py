@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlab.checkpoints import stored
-from chartlab.llm.expressions import let, literal_table
+from chartlab.llm.expressions import literal_table
 from chartlab.llm.license_texts import PHRASES, TEMPLATES, Template
+from chartlab.operators.columns import let
 
 # In lower-cased text: digits, a-z and everything beyond ASCII.
 _WORD = "[a-z0-9\x80-\U0010ffff]+"
