@@ -54,7 +54,7 @@ def test_the_filters_lose_no_match(spark, percent):
 def test_notices_get_the_label_of_their_closest_template(spark):
     labels = {
         "# Permission is hereby granted, free of charge, to any person obtaining a\r\n# copy of"
-        " this work and associated documentation files, to deal in the\r\n# Software freely.": "",
+        " this work and associated documentation files, to deal in the\r\n# work freely.": "",
         "# Permission is hereby granted, free of charge, to anyone obtaining a copy\n# of this"
         " software and associated documentation files, to deal in the\n# Software without"
         " restriction.": "mit",
