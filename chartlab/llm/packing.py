@@ -6,6 +6,7 @@ shards of bounded size; each is a fair sample of the lengths, and packs about as
 
 import json
 import math
+import os
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -44,6 +45,8 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int
     memo = context.broadcast({})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core, and the library's threads would each hold memory of their own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(definition.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()

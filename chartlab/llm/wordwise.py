@@ -10,14 +10,15 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from chartlab.llm.ragged import Ragged
 
 # The pattern by which GPT-2 style vocabularies split a text.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CUT_BEFORE = " \n.,"
-# The memo then takes up to about 200 MB.
-_MOST_WORDS, _LONGEST_WORD = 1_300_000, 32
+_MEMO = pa.schema({"word": pa.string(), "ids": pa.binary()})
+_MEMO_BYTES = 48 * 2**20
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -29,23 +30,16 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
 
 
 def encode_wordwise(
-    texts: pa.Array, encode: Callable[[list[str]], Ragged], memo: dict[str, bytes]
+    texts: pa.Array, encode: Callable[[list[str]], Ragged], memo: dict[str, pa.ChunkedArray]
 ) -> Ragged:
-    """The ids of each text; `encode` gets only the distinct words that `memo` does not hold."""
+    """The ids of each text; `encode` gets only the distinct words that `memo` does not hold.
+
+    `memo` starts as an empty dict, and keeps the columns `word` and `ids` from call to call.
+    """
     data, offsets = Ragged.of_bytes(texts)
     cuts = _cuts(data, offsets)
-    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    words = words.dictionary_encode()
-    distinct = words.dictionary.to_numpy(zero_copy_only=False)
-    known = np.array(list(map(memo.get, distinct)), object)
-    missing = np.flatnonzero(np.equal(known, None))
-    if len(missing):
-        new = distinct[missing].tolist()
-        known[missing] = ids_to_binary(encode(new)).to_numpy(zero_copy_only=False)
-        if len(memo) + len(new) > _MOST_WORDS:
-            memo.clear()
-        memo.update(each for each in zip(new, known[missing]) if len(each[0]) <= _LONGEST_WORD)
-    encoded = Ragged.of_bytes(pa.array(known, pa.large_binary()).take(words.indices))
+    words = Ragged(data, cuts).to_binary().view(pa.string()).dictionary_encode()
+    encoded = Ragged.of_bytes(_ids_of(words.dictionary, encode, memo).take(words.indices))
     return Ragged(encoded.values.view("<i4"), encoded.offsets[np.searchsorted(cuts, offsets)] // 4)
 
 
@@ -54,6 +48,22 @@ def ids_to_binary(ids: Ragged) -> pa.BinaryArray:
     return Ragged(ids.values.astype("<i4").view(np.uint8), 4 * ids.offsets).to_binary()
 
 
+def _ids_of(
+    words: pa.Array, encode: Callable[[list[str]], Ragged], memo: dict[str, pa.ChunkedArray]
+) -> pa.Array:
+    remembered = pa.table(memo) if memo else _MEMO.empty_table()
+    places = pc.index_in(remembered["word"], words)
+    known, known_at = remembered.filter(places.is_valid()), places.drop_null().to_numpy()
+    new_at = np.flatnonzero(np.bincount(known_at, minlength=len(words)) == 0)
+    unknown = words.take(new_at)
+    new = pa.table([unknown, ids_to_binary(encode(unknown.to_pylist()))], schema=_MEMO)
+    # A full memo keeps only the words that are still in use.
+    kept = pa.concat_tables([remembered if remembered.nbytes < _MEMO_BYTES else known, new])
+    memo.update(zip(kept.column_names, kept.columns))
+    ids = pa.concat_tables([known, new])["ids"].combine_chunks()
+    return ids.take(np.argsort(np.concatenate([known_at, new_at])))
+
+
 def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The ends of texts, the starts of white space, and full stops and commas after a-z."""
     is_cut = np.zeros(len(data) + 1, bool)
