@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlab.llm.expressions import digest
-from chartlab.operators.columns import let
+from chartlab.operators.columns import let, with_column_once
 
 _WHITE_SPACE = " \t\r\x0b\x0c"
 
@@ -33,10 +33,10 @@ def remove_repeated_lines(docs: DataFrame, width: int = 3) -> DataFrame:
     rows = rows.join(_first_windows(docs, width).hint("shuffle_hash"), "document", "left")
     lines = F.split("row.text", "\n")
     spans = let(_filled(lines), lambda filled: _repeated_spans(filled, F.col("firsts"), width))
-    marked = rows.select("row", spans.alias("spans"))
+    marked = with_column_once(rows, "spans", spans)
     text = F.when(F.size("spans") > 0, _without(lines, F.col("spans"))).otherwise(F.col("row.text"))
     cut = F.col("row").withField("text", text).withField("removed_spans", F.col("spans"))
-    return marked.select(F.inline(F.array(cut)))
+    return marked.select(cut.alias("row")).select("row.*")
 
 
 def _identity() -> Column:
