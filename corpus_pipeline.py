@@ -41,7 +41,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     if "n_chars" in docs.columns:
         n_chars = F.when(changed, F.length("text")).otherwise(F.col("row.n_chars"))
         row = row.withField("n_chars", n_chars)
-    return cut.select(F.inline(F.when(~changed | F.col("text").rlike(r"\S"), F.array(row))))
+    return cut.where(~changed | F.col("text").rlike(r"\S")).select(row.alias("row")).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,8 +50,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Rows without an id go.
     """
     groups = near_duplicate_groups(docs, width=5, percent=80)
-    kept = docs.join(groups.where("kept").select("doc_id"), "doc_id", "left_semi")
-    return kept.dropDuplicates(["doc_id"]).to(docs.schema)
+    firsts = groups.where("kept").select(F.col("doc_id").alias("first_id"))
+    kept = docs.join(firsts, docs["doc_id"] == firsts["first_id"], "left_semi")
+    return kept.dropDuplicates(["doc_id"])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
