@@ -47,13 +47,19 @@ def _trimmed(line: Column) -> Column:
     return F.btrim(line, F.lit(_WHITE_SPACE))
 
 
+def _openers(lines: Column, width: int) -> Column:
+    """Those of the lines at which a window starts."""
+    return F.slice(lines, 1, F.greatest(F.size(lines) - width + 1, F.lit(0)))
+
+
 def _first_windows(docs: DataFrame, width: int) -> DataFrame:
     """For each `document`, the numbers of its windows that are the `firsts` of their kind."""
 
     def windows(lines: Column) -> Column:
-        starts = F.slice(lines, 1, F.greatest(F.size(lines) - width + 1, F.lit(0)))
-        texts = F.transform(starts, lambda _, at: F.array_join(F.slice(lines, at + 1, width), "\n"))
-        return F.transform(texts, lambda text: digest(text))
+        def window(first: Column, at: Column) -> Column:
+            return digest(first, *(lines[at + step] for step in range(1, width)))
+
+        return F.transform(_openers(lines, width), window)
 
     lines = F.array_remove(F.transform(F.split("text", "\n"), _trimmed), "")
     found = docs.select(
@@ -84,8 +90,7 @@ def _repeated_spans(filled: Column, firsts: Column, width: int) -> Column:
             ),
         )
 
-    starts = F.slice(filled, 1, F.greatest(F.size(filled) - width + 1, F.lit(0)))
-    windows = F.transform(starts, lambda _, number: number)
+    windows = F.transform(_openers(filled, width), lambda _, number: number)
     return let(F.sort_array(F.array_except(windows, F.coalesce(firsts, F.array()))), merged)
 
 
@@ -93,10 +98,12 @@ def _without(lines: Column, spans: Column) -> Column:
     """The text of the lines that lie between the spans."""
 
     def stretches(lines: Column) -> Column:
-        return F.zip_with(
-            F.array_prepend(spans["last"], -1),
-            F.array_append(spans["first"], F.size(lines)),
-            lambda after, before: F.slice(lines, after + 2, before - after - 1),
-        )
+        def between(after: Column, before: Column) -> Column:
+            # `slice` would copy all lines for each stretch.
+            inside = F.filter(F.sequence(after + 1, before), lambda at: at < before)
+            return F.transform(inside, lambda at: lines[at])
+
+        afters = F.array_prepend(spans["last"], -1)
+        return F.zip_with(afters, F.array_append(spans["first"], F.size(lines)), between)
 
     return F.array_join(F.flatten(let(lines, stretches)), "\n")

@@ -34,7 +34,7 @@ def test_random_lines(spark, width):
     draw = random.Random(width)
     lines = ["a", "b", "c", " a\r", "d e", "d", "e f", "f", "", " "]
     texts = ["\n".join(draw.choices(lines, k=draw.randrange(14))) for _ in range(150)]
-    texts += [*ODD_TEXTS, "\n".join(f"line {n % 40_000}" for n in range(60_000))]
+    texts += [*ODD_TEXTS, "\n".join(f"line {n % 4 or n}" for n in range(400_000))]
     found = remove_repeated_lines(documents(spark, texts), width)
     assert values(found, "doc_id", "text") == [*enumerate(deduplicated(texts, width))]
 
