@@ -2,8 +2,11 @@
 
 Documents with the same shingles are folded into one first, so copies cost nothing further. The
 members of a bucket are not paired with each other but with a centre, which takes one edge per
-member, and a bucket of near copies is done with that one star. A bucket whose other members are
-still in different groups afterwards gets more centres, until no link in it can be left.
+member, and a bucket of near copies is done with that one star.
+
+Members that are unlike their centre may still be like each other. Where a bucket is left with
+several groups, each stray outside the largest is therefore the centre of a star of its own. Those
+stars are evaluated inside tasks, block by block, and their edges are never written.
 """
 
 from collections.abc import Iterator
@@ -11,22 +14,21 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlab.checkpoints import stored
 from chartlab.llm.hashing import mix, shingle_sets, word_hashes
 from chartlab.llm.minhash import Banding
 from chartlab.llm.ragged import Ragged, text_batches
+from chartlab.llm.tiles import sides, tiles
 from chartlab.operators.graphs import connected_components
-from chartlab.operators.ordered import top_rows
-from chartlab.operators.skew import lookup_stored
+from chartlab.operators.skew import hot_groups, lookup_stored
 
 _BATCH_BYTES = 2 * 2**20
 _SIGNATURES = "doc_id bigint, high bigint, low bigint, size bigint, buckets array<bigint>"
 _DIGEST = ["high", "low"]
-# Centres per bucket multiply from step to step, up to the most that tasks can pick before a shuffle.
-_GROWTH, _MOST_CENTRES = 32, 1000
+_SETS_PER_BLOCK, _SHINGLES_PER_BLOCK = 512, 2**20
 
 
 def near_duplicate_groups(
@@ -76,17 +78,11 @@ def _groups(texts: DataFrame, distinct: DataFrame, width: int, percent: int) ->
 
     members = members.where("doc_id <> centre")
     groups = connected_components(_confirmed(members, sets, percent))
-    n_centres = 1
-    while (members := _unsettled(members, groups, sets, percent)) is not None:
-        n_centres = min(n_centres * _GROWTH, _MOST_CENTRES)
-        # A stray member is the cheapest centre: its star may leave a single group behind.
-        centres = top_rows(members, ["bucket"], ["group_size", "doc_id"], n_centres, "turn")
-        centres = stored(centres, "bucket-centres")
-        links = _confirmed(_stars(members, centres, percent), sets, percent)
-        if not links.isEmpty():
-            groups = connected_components(links.union(groups))
-        members = members.join(centres, ["bucket", "doc_id"], "left_anti")
-    return groups
+    unsettled = _neighbourhoods(members, groups)
+    if unsettled.isEmpty():
+        return groups
+    links = _links_of_strays(_hopeful(unsettled, sets, percent), percent)
+    return groups if links.isEmpty() else connected_components(links.union(groups))
 
 
 def _least(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -127,66 +123,79 @@ def _shingle_sets(texts: DataFrame, width: int) -> DataFrame:
     return texts.mapInArrow(shingle, "doc_id bigint, shingles array<bigint>")
 
 
-def _reaches(common: Column, size: Column, other_size: Column, percent: int) -> Column:
-    """Whether two sets with so many `common` shingles are similar enough."""
+def _reaches(common, size, other_size, percent: int):
+    """Whether two sets with so many `common` shingles are similar enough; columns or arrays."""
     return 100 * common >= percent * (size + other_size - common)
 
 
-def _confirmed(edges: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The `edges` (doc_id, centre) that are links (a, b)."""
-    edges = stored(edges.selectExpr("doc_id AS a", "centre AS b").distinct(), "candidates")
-    edges = lookup_stored(edges, sets.toDF("a", "set_a"), ["a"])
-    edges = lookup_stored(edges, sets.toDF("b", "set_b"), ["b"])
+def _confirmed(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The links (a, b) among the edges from members to their centres."""
+    edges = stored(members.selectExpr("doc_id AS a", "centre AS b").distinct(), "candidates")
+    with_own = edges.join(sets.toDF("a", "set_a"), "a")
+    with_both = lookup_stored(with_own, sets.toDF("b", "set_b"), ["b"], hot=hot_groups(edges, ["b"]))
     common = F.array_intersect("set_a", "set_b")
     sizes = (F.size(shingles).cast("bigint") for shingles in (common, "set_a", "set_b"))
-    return stored(edges.where(_reaches(*sizes, percent)).select("a", "b"), "links")
+    return stored(with_both.where(_reaches(*sizes, percent)).select("a", "b"), "links")
 
 
-def _stars(members: DataFrame, centres: DataFrame, percent: int) -> DataFrame:
-    """The edges from centres to members of other groups that could be similar enough."""
-    centres = centres.select("bucket", F.struct("doc_id", "size", "root", "shared").alias("hub"))
-    edges = lookup_stored(members, centres, ["bucket"]).where("root <> hub.root")
-    at_most = F.least("shared", "hub.shared")
-    edges = edges.where(_reaches(at_most, F.col("size"), F.col("hub.size"), percent))
-    ends = ["doc_id", "hub.doc_id"]
-    return edges.select(F.greatest(*ends).alias("doc_id"), F.least(*ends).alias("centre"))
+def _neighbourhoods(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members of buckets that hold several groups, each with the `root` of its own.
 
+    Near copies share many buckets, so those with the same lowest root are united as an `area`.
+    `least_size` is the size of the smallest set that a member meets there.
+    """
+    members = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    members = stored(members.withColumn("root", F.coalesce("root", "doc_id")), "bucket-members")
+    buckets = members.groupBy("bucket").agg(
+        F.min("root").alias("area"), F.max("root").alias("last"), F.min("size").alias("least_size")
+    )
+    mixed = lookup_stored(members, stored(buckets.where("area < last"), "mixed-buckets"), ["bucket"])
+    united = mixed.groupBy("area", "doc_id", "root", "size")
+    return stored(united.agg(F.min("least_size").alias("least_size")), "neighbourhoods")
 
-def _unsettled(
-    members: DataFrame, groups: DataFrame, sets: DataFrame, percent: int
-) -> DataFrame | None:
-    """The members that may still link with another group in their bucket; None if there are none.
 
-    Such a link can only use the `shared` shingles, those that occur in another group at all. That
-    rules out documents which meet in a bucket because of a common passage.
+def _hopeful(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The members that may still link with another group, with their `shingles` that matter.
+
+    Such a link can only use shingles that occur in another group at all. That rules out documents
+    which met in a bucket because of a common passage, however many they are.
     """
-    members = members.select("bucket", "doc_id", "size")
-    members = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    members = _in_mixed_buckets(members.withColumn("root", F.coalesce("root", "doc_id")))
-    if members is None:
-        return None
     owners = members.select("doc_id", "root").distinct()
     shingles = sets.join(owners, "doc_id").selectExpr("doc_id", "root", "explode(shingles) AS hash")
+    shingles = stored(shingles, "shingles")
     spread = shingles.groupBy("hash").agg(F.expr("min(root) < max(root) AS in_several"))
     spread = stored(spread.where("in_several").select("hash"), "shared-shingles")
     shared = lookup_stored(shingles, spread, ["hash"], "left_semi").groupBy("doc_id")
-    members = members.join(shared.agg(F.count("*").alias("shared")), "doc_id")
-    hopeful = _reaches(F.col("shared"), F.col("size"), F.greatest("least_size", "shared"), percent)
-    members = _in_mixed_buckets(members.where(hopeful).drop("least_size"))
-    if members is None:
-        return None
-    sizes = members.groupBy("bucket", "root").agg(F.count("*").alias("group_size"))
-    sized = lookup_stored(members, stored(sizes, "group-sizes"), ["bucket", "root"])
-    return stored(sized, "bucket-members")
-
-
-def _in_mixed_buckets(members: DataFrame) -> DataFrame | None:
-    """The members of buckets with several groups, and the `least_size` of a set in each."""
-    members = stored(members, "bucket-members")
-    buckets = members.groupBy("bucket").agg(
-        F.expr("min(root) < max(root) AS mixed"), F.min("size").alias("least_size")
-    )
-    mixed = stored(buckets.where("mixed").drop("mixed"), "mixed-buckets")
-    if mixed.isEmpty():
-        return None
-    return stored(lookup_stored(members, mixed, ["bucket"]), "bucket-members")
+    members = members.join(shared.agg(F.collect_list("hash").alias("shingles")), "doc_id")
+    at_most = F.size("shingles").cast("bigint")
+    may_link = _reaches(at_most, F.col("size"), F.greatest("least_size", at_most), percent)
+    return stored(members.where(may_link).drop("least_size"), "hopeful-members")
+
+
+def _links_of_strays(members: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between the roots of groups, enough to join all groups that link in an area."""
+
+    def stars(tile: pa.Table) -> pa.Table:
+        strays, others = sides(tile)
+        sets = Ragged.of_lists(tile["shingles"])
+        sets = Ragged(pa.array(sets.values).dictionary_encode().indices.to_numpy(), sets.offsets)
+        compared = sets.take(others)
+        sizes, roots = tile["size"].to_numpy(), tile["root"].to_numpy().copy()
+        in_centre, links = np.zeros(len(sets.values), bool), []
+        for centre in strays:
+            own = sets.values[sets.offsets[centre] : sets.offsets[centre + 1]]
+            in_centre[own] = True
+            common = np.add.reduceat(in_centre[compared.values], compared.offsets[:-1])
+            in_centre[own] = False
+            similar = others[_reaches(common, sizes[others], sizes[centre], percent)]
+            joined = np.setdiff1d(roots[similar], roots[centre])
+            links += [{"a": roots[centre], "b": root} for root in joined]
+            roots[np.isin(roots, joined)] = roots[centre]
+        return pa.Table.from_pylist(links, pa.schema({"a": pa.int64(), "b": pa.int64()}))
+
+    sizes = members.groupBy("area", "root").count()
+    largest = sizes.groupBy("area").agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
+    members = lookup_stored(members, stored(largest, "largest-groups"), ["area"])
+    weight = F.greatest(F.lit(1 / _SETS_PER_BLOCK), F.col("size") / _SHINGLES_PER_BLOCK)
+    blocks = tiles(members, ["area"], "doc_id", F.col("root") != F.col("largest"), weight)
+    return stored(blocks.applyInArrow(stars, "a bigint, b bigint"), "links")
