@@ -54,6 +54,7 @@ GROUP BY text ORDER BY text
 """
 # The query takes a step for each merge of a word, which is quadratic in the word's length.
 _LONGEST_WORD_FOR_QUERY = 128
+_ENCODED = "doc_id bigint, ids array<int>"
 _BATCH_BYTES = 4 * 2**20
 _IDS_PER_QUERY = 2**19
 
@@ -80,7 +81,7 @@ def encode(docs: DataFrame, ranks_file: str, with_decoded: bool = False) -> Data
                 yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids.to_arrow()} | decoded)
 
     texts = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
-    return texts.mapInArrow(run, "doc_id bigint, ids array<int>" + ", decoded binary" * with_decoded)
+    return texts.mapInArrow(run, f"{_ENCODED}, decoded binary" if with_decoded else _ENCODED)
 
 
 def decode(encoded: DataFrame, ranks_file: str) -> DataFrame:
@@ -148,7 +149,8 @@ class Codec:
         data = [np.empty(0, np.uint8)]
         for first in range(0, len(rows), _IDS_PER_QUERY):
             parts = self._query(_SPELL_OUT, "ids", rows[first : first + _IDS_PER_QUERY])
-            texts, spelled = parts["text"].to_numpy(), Ragged.of_bytes(parts["bytes"].combine_chunks())
+            texts = parts["text"].to_numpy()
+            spelled = Ragged.of_bytes(parts["bytes"].combine_chunks())
             data.append(spelled.values)
             sizes[texts] += spelled.sizes
             n_known[texts] += parts["n_known"].to_numpy()

@@ -18,6 +18,7 @@ from chartlab.checkpoints import stored
 from chartlab.llm.cells import Cells, unit_vectors
 from chartlab.llm.expressions import digest
 from chartlab.llm.ragged import Ragged
+from chartlab.llm.tiles import sides, tiles
 from chartlab.operators.graphs import connected_components
 from chartlab.operators.skew import lookup_stored
 
@@ -55,13 +56,16 @@ def embedding_groups(
     content = F.when(F.expr(_USABLE), digest(F.col("label"), F.col("embedding")))
     rows = rows.dropna(subset="vec_id").withColumn("digest", content)
     members = stored(rows.groupBy("vec_id").agg(F.min("digest").alias("digest")), "vector-digests")
-    copies = members.groupBy("digest").agg(F.expr("min(vec_id) AS vec_id"), F.expr("count(*) AS copies"))
+    copies = members.groupBy("digest").agg(
+        F.expr("min(vec_id) AS vec_id"), F.expr("count(*) AS copies")
+    )
     distinct = rows.drop("vec_id").dropDuplicates(["digest"]).join(copies, "digest")
     distinct = stored(distinct.withColumn("dims", F.size("embedding")), "distinct-vectors")
 
     assigned = _assigned(distinct.drop("digest"), threshold, cell_rows, sigmas, max_sample_values)
-    tiles = _tiles(assigned, block_rows).groupBy(*_CELL, "first", "second")
-    found = tiles.applyInArrow(
+    stays = assigned.withColumn("cell", F.explode(F.array_prepend("visits", F.col("home"))))
+    blocks = tiles(stays, _CELL, "vec_id", F.expr("cell = home"), F.lit(1 / block_rows))
+    found = blocks.applyInArrow(
         lambda tile: _compare(tile, threshold), "vec_id bigint, n_links bigint, least bigint"
     )
     found = stored(found, "vector-links")
@@ -69,7 +73,8 @@ def embedding_groups(
     groups = connected_components(found.selectExpr("vec_id AS a", "least AS b"))
 
     outcomes = distinct.join(n_links, "vec_id", "left")
-    outcomes = outcomes.join(groups.withColumnRenamed("node", "vec_id"), "vec_id", "left").selectExpr(
+    outcomes = outcomes.join(groups.withColumnRenamed("node", "vec_id"), "vec_id", "left")
+    outcomes = outcomes.selectExpr(
         "digest", "coalesce(n_links, 0) + copies - 1 AS n_links", "coalesce(root, vec_id) AS root"
     )
     return lookup_stored(members, stored(outcomes, "vector-groups"), ["digest"], "left").selectExpr(
@@ -110,37 +115,13 @@ def _assigned(
     return stored(usual.mapInArrow(assign, schema).union(in_one_cell.where(~is_usual)), "cells")
 
 
-def _tiles(vectors: DataFrame, block_rows: int) -> DataFrame:
-    """Each vector once for every pair of blocks, `first` and `second`, that it is part of.
-
-    In a cell the blocks of residents come first. Those of visitors are paired only with them.
-    """
-    stays = vectors.withColumn("cell", F.explode(F.array_prepend("visits", F.col("home"))))
-    at_home = F.col("cell") == F.col("home")
-    n_blocks = stays.groupBy(*_CELL).agg(
-        F.ceil(F.count_if(at_home) / block_rows).alias("n_resident"),
-        F.ceil(F.count_if(~at_home) / block_rows).alias("n_visiting"),
-    )
-    stays = lookup_stored(stays, stored(n_blocks.where("n_resident > 0"), "cell-sizes"), _CELL)
-    own, visiting = (F.pmod(F.xxhash64("vec_id"), F.col(n)) for n in ("n_resident", "n_visiting"))
-    stays = stays.withColumn("block", F.when(at_home, own).otherwise(F.col("n_resident") + visiting))
-    n_partners = F.col("n_resident") + F.when(at_home, F.col("n_visiting")).otherwise(0)
-    return stays.withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1))).select(
-        *_CELL,
-        F.least("block", "partner").alias("first"),
-        F.greatest("block", "partner").alias("second"),
-        *("block", "vec_id", "copies", "home", "visits", "embedding"),
-    )
-
-
 def _compare(tile: pa.Table, threshold: float) -> pa.Table:
     """For the vectors that link within a tile, their `n_links` and the `least` id they reach."""
     tile = tile.sort_by("vec_id")
-    cell, first, second = (tile[name][0].as_py() for name in ("cell", "first", "second"))
-    left, right = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (first, second))
+    cell, (left, right) = tile["cell"][0].as_py(), sides(tile)
     vectors = unit_vectors(tile["embedding"])
     linked = vectors[left] @ vectors[right].T >= threshold
-    if first == second:
+    if left[0] == right[0]:
         linked = np.triu(linked, 1)
 
     # Two vectors that visit each other's cells meet twice, and count in the lower cell.

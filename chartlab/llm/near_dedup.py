@@ -1,12 +1,7 @@
 """Groups of near-duplicate documents, by MinHash buckets and exact confirmation.
 
 Documents with the same shingles are folded into one first, so copies cost nothing further. The
-members of a bucket are not paired with each other but with a centre, which takes one edge per
-member, and a bucket of near copies is done with that one star.
-
-Members that are unlike their centre may still be like each other. Where a bucket is left with
-several groups, each stray outside the largest is therefore the centre of a star of its own. Those
-stars are evaluated inside tasks, block by block, and their edges are never written.
+others are hashed into buckets, and only the texts of those that share one are read again.
 """
 
 from collections.abc import Iterator
@@ -17,18 +12,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartlab.checkpoints import stored
+from chartlab.checkpoints import scratch_tables, stored
 from chartlab.llm.hashing import mix, shingle_sets, word_hashes
 from chartlab.llm.minhash import Banding
 from chartlab.llm.ragged import Ragged, text_batches
-from chartlab.llm.tiles import sides, tiles
-from chartlab.operators.graphs import connected_components
-from chartlab.operators.skew import hot_groups, lookup_stored
+from chartlab.llm.stars import Stars, crowded_buckets
+from chartlab.operators.skew import lookup_stored
 
 _BATCH_BYTES = 2 * 2**20
 _SIGNATURES = "doc_id bigint, high bigint, low bigint, size bigint, buckets array<bigint>"
 _DIGEST = ["high", "low"]
-_SETS_PER_BLOCK, _SHINGLES_PER_BLOCK = 512, 2**20
 
 
 def near_duplicate_groups(
@@ -51,13 +44,16 @@ def near_duplicate_groups(
     banding = banding or Banding.for_similarity(percent / 100)
     texts = docs.select(F.col("doc_id").cast("bigint"), "text").dropna(subset="doc_id")
     signed = stored(_least(_signatures(texts, width, banding), ["doc_id"]), "signatures")
-    distinct = stored(_least(signed.where("size > 0"), _DIGEST), "distinct-sets")
-    groups = _groups(texts, distinct, width, percent)
-
-    of_sets = distinct.join(groups, F.col("doc_id") == F.col("node"), "left")
-    of_sets = of_sets.select(*_DIGEST, F.coalesce("root", "doc_id").alias("root"))
-    members = signed.select("doc_id", "size", *_DIGEST)
-    placed = lookup_stored(members, stored(of_sets, "set-groups"), _DIGEST, "left")
+    with scratch_tables(docs.sparkSession, "near-duplicates") as store:
+        distinct = store(_least(signed.where("size > 0"), _DIGEST))
+        members = crowded_buckets(distinct, store)
+        wanted = distinct.join(members.select("doc_id").distinct(), "doc_id")
+        texts = texts.join(wanted.select("doc_id", *_DIGEST), "doc_id").distinct()
+        groups = Stars(store(_shingle_sets(texts, width)), percent, store).groups(members)
+        of_sets = distinct.join(groups, F.col("doc_id") == F.col("node"), "left")
+        of_sets = stored(of_sets.selectExpr(*_DIGEST, "coalesce(root, doc_id) AS root"), "groups")
+
+    placed = lookup_stored(signed.select("doc_id", "size", *_DIGEST), of_sets, _DIGEST, "left")
     component = F.coalesce("root", "doc_id")
     return placed.select(
         "doc_id",
@@ -67,24 +63,6 @@ def near_duplicate_groups(
     )
 
 
-def _groups(texts: DataFrame, distinct: DataFrame, width: int, percent: int) -> DataFrame:
-    """Each linked `node` among the `distinct` sets with its `root`, apart from the roots."""
-    members = distinct.select(F.explode("buckets").alias("bucket"), "doc_id", "size")
-    crowded = members.groupBy("bucket").agg(F.min("doc_id").alias("centre"), F.count("*").alias("n"))
-    centres = stored(crowded.where("n > 1").drop("n"), "bucket-centres")
-    members = stored(lookup_stored(members, centres, ["bucket"]), "bucket-members")
-    wanted = distinct.join(members.select("doc_id").distinct(), "doc_id").select("doc_id", *_DIGEST)
-    sets = stored(_shingle_sets(texts.join(wanted, "doc_id").distinct(), width), "shingle-sets")
-
-    members = members.where("doc_id <> centre")
-    groups = connected_components(_confirmed(members, sets, percent))
-    unsettled = _neighbourhoods(members, groups)
-    if unsettled.isEmpty():
-        return groups
-    links = _links_of_strays(_hopeful(unsettled, sets, percent), percent)
-    return groups if links.isEmpty() else connected_components(links.union(groups))
-
-
 def _least(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The first row of each key, in the order of the other columns."""
     others = F.struct(*(name for name in rows.columns if name not in keys))
@@ -121,81 +99,3 @@ def _shingle_sets(texts: DataFrame, width: int) -> DataFrame:
             yield rows.filter(signed)
 
     return texts.mapInArrow(shingle, "doc_id bigint, shingles array<bigint>")
-
-
-def _reaches(common, size, other_size, percent: int):
-    """Whether two sets with so many `common` shingles are similar enough; columns or arrays."""
-    return 100 * common >= percent * (size + other_size - common)
-
-
-def _confirmed(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The links (a, b) among the edges from members to their centres."""
-    edges = stored(members.selectExpr("doc_id AS a", "centre AS b").distinct(), "candidates")
-    with_own = edges.join(sets.toDF("a", "set_a"), "a")
-    with_both = lookup_stored(with_own, sets.toDF("b", "set_b"), ["b"], hot=hot_groups(edges, ["b"]))
-    common = F.array_intersect("set_a", "set_b")
-    sizes = (F.size(shingles).cast("bigint") for shingles in (common, "set_a", "set_b"))
-    return stored(with_both.where(_reaches(*sizes, percent)).select("a", "b"), "links")
-
-
-def _neighbourhoods(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """The members of buckets that hold several groups, each with the `root` of its own.
-
-    Near copies share many buckets, so those with the same lowest root are united as an `area`.
-    `least_size` is the size of the smallest set that a member meets there.
-    """
-    members = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    members = stored(members.withColumn("root", F.coalesce("root", "doc_id")), "bucket-members")
-    buckets = members.groupBy("bucket").agg(
-        F.min("root").alias("area"), F.max("root").alias("last"), F.min("size").alias("least_size")
-    )
-    mixed = lookup_stored(members, stored(buckets.where("area < last"), "mixed-buckets"), ["bucket"])
-    united = mixed.groupBy("area", "doc_id", "root", "size")
-    return stored(united.agg(F.min("least_size").alias("least_size")), "neighbourhoods")
-
-
-def _hopeful(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The members that may still link with another group, with their `shingles` that matter.
-
-    Such a link can only use shingles that occur in another group at all. That rules out documents
-    which met in a bucket because of a common passage, however many they are.
-    """
-    owners = members.select("doc_id", "root").distinct()
-    shingles = sets.join(owners, "doc_id").selectExpr("doc_id", "root", "explode(shingles) AS hash")
-    shingles = stored(shingles, "shingles")
-    spread = shingles.groupBy("hash").agg(F.expr("min(root) < max(root) AS in_several"))
-    spread = stored(spread.where("in_several").select("hash"), "shared-shingles")
-    shared = lookup_stored(shingles, spread, ["hash"], "left_semi").groupBy("doc_id")
-    members = members.join(shared.agg(F.collect_list("hash").alias("shingles")), "doc_id")
-    at_most = F.size("shingles").cast("bigint")
-    may_link = _reaches(at_most, F.col("size"), F.greatest("least_size", at_most), percent)
-    return stored(members.where(may_link).drop("least_size"), "hopeful-members")
-
-
-def _links_of_strays(members: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between the roots of groups, enough to join all groups that link in an area."""
-
-    def stars(tile: pa.Table) -> pa.Table:
-        strays, others = sides(tile)
-        sets = Ragged.of_lists(tile["shingles"])
-        sets = Ragged(pa.array(sets.values).dictionary_encode().indices.to_numpy(), sets.offsets)
-        compared = sets.take(others)
-        sizes, roots = tile["size"].to_numpy(), tile["root"].to_numpy().copy()
-        in_centre, links = np.zeros(len(sets.values), bool), []
-        for centre in strays:
-            own = sets.values[sets.offsets[centre] : sets.offsets[centre + 1]]
-            in_centre[own] = True
-            common = np.add.reduceat(in_centre[compared.values], compared.offsets[:-1])
-            in_centre[own] = False
-            similar = others[_reaches(common, sizes[others], sizes[centre], percent)]
-            joined = np.setdiff1d(roots[similar], roots[centre])
-            links += [{"a": roots[centre], "b": root} for root in joined]
-            roots[np.isin(roots, joined)] = roots[centre]
-        return pa.Table.from_pylist(links, pa.schema({"a": pa.int64(), "b": pa.int64()}))
-
-    sizes = members.groupBy("area", "root").count()
-    largest = sizes.groupBy("area").agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
-    members = lookup_stored(members, stored(largest, "largest-groups"), ["area"])
-    weight = F.greatest(F.lit(1 / _SETS_PER_BLOCK), F.col("size") / _SHINGLES_PER_BLOCK)
-    blocks = tiles(members, ["area"], "doc_id", F.col("root") != F.col("largest"), weight)
-    return stored(blocks.applyInArrow(stars, "a bigint, b bigint"), "links")

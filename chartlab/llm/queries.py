@@ -46,7 +46,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page is allowed, by a rule or else by how much its URL is like the ruled ones."""
+    """Whether each page is allowed, by a rule or else by the likeness of its URL to ruled ones."""
     return filter_urls(load(spark, data_dir, "pages"), URL_RULES)
 
 
@@ -67,7 +67,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The place of each piece of each document in a training sequence, and a checksum of its ids."""
+    """The place of each piece of a document in a training sequence, and its checksum."""
     return packed_pieces(load(spark, data_dir, "documents"), keep_ids=False)
 
 

@@ -35,6 +35,6 @@ def tiles(
 
 
 def sides(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The row numbers of a tile's block of residents and of its other block, which may be the same."""
+    """The row numbers of a tile's block of residents and of its other, perhaps the same."""
     blocks = tile["block"].to_numpy()
     return tuple(np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("first", "second"))
