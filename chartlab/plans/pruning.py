@@ -4,17 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlab import schemas
+from chartlab.checkpoints import cached
 from chartlab.operators.skew import lookup
 from chartlab.operators.takeovers import SLOT, holders, hot_slots
-from chartlab.records.chart_rows import (
-    PLACED,
-    contest,
-    dated,
-    set_aside,
-    trainable,
-    unplaced,
-    with_time,
-)
+from chartlab.records.chart_rows import PLACED, contest, dated, trainable, with_fault, with_time
 from chartlab.sinks.tables import VersionedTable
 
 _IN_HISTORY = "holder IS NULL OR title = holder.title"
@@ -59,13 +52,18 @@ class Pruner:
 
     def keep_history(self, rows: DataFrame) -> None:
         """Prune in one pass; see `holder_history`."""
-        self.quarantine.replace(unplaced(rows))
-        self.table.replace(holder_history(rows))
+        self._prune(rows, _IN_HISTORY, "no_title", "no_position")
 
     def keep_tenure(self, rows: DataFrame) -> None:
         """Prune as if after every row; see `holder_tenure`."""
-        self.quarantine.replace(set_aside(rows, "no_title", "no_position", "bad_time"))
-        self.table.replace(holder_tenure(rows))
+        self._prune(rows, _IN_TENURE, "no_title", "no_position", "bad_time")
+
+    def _prune(self, rows: DataFrame, is_kept: str, *faults: str) -> None:
+        judged = _with_holder(with_fault(rows, *faults), rows)
+        outputs = judged.where(f"reason IS NOT NULL OR ({is_kept})").drop("holder")
+        with cached(outputs):
+            self.quarantine.replace(outputs.where("reason IS NOT NULL"))
+            self.table.replace(outputs.where("reason IS NULL"))
 
 
 def _with_holder(chosen: DataFrame, rows: DataFrame) -> DataFrame:

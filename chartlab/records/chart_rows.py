@@ -47,10 +47,16 @@ def contest(rows: DataFrame) -> DataFrame:
     return dated(rows.where(PLACED)).withColumnRenamed("row_seq", "seq").select(*CONTEST)
 
 
+def with_fault(rows: DataFrame, *reasons: str) -> DataFrame:
+    """Add as `reason` the first of the named faults that a row has, or null."""
+    reason = first_reason(**{name: _FAULTS[name] for name in reasons})
+    timed = with_time(rows) if "bad_time" in reasons else rows
+    return timed.select(*rows.columns, reason.alias("reason"))
+
+
 def set_aside(rows: DataFrame, *reasons: str) -> DataFrame:
     """The rows with any of the named faults, unchanged, with the first one as `reason`."""
-    reason = first_reason(**{name: _FAULTS[name] for name in reasons})
-    return with_time(rows).select(*rows.columns, reason.alias("reason")).where("reason IS NOT NULL")
+    return with_fault(rows, *reasons).where("reason IS NOT NULL")
 
 
 def untrainable(rows: DataFrame) -> DataFrame:
