@@ -4,9 +4,7 @@ Pieces are placed by the sum-of-squares rule. The rule is sequential, so the pie
 shards of bounded size; each is a fair sample of the lengths, and packs about as well as the whole.
 """
 
-import json
 import math
-import os
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -14,19 +12,20 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from chartlab.checkpoints import stored
 from chartlab.llm.bins import fewest_bins
 from chartlab.llm.ragged import Ragged, ranges, text_batches
-from chartlab.llm.wordwise import CUT_BEFORE, encode_wordwise, ids_to_binary
+from chartlab.llm.tokenizing import equivalent_ranks, text_encoder
+from chartlab.llm.wordwise import ids_to_binary
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _BATCH_BYTES = 4 * 2**20
-_TEXTS_PER_CALL = 2000
 
 
-def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 1024) -> DataFrame:
+def cut_pieces(
+    docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 1024
+) -> DataFrame:
     """Tokenize `docs` (doc_id, text), end each with `end_id`, and cut those beyond `capacity`.
 
     All pieces of a document but its first are full. A row has `doc_id`, `piece` (from 0), `start`
@@ -39,33 +38,15 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
     context = docs.sparkSession.sparkContext
-    definition = context.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-    wordwise = _encodes_words_separately(json.loads(definition.value))
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    tokenizer = context.broadcast((definition, equivalent_ranks(definition)))
     # Each worker process fills its own copy, which outlasts the task.
     memo = context.broadcast({})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A task has one core, and the library's threads would each hold memory of their own.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(definition.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-
-        def encode(texts: list[str]) -> Ragged:
-            ids, sizes = [], []
-            for first in range(0, len(texts), _TEXTS_PER_CALL):
-                some = texts[first : first + _TEXTS_PER_CALL]
-                for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                    ids += encoding.ids
-                    sizes.append(len(encoding))
-            return Ragged.of_sizes(np.array(ids, np.int32), np.array(sizes))
-
+        encode = text_encoder(*tokenizer.value, memo.value)
         for batch in text_batches(batches, _BATCH_BYTES):
-            if wordwise:
-                ids = encode_wordwise(batch["text"], encode, memo.value)
-            else:
-                ids = encode(batch["text"].fill_null("").to_pylist())
-            yield _pieces(batch["doc_id"], ids, end_id, capacity)
+            yield _pieces(batch["doc_id"], encode(batch["text"]), end_id, capacity)
 
     texts = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
     return texts.mapInArrow(run, _PIECES)
@@ -77,7 +58,10 @@ def pack(pieces: DataFrame, capacity: int = 1024, pieces_per_shard: int = 30_000
     `pieces` needs `doc_id`, `piece` and a `length` from 1 to `capacity`. Full pieces are sequences
     by themselves and are not shuffled. Repeated rows are each given a place.
     """
-    own_sequence = {"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("bigint")}
+    own_sequence = {
+        "sequence_id": F.monotonically_increasing_id(),
+        "offset": F.lit(0).cast("bigint"),
+    }
     pieces = stored(pieces.withColumns(own_sequence), "pieces")
     is_short = F.col("length") < capacity
     fits = F.coalesce(F.col("length").between(1, capacity), F.lit(False))
@@ -126,17 +110,3 @@ def _pieces(doc_ids: pa.Array, ids: Ragged, end_id: int, capacity: int) -> pa.Re
             "ids": ids_to_binary(Ragged.of_sizes(ended, stop - start)),
         }
     )
-
-
-def _encodes_words_separately(definition: dict) -> bool:
-    """Whether a tokenizer gives the same ids for a text as for its words, one after the other."""
-    splitter = definition.get("pre_tokenizer") or {}
-    reaches_over_cuts = any(
-        token["lstrip"] or token["rstrip"] or token["single_word"] or {*token["content"]} & {*CUT_BEFORE}
-        for token in definition.get("added_tokens", [])
-    )
-    return (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not (splitter["add_prefix_space"] or definition.get("normalizer") or reaches_over_cuts)
-    )

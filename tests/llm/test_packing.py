@@ -1,5 +1,6 @@
 """Cutting against the tokenizer itself, and packing against the rule tried out bin by bin."""
 
+import json
 import math
 import random
 import zlib
@@ -13,6 +14,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from chartlab.llm import bins, packing, queries
+from chartlab.llm.tokenizing import equivalent_ranks
 from chartlab.llm.wordwise import vocabulary_file
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_rows, with_clashing_columns
 from tests.support import dicts, frame, values
@@ -73,6 +75,14 @@ def test_only_long_documents_are_cut_and_only_their_first_piece_is_short(spark,
     assert values(found, *found.columns) == list(pieces_of(rows, vocabulary_file(name), 16))
 
 
+def test_only_a_tokenizer_that_merges_like_tiktoken_gets_ranks():
+    definition = json.loads(Tokenizer.from_file(vocabulary_file(queries.TOKENIZER_FILE)).to_str())
+    assert len(equivalent_ranks(json.dumps(definition))) == 50_256
+    merges = definition["model"]["merges"]
+    merges[0], merges[1] = merges[1], merges[0]
+    assert equivalent_ranks(json.dumps(definition)) is None
+
+
 def test_shards_together_come_close_to_the_fewest_sequences(spark):
     draw = random.Random(2)
     rows = [(at, 0, min(int(draw.lognormvariate(3.3, 0.9)) + 1, 128)) for at in range(8000)]
