@@ -5,16 +5,15 @@ from pyspark.sql import functions as F
 
 from chartlab.checkpoints import checkpoint
 from chartlab.operators.ordered import following, previous, rows_before, running
-from chartlab.operators.takeovers import SLOT, holders, hot_slots, with_reign
-from chartlab.records.chart_rows import contest
+from chartlab.operators.takeovers import SLOT, holders, with_reign
+from chartlab.records.chart_rows import contest, crowded_slots
 
 
 def current_holders(rows: DataFrame) -> DataFrame:
     """Each slot's last takeover; `is_stale` if the slot's newest row has another title."""
     bids = contest(rows)
     newest = bids.groupBy(*SLOT).agg(F.expr("max_by(title, struct(seen_at, seq)) AS newest_title"))
-    hot = hot_slots(rows.withColumnRenamed("row_seq", "seq"))
-    return newest.join(holders(bids, hot), SLOT).selectExpr(
+    return newest.join(holders(bids, crowded_slots(rows)), SLOT).selectExpr(
         *SLOT,
         "holder.title",
         "holder.seen_at AS takeover_at",
@@ -27,7 +26,7 @@ def current_holders(rows: DataFrame) -> DataFrame:
 def reign_history(rows: DataFrame) -> DataFrame:
     """Every reign over every slot: whom it ousted, how long it lasted, what it kept and refused."""
     reigns = (
-        with_reign(contest(rows))
+        with_reign(contest(rows), crowded_slots(rows))
         .selectExpr(*SLOT, "reign.*", "title = reign.title AS kept")
         .groupBy(*SLOT, "seq", "title", "seen_at")
         .agg(F.expr("count_if(kept) AS n_kept"), F.expr("count_if(NOT kept) AS n_refused"))

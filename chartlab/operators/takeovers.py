@@ -45,13 +45,7 @@ def hot_slots(rows: DataFrame) -> HotGroups:
 
 def takeovers(contest: DataFrame, hot: HotGroups, sitting: DataFrame | None = None) -> DataFrame:
     """The rows that take their slot over, and the sitting holders."""
-    open_bids = checkpoint(_open_bids(_entrants(contest.select(*CONTEST), sitting), hot))
-    disputed = open_bids.where("disputed").drop("disputed")
-    if hot:
-        blocks = disputed.where(hot.is_hot).withColumn("block", hot.block)
-        disputed = disputed.where(~hot.is_hot).union(_in_order(blocks, possible_winners, "block"))
-    certain = open_bids.where("NOT disputed").select(*CONTEST)
-    return certain.union(_in_order(disputed, winners, "stretch"))
+    return _decided(_open_bids(contest, hot, sitting), hot)
 
 
 def holders(contest: DataFrame, hot: HotGroups, sitting: DataFrame | None = None) -> DataFrame:
@@ -59,16 +53,15 @@ def holders(contest: DataFrame, hot: HotGroups, sitting: DataFrame | None = None
 
     `ousted` tells whether anyone held the slot before.
     """
-    by_slot = takeovers(contest, hot, sitting).groupBy(*SLOT)
+    by_slot = _decided(_open_bids(contest, hot, sitting).where("is_outer"), hot).groupBy(*SLOT)
     return by_slot.agg(F.max(F.struct(*_REIGN)).alias("holder"), F.expr("count(*) > 1 AS ousted"))
 
 
-def with_reign(contest: DataFrame, sitting: DataFrame | None = None) -> DataFrame:
+def with_reign(contest: DataFrame, hot: HotGroups, sitting: DataFrame | None = None) -> DataFrame:
     """Add `reign`: the seq, title and seen_at of the last takeover up to and including each row.
 
     Each takeover is sorted in among the rows, in every block that its reign reaches.
     """
-    hot = hot_slots(contest)
     starts = takeovers(contest, hot, sitting).withColumn("block", hot.block)
     if hot:
         ends = F.lead("block").over(Window.partitionBy(*SLOT).orderBy("seq"))
@@ -122,15 +115,32 @@ def _entrants(contest: DataFrame, sitting: DataFrame | None) -> DataFrame:
     return contest.unionByName(entering, allowMissingColumns=True)
 
 
-def _open_bids(bids: DataFrame, hot: HotGroups) -> DataFrame:
+def _decided(open_bids: DataFrame, hot: HotGroups) -> DataFrame:
+    open_bids = checkpoint(open_bids.drop("is_outer"))
+    disputed = open_bids.where("disputed").drop("disputed")
+    if hot:
+        blocks = disputed.where(hot.is_hot).withColumn("block", hot.block)
+        disputed = disputed.where(~hot.is_hot).union(_in_order(blocks, possible_winners, "block"))
+    certain = open_bids.where("NOT disputed").select(*CONTEST)
+    return certain.union(_in_order(disputed, winners, "stretch"))
+
+
+def _open_bids(contest: DataFrame, hot: HotGroups, sitting: DataFrame | None) -> DataFrame:
     """The rows that may take over, each with the `stretch` that the last certain takeover began.
 
-    A row that is not `disputed` is a stretch by itself. A block does not know what came before
-    it, so in a hot slot nothing is certain. But after any two neighbours with different titles
-    the last takeover is as late as the earlier of them, and that floor rules out most rows.
+    A row that is not `disputed` is a stretch by itself. `is_outer` marks a slot's first row and
+    its last stretch, which is all that the final holder depends on.
+
+    A block does not know what came before it, so in a hot slot nothing is certain. But after any
+    two neighbours with different titles the last takeover is as late as the earlier of them, and
+    that floor rules out most rows.
     """
+    bids = _entrants(contest.select(*CONTEST), sitting)
     along = "PARTITION BY chart_id, position, block ORDER BY seq"
-    earlier = f"OVER ({along} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    earlier, so_far, in_all = (
+        f"OVER ({along} ROWS BETWEEN UNBOUNDED PRECEDING AND {end})"
+        for end in ("1 PRECEDING", "CURRENT ROW", "UNBOUNDED FOLLOWING")
+    )
     compared = bids.withColumns({"block": hot.block, "is_hot": hot.is_hot}).selectExpr(
         "*",
         f"NOT title <=> lag(title) OVER ({along}) AS changes",
@@ -148,8 +158,10 @@ def _open_bids(bids: DataFrame, hot: HotGroups) -> DataFrame:
     certain = "is_newest AND (follows_holder OR time_before IS NULL)"
     return judged.where(f"({hopeless}) IS NOT TRUE").selectExpr(
         *CONTEST,
-        f"count_if({certain}) OVER ({along} ROWS UNBOUNDED PRECEDING) AS stretch",
+        f"count_if({certain}) {so_far} AS stretch",
         f"NOT ({certain} AND lead({certain}, 1, true) OVER ({along})) AS disputed",
+        f"time_before IS NULL OR count_if({certain}) {so_far} = count_if({certain}) {in_all}"
+        " AS is_outer",
     )
 
 

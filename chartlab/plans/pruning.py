@@ -6,8 +6,16 @@ from pyspark.sql import functions as F
 from chartlab import schemas
 from chartlab.checkpoints import cached
 from chartlab.operators.skew import lookup
-from chartlab.operators.takeovers import SLOT, holders, hot_slots
-from chartlab.records.chart_rows import PLACED, contest, dated, trainable, with_fault, with_time
+from chartlab.operators.takeovers import SLOT, holders
+from chartlab.records.chart_rows import (
+    PLACED,
+    contest,
+    crowded_slots,
+    dated,
+    trainable,
+    with_fault,
+    with_time,
+)
 from chartlab.sinks.tables import VersionedTable
 
 _IN_HISTORY = "holder IS NULL OR title = holder.title"
@@ -68,5 +76,5 @@ class Pruner:
 
 def _with_holder(chosen: DataFrame, rows: DataFrame) -> DataFrame:
     """Give some `chosen` rows the final `holder` of their slot among all `rows`, or null."""
-    hot = hot_slots(rows.withColumnRenamed("row_seq", "seq"))
+    hot = crowded_slots(rows)
     return lookup(chosen, holders(contest(rows), hot).drop("ousted"), SLOT, "left", hot)

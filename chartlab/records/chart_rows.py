@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from chartlab.functions.text import first_reason
 from chartlab.functions.times import read_time
 from chartlab.operators.columns import with_column_once
-from chartlab.operators.takeovers import CONTEST
+from chartlab.operators.skew import HotGroups
+from chartlab.operators.takeovers import CONTEST, hot_slots
 
 LAST_POSITION = 100
 ON_CHART = f"position BETWEEN 1 AND {LAST_POSITION}"
@@ -47,6 +48,11 @@ def contest(rows: DataFrame) -> DataFrame:
     return dated(rows.where(PLACED)).withColumnRenamed("row_seq", "seq").select(*CONTEST)
 
 
+def crowded_slots(rows: DataFrame) -> HotGroups:
+    """The hot slots of the rows' `contest`, found without reading their times."""
+    return hot_slots(rows.withColumnRenamed("row_seq", "seq"))
+
+
 def with_fault(rows: DataFrame, *reasons: str) -> DataFrame:
     """Add as `reason` the first of the named faults that a row has, or null."""
     reason = first_reason(**{name: _FAULTS[name] for name in reasons})

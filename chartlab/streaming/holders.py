@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chartlab.checkpoints import checkpoint
 from chartlab.operators.skew import matching
-from chartlab.operators.takeovers import BEFORE_ANY_ROW, SLOT, with_reign
+from chartlab.operators.takeovers import BEFORE_ANY_ROW, SLOT, hot_slots, with_reign
 from chartlab.records.chart_rows import contest
 from chartlab.sinks.tables import KeyedTable
 from chartlab.streaming.runner import for_each_batch
@@ -44,7 +44,7 @@ class SlotHolders:
             sitting = checkpoint(self.table.newest(matching(sitting, bids, SLOT)))
         defenders = sitting.selectExpr(*SLOT, "title", "takeover_at AS seen_at")
         outcomes = (
-            with_reign(bids, defenders)
+            with_reign(bids, hot_slots(bids), defenders)
             .groupBy(*SLOT)
             .agg(
                 F.max("reign").alias("holder"),

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from chartlab import schemas
 from chartlab.operators import takeovers
 from chartlab.plans.pruning import holder_history, holder_tenure
-from chartlab.records.chart_rows import contest
+from chartlab.records.chart_rows import contest, crowded_slots
 from chartlab.session import settings
 from tests.support import AS_IF_HUGE, chart_row, frame, pruned_after_each, values
 
@@ -78,8 +78,8 @@ def test_every_row_gets_the_reign_in_force(spark, conf):
     draw.shuffle(rows)
     with settings(spark, conf):
         stored = frame(spark, rows, schemas.CHART_ROWS)
-        decided = values(takeovers.with_reign(contest(stored)), "seq", "reign.seq")
-        assert dict(decided) == reign_of_each(bids)
+        decided = takeovers.with_reign(contest(stored), crowded_slots(stored))
+        assert dict(values(decided, "seq", "reign.seq")) == reign_of_each(bids)
         assert values(holder_tenure(stored), "row_seq") == pruned_after_each(rows)
 
 
@@ -97,7 +97,12 @@ def test_thousands_of_random_logs_are_decided_by_the_rule(spark, conf):
         spark, bids, "chart_id bigint, position int, seq bigint, title string, seen_at int"
     )
     with settings(spark, conf):
-        assert dict(values(takeovers.with_reign(rows), "seq", "reign.seq")) == reign_of_each(bids)
+        decided = takeovers.with_reign(rows, hot := takeovers.hot_slots(rows))
+        final = values(takeovers.holders(rows, hot), "position", "holder.seq", "ousted")
+        assert dict(values(decided, "seq", "reign.seq")) == reign_of_each(bids)
+    reigns = reign_of_each(bids)
+    first, last = ({bid["position"]: reigns[bid["seq"]] for bid in bids[::way]} for way in (-1, 1))
+    assert final == [(position, seq, seq != first[position]) for position, seq in last.items()]
 
 
 def test_rows_that_arrive_in_time_never_reach_python(spark, monkeypatch):
