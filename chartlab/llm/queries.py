@@ -13,6 +13,7 @@ from chartlab.llm.quality import classify_quality
 from chartlab.llm.tables import load, trusted_ids
 from chartlab.llm.urls import Rule, filter_urls
 from chartlab.llm.wordwise import vocabulary_file
+from chartlab.sources.tables import spread
 
 RANKS_FILE, TOKENIZER_FILE = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json"
 END_OF_DOCUMENT, SEQUENCE_LENGTH = 2, 1024
@@ -27,12 +28,12 @@ URL_RULES = [
 
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's perplexity under a model of those labelled good, and whether it is kept."""
-    return classify_quality(load(spark, data_dir, "documents"), trusted_ids(spark, data_dir))
+    return classify_quality(_on_all_cores(spark, data_dir), trusted_ids(spark, data_dir))
 
 
 def lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's stupid-backoff score under the trigram counts of all the others."""
-    return stupid_backoff_scores(load(spark, data_dir, "documents"))
+    return stupid_backoff_scores(_on_all_cores(spark, data_dir))
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +58,7 @@ def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of BPE tokens, with digests of its ids and of their decoding."""
-    docs = load(spark, data_dir, "documents")
+    docs = _on_all_cores(spark, data_dir)
     return bpe.encode(docs, vocabulary_file(RANKS_FILE), with_decoded=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
@@ -68,7 +69,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of each piece of a document in a training sequence, and its checksum."""
-    return packed_pieces(load(spark, data_dir, "documents"), keep_ids=False)
+    return packed_pieces(_on_all_cores(spark, data_dir), keep_ids=False)
 
 
 def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,3 +83,8 @@ def packed_pieces(docs: DataFrame, keep_ids: bool) -> DataFrame:
     pieces = packing.cut_pieces(docs, tokenizer, END_OF_DOCUMENT, SEQUENCE_LENGTH)
     pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))
     return packing.pack(pieces if keep_ids else pieces.drop("ids"), SEQUENCE_LENGTH)
+
+
+def _on_all_cores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, shared out if they are so few that their files would leave cores idle."""
+    return spread(load(spark, data_dir, "documents"))
