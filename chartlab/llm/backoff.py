@@ -9,7 +9,8 @@ Instead, documents are stored in blocks of a few megabytes, and the join moves p
    it and answers with the bare totals, in the same order.
 3. A block lines the answers up with its n-grams again, backs off and sums per document.
 
-However frequent an n-gram is, it reaches its shard only once per block.
+However frequent an n-gram is, it reaches its shard only once per block. The more shards there
+are, the fewer n-grams a parcel holds; raise `n_passes` to keep the shuffle files small then.
 """
 
 import math

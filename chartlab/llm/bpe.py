@@ -62,7 +62,7 @@ _IDS_PER_QUERY = 2**19
 def encode(docs: DataFrame, ranks_file: str, with_decoded: bool = False) -> DataFrame:
     """The `ids` of each row of `docs` (doc_id, text), as tiktoken gives them for ordinary text.
 
-    `ranks_file` lists base64 tokens with their ranks; only the driver reads it. `with_decoded`
+    `ranks_file` lists base64 tokens with their ranks; executors need no copy. `with_decoded`
     adds the bytes that `decode` gives for the ids, as `decoded`, in the same pass.
 
     A null text is empty, and bytes that are not UTF-8 become U+FFFD. Every row gets a result, also

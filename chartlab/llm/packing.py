@@ -30,7 +30,7 @@ def cut_pieces(
 
     All pieces of a document but its first are full. A row has `doc_id`, `piece` (from 0), `start`
     (the ids before it), `length` and the `ids` as little-endian 32-bit integers. `tokenizer_file`
-    is a JSON file of the tokenizers library, which only the driver reads.
+    is a JSON file of the tokenizers library; executors need no copy of it.
 
     A null text is empty and gives the end id alone; bytes that are not UTF-8 become U+FFFD. Every
     row is cut, also with a null or repeated id, and other columns are ignored.
