@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from chartlab.operators import graphs, ordered, similarity, skew
 from chartlab.operators.moments import Moments, scatter
 from chartlab.session import settings
-from tests.support import AS_IF_HUGE, frame, plan, values
+from tests.support import AS_IF_HUGE, frame, logged_events, plan, values
 
 
 @pytest.fixture
@@ -180,3 +180,17 @@ def test_companions_do_not_depend_on_which_baskets_count_as_small(spark, baskets
     ]
     found = similarity.top_companions(members(spark, baskets), 3, small_basket)
     assert values(found, "item", "companion_no", "companion", "n_baskets") == expected
+
+
+def test_the_candidates_of_one_basket_are_verified_by_many_tasks(spark, as_if_huge, monkeypatch):
+    monkeypatch.setattr(similarity, "_ROWS_PER_PIECE", 10)
+    # Each of the other baskets is similar to basket 0 alone.
+    rows = [(basket, item) for basket in range(41) for item in range(100)]
+    rows += [(basket, 1000 * basket + item) for basket in range(1, 41) for item in range(80)]
+    found = similarity.similar_baskets(frame(spark, rows, "basket int, item int"), Fraction(1, 2))
+    with logged_events(spark, "TaskEnd") as tasks:
+        pairs = values(found, "basket_a", "basket_b", "n_shared")
+    assert pairs == [(0, basket, 100) for basket in range(1, 41)]
+    shuffles = [task["Task Metrics"] for task in tasks]
+    joining = [each for each in shuffles if each["Shuffle Read Metrics"]["Total Records Read"]]
+    assert max(each["Shuffle Write Metrics"]["Shuffle Records Written"] for each in joining) < 2000

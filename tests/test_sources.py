@@ -3,12 +3,14 @@
 import datetime
 import json
 from collections import defaultdict
+from pathlib import Path
 from unittest import mock
+from urllib.parse import urlsplit
 
 import pytest
 
 from chartlab import schemas
-from chartlab.checkpoints import checkpoint, shared_folder, work_folder
+from chartlab.checkpoints import checkpoint, scratch_tables, shared_folder, stored, work_folder
 from chartlab.session import settings
 from chartlab.sources import topics
 from chartlab.sources.csv_files import read_csv_lines
@@ -25,6 +27,16 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert work_folder(spark, "job").startswith(folder)
 
 
+def test_scratch_tables_go_with_their_block_and_stored_ones_stay(spark):
+    with scratch_tables(spark, "test") as store:
+        passing = store(spark.range(3))
+        files = [Path(urlsplit(file).path) for file in passing.inputFiles()]
+        lasting = stored(passing, "test")
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert values(lasting, "id") == [0, 1, 2]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     on_cluster = mock.Mock()
     on_cluster.conf.get.return_value = None
