@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlab.checkpoints import checkpoint
-from chartlab.functions.json_text import string_member, with_json_object
+from chartlab.functions.json_text import object_in_first_item, string_member, with_json_object
 from chartlab.functions.text import report_text
 from chartlab.operators.columns import with_column_once
 from chartlab.operators.skew import matching
@@ -13,11 +13,9 @@ from chartlab.records import responses
 
 def directory(headers: DataFrame) -> DataFrame:
     """Each chart's name, description and channel from its latest header that has a title."""
-    path = "$.items[0].snippet"
-    # The title is asked for only to make sure that the snippet is an object, and not text of one.
-    usable = F.isnotnull("json") & F.get_json_object("body", f"{path}.title").isNotNull()
     valid = with_json_object(headers, "json", F.col("body"))
-    texts = with_column_once(valid, "text", F.when(usable, F.get_json_object("body", path)))
+    body = F.when(F.isnotnull("json"), F.col("body"))
+    texts = with_column_once(valid, "text", object_in_first_item(body, "items", "snippet", "title"))
     members = "title string, description string, channelTitle string"
     parsed = with_json_object(texts, "json", F.col("text"), members)
 

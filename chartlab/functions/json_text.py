@@ -25,6 +25,8 @@ _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _TOKEN = re.compile(rf'{_STRING}|[{{}}\[\]]|[^\s,:{{}}\[\]"]++')
 # The parser takes names of up to 50,000 UTF-16 units, and has no option for more.
 _LONGEST_NAME = 25_000
+# By default the parser takes numbers of so many digits, and so many levels of nesting.
+_LOWEST_PARSER_LIMIT = 1000
 _VALID_CHARACTER = r'[^"\\\x00-\x1F]|\\["\\/bfnrt]|\\u\p{XDigit}{4}'
 _LONG_NAME = rf'"(?:{_VALID_CHARACTER}){{{_LONGEST_NAME},}}+"(?=\s*:)'
 # The type of a JSON value, by its first character.
@@ -65,6 +67,20 @@ def member_names(text: Column) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(F.coalesce(names, beyond_limits))), ",")
 
 
+def object_in_first_item(text: Column, items: str, name: str, required: str) -> Column:
+    """Of a valid JSON object, the text of the object `name` in the first element of `items`.
+
+    It may be null if that object lacks the member `required`, by which Spark tells it from a
+    string that spells one. Spark's paths also give null beyond the parser's limits on depth and
+    length, so texts that are long enough for that are handed to Python where they found nothing.
+    """
+    path = f"$.{items}[0].{name}"
+    is_found = F.get_json_object(text, f"{path}.{required}").isNotNull()
+    doubtful = F.when((F.octet_length(text) > _LOWEST_PARSER_LIMIT) & ~is_found, text)
+    searched = _in_python(lambda each: _in_first_item(each, items, name), "string", doubtful)
+    return F.when(is_found, F.get_json_object(text, path)).otherwise(searched)
+
+
 def without_member(text: Column, name: str) -> Column:
     """A valid JSON object without its top-level member `name`, which must be plain ASCII.
 
@@ -146,6 +162,15 @@ def _names(text: str) -> list[str]:
     return [name for name, _, _ in _members(text)]
 
 
+def _in_first_item(text: str, items: str, name: str) -> str | None:
+    def member(within: str, wanted: str) -> str:
+        return {key: value for key, value, _ in _members(within)}.get(wanted, "")
+
+    listed = member(text, items)
+    found = member(listed, name) if re.match(r"\[\s*\{", listed) else ""
+    return found if found.startswith("{") else None
+
+
 def _cut_member(text: str, name: str) -> str:
     return "{" + ",".join(whole for key, _, whole in _members(text) if key != name) + "}"
 

@@ -236,6 +236,22 @@ def test_a_header_needs_only_its_first_title(report):
     assert found == [(n, name, None) for n, name in enumerate(["T", "1999", None, None, None])]
 
 
+def test_size_and_depth_do_not_change_whether_a_header_is_usable(report):
+    extras = ['"x":' + "9" * 1200, '"x":' + "[" * 1200 + "]" * 1200, f'"{"n" * 60_000}":1']
+    forms = {
+        '{%s,"items":[{"snippet":{"title":"T"}},7]}': "T",
+        '{"items":[ {"snippet":{%s,"title":"1999"}}]}': "1999",
+        '{%s,"items":[7,{"snippet":{"title":"T"}}]}': None,
+        r'{%s,"items":[{"snippet":"{\"title\":\"T\"}"}]}': None,
+        '{%s,"items":[{"snippet":{"title":7}}]}': None,
+        '{%s,"items":[{"snippet":{"title":"T"}}]': None,
+    }
+    cases = [(form % extra, name) for form, name in forms.items() for extra in extras]
+    headers = [(n, n, START, body) for n, (body, _) in enumerate(cases)]
+    found = report("playlist_directory", "chart_id name", playlist_headers=headers)
+    assert found == [(n, name) for n, (_, name) in enumerate(cases)]
+
+
 def test_size_and_depth_do_not_change_why_a_message_is_bad(report):
     good, digits, deep = message(0)[3][:-1], b"9" * 1200, b"[" * 998 + b"]" * 998
     endings = [b'"x":' + digits, b'"' + b"n" * 60_000 + b'":1', b'"title":"7","x":' + deep]
