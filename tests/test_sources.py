@@ -37,11 +37,12 @@ def test_scratch_tables_go_with_their_block_and_stored_ones_stay(spark):
     assert values(lasting, "id") == [0, 1, 2]
 
 
-def test_a_cluster_must_name_a_shared_folder():
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_a_shared_folder(master):
     on_cluster = mock.Mock()
     on_cluster.conf.get.return_value = None
     on_cluster.sparkContext.getCheckpointDir.return_value = None
-    on_cluster.sparkContext.master = "yarn"
+    on_cluster.sparkContext.master = master
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(on_cluster)
 
