@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from chartlab.llm import bpe, packing
 from chartlab.llm.backoff import stupid_backoff_scores
 from chartlab.llm.embedding_dedup import embedding_groups
+from chartlab.llm.fingerprints import BottomK, to_hex
 from chartlab.llm.licenses import scan_licenses
 from chartlab.llm.line_dedup import remove_repeated_lines
 from chartlab.llm.near_dedup import near_duplicate_groups
@@ -41,6 +42,17 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_lines(load(spark, data_dir, "documents").select("doc_id", "text"))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's bottom-k sketch as text, and its estimated number of distinct shingles."""
+    sketches, sketch = BottomK(), F.col("sketch")
+    docs = load(spark, data_dir, "documents").withColumn("sketch", sketches.sketch(F.col("text")))
+    return docs.select(
+        "doc_id",
+        to_hex(sketch).alias("fingerprint"),
+        sketches.n_shingles(sketch).alias("n_shingles"),
+    )
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each document names or quotes."""
     return scan_licenses(load(spark, data_dir, "documents"))
@@ -56,6 +68,11 @@ def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(load(spark, data_dir, "documents"), width=3, percent=85)
 
 
+def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's BPE token ids."""
+    return bpe.encode(_on_all_cores(spark, data_dir), vocabulary_file(RANKS_FILE))
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of BPE tokens, with digests of its ids and of their decoding."""
     docs = _on_all_cores(spark, data_dir)
@@ -72,6 +89,11 @@ def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     return packed_pieces(_on_all_cores(spark, data_dir), keep_ids=False)
 
 
+def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into sequences: the token ids of each, and where its pieces start."""
+    return packing.sequences(packed_pieces(_on_all_cores(spark, data_dir), keep_ids=True))
+
+
 def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each embedding's links to near-identical ones of its label, and its group."""
     return embedding_groups(load(spark, data_dir, "embeddings"), threshold=0.93)
