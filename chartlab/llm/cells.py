@@ -7,6 +7,7 @@ import pyarrow as pa
 
 from chartlab.llm.ragged import Ragged
 
+SAMPLED_PER_CELL = 32
 _ITERATIONS = 10
 _PRODUCTS_AT_ONCE = 2**22
 
@@ -19,22 +20,8 @@ class Cells(NamedTuple):
 
     @classmethod
     def fit(cls, sample: np.ndarray, n_cells: int, threshold: float, sigmas: float) -> "Cells":
-        """Cells for finding pairs with a cosine of `threshold`, from shuffled unit vectors.
-
-        If a border runs between two such vectors, one of them is at most half their distance from
-        it. In many dimensions only a small part of that distance points across the border, so the
-        reach is cut to `sigmas` standard deviations of that part, where that is less.
-        """
-        centroids = sample[:n_cells]
-        for _ in range(_ITERATIONS):
-            sums = np.zeros_like(centroids)
-            for block in _blocks(sample, len(centroids)):
-                np.add.at(sums, np.argmax(block @ centroids.T, axis=1), block)
-            centroids = _normalised(np.where(sums.any(axis=1, keepdims=True), sums, centroids))
-        moments = sample.T @ sample
-        used_dimensions = np.trace(moments) ** 2 / np.sum(moments**2)
-        half_distance = np.sqrt(2 - 2 * threshold) / 2
-        return cls(centroids, half_distance * min(sigmas / np.sqrt(used_dimensions), 1))
+        """Cells for finding pairs with a cosine of `threshold`, from shuffled unit vectors."""
+        return cls(spherical_means(sample, n_cells), border_reach(sample, threshold, sigmas))
 
     def assign(self, vectors: np.ndarray) -> tuple[np.ndarray, Ragged]:
         """The home cell of each unit vector, and the other cells that it visits."""
@@ -50,6 +37,37 @@ class Cells(NamedTuple):
             n_visits.append(near.sum(axis=1))
         return np.concatenate(homes), Ragged.of_sizes(*map(np.concatenate, (visits, n_visits)))
 
+    def share_compared(self, vectors: np.ndarray) -> float:
+        """The share of these unit vectors that one of them meets at home and on its visits."""
+        homes, visits = self.assign(vectors)
+        residents = np.bincount(homes, minlength=len(self.centroids))
+        return float(residents[homes].sum() + residents[visits.values].sum()) / len(vectors) ** 2
+
+
+def spherical_means(sample: np.ndarray, n_cells: int) -> np.ndarray:
+    """The unit centroids that k-means by cosine finds for shuffled unit vectors."""
+    centroids = sample[:n_cells]
+    for _ in range(_ITERATIONS):
+        sums = np.zeros_like(centroids)
+        for block in _blocks(sample, len(centroids)):
+            np.add.at(sums, np.argmax(block @ centroids.T, axis=1), block)
+        centroids = _normalised(np.where(sums.any(axis=1, keepdims=True), sums, centroids))
+    return centroids
+
+
+def border_reach(sample: np.ndarray, threshold: float, sigmas: float) -> float:
+    """How near a border the nearer of two linked vectors on different sides of it lies.
+
+    That is at most half their distance. If the `sample` spreads over many dimensions, only a small
+    part of that distance points across the border, so the reach is cut to `sigmas` standard
+    deviations of that part, where that is less.
+    """
+    moments = sample.T @ sample
+    squares = np.sum(moments**2)
+    used_dimensions = np.trace(moments) ** 2 / squares if squares else 1
+    half_distance = np.sqrt(2 - 2 * threshold) / 2
+    return float(half_distance * min(sigmas / np.sqrt(used_dimensions), 1))
+
 
 def unit_vectors(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Finite vectors of one length that are not zero, as rows of norm 1 in double precision."""

@@ -1,9 +1,9 @@
 """Groups of near-identical embeddings (after Abbas et al., "SemDeDup").
 
 Equal vectors are folded into one. Spherical k-means gives each of the others a home cell, and a
-vector near a border also visits the cell beyond it. A cell is cut into blocks, and each pair of
-blocks is one matrix product in one task. That task reports only a count and a representative per
-vector, so no pair is ever written, however large a group is.
+vector near a border also visits the cell beyond it; overfull cells are split in the same way. A cell
+is cut into blocks, and each pair of blocks is one matrix product in one task. That task reports
+only a count and a representative per vector, so no pair is ever written, however large a group is.
 """
 
 import math
@@ -11,19 +11,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlab.checkpoints import stored
-from chartlab.llm.cells import Cells, unit_vectors
+from chartlab.llm.cells import SAMPLED_PER_CELL, Cells, unit_vectors
 from chartlab.llm.expressions import digest
 from chartlab.llm.ragged import Ragged
+from chartlab.llm.subcells import CELL, Splitter, outermost_stays
 from chartlab.llm.tiles import sides, tiles
 from chartlab.operators.graphs import connected_components
 from chartlab.operators.skew import lookup_stored
 
-_CELL = ["label", "dims", "cell"]
-_SAMPLED_PER_CELL = 32
 _USABLE = """label IS NOT NULL AND exists(embedding, x -> x <> 0)
     AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('infinity'))"""
 
@@ -35,6 +35,7 @@ def embedding_groups(
     sigmas: float = 4.0,
     max_sample_values: int = 2**24,
     block_rows: int = 2048,
+    max_cell_rows: int = 16_384,
 ) -> DataFrame:
     """Link the `vectors` (vec_id, embedding, label) of one label whose cosine reaches `threshold`.
 
@@ -42,9 +43,10 @@ def embedding_groups(
     smallest id that links lead to) and `kept`, which marks that representative.
 
     The cells are fitted on a sample of at most `max_sample_values` numbers. They hold on average
-    `cell_rows` vectors of the largest label, or the square root of its size if that is more. A
-    pair is lost only if it lies across a border by more than `sigmas` standard deviations; with
-    infinite `sigmas` none is. `block_rows` bounds a task's memory and changes no result.
+    `cell_rows` vectors of the largest label, or the square root of its size if that is more. Those
+    with over `max_cell_rows` vectors of one label get sub-cells of about `block_rows`, the number
+    that bounds a task's memory. A pair is lost only if it lies across a border by more than
+    `sigmas` standard deviations; with infinite `sigmas` none is.
 
     A vector links with nothing if it is null, empty or zero, holds a null or a number that is not
     finite, or has a null label. Vectors of different lengths do not link. Rows without an id are
@@ -63,8 +65,9 @@ def embedding_groups(
     distinct = stored(distinct.withColumn("dims", F.size("embedding")), "distinct-vectors")
 
     assigned = _assigned(distinct.drop("digest"), threshold, cell_rows, sigmas, max_sample_values)
-    stays = assigned.withColumn("cell", F.explode(F.array_prepend("visits", F.col("home"))))
-    blocks = tiles(stays, _CELL, "vec_id", F.expr("cell = home"), F.lit(1 / block_rows))
+    splitter = Splitter(threshold, sigmas, max_cell_rows, block_rows)
+    stays = splitter.refined(outermost_stays(assigned))
+    blocks = tiles(stays, CELL, "vec_id", F.expr("cell = home"), F.lit(1 / block_rows))
     found = blocks.applyInArrow(
         lambda tile: _compare(tile, threshold), "vec_id bigint, n_links bigint, least bigint"
     )
@@ -96,12 +99,12 @@ def _assigned(
     is_usual = F.col("dims") == largest["dims"]
     usual = vectors.where(is_usual)
     wanted = math.ceil(largest["count"] / max(cell_rows, math.sqrt(largest["count"])))
-    size = min(_SAMPLED_PER_CELL * wanted, max(max_sample_values // largest["dims"], 1))
+    size = min(SAMPLED_PER_CELL * wanted, max(max_sample_values // largest["dims"], 1))
     thinned = usual.where(F.pmod(F.xxhash64("vec_id"), max(usual.count() // (2 * size), 1)) == 0)
     sample = thinned.orderBy(F.xxhash64("vec_id")).limit(size).select("embedding").toArrow()
     if not len(sample):
         return in_one_cell
-    n_cells = math.ceil(size / _SAMPLED_PER_CELL)
+    n_cells = math.ceil(size / SAMPLED_PER_CELL)
     cells = Cells.fit(unit_vectors(sample["embedding"]), n_cells, threshold, sigmas)
     shipped = vectors.sparkSession.sparkContext.broadcast(tuple(cells))
 
@@ -118,19 +121,15 @@ def _assigned(
 def _compare(tile: pa.Table, threshold: float) -> pa.Table:
     """For the vectors that link within a tile, their `n_links` and the `least` id they reach."""
     tile = tile.sort_by("vec_id")
-    cell, (left, right) = tile["cell"][0].as_py(), sides(tile)
+    left, right = sides(tile)
     vectors = unit_vectors(tile["embedding"])
     linked = vectors[left] @ vectors[right].T >= threshold
     if left[0] == right[0]:
         linked = np.triu(linked, 1)
-
-    # Two vectors that visit each other's cells meet twice, and count in the lower cell.
-    homes, home_of = np.unique(tile["home"].to_numpy()[right], return_inverse=True)
-    visits = Ragged.of_lists(tile["visits"]).take(left)
-    visits = visits.where((visits.values < cell) & np.isin(visits.values, homes))
-    met_before = np.zeros((len(left), len(homes)), bool)
-    met_before[visits.owners(), np.searchsorted(homes, visits.values)] = True
-    linked &= ~met_before[:, home_of]
+    linked &= _receives(tile, left, right)
+    for depth in range(len(tile["outer"][0])):
+        level = pa.Table.from_struct_array(pc.list_element(tile["outer"], depth))
+        linked &= _receives(level, left, right) | _receives(level, right, left).T
 
     rows, columns = linked.any(axis=1), linked.any(axis=0)
     left, right, linked = left[rows], right[columns], linked[np.ix_(rows, columns)]
@@ -143,6 +142,20 @@ def _compare(tile: pa.Table, threshold: float) -> pa.Table:
     return pa.table({"vec_id": ids, "n_links": n_links, "least": ids[_first_reachable(graph)]})
 
 
+def _receives(level: pa.Table, hosts: np.ndarray, guests: np.ndarray) -> np.ndarray:
+    """For each pair of these rows, whether it counts in their `cell` as the host's `home`.
+
+    Two vectors that visit each other's cells meet twice, and count in the lower cell.
+    """
+    cell, home = level["cell"][0].as_py(), level["home"].to_numpy()
+    homes, home_of = np.unique(home[guests], return_inverse=True)
+    visits = Ragged.of_lists(level["visits"]).take(hosts)
+    visits = visits.where((visits.values < cell) & np.isin(visits.values, homes))
+    met_before = np.zeros((len(hosts), len(homes)), bool)
+    met_before[visits.owners(), np.searchsorted(homes, visits.values)] = True
+    return (home[hosts] == cell)[:, None] & ~met_before[:, home_of]
+
+
 def _first_reachable(graph: np.ndarray) -> np.ndarray:
     """For each node of a symmetric adjacency matrix, the first node of its component."""
     firsts = np.full(len(graph), -1)

@@ -5,9 +5,10 @@ import math
 import numpy as np
 import pyarrow as pa
 
-from chartlab.llm import queries
+from chartlab.llm import queries, subcells
 from chartlab.llm.cells import Cells, unit_vectors
 from chartlab.llm.embedding_dedup import embedding_groups
+from chartlab.llm.subcells import Splitter, outermost_stays
 from chartlab.llm.tables import SCHEMAS
 from tests.llm.corpus import components, sample_rows, with_clashing_columns
 from tests.support import frame, values
@@ -20,12 +21,11 @@ def table(spark, vectors, labels):
     return frame(spark, rows, SCHEMAS["embeddings"])
 
 
-def all_pairs_groups(vectors, labels):
+def all_pairs_groups(vectors, labels, threshold=0.93):
     unit = vectors.astype(np.float32).astype(float)
     unit /= np.linalg.norm(unit, axis=1, keepdims=True)
-    linked = (
-        unit @ unit.T >= 0.93
-    ) & np.equal.outer(labels, labels) & ~np.eye(len(unit), dtype=bool)
+    comparable = np.equal.outer(labels, labels) & ~np.eye(len(unit), dtype=bool)
+    linked = comparable & (unit @ unit.T >= threshold)
     roots = components(range(len(unit)), np.argwhere(linked).tolist())
     return [(at, linked[at].sum(), root, root == at) for at, root in roots.items()]
 
@@ -36,6 +36,15 @@ def with_near_copies(draw, n_pairs, dims):
     return np.concatenate([originals, originals + 0.37 * noise])
 
 
+def refined_from_one_cell(spark, vectors):
+    placed = table(spark, vectors, np.zeros(len(vectors))).selectExpr(
+        *("vec_id", "embedding", "string(label) AS label", "size(embedding) AS dims"),
+        *("0L AS home", "CAST(array() AS array<bigint>) AS visits"),
+    )
+    splitter = Splitter(threshold=0.93, sigmas=4, max_rows=200, target_rows=30)
+    return splitter.refined(outermost_stays(placed)).select("cell", "home").toPandas()
+
+
 def test_with_the_full_reach_every_link_counts_once_across_cells_and_blocks(spark, as_if_huge):
     draw = np.random.default_rng(1)
     scattered, crowd = draw.normal(size=(300, 5)), 1 + 0.15 * draw.normal(size=(100, 5))
@@ -56,6 +65,45 @@ def test_recall_at_the_threshold_is_high_and_no_link_is_invented(spark):
     assert (n_found <= n_true).all() and n_found.sum() >= 0.995 * n_true.sum() > 2500
 
 
+def test_every_link_counts_once_across_levels_of_sub_cells(spark, as_if_huge, monkeypatch):
+    depths, refined = [], Splitter.refined
+
+    def noting_depth(splitter, stays):
+        stays = refined(splitter, stays)
+        depths.append(stays.selectExpr("max(size(`outer`))").first()[0])
+        return stays
+
+    monkeypatch.setattr(Splitter, "refined", noting_depth)
+    monkeypatch.setattr(subcells, "_VALUES_PER_TASK", 600)
+    draw = np.random.default_rng(4)
+    vectors, labels = draw.normal(size=(3000, 3)), draw.integers(2, size=3000)
+    vectors[:20] = vectors[20]
+    sizes = {"cell_rows": 1000, "block_rows": 30, "max_cell_rows": 80}
+    found = embedding_groups(table(spark, vectors, labels), 0.999, sigmas=math.inf, **sizes)
+    assert values(found, *COLUMNS) == all_pairs_groups(vectors, labels, 0.999)
+    assert depths[0] >= 2
+
+
+def test_sub_cells_keep_the_recall_at_the_threshold(spark):
+    vectors, labels = with_near_copies(np.random.default_rng(5), 1500, 64), np.zeros(3000)
+    sizes = {"cell_rows": 1500, "block_rows": 60, "max_cell_rows": 200}
+    found = values(embedding_groups(table(spark, vectors, labels), **sizes), *COLUMNS)
+    n_found, n_true = (np.array(rows)[:, 1] for rows in (found, all_pairs_groups(vectors, labels)))
+    assert (n_found <= n_true).all() and n_found.sum() >= 0.995 * n_true.sum() > 2500
+
+
+def test_splitting_an_overfull_cell_spares_most_comparisons(spark):
+    stays = refined_from_one_cell(spark, np.random.default_rng(6).normal(size=(3000, 64)))
+    residents = stays["cell"][stays["cell"] == stays["home"]].value_counts()
+    assert residents.sum() == 3000 and residents.max() <= 200
+    assert (residents * stays["cell"].value_counts()).sum() < 3000**2 / 10
+
+
+def test_a_crowd_of_near_copies_stays_in_its_cell(spark):
+    crowd = 1 + 0.01 * np.random.default_rng(7).normal(size=(400, 64))
+    assert refined_from_one_cell(spark, crowd)["cell"].tolist() == [0] * 400
+
+
 def test_a_vector_visits_a_small_part_of_the_cells():
     vectors = unit_vectors(pa.array([*np.random.default_rng(3).normal(size=(8000, 64))]))
     homes, visits = Cells.fit(vectors, 250, threshold=0.93, sigmas=4).assign(vectors)
