@@ -38,17 +38,17 @@ def scan_licenses(
     `n_base` counts the places where the words of one of `phrases` stand in a row, `first_word`
     and `last_word` are the first and last such place among the `n_words` words (from 0; else
     null), and `base_labels` are their labels. `labels` adds those of the `template_matches`,
-    where a block counts only for its best template of each family. Both are sorted and joined by
-    commas. `score` is the highest containment of a match, or 0.
+    except where a better match of the same block and family has all of a match's shared words.
+    Both are sorted and joined by commas. `score` is the highest containment of a match, or 0.
 
     Case is ignored, and a null text is empty. Every row gets a result, also with a null or repeated
     id; rows with one id share their template matches. Other columns are ignored.
     """
-    matches = template_matches(docs, templates, percent)
-    best = matches.groupBy("doc_id", "block", "family").agg(
-        F.max(F.struct("containment", "overlap", "label")).alias("match")
-    )
-    quoted = best.groupBy(F.col("doc_id").alias("quoting")).agg(
+    # Rows with one id repeat the block numbers, so the words tell their blocks apart.
+    rivals = _matches(docs, templates, percent).groupBy("doc_id", "block", "ranks", "family")
+    rivals = rivals.agg(F.collect_set(F.struct("containment", "shared", "label")).alias("matches"))
+    notices = rivals.select("doc_id", F.explode(_uncovered(F.col("matches"))).alias("match"))
+    quoted = notices.groupBy(F.col("doc_id").alias("quoting")).agg(
         F.collect_set("match.label").alias("quoted"), F.max("match.containment").alias("score")
     )
     mentions = let(_words(F.col("text")), lambda words: _mentions(words, phrases))
@@ -73,6 +73,11 @@ def template_matches(
     The columns are `doc_id`, `block` (from 0), `template` (its place in `templates`), `label`,
     `family`, `overlap` (the shared words) and `containment`. Repeated rows give one match.
     """
+    return _matches(docs, templates, percent).drop("ranks", "shared")
+
+
+def _matches(docs: DataFrame, templates: Sequence[Template], percent: int) -> DataFrame:
+    """The `template_matches`, with the `ranks` of the block's words and of the `shared` ones."""
     word_sets = [set(re.findall(_WORD, each.text.lower())) for each in templates]
     if not 0 < percent <= 100:
         raise ValueError("percent must lie between 1 and 100")
@@ -108,15 +113,30 @@ def template_matches(
     common_first = F.lit(rarest_first[::-1])
     ranks = F.transform("words", lambda word: len(rank) - F.array_position(common_first, word))
     probing = probing.select("doc_id", "block", F.sort_array(ranks).alias("ranks"))
-    overlap = F.size(F.array_intersect("ranks", "template_ranks"))
+    shared = F.array_intersect("ranks", "template_ranks")
+    overlap = F.size(shared)
     verified = _candidates(probing, index).join(F.broadcast(table), "template")
     return verified.where(overlap >= F.col("needed")).select(
-        *("doc_id", "block", "template", "label", "family"),
+        *("doc_id", "block", "template", "label", "family", "ranks"),
+        shared.alias("shared"),
         overlap.alias("overlap"),
         (overlap / F.size("template_ranks")).alias("containment"),
     )
 
 
+def _uncovered(matches: Column) -> Column:
+    """The `matches` whose shared words are not all among those of one better match."""
+
+    def merit(match: Column) -> Column:
+        return F.struct(match["containment"].alias("first"), F.size(match["shared"]).alias("then"))
+
+    def covers(other: Column, match: Column) -> Column:
+        own_words = F.array_except(match["shared"], other["shared"])
+        return (merit(other) > merit(match)) & (F.size(own_words) == 0)
+
+    return F.filter(matches, lambda match: ~F.exists(matches, lambda other: covers(other, match)))
+
+
 def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_WORD), 0)
 

@@ -72,6 +72,24 @@ def test_notices_get_the_label_of_their_closest_template(spark):
     assert [row["score"] for row in found[:3]] == [0, pytest.approx(0.92, abs=0.01), 1]
 
 
+def test_a_block_keeps_each_notice_that_has_words_of_its_own(spark):
+    # These notices are made up for the test.
+    labels = {
+        "Licensed under the GNU Lesser General Public License or the GNU Affero General Public"
+        " License": "agpl,lgpl",
+        "Licensed under Creative Commons Attribution-ShareAlike or"
+        " Attribution-NoDerivatives": "cc-by-nd,cc-by-sa",
+        "Licensed under Creative Commons Attribution-NonCommercial-ShareAlike": "cc-by-nc-sa",
+        "It is free software: you can redistribute it and/or modify it under the terms of the GNU"
+        " General Public License as published by the Free Software Foundation": "gpl",
+    }
+    notice = "Licensed under Creative Commons Attribution"
+    parts = [(9, notice), (9, f"{notice}-ShareAlike")]
+    found = dicts(scan_licenses(documents(spark, labels, *parts)).orderBy("doc_id"))
+    assert [row["labels"] for row in found] == [*labels.values(), *["cc-by,cc-by-sa"] * 2]
+    assert {row["score"] for row in found} == {1}
+
+
 def test_every_row_gets_a_result(spark):
     docs = documents(spark, [], *[(None, "under the BSD license"), (1, "cc by")] * 2)
     found = values(scan_licenses(docs), "doc_id", "labels")
