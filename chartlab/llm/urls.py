@@ -4,6 +4,9 @@ Allow and block rules decide the URLs that they fit, and thereby label examples.
 Markov model is fitted to the accepted examples and another to the rejected ones. Any other URL is
 judged by the difference of its two log likelihoods per character, which a logistic curve, fitted
 on held-out examples, turns into the probability that it would be rejected.
+
+The most frequent n-grams are sent to every task. Each of the others adds a fixed weight to the log
+likelihood wherever it occurs, so they stay in a table and are applied by one join and one sum.
 """
 
 import string
@@ -17,10 +20,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartlab.checkpoints import stored
+from chartlab.checkpoints import scratch_tables, stored
+from chartlab.llm import bloom
+from chartlab.llm.expressions import digest
 from chartlab.llm.hashing import mix
 from chartlab.llm.ngrams import COUNTS, Ngrams
 from chartlab.llm.ragged import Ragged, text_batches
+from chartlab.operators.skew import lookup_stored
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _ACCEPTED, _REJECTED = 0, 1
@@ -29,6 +35,7 @@ ALPHABET = 256
 _HELD_OUT_ONE_IN = 5
 _BINS_PER_NAT = 200
 _BATCH_BYTES = 2**20
+_TERMS = "digest struct<high: bigint, low: bigint>, gram bigint, factor double"
 
 
 class Rule(NamedTuple):
@@ -41,11 +48,15 @@ class Rule(NamedTuple):
 
 
 class MarkovModels(NamedTuple):
-    """By hash: each n-gram's own share of probability, and what each context leaves over."""
+    """By hash: each frequent n-gram's own share of probability, and what its context leaves over.
+
+    If the models have further n-grams, `rest` (gram, weight) holds those and their contexts.
+    """
 
     order: int
     shares: pd.Series
     escapes: pd.Series
+    rest: DataFrame | None = None
 
 
 def filter_urls(
@@ -79,7 +90,7 @@ def filter_urls(
         training = calibration = examples
 
     models = fit_models(training, order, min_count, max_grams)
-    shipped = pages.sparkSession.sparkContext.broadcast(tuple(models))
+    shipped = pages.sparkSession.sparkContext.broadcast(tuple(models._replace(rest=None)))
 
     def with_ratio(rows: DataFrame) -> DataFrame:
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,7 +98,9 @@ def filter_urls(
                 ratios = log_ratios(batch["text"], MarkovModels(*shipped.value))
                 yield batch.append_column("log_ratio", pa.array(ratios))
 
-        return rows.mapInArrow(score, f"{rows.schema.toDDL()}, log_ratio double")
+        rows = _with_rest_ratio(rows, models)
+        scored = rows.mapInArrow(score, f"{rows.schema.toDDL()}, log_ratio double")
+        return scored.withColumn("log_ratio", F.col("log_ratio") + F.col("rest_ratio"))
 
     slope, intercept = _calibrate(with_ratio(calibration))
     probability = 1 / (1 + F.exp(-(slope * F.col("log_ratio") + intercept)))
@@ -123,8 +136,9 @@ def fit_models(examples: DataFrame, order: int, min_count: int, max_grams: int)
     """Witten-Bell models of the `text` of the `rejected` examples and of the others.
 
     All examples are counted. The order varies with the evidence: n-grams of up to `order`
-    characters stay if they occur `min_count` times and are among the `max_grams` most frequent,
-    which bounds the models' size. The mass of the others goes to the shorter contexts.
+    characters stay if they occur `min_count` times, and the mass of the others goes to the shorter
+    contexts. The `max_grams` most frequent are collected and the rest stay in a table, so that
+    setting bounds the memory needed and changes no result.
     """
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,18 +147,29 @@ def fit_models(examples: DataFrame, order: int, min_count: int, max_grams: int)
 
     model = F.when(F.col("rejected"), _REJECTED).otherwise(_ACCEPTED)
     partial = examples.select("text", model.alias("model")).mapInArrow(counts, COUNTS)
-    grams = partial.groupBy("gram", "context", "n").agg(F.sum("count").alias("count"))
+    grams = partial.groupBy("gram", "context", "suffix", "n").agg(F.sum("count").alias("count"))
     grams = stored(grams, "url-ngrams")
-    kept = grams.where(F.col("count") >= min_count).orderBy(F.desc("count"), "n", "gram")
-    contexts = grams.groupBy("context").agg((F.sum("count") + F.count("*")).alias("mass"))
-    shares = contexts.join(F.broadcast(kept.limit(max_grams)), "context")
-    table = shares.selectExpr("gram", "context", "count / mass AS share").toArrow().to_pandas()
-    table = table.set_index("gram").sort_index()
-    return MarkovModels(order, table["share"], 1 - table.groupby("context")["share"].sum())
+    stays, mass = F.col("count") >= min_count, F.sum("count") + F.count("*")
+    escape = 1 - F.sum(F.when(stays, F.col("count"))) / mass
+    contexts = grams.groupBy("context").agg(mass.alias("mass"), escape.alias("escape"))
+    kept = grams.where(stays).join(contexts.dropna(), "context")
+    kept = stored(kept.withColumn("share", F.expr("count / mass")).drop("mass"), "url-models")
+
+    # In this order an n-gram comes after its suffix, on whose chance its own is built.
+    frequent = kept.orderBy(F.desc("count"), "n", "gram").limit(max_grams)
+    frequent = stored(frequent.select("gram", "share", "context", "escape"), "frequent-ngrams")
+    roots = kept.where("n = 1").select("context", "escape")
+    nearby = frequent.select("context", "escape").union(roots).distinct()
+    shares, escapes = _as_series(frequent, "gram", "share"), _as_series(nearby, "context", "escape")
+    rest = _rest_weights(kept, frequent, nearby, order) if kept.count() > max_grams else None
+    return MarkovModels(order, shares, escapes, rest)
 
 
 def log_ratios(texts: pa.Array, models: MarkovModels) -> np.ndarray:
-    """Each text's log likelihood as rejected less that as accepted, per character and its end."""
+    """Each text's log likelihood as rejected less that as accepted, per character and its end.
+
+    What the models' `rest` adds is not included.
+    """
     characters = _characters(texts)
 
     def log_likelihoods(model: int) -> np.ndarray:
@@ -160,6 +185,56 @@ def log_ratios(texts: pa.Array, models: MarkovModels) -> np.ndarray:
     return log_likelihoods(_REJECTED) - log_likelihoods(_ACCEPTED)
 
 
+def _as_series(rows: DataFrame, key: str, value: str) -> pd.Series:
+    return rows.select(key, value).toArrow().to_pandas().set_index(key)[value].sort_index()
+
+
+def _rest_weights(kept: DataFrame, frequent: DataFrame, nearby: DataFrame, order: int) -> DataFrame:
+    """What n-grams that are not `frequent` and contexts not `nearby` add to a log likelihood."""
+    contexts = kept.select("context", "escape").distinct().join(nearby, "context", "left_anti")
+    terms = contexts.selectExpr("context AS gram", "ln(escape) AS weight")
+    gain, chance = "log1p(share / (escape * lower)) AS weight", "share + escape * lower AS chance"
+    with scratch_tables(kept.sparkSession, "url-ngram-levels") as store:
+        grams = kept.where("n = 1").withColumn("lower", F.lit(1 / ALPHABET))
+        for n in range(1, order + 1):
+            level = store(grams.selectExpr("gram", gain, chance))
+            terms = terms.union(level.drop("chance").join(frequent, "gram", "left_anti"))
+            lower = level.selectExpr("gram AS suffix", "chance AS lower")
+            grams = kept.where(F.col("n") == n + 1).join(lower, "suffix")
+        return stored(terms.groupBy("gram").agg(F.sum("weight").alias("weight")), "url-weights")
+
+
+def _with_rest_ratio(rows: DataFrame, models: MarkovModels) -> DataFrame:
+    """Add `rest_ratio`, the part of the log ratio of `text` that is due to the models' `rest`."""
+    if models.rest is None:
+        return rows.withColumn("rest_ratio", F.lit(0.0))
+    known = rows.sparkSession.sparkContext.broadcast(bloom.build(models.rest.select("gram")))
+    order = models.order
+
+    def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_batches(batches, _BATCH_BYTES):
+            characters = _characters(batch["text"])
+            for model, sign in ((_REJECTED, 1), (_ACCEPTED, -1)):
+                ngrams = Ngrams(characters, order, model)
+                for n in ngrams.orders:
+                    ends = ngrams.ends(n)
+                    ends = ends[bloom.may_hold(known.value, ngrams.hashes[n][ends])]
+                    owners = ngrams.owners[ends]
+                    yield pa.record_batch(
+                        {
+                            "digest": batch["digest"].take(owners),
+                            "gram": ngrams.hashes[n][ends],
+                            "factor": sign / ngrams.n_predicted[owners],
+                        }
+                    )
+
+    rows = rows.withColumn("digest", digest(F.col("text")))
+    wanted = rows.select("digest", "text").distinct().mapInArrow(terms, _TERMS)
+    found = wanted.join(models.rest, "gram").groupBy("digest")
+    sums = stored(found.agg(F.expr("sum(factor * weight) AS rest_ratio")), "url-rest-ratios")
+    return lookup_stored(rows, sums, ["digest"], "left").drop("digest").fillna({"rest_ratio": 0.0})
+
+
 def _characters(texts: pa.Array) -> Ragged:
     joined = Ragged.of_bytes(texts).values.tobytes().decode()
     code_points = np.frombuffer(joined.encode("utf-32-le"), "<u4").astype(np.int64)

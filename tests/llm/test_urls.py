@@ -68,6 +68,18 @@ def test_ratios_equal_the_recursion(spark):
     assert len(urls.fit_models(examples, order=4, min_count=2, max_grams=9).shares) == 9
 
 
+def test_results_do_not_depend_on_how_many_ngrams_are_replicated(spark, as_if_huge):
+    draw = random.Random(3)
+    kinds = [("com", "aabc/")] * 400 + [("net", "abcc/")] * 40 + [("org", "abcé/")] * 60
+    texts = [f"x://a.{end}/{''.join(draw.choices(letters, k=15))}" for end, letters in kinds]
+    pages = frame(spark, [*enumerate([*texts, None, ""]), *[(None, texts[-1])] * 2], PAGES)
+    rules = [Rule("allow", "com"), Rule("block", "net")]
+    expected = dicts(filter_urls(pages, rules).orderBy("page_id"))
+    for max_grams in (1, 300):
+        found = dicts(filter_urls(pages, rules, max_grams=max_grams).orderBy("page_id"))
+        assert found == [pytest.approx(row) for row in expected]
+
+
 def test_urls_without_a_rule_get_calibrated_verdicts(spark):
     draw = random.Random(2)
     words = {
