@@ -22,7 +22,7 @@ from chartlab.llm import bloom
 from chartlab.llm.hashing import mix, word_hashes
 from chartlab.llm.ngrams import COUNTS, Ngrams
 from chartlab.llm.ragged import Ragged, run_starts, text_batches
-from chartlab.operators.skew import hot_groups, lookup, lookup_stored
+from chartlab.operators.skew import hot_groups, lookup, lookup_stored, sized_shuffles, tasks_for
 
 # The lowest order is interpolated with a uniform distribution over so many conceivable words.
 OPEN_VOCABULARY = 2**30
@@ -49,27 +49,8 @@ def train(docs: DataFrame, order: int = 3) -> Model:
         raise ValueError("order must be at least 1")
     with scratch_tables(docs.sparkSession, "ngram-levels") as store:
         grams = _adjusted_counts(docs, order, store)
-        grams = lookup(grams, _discounts(grams), ["model", "n"])
-        grams = grams.withColumn("discount", F.expr("discounts[int(least(adjusted, 3)) - 1]"))
-        contexts = store(
-            grams.groupBy("context", "n").agg(
-                F.sum("count").alias("count"),
-                F.sum("adjusted").alias("total"),
-                (F.sum("discount") / F.sum("adjusted")).alias("escape"),
-            )
-        )
-        terms = contexts.selectExpr(
-            "context AS gram", "n - 1 AS n", "count", "ln(escape) AS weight"
-        )
-        level = None
-        for n in range(1, order + 1):
-            of_order = F.col("n") == n
-            level = store(_interpolated(grams.where(of_order), contexts.where(of_order), level))
-            terms = terms.unionByName(level.drop("chance"))
-        weights = terms.groupBy("gram", "n").agg(
-            F.max("count").alias("count"), F.sum("weight").alias("weight")
-        )
-        return Model(stored(weights, "ngram-weights"), order)
+        with sized_shuffles(docs.sparkSession, grams.count()):
+            return Model(stored(_weights(grams, order, store), "ngram-weights"), order)
 
 
 def perplexities(docs: DataFrame, model: Model, max_replicated: int = 2**20) -> DataFrame:
@@ -84,11 +65,11 @@ def perplexities(docs: DataFrame, model: Model, max_replicated: int = 2**20) ->
     weight. Only the rest travel to their shard. Neither step changes a result.
     """
     weights = model.weights
-    frequent = weights.where("n = 1 OR n > 1 AND count > 1").orderBy(F.desc("count"), "gram")
+    frequent = _most_frequent(weights.where("n = 1 OR n > 1 AND count > 1"), max_replicated)
     nearby = docs.sparkSession.sparkContext.broadcast(
         (
             _as_series(weights.where("n = 0")) - math.log(OPEN_VOCABULARY),
-            _as_series(frequent.limit(max_replicated)),
+            _as_series(frequent),
             bloom.build(weights.select("gram")),
         )
     )
@@ -99,8 +80,11 @@ def perplexities(docs: DataFrame, model: Model, max_replicated: int = 2**20) ->
             yield from _terms(batch, order, *nearby.value)
 
     texts = docs.select(F.col("doc_id").cast("bigint"), "text", _language_key())
+    # A task holds one shard of the weights in memory, so their number follows the model's size.
+    n_shards = tasks_for(docs.sparkSession, weights.count())
+    shards = weights.select("gram", "weight").repartition(n_shards, "gram").hint("shuffle_hash")
     rows = texts.mapInArrow(terms, _TERMS)
-    rows = rows.join(weights.select("gram", "weight").hint("shuffle_hash"), "gram", "left")
+    rows = rows.repartition(n_shards, "gram").join(shards, "gram", "left")
     log_prob = F.sum("log_prob") + F.coalesce(F.sum("weight"), F.lit(0.0))
     return rows.groupBy("doc_id").agg(
         F.min("model").alias("model"),
@@ -137,6 +121,28 @@ def _adjusted_counts(docs: DataFrame, order: int, store: Store) -> DataFrame:
         return store(grams.withColumn("adjusted", F.coalesce("adjusted", "count")))
 
 
+def _weights(grams: DataFrame, order: int, store: Store) -> DataFrame:
+    """Each n-gram's gain plus, where it is a context, its log escape mass."""
+    grams = lookup(grams, _discounts(grams), ["model", "n"])
+    grams = grams.withColumn("discount", F.expr("discounts[int(least(adjusted, 3)) - 1]"))
+    contexts = store(
+        grams.groupBy("context", "n").agg(
+            F.sum("count").alias("count"),
+            F.sum("adjusted").alias("total"),
+            (F.sum("discount") / F.sum("adjusted")).alias("escape"),
+        )
+    )
+    terms = contexts.selectExpr("context AS gram", "n - 1 AS n", "count", "ln(escape) AS weight")
+    level = None
+    for n in range(1, order + 1):
+        of_order = F.col("n") == n
+        level = store(_interpolated(grams.where(of_order), contexts.where(of_order), level))
+        terms = terms.unionByName(level.drop("chance"))
+    return terms.groupBy("gram", "n").agg(
+        F.max("count").alias("count"), F.sum("weight").alias("weight")
+    )
+
+
 def _interpolated(grams: DataFrame, contexts: DataFrame, below: DataFrame | None) -> DataFrame:
     """For one order, each n-gram's `chance`, and as `weight` what it gains by having been seen."""
     grams = grams.selectExpr(
@@ -165,6 +171,17 @@ def _discounts(grams: DataFrame) -> DataFrame:
     return grams.groupBy("model", "n").agg(discounts.alias("discounts"))
 
 
+def _most_frequent(weights: DataFrame, n_rows: int) -> DataFrame:
+    """About `n_rows` with the highest counts. A top list would gather so many from every task."""
+    tally = weights.groupBy("count").agg(F.count("*").alias("n_grams"))
+    for count, n_grams in sorted(tally.collect(), reverse=True):
+        if n_grams > n_rows:
+            tied = weights.where(F.col("count") == count)
+            return weights.where(F.col("count") > count).union(tied.sample(n_rows / n_grams, 0))
+        n_rows -= n_grams
+    return weights
+
+
 def _as_series(weights: DataFrame) -> pd.Series:
     table = weights.select("gram", "weight").toArrow()
     return pd.Series(table["weight"].to_numpy(), table["gram"].to_numpy())

@@ -13,7 +13,7 @@ from chartlab.llm.hashing import shingle_sets, word_hashes
 from chartlab.llm.minhash import Banding
 from chartlab.llm.ragged import Ragged, text_batches
 from chartlab.llm.stars import crowded_buckets
-from chartlab.operators.skew import lookup
+from chartlab.operators.skew import lookup_stored
 
 _BINS_PER_NAT = 1000
 # Below so many tokens, chance moves a perplexity more than the differences between texts do.
@@ -32,14 +32,13 @@ def classify_quality(
     docs: DataFrame,
     trusted_ids: DataFrame,
     order: int = 3,
-    max_trusted: int = 4000,
     quantile: float = 0.5,
     margin: float = 5.0,
 ) -> DataFrame:
     """Judge `docs` (doc_id, text, lang) by Kneser-Ney models of those in `trusted_ids` (doc_id).
 
-    The models are fitted on at most `max_trusted` trusted documents, drawn evenly from the
-    languages. Then all documents are scored. A document is `kept` unless its `perplexity` is above
+    Each language's model is fitted on all of its trusted documents, so time and scratch space grow
+    with them. Then all documents are scored. A document is `kept` unless its `perplexity` is above
     its `cutoff`: in logarithms, the `quantile` of its language plus `margin` times the distance
     from that language's lower quartile to its median, which junk hardly moves while it is the
     smaller half. With a margin of 0 a fixed share of every language goes; with the default only
@@ -53,15 +52,14 @@ def classify_quality(
     in both cases its documents are kept. Other columns are ignored.
     """
     docs = docs.select("doc_id", "text", "lang")
-    chosen = stored(_trusted_sample(docs, trusted_ids, max_trusted), "trusted-ids")
-    copies = _near_copies(docs, chosen)
-    training = docs.join(F.broadcast(chosen), "doc_id", "left_semi").dropDuplicates()
+    trusted = stored(trusted_ids.select("doc_id").distinct(), "trusted-ids")
+    copies = _near_copies(docs, trusted)
+    training = docs.join(trusted, "doc_id", "left_semi").dropDuplicates()
     model = kneser_ney.train(training, order)
     scores = stored(kneser_ney.perplexities(docs, model), "perplexities")
 
-    unseen = scores.join(F.broadcast(chosen), "doc_id", "left_anti")
-    unseen = unseen.join(copies, "doc_id", "left_anti")
-    # Only the languages of the chosen documents have perplexities, and thus quantiles.
+    unseen = scores.join(trusted, "doc_id", "left_anti").join(copies, "doc_id", "left_anti")
+    # Only the languages of the trusted documents have perplexities, and thus quantiles.
     judged = scores.join(F.broadcast(_quantiles(unseen, quantile)), "model", "left")
     widening = F.sqrt(F.greatest(_SHORT_TEXT / F.col("n_tokens"), F.lit(1.0)))
     cutoff = F.exp(F.col("quantile") + margin * widening * F.col("spread"))
@@ -73,25 +71,16 @@ def classify_quality(
     )
 
 
-def _trusted_sample(docs: DataFrame, trusted_ids: DataFrame, size: int) -> DataFrame:
-    """Ids drawn by hash, in which a language with few trusted documents is not crowded out."""
-    trusted = docs.join(trusted_ids.select("doc_id"), "doc_id", "left_semi")
-    trusted = trusted.select("doc_id", F.xxhash64("lang").alias("language")).distinct()
-    trusted = lookup(trusted, trusted.groupBy("language").count(), ["language"])
-    turn = F.shiftrightunsigned(F.xxhash64("doc_id"), 1).cast("double") * F.col("count")
-    return trusted.orderBy(turn, "doc_id").limit(size).select("doc_id")
-
-
-def _near_copies(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The ids that share a MinHash bucket with a lower or a `chosen` id of their language.
+def _near_copies(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """The ids that share a MinHash bucket with a lower or a `trusted` id of their language.
 
     Likeness is not confirmed on the full texts: a looser copy distorts the quantiles as well, and
     a document that is named by chance only loses its say in them.
     """
     with scratch_tables(docs.sparkSession, "quality-buckets") as store:
         members = crowded_buckets(store(_buckets(docs)), store)
-        seen = members.join(F.broadcast(chosen), "doc_id", "left_semi").select("bucket").distinct()
-        firsts = members.where("doc_id = centre").join(F.broadcast(seen), "bucket", "left_semi")
+        seen = store(members.join(trusted, "doc_id", "left_semi").select("bucket").distinct())
+        firsts = lookup_stored(members.where("doc_id = centre"), seen, ["bucket"], "left_semi")
         copies = members.where("doc_id <> centre").unionByName(firsts)
         return stored(copies.select("doc_id").distinct(), "near-copies")
 

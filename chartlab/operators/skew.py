@@ -7,8 +7,8 @@ worth splitting. `spark.chartlab.hotGroupRows` replaces that rule with a fixed n
 import logging
 import math
 from collections import defaultdict
-from collections.abc import Callable
-from contextlib import nullcontext
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
 from itertools import chain
 from typing import NamedTuple
 
@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from chartlab.checkpoints import cached, checkpoint
 from chartlab.operators.columns import range_number
-from chartlab.session import byte_setting
+from chartlab.session import byte_setting, settings
 
 _log = logging.getLogger(__name__)
 
@@ -28,6 +28,8 @@ _SMALLEST_HOT_GROUP = 50_000
 _ROWS_TO_TELL_A_SIZE = 500
 _PIECES_PER_PARTITION = 4
 _HASH_TABLE_BYTES = 16 * 2**20
+_ROWS_PER_TASK = 250_000
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
 class HotGroups(NamedTuple):
@@ -52,10 +54,24 @@ class HotGroups(NamedTuple):
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    initial = spark.conf.get(_INITIAL_PARTITIONS, None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """The session's shuffle partitions, or more if a task's share of `n_rows` would be too big."""
+    return max(shuffle_partitions(spark), math.ceil(n_rows / _ROWS_PER_TASK))
+
+
+@contextmanager
+def sized_shuffles(spark: SparkSession, n_rows: int) -> Iterator[int]:
+    """Spread the shuffles that run in the block over `tasks_for` the rows; gives that number."""
+    n_tasks = tasks_for(spark, n_rows)
+    keys = ["spark.sql.shuffle.partitions", _INITIAL_PARTITIONS]
+    with settings(spark, dict.fromkeys(keys, str(n_tasks))):
+        yield n_tasks
+
+
 def hot_groups(rows: DataFrame, keys: list[str], order: str | None = None) -> HotGroups:
     """The hot groups among `rows`, from one pass; `order` may name a whole-number column.
 

@@ -147,6 +147,16 @@ def test_a_crowd_of_near_copies_does_not_move_the_cutoff(spark):
     assert [row["kept"] for row in found] == [text not in all_junk for text, _ in texts]
 
 
+def test_every_trusted_document_is_in_the_model(spark):
+    draw = random.Random(11)
+    texts = [f"{prose(draw, 4)} only{at}" for at in range(4520)]
+    docs = frame(spark, [(at, text, "en") for at, text in enumerate(texts)], DOCS)
+    found = dicts(classify_quality(docs, docs.where("doc_id < 4500")).orderBy("doc_id"))
+    textbook = TextbookModel(texts[:4500], 3)
+    expected = [textbook.perplexity(text) for text in texts[::10]]
+    assert [row["perplexity"] for row in found[::10]] == pytest.approx(expected)
+
+
 def test_an_empty_corpus_has_no_verdicts(spark):
     empty = frame(spark, [], DOCS)
     assert classify_quality(empty, empty).isEmpty()
