@@ -3,27 +3,30 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartlab.checkpoints import checkpoint
+from chartlab.checkpoints import checkpoint, stored
 from chartlab.operators.ordered import group_total, min_before, rows_before, running
-from chartlab.operators.skew import lookup, split_hot
+from chartlab.operators.skew import lookup, sized_shuffles, split_hot
 from chartlab.records.chart_rows import charted
 
 
 def trailing_day(rows: DataFrame) -> DataFrame:
     """For each row, its title's positions on its chart over the 24 hours up to its time.
 
-    The rows of a hot title on a hot chart are first summed per second, so that no window holds
-    more than two days of seconds.
+    The number of tasks grows with the table, so that each sorts a bounded share of it. The rows of
+    a title on a chart that outweigh such a share are first summed per second, so that no window
+    holds more than two days of seconds.
     """
     stay, moment = ["chart_id", "title"], ["chart_id", "title", "seen_at"]
-    ordinary, hot = split_hot(charted(rows).select("row_seq", *moment, "position"), stay)
     one_row = "struct(1L AS n, bigint(position) AS total, position AS best) AS sums"
-    result = _add_up_day(ordinary.repartition(*stay).selectExpr("row_seq", *moment, one_row))
-    if hot is None:
-        return result
     one_second = "struct(count(*) AS n, sum(position) AS total, min(position) AS best) AS sums"
-    seconds = _add_up_day(hot.groupBy(*moment).agg(F.expr(one_second)))
-    return result.unionByName(lookup(hot.drop("position"), seconds, moment))
+    with sized_shuffles(rows.sparkSession, rows.count()) as n_tasks:
+        ordinary, hot = split_hot(charted(rows).select("row_seq", *moment, "position"), stay)
+        ordinary = ordinary.repartition(n_tasks, *stay)
+        result = _add_up_day(ordinary.selectExpr("row_seq", *moment, one_row))
+        if hot is None:
+            return result
+        seconds = _add_up_day(hot.groupBy(*moment).agg(F.expr(one_second)))
+        return result.unionByName(stored(lookup(hot.drop("position"), seconds, moment), "hot-days"))
 
 
 def careers(rows: DataFrame) -> DataFrame:
