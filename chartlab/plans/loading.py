@@ -1,12 +1,12 @@
 """Batch loads from CSV files and from the retained topic into typed tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlab import schemas
-from chartlab.checkpoints import cached, checkpoint
+from chartlab.checkpoints import cached, checkpoint, scratch_tables
 from chartlab.functions.times import read_time
-from chartlab.operators.skew import lookup
+from chartlab.operators.skew import lookup_stored, sized_shuffles
 from chartlab.records import messages
 from chartlab.records.csv_lines import chart_rows, parse_lines
 from chartlab.sinks.documents import open_index
@@ -67,36 +67,20 @@ def merge_messages(rows: DataFrame, topic: DataFrame, path: str) -> DataFrame:
     'updated' for stored rows with that key, 'inserted' if there is none, and 'kept' for the other
     stored rows. Inserted rows follow all stored ones in `row_seq`.
     """
-    content = F.struct("msg_offset", "date_time", *_OVERWRITTEN)
-    latest = checkpoint(
-        messages.as_stored(messages.good(messages.decode(topic)))
-        .groupBy(*_RECORD_KEY)
-        .agg(F.max_by(content, "msg_offset").alias("message"))
-    )
-    # Ids follow the clock, so only the table's tail can hold these records. The few messages that
-    # overwrite a row are found first, which usually lets the table be copied without a shuffle.
-    first_id, last_id = latest.agg(F.min("id"), F.max("id")).first()
-    tail = rows.where(F.col("id").between(first_id, last_id))
-    stored_keys = checkpoint(tail.select(*_RECORD_KEY).distinct())
-    updates = latest.join(stored_keys, _RECORD_KEY, "left_semi")
-    stored = lookup(rows, updates, _RECORD_KEY, "left").selectExpr(
-        "row_seq",
-        "date_time",
-        *_RECORD_KEY,
-        *(f"coalesce(message.{name}, {name}) AS {name}" for name in _OVERWRITTEN),
-        "message.msg_offset",
-        "if(message IS NULL, 'kept', 'updated') AS outcome",
-    )
-    last_seq = rows.agg(F.max("row_seq")).first()[0] or 0
-    first_offset = topic.agg(F.min("msg_offset")).first()[0] or 0
-    inserted = (
-        latest.join(stored_keys, _RECORD_KEY, "left_anti")
-        .selectExpr(*_RECORD_KEY, "message.*", "'inserted' AS outcome")
-        .withColumn("row_seq", F.col("msg_offset") - first_offset + (last_seq + 1))
-    )
-    schema = f"{schemas.CHART_ROWS}, msg_offset bigint, outcome string"
-    table = VersionedTable(rows.sparkSession, path, schema)
-    table.replace(stored.unionByName(inserted))
+    spark = rows.sparkSession
+    table = VersionedTable(spark, path, f"{schemas.CHART_ROWS}, msg_offset bigint, outcome string")
+    n_rows, last_seq = rows.selectExpr("count(*)", "coalesce(max(row_seq), 0)").first()
+    with scratch_tables(spark, "merge") as store:
+        records = store(messages.as_stored(messages.good(messages.decode(topic))).drop("msg_time"))
+        first_offset = topic.agg(F.min("msg_offset")).first()[0] or 0
+        with sized_shuffles(spark, n_rows + records.count()):
+            latest = store(_latest_messages(records, rows))
+            inserted = (
+                latest.where("is_stored IS NULL")
+                .selectExpr(*_RECORD_KEY, "message.*", "'inserted' AS outcome")
+                .withColumn("row_seq", F.col("msg_offset") - first_offset + (last_seq + 1))
+            )
+            table.replace(_overwritten(rows, latest.where("is_stored")).unionByName(inserted))
     return table.read()
 
 
@@ -116,3 +100,35 @@ def index_documents(topic: DataFrame, location: str) -> DataFrame:
     )
     open_index(topic.sparkSession, location, _SINK_DOCUMENT).append(documents)
     return documents.withColumn("beyond_int", F.concat_ws(",", *too_large))
+
+
+def _latest_messages(records: DataFrame, rows: DataFrame) -> DataFrame:
+    """Each record's last `message`; `is_stored` is true if `rows` have its key, or else null."""
+    content = F.struct("msg_offset", "date_time", *_OVERWRITTEN)
+    latest = records.groupBy(*_RECORD_KEY).agg(F.max_by(content, "msg_offset").alias("message"))
+    keys = rows.where(_within_ids_of(records)).select(*_RECORD_KEY).distinct()
+    # Both sides are partitioned by the key already, so this join moves no row again.
+    return latest.join(keys.withColumn("is_stored", F.lit(True)).hint("merge"), _RECORD_KEY, "left")
+
+
+def _overwritten(rows: DataFrame, updates: DataFrame) -> DataFrame:
+    """All `rows` with their `outcome`, and the content of their `message` if they have one.
+
+    Ids follow the clock, so a replay touches one stretch of the table. The rows outside it are
+    copied without a shuffle, however many updates there are.
+    """
+    touched = _within_ids_of(updates)
+    joined = lookup_stored(rows.where(touched), updates.drop("is_stored"), _RECORD_KEY, "left")
+    untouched = rows.where(~touched.eqNullSafe(True))
+    return joined.unionByName(untouched, allowMissingColumns=True).selectExpr(
+        "row_seq",
+        "date_time",
+        *_RECORD_KEY,
+        *(f"coalesce(message.{name}, {name}) AS {name}" for name in _OVERWRITTEN),
+        "message.msg_offset",
+        "if(message IS NULL, 'kept', 'updated') AS outcome",
+    )
+
+
+def _within_ids_of(records: DataFrame) -> Column:
+    return F.col("id").between(*records.agg(F.min("id"), F.max("id")).first())
