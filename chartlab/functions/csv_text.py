@@ -23,7 +23,7 @@ def has_fields(line: Column, count: int) -> Column:
 
 def has_odd_quotes(line: Column) -> Column:
     """Whether `line` has an odd number of double quotes."""
-    return F.regexp_count(line, F.lit('"')) % 2 == 1
+    return line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
 
 
 def opens_field(line: Column) -> Column:

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chartlab import schemas
-from chartlab.checkpoints import checkpoint
 from chartlab.plans.producer import Producer
 from chartlab.plans.pruning import holder_history
 from chartlab.plans.training import Trainer
 from chartlab.records.chart_rows import unplaced
-from chartlab.records.csv_lines import chart_rows, parse_lines
+from chartlab.records.csv_lines import chart_rows
 from chartlab.sinks.files import replace_chart_csv
 from chartlab.sinks.folders import Folder
 from chartlab.sinks.tables import VersionedTable
@@ -60,8 +59,7 @@ class Application:
             self._retrain()
         else:
             lines = read_csv_lines(spark, csv)
-            self.trainer.train_on_csv(lines)
-            self._adopt(checkpoint(chart_rows(parse_lines(lines))))
+            self.trainer.train_on_csv(lines, lambda parsed: self._adopt(chart_rows(parsed)))
         export = f"{self._home}/csv" if files.is_file() else csv
         is_exported = False
 

@@ -1,6 +1,7 @@
 """Training jobs: model tables, prediction documents and fit reports."""
 
 import datetime
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from chartlab.checkpoints import cached, checkpoint, work_folder
 from chartlab.functions.times import week_start
 from chartlab.models import lines
 from chartlab.models.features import FEATURES, index_titles
-from chartlab.records.chart_rows import dated, trainable, untrainable
+from chartlab.records.chart_rows import TRAINABLE, dated, trainable, untrainable
 from chartlab.records.csv_lines import parse_lines
 from chartlab.sinks.documents import open_index
 from chartlab.sinks.files import replace_text
@@ -46,11 +47,20 @@ class Trainer:
         self.index.append(fitted.withColumn("run_no", F.lit(run_no)), run_no)
         return run_no
 
-    def train_on_csv(self, csv_lines: DataFrame) -> int:
-        """Train on the lines of CSV chart files, and quarantine those that cannot train."""
-        with cached(parse_lines(csv_lines)) as rows:
-            self.quarantine.replace(_untrainable_lines(rows))
-            return self.train(rows, F.col("line_id"))
+    def train_on_csv(
+        self, csv_lines: DataFrame, after_training: Callable[[DataFrame], None] = lambda _: None
+    ) -> int:
+        """Train on the lines of CSV chart files, and quarantine those that cannot train.
+
+        `after_training` gets the parsed lines, so that no later step has to parse them again.
+        """
+        # Only the quarantine needs a line's text, so the others are not kept.
+        text = F.expr(f"if({TRAINABLE}, NULL, line)")
+        rows = checkpoint(parse_lines(csv_lines).withColumn("line", text))
+        self.quarantine.replace(_untrainable_lines(rows))
+        run_no = self.train(rows, F.col("line_id"))
+        after_training(rows)
+        return run_no
 
 
 class FitReporter:
