@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,13 @@ _RELEASE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabl
 _PARQUET_OPTIONS = {"compression": "zstd", "parquet.page.size.row.check.min": "1"}
 
 
+class Buckets(NamedTuple):
+    """How a table is laid out so that it can be grouped or joined by `key` without a shuffle."""
+
+    key: str
+    n_buckets: int
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`; only a local session may go without one."""
     context = spark.sparkContext
@@ -50,18 +58,31 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     """
     path = work_folder(rows.sparkSession, label)
     _write(rows, path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _read(rows, path)
+
+
+def growing_table(spark: SparkSession, label: str, buckets: Buckets) -> Store:
+    """Gives a function like `stored` that adds its rows to one new table, and reads all of that."""
+    path = work_folder(spark, label)
+
+    def add(rows: DataFrame) -> DataFrame:
+        _write(rows, path, buckets)
+        return _read(rows, path, buckets)
+
+    return add
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession, label: str) -> Iterator[Store]:
+def scratch_tables(
+    spark: SparkSession, label: str, buckets: Buckets | None = None
+) -> Iterator[Store]:
     """Gives a function like `stored` whose tables are removed at the end of the block."""
     folder, numbers = Folder(spark, work_folder(spark, label)), itertools.count()
 
     def store(rows: DataFrame) -> DataFrame:
         number = next(numbers)
-        folder.commit("table", number, lambda path: _write(rows, path))
-        return spark.read.schema(rows.schema).parquet(folder.part("table", number))
+        folder.commit("table", number, lambda path: _write(rows, path, buckets))
+        return _read(rows, folder.part("table", number), buckets)
 
     try:
         yield store
@@ -79,6 +100,35 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def _write(rows: DataFrame, path: str) -> None:
+def _write(rows: DataFrame, path: str, buckets: Buckets | None = None) -> None:
     with settings(rows.sparkSession, _RELEASE_SHUFFLE_FILES):
-        rows.write.options(**_PARQUET_OPTIONS).parquet(path)
+        if buckets is None:
+            rows.write.options(**_PARQUET_OPTIONS).parquet(path)
+        else:
+            with _declared(rows, path, buckets) as name:
+                rows.write.insertInto(name)
+
+
+def _read(like: DataFrame, path: str, buckets: Buckets | None = None) -> DataFrame:
+    if buckets is None:
+        return like.sparkSession.read.schema(like.schema).parquet(path)
+    with _declared(like, path, buckets) as name:
+        return like.sparkSession.table(name)
+
+
+@contextmanager
+def _declared(like: DataFrame, path: str, buckets: Buckets) -> Iterator[str]:
+    """A passing name for the files at `path`, since Spark knows buckets only from its catalog."""
+    spark, name = like.sparkSession, f"spark_catalog.default.chartlab_{uuid.uuid4().hex}"
+    options = ", ".join(f"{key!r} = {value!r}" for key, value in _PARQUET_OPTIONS.items())
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    spark.sql(
+        f"CREATE TABLE {name} ({like.schema.toNullable().toDDL()}) USING parquet"
+        f" CLUSTERED BY ({buckets.key}) INTO {min(buckets.n_buckets, most)} BUCKETS"
+        f" OPTIONS ({options}) LOCATION {path!r}"
+    )
+    try:
+        yield name
+    finally:
+        # The table is external, so its files stay.
+        spark.sql(f"DROP TABLE {name}")

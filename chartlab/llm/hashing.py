@@ -27,6 +27,19 @@ def range_of(hashes: np.ndarray, n_ranges: int) -> np.ndarray:
     return ((hashes >> 32) + 2**31) * n_ranges >> 32
 
 
+def ascending(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes after a stable sort, and the place from which each came.
+
+    NumPy sorts 16 bits by radix, and two such sorts leave hardly any hash out of place.
+    """
+    high = (hashes >> 32).astype(np.int32)
+    places = np.argsort(high.astype(np.uint16), stable=True)
+    places = places.take(np.argsort((high >> 16).astype(np.int16).take(places), stable=True))
+    hashes = hashes.take(places)
+    rest = np.argsort(hashes, stable=True)
+    return hashes.take(rest), places.take(rest)
+
+
 def word_hashes(texts: pa.Array) -> Ragged:
     """A hash for each word of each text; ASCII white space separates words, and null has none."""
     data, offsets = Ragged.of_bytes(texts)

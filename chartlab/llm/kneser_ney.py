@@ -1,42 +1,49 @@
 """Interpolated modified Kneser-Ney word models (Chen and Goodman, "An Empirical Study of
 Smoothing Techniques for Language Modeling"), estimated and applied by joins.
 
-A token's log probability is that of the uniform distribution, plus the log escape mass of each
-context that training saw, plus a gain for each n-gram that it saw. So the whole model collapses
-into one weight per n-gram, and a text's log probability is the sum of its n-grams' weights: one
-join with the sharded weight table and one sum, with no lookups that depend on each other.
+A model is kept as counts, which take a fraction of the space of probabilities, and a few discounts
+per language. Texts are joined with the sharded counts of all their n-grams at once, with no lookups
+that depend on each other, and interpolate them where they are.
 """
 
 import math
-from collections.abc import Iterator
+from collections import defaultdict
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartlab.checkpoints import Store, scratch_tables, stored
-from chartlab.llm import bloom
+from chartlab.checkpoints import stored
+from chartlab.llm import ngram_table
 from chartlab.llm.hashing import mix, word_hashes
-from chartlab.llm.ngrams import COUNTS, Ngrams
-from chartlab.llm.ragged import Ragged, run_starts, text_batches
-from chartlab.operators.skew import hot_groups, lookup, lookup_stored, sized_shuffles, tasks_for
+from chartlab.llm.ngrams import Ngrams
+from chartlab.llm.ragged import Ragged, run_starts
 
 # The lowest order is interpolated with a uniform distribution over so many conceivable words.
 OPEN_VOCABULARY = 2**30
 # For counts of 1, 2 and more, where there is too little text to estimate the discounts.
 FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
-_BATCH_BYTES = 2 * 2**20
-_TERMS = "doc_id bigint, gram bigint, model bigint, n_tokens bigint, log_prob double"
+# Less text than this is not worth a pass of its own.
+_PASS_BYTES = 32 * 2**20
+_SCORES = "doc_id bigint, model bigint, n_tokens bigint, log_prob double"
+
+
+class Language(NamedTuple):
+    """The `discounts` by order for counts of 0, 1, 2 and more, and the empty context's counts."""
+
+    discounts: np.ndarray
+    total: int
+    freed: float
 
 
 class Model(NamedTuple):
-    """The `weights` (gram, n, count, weight) of all languages; a language is its own 0-gram."""
+    """The n-gram `counts` of all `languages`, which go by the hashes of their names."""
 
-    weights: DataFrame
-    order: int
+    counts: ngram_table.Table
+    languages: dict[int, Language]
 
 
 def train(docs: DataFrame, order: int = 3) -> Model:
@@ -47,176 +54,97 @@ def train(docs: DataFrame, order: int = 3) -> Model:
     """
     if order < 1:
         raise ValueError("order must be at least 1")
-    with scratch_tables(docs.sparkSession, "ngram-levels") as store:
-        grams = _adjusted_counts(docs, order, store)
-        with sized_shuffles(docs.sparkSession, grams.count()):
-            return Model(stored(_weights(grams, order, store), "ngram-weights"), order)
-
-
-def perplexities(docs: DataFrame, model: Model, max_replicated: int = 2**20) -> DataFrame:
+    texts = docs.selectExpr("bigint(NULL) AS doc_id", "text", "xxhash64(lang) AS model")
+    with ngram_table.text_blocks(texts, _tokens) as blocks:
+        counts = ngram_table.count(blocks, order)
+        tallies = stored(ngram_table.tallies(blocks, counts), "count-tallies")
+    by_model = defaultdict(lambda: np.zeros((2, order, 6), np.int64))
+    for model, n, times, *sums in tallies.collect():
+        by_model[model][:, n - 1, times] = sums
+    return Model(counts, {model: _language(*tally) for model, tally in by_model.items()})
+
+
+def perplexities(
+    docs: DataFrame, model: Model, max_replicated: int = 2**20, max_passes: int = 8
+) -> DataFrame:
     """The `perplexity` of each `doc_id` over its `n_tokens`, its words and the end of its text.
 
     `model` in the result is the hash of the language; if training did not see that language the
     perplexity is null. A null text is empty. Rows that share an id, or have none, are the parts
     of one document.
 
-    Texts stay where they are read. Up to `max_replicated` words and repeated n-grams, the hot keys
-    of the join, are sent to every task, and a Bloom filter holds back the n-grams that have no
-    weight. Only the rest travel to their shard. Neither step changes a result.
+    Up to `max_replicated` frequent n-grams are sent to every task; the rest travel to their shard.
+    The documents are worked off in up to `max_passes` groups. Each reads `docs` and the model
+    again, and releases its scratch space for the next. Neither setting changes a result.
     """
-    weights = model.weights
-    frequent = _most_frequent(weights.where("n = 1 OR n > 1 AND count > 1"), max_replicated)
-    nearby = docs.sparkSession.sparkContext.broadcast(
-        (
-            _as_series(weights.where("n = 0")) - math.log(OPEN_VOCABULARY),
-            _as_series(frequent),
-            bloom.build(weights.select("gram")),
-        )
-    )
-    order = model.order
-
-    def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches, _BATCH_BYTES):
-            yield from _terms(batch, order, *nearby.value)
-
-    texts = docs.select(F.col("doc_id").cast("bigint"), "text", _language_key())
-    # A task holds one shard of the weights in memory, so their number follows the model's size.
-    n_shards = tasks_for(docs.sparkSession, weights.count())
-    shards = weights.select("gram", "weight").repartition(n_shards, "gram").hint("shuffle_hash")
-    rows = texts.mapInArrow(terms, _TERMS)
-    rows = rows.repartition(n_shards, "gram").join(shards, "gram", "left")
-    log_prob = F.sum("log_prob") + F.coalesce(F.sum("weight"), F.lit(0.0))
-    return rows.groupBy("doc_id").agg(
+    if max_passes < 1:
+        raise ValueError("max_passes must be at least 1")
+    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text", "xxhash64(lang) AS model")
+    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    n_passes = min(math.ceil(n_bytes / _PASS_BYTES), max_passes)
+    replicated = ngram_table.replicate(model.counts, max_replicated)
+    score, parts = partial(_scores, model.languages), []
+    for number in range(n_passes):
+        group = texts.where(F.pmod(F.xxhash64("doc_id"), n_passes) == number)
+        with ngram_table.text_blocks(group, _tokens) as blocks:
+            scores = ngram_table.join(blocks, model.counts, replicated, score, _SCORES)
+            parts.append(stored(scores, "log-probabilities"))
+    by_id = reduce(DataFrame.unionByName, parts).groupBy("doc_id")
+    return by_id.agg(
         F.min("model").alias("model"),
         F.sum("n_tokens").alias("n_tokens"),
-        F.exp(-log_prob / F.sum("n_tokens")).alias("perplexity"),
-    )
-
-
-def _language_key() -> Column:
-    return F.xxhash64("lang").alias("model")
-
-
-def _ngrams(batch: pa.RecordBatch, order: int) -> Ngrams:
-    words = word_hashes(batch["text"])
-    starts = np.flatnonzero(run_starts(words.values) | run_starts(words.owners()))
-    repetitions = Ragged(words.values, np.append(starts, len(words.values))).places()
-    tokens = Ragged(mix(words.values + repetitions), words.offsets)
-    return Ngrams(tokens, order, batch["model"].to_numpy())
-
-
-def _adjusted_counts(docs: DataFrame, order: int, store: Store) -> DataFrame:
-    """Below the highest order, an n-gram counts once for each word that was seen before it."""
-
-    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches, _BATCH_BYTES):
-            yield _ngrams(batch, order).counts()
-
-    partial = docs.select("text", _language_key()).mapInArrow(counts, COUNTS)
-    grams = partial.groupBy("model", "n", "gram", "context", "suffix")
-    with scratch_tables(docs.sparkSession, "ngram-counts") as store_briefly:
-        grams = store_briefly(grams.agg(F.sum("count").alias("count")))
-        extended = grams.where("n > 1").groupBy(F.col("suffix").alias("gram"))
-        grams = grams.join(extended.agg(F.count("*").alias("adjusted")), "gram", "left")
-        return store(grams.withColumn("adjusted", F.coalesce("adjusted", "count")))
-
-
-def _weights(grams: DataFrame, order: int, store: Store) -> DataFrame:
-    """Each n-gram's gain plus, where it is a context, its log escape mass."""
-    grams = lookup(grams, _discounts(grams), ["model", "n"])
-    grams = grams.withColumn("discount", F.expr("discounts[int(least(adjusted, 3)) - 1]"))
-    contexts = store(
-        grams.groupBy("context", "n").agg(
-            F.sum("count").alias("count"),
-            F.sum("adjusted").alias("total"),
-            (F.sum("discount") / F.sum("adjusted")).alias("escape"),
-        )
-    )
-    terms = contexts.selectExpr("context AS gram", "n - 1 AS n", "count", "ln(escape) AS weight")
-    level = None
-    for n in range(1, order + 1):
-        of_order = F.col("n") == n
-        level = store(_interpolated(grams.where(of_order), contexts.where(of_order), level))
-        terms = terms.unionByName(level.drop("chance"))
-    return terms.groupBy("gram", "n").agg(
-        F.max("count").alias("count"), F.sum("weight").alias("weight")
-    )
-
-
-def _interpolated(grams: DataFrame, contexts: DataFrame, below: DataFrame | None) -> DataFrame:
-    """For one order, each n-gram's `chance`, and as `weight` what it gains by having been seen."""
-    grams = grams.selectExpr(
-        "gram", "n", "count", "context", "suffix", "adjusted - discount AS own"
-    )
-    joined = lookup_stored(grams, contexts.select("context", "total", "escape"), ["context"])
-    if below is None:
-        joined = joined.withColumn("lower", F.lit(1 / OPEN_VOCABULARY))
-    else:
-        lower = below.selectExpr("gram AS suffix", "chance AS lower")
-        joined = lookup_stored(joined, lower, ["suffix"], hot=hot_groups(grams, ["suffix"]))
-    return joined.selectExpr(
-        *("gram", "n", "count"),
-        "log1p(own / total / (escape * lower)) AS weight",
-        "own / total + escape * lower AS chance",
+        F.exp(-F.sum("log_prob") / F.sum("n_tokens")).alias("perplexity"),
     )
 
 
-def _discounts(grams: DataFrame) -> DataFrame:
-    """The three `discounts` of each model and order, from how many n-grams count 1 to 4."""
-    seen = {times: F.count_if(F.col("adjusted") == times) for times in (1, 2, 3, 4)}
-    ratio = F.try_divide(seen[1], seen[1] + 2 * seen[2])
-    estimates = [k - (k + 1) * ratio * F.try_divide(seen[k + 1], seen[k]) for k in (1, 2, 3)]
-    usable = (F.least(*seen.values()) > 0) & (F.least(*estimates) > 0)
-    discounts = F.when(usable, F.array(*estimates)).otherwise(F.lit(FALLBACK_DISCOUNTS))
-    return grams.groupBy("model", "n").agg(discounts.alias("discounts"))
-
-
-def _most_frequent(weights: DataFrame, n_rows: int) -> DataFrame:
-    """About `n_rows` with the highest counts. A top list would gather so many from every task."""
-    tally = weights.groupBy("count").agg(F.count("*").alias("n_grams"))
-    for count, n_grams in sorted(tally.collect(), reverse=True):
-        if n_grams > n_rows:
-            tied = weights.where(F.col("count") == count)
-            return weights.where(F.col("count") > count).union(tied.sample(n_rows / n_grams, 0))
-        n_rows -= n_grams
-    return weights
-
-
-def _as_series(weights: DataFrame) -> pd.Series:
-    table = weights.select("gram", "weight").toArrow()
-    return pd.Series(table["weight"].to_numpy(), table["gram"].to_numpy())
-
-
-def _terms(
-    batch: pa.RecordBatch, order: int, per_token: pd.Series, frequent: pd.Series, known: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    """For each text the part of its sum that is known here, and the n-grams to look up."""
-    ngrams = _ngrams(batch, order)
-    log_prob = per_token.reindex(batch["model"].to_numpy()).to_numpy() * ngrams.n_predicted
-    for n in ngrams.orders:
-        ends = ngrams.ends(n)
-        ends = ends[bloom.may_hold(known, ngrams.hashes[n][ends])]
-        grams, owners = ngrams.hashes[n][ends], ngrams.owners[ends]
-        found = frequent.index.get_indexer(grams)
-        near = found >= 0
-        log_prob += np.bincount(owners[near], frequent.to_numpy()[found[near]], len(batch))
-        blank = pa.nulls(np.count_nonzero(~near), pa.int64())
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"].take(owners[~near]),
-                "gram": grams[~near],
-                "model": blank,
-                "n_tokens": blank,
-                "log_prob": blank.cast(pa.float64()),
-            }
-        )
-    yield pa.record_batch(
-        {
-            "doc_id": batch["doc_id"],
-            # A key that is no n-gram's and spreads these rows evenly over the join.
-            "gram": mix(mix(batch["doc_id"].fill_null(0).to_numpy())),
-            "model": batch["model"],
-            "n_tokens": ngrams.n_predicted,
-            "log_prob": pa.array(log_prob, from_pandas=True),
-        }
+def _tokens(texts: pa.Array) -> Ragged:
+    words = word_hashes(texts)
+    again = np.flatnonzero(~(run_starts(words.values) | run_starts(words.owners())))
+    starts = np.flatnonzero(run_starts(again - np.arange(len(again))))
+    words.values[again] += Ragged(again, np.append(starts, len(again))).places() + 1
+    return Ragged(mix(words.values), words.offsets)
+
+
+def _language(n_grams: np.ndarray, totals: np.ndarray) -> Language:
+    """From the number of n-grams and the sum of their counts, by order and adjusted count."""
+    discounts = np.array([[0, *_discounts(seen)] for seen in n_grams])
+    freed = n_grams[0] @ discounts[0].take(range(n_grams.shape[1]), mode="clip")
+    return Language(discounts, totals[0].sum(), freed)
+
+
+def _discounts(seen: np.ndarray) -> list[float]:
+    """The three discounts of one order, from how many n-grams count 1 to 4."""
+    if not seen[1:5].all():
+        return FALLBACK_DISCOUNTS
+    ratio = seen[1] / (seen[1] + 2 * seen[2])
+    estimates = [k - (k + 1) * ratio * (seen[k + 1] / seen[k]) for k in (1, 2, 3)]
+    return estimates if min(estimates) > 0 else FALLBACK_DISCOUNTS
+
+
+def _scores(
+    languages: dict[int, Language], doc_ids: pa.Array, ngrams: Ngrams, found: ngram_table.Found
+) -> pa.Table:
+    """The log probability of each text of a block, interpolated from the lowest order up."""
+    models = ngrams.hashes[0][ngrams.offsets[:-1]]
+    unknown = Language(np.zeros((len(ngrams.orders), 4)), 0, 0.0)
+    of_texts = (languages.get(model, unknown) for model in models.tolist())
+    discounts, totals, all_freed = map(np.array, zip(*of_texts))
+    # At each position, the total of its context and what the discounts take off that.
+    total, freed = (np.repeat(each, np.diff(ngrams.offsets)) for each in (totals, all_freed))
+    chance = np.full(len(total), 1 / OPEN_VOCABULARY)
+    for n, (own, counts) in zip(ngrams.orders, found):
+        if not len(counts):
+            break
+        numbers, adjusted = own.numbers(len(chance)), counts[:, 0].copy()
+        texts = ngrams.owners.take(own.first_ends()).astype(np.intp)
+        left = adjusted - discounts[:, n - 1].take(4 * texts + np.minimum(adjusted, 3))
+        mixed = (left.take(numbers) + freed * chance) / np.maximum(total, 1)
+        chance = np.where(total > 0, mixed, chance)
+        if n + 1 in ngrams.orders:
+            taken = np.einsum("ij,ij->i", counts[:, 2:], discounts[:, n, 1:].take(texts, axis=0))
+            contexts = np.roll(numbers, 1)
+            total, freed = np.append(counts[:, 1], 0).take(contexts), taken.take(contexts)
+    log_prob = pa.array(ngrams.sums(np.log(chance)), mask=totals == 0)
+    return pa.table(
+        {"doc_id": doc_ids, "model": models, "n_tokens": ngrams.n_predicted, "log_prob": log_prob}
     )
