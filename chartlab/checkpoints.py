@@ -61,15 +61,22 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     return _read(rows, path)
 
 
-def growing_table(spark: SparkSession, label: str, buckets: Buckets) -> Store:
-    """Gives a function like `stored` that adds its rows to one new table, and reads all of that."""
-    path = work_folder(spark, label)
-
-    def add(rows: DataFrame) -> DataFrame:
-        _write(rows, path, buckets)
-        return _read(rows, path, buckets)
-
-    return add
+class GrowingTable:
+    """A new table in the shared folder that is filled in several steps."""
+
+    def __init__(self, spark: SparkSession, label: str, buckets: Buckets):
+        self._folder, self._buckets = Folder(spark, work_folder(spark, label)), buckets
+        self._folder.commit("table", 0, lambda path: Folder(spark, path).create())
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Write `rows` now, as `stored` does, and read the whole table."""
+        path = self._folder.part("table", 0)
+        _write(rows, path, self._buckets)
+        return _read(rows, path, self._buckets)
+
+    def discard(self) -> None:
+        """Remove the table, once nothing will read it again."""
+        self._folder.discard_own("table", below=1)
 
 
 @contextmanager

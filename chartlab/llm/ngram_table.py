@@ -23,7 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartlab.checkpoints import Buckets, growing_table, scratch_tables
+from chartlab.checkpoints import Buckets, GrowingTable, scratch_tables
 from chartlab.llm import compact
 from chartlab.llm.hashing import ascending, range_of
 from chartlab.llm.ngrams import Ngrams
@@ -45,9 +45,10 @@ _TALLIES = "model bigint, n bigint, times bigint, n_grams bigint, total bigint"
 
 
 class Table(NamedTuple):
-    """The stored `shards`, a row for each of them and each order, and the size of their source."""
+    """A row for each of the `shards` and each order, their `files`, and their source's size."""
 
     shards: DataFrame
+    files: GrowingTable
     order: int
     n_shards: int
     n_blocks: int
@@ -114,14 +115,15 @@ def count(blocks: DataFrame, order: int) -> Table:
     spark = blocks.sparkSession
     n_shards = math.ceil((n_tokens or 0) / _TOKENS_PER_SHARD)
     n_shards = max(n_shards, spark.sparkContext.defaultParallelism)
-    add = growing_table(spark, "ngram-counts", Buckets("shard", n_shards))
-    table = Table(spark.createDataFrame([], _SHARDS).limit(0), order, n_shards, n_blocks)
+    files = GrowingTable(spark, "ngram-counts", Buckets("shard", n_shards))
+    table = Table(spark.createDataFrame([], _SHARDS).limit(0), files, order, n_shards, n_blocks)
     for n in range(order, 0, -1):
         # The middle orders have about as many n-grams as the highest, whose table is already there.
         n_passes = 2 if 1 < n < order else 1
         for first in range(n_passes):
             parcels = _parcels(blocks, table, n, range(first, n_shards, n_passes))
-            table = table._replace(shards=add(parcels.groupBy("shard").applyInArrow(_sum, _SHARDS)))
+            summed = parcels.groupBy("shard").applyInArrow(_sum, _SHARDS)
+            table = table._replace(shards=files.add(summed))
     return table
 
 

@@ -57,6 +57,7 @@ def classify_quality(
     training = docs.join(trusted, "doc_id", "left_semi").dropDuplicates()
     model = kneser_ney.train(training, order)
     scores = stored(kneser_ney.perplexities(docs, model), "perplexities")
+    model.counts.files.discard()
 
     unseen = scores.join(trusted, "doc_id", "left_anti").join(copies, "doc_id", "left_anti")
     # Only the languages of the trusted documents have perplexities, and thus quantiles.
