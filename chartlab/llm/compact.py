@@ -1,5 +1,7 @@
 """Lists of 64-bit integers as Arrow columns that take fewer bytes, without any loss."""
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -8,16 +10,53 @@ from chartlab.llm.ragged import Ragged
 
 NUMBERS = "struct<small: binary, large: binary>"
 HASHES = f"struct<low: binary, steps: {NUMBERS}>"
+_BYTE_MARK = np.iinfo(np.uint8).max
 
 Packed = pa.Array | pa.ChunkedArray
 
 
+class Rows(NamedTuple):
+    """Rows of NUMBERS that are rearranged as bytes; `large` has those that do not fit, in order."""
+
+    small: np.ndarray
+    large: np.ndarray
+
+    @classmethod
+    def of(cls, packed: Packed, width: int) -> "Rows":
+        """All lists of a column, cut into rows of `width` numbers."""
+        small = _field(packed, "small", np.uint8).values
+        return cls(small.reshape(-1, width), _field(packed, "large", np.int64).values)
+
+    def followed_by(self, other: "Rows") -> "Rows":
+        """These rows and then the `other` ones."""
+        return Rows(*map(np.concatenate, zip(self, other)))
+
+    def take(self, chosen: np.ndarray) -> "Rows":
+        """The rows with the `chosen` numbers, and zeros for -1."""
+        width = self.small.shape[1]
+        small = np.concatenate([self.small, np.zeros((1, width), np.uint8)]).take(chosen, axis=0)
+        rows, columns = np.divmod(np.flatnonzero(small == _BYTE_MARK), width)
+        marked = np.flatnonzero(self.small == _BYTE_MARK)
+        return Rows(small, self.large[np.searchsorted(marked, chosen[rows] * width + columns)])
+
+    def pack(self, offsets: np.ndarray) -> pa.StructArray:
+        """As a column of NUMBERS, whose lists begin with the rows at `offsets`."""
+        small = Ragged(self.small.ravel(), offsets * self.small.shape[1])
+        return _numbers(small, Ragged(self.large, small.where(small.values == _BYTE_MARK).offsets))
+
+    def unpack(self) -> np.ndarray:
+        """The numbers, which must not be negative, in the narrowest signed type that holds them."""
+        values = self.small.astype(np.min_scalar_type(~self.large.max(initial=_BYTE_MARK)))
+        values[self.small == _BYTE_MARK] = self.large
+        return values
+
+
 def pack_numbers(lists: Ragged, kind: type = np.uint8) -> pa.StructArray:
     """As NUMBERS of an unsigned `kind`, whose largest value stands for those that do not fit."""
     mark = np.iinfo(kind).max
-    small = np.minimum(lists.values.view(np.uint64), mark).astype(kind)
-    fields = [_binary(Ragged(small, lists.offsets)), _binary(lists.where(small == mark))]
-    return pa.StructArray.from_arrays(fields, ["small", "large"])
+    small = np.empty(len(lists.values), kind)
+    np.minimum(lists.values.view(np.uint64), mark, out=small, casting="unsafe")
+    return _numbers(Ragged(small, lists.offsets), lists.where(small == mark))
 
 
 def unpack_numbers(packed: Packed, kind: type = np.uint8) -> Ragged:
@@ -50,6 +89,10 @@ def unpack_hashes(packed: Packed) -> Ragged:
     return Ragged(hashes, steps.offsets)
 
 
+def _numbers(small: Ragged, large: Ragged) -> pa.StructArray:
+    return pa.StructArray.from_arrays([_binary(small), _binary(large)], ["small", "large"])
+
+
 def _binary(lists: Ragged) -> pa.BinaryArray:
     return Ragged(lists.values.view(np.uint8), lists.offsets * lists.values.itemsize).to_binary()
 

@@ -5,6 +5,8 @@ import pyarrow as pa
 
 from chartlab.llm.ragged import Ragged, ranges, run_starts
 
+# So much text, or so many values, stay in a core's cache from one NumPy step to the next.
+CACHED_TEXT_BYTES, CACHED_VALUES = 2**18, 2**13
 # The increment and the two multipliers of the SplitMix64 generator.
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _FIRST, _SECOND = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -27,19 +29,35 @@ def range_of(hashes: np.ndarray, n_ranges: int) -> np.ndarray:
     return ((hashes >> 32) + 2**31) * n_ranges >> 32
 
 
-def ascending(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes after a stable sort, and the place from which each came.
+def ascending(hashes: np.ndarray, among: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes, or those marked in `among`, after a stable sort, and the place each came from.
 
-    NumPy sorts 16 bits by radix, and two such sorts leave hardly any hash out of place.
+    NumPy sorts values several times faster than places, so each place rides in its hash's lowest
+    bits. The other bits hardly ever leave a hash out of order.
     """
-    high = (hashes >> 32).astype(np.int32)
-    places = np.argsort(high.astype(np.uint16), stable=True)
-    places = places.take(np.argsort((high >> 16).astype(np.int16).take(places), stable=True))
+    place_bits = 2 ** len(hashes).bit_length() - 1
+    places = hashes & ~place_bits
+    places |= np.arange(len(hashes))
+    if among is not None:
+        places = places[among]
+    places.sort()
+    places &= place_bits
     hashes = hashes.take(places)
+    if (hashes[:-1] <= hashes[1:]).all():
+        return hashes, places
     rest = np.argsort(hashes, stable=True)
     return hashes.take(rest), places.take(rest)
 
 
+def places_of(wanted: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The place of each of `wanted` among the distinct, ascending `hashes`, or -1."""
+    if not len(hashes):
+        return np.full(len(wanted), -1)
+    search = np.searchsorted if 8 * len(wanted) < len(hashes) else _search_by_leading_bits
+    at = search(hashes, np.clip(wanted, hashes[0], hashes[-1]))
+    return np.where(hashes.take(at) == wanted, at, -1)
+
+
 def word_hashes(texts: pa.Array) -> Ragged:
     """A hash for each word of each text; ASCII white space separates words, and null has none."""
     data, offsets = Ragged.of_bytes(texts)
@@ -77,6 +95,24 @@ def shingle_sets(words: Ragged, width: int) -> Ragged:
     return found.where(run_starts(found.values) | run_starts(found.owners()))
 
 
+def _search_by_leading_bits(hashes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Like `np.searchsorted`, for many values within the range of the `hashes`.
+
+    Hashes are spread evenly, so their leading bits point to within a few steps of their place.
+    Only those that lie further on need a binary search.
+    """
+    least, most = int(hashes[0]), int(hashes[-1])
+    shift = max((most - least).bit_length() - len(hashes).bit_length(), 0)
+    n_before = np.bincount((hashes >> shift) - (least >> shift) + 1)
+    at = np.cumsum(n_before, out=n_before).take((wanted >> shift) - (least >> shift))
+    behind = np.flatnonzero(hashes.take(at) < wanted)
+    for _ in range(3):
+        at[behind] = further = at.take(behind) + 1
+        behind = behind.compress(hashes.take(further) < wanted.take(behind))
+    at[behind] = np.searchsorted(hashes, wanted.take(behind))
+    return at
+
+
 def _span_hashes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Hash spans of bytes, eight bytes at a time."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])

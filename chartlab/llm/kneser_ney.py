@@ -9,6 +9,7 @@ that depend on each other, and interpolate them where they are.
 import math
 from collections import defaultdict
 from functools import partial, reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -18,9 +19,9 @@ from pyspark.sql import functions as F
 
 from chartlab.checkpoints import stored
 from chartlab.llm import ngram_table
-from chartlab.llm.hashing import mix, word_hashes
-from chartlab.llm.ngrams import Ngrams
+from chartlab.llm.hashing import CACHED_VALUES, mix, word_hashes
 from chartlab.llm.ragged import Ragged, run_starts
+from chartlab.llm.token_blocks import Block
 
 # The lowest order is interpolated with a uniform distribution over so many conceivable words.
 OPEN_VOCABULARY = 2**30
@@ -86,7 +87,7 @@ def perplexities(
     score, parts = partial(_scores, model.languages), []
     for number in range(n_passes):
         group = texts.where(F.pmod(F.xxhash64("doc_id"), n_passes) == number)
-        with ngram_table.text_blocks(group, _tokens) as blocks:
+        with ngram_table.text_blocks(group, _tokens, n_bytes / n_passes) as blocks:
             scores = ngram_table.join(blocks, model.counts, replicated, score, _SCORES)
             parts.append(stored(scores, "log-probabilities"))
     by_id = reduce(DataFrame.unionByName, parts).groupBy("doc_id")
@@ -122,29 +123,38 @@ def _discounts(seen: np.ndarray) -> list[float]:
 
 
 def _scores(
-    languages: dict[int, Language], doc_ids: pa.Array, ngrams: Ngrams, found: ngram_table.Found
+    languages: dict[int, Language], block: Block, found: list[ngram_table.Found]
 ) -> pa.Table:
-    """The log probability of each text of a block, interpolated from the lowest order up."""
-    models = ngrams.hashes[0][ngrams.offsets[:-1]]
-    unknown = Language(np.zeros((len(ngrams.orders), 4)), 0, 0.0)
-    of_texts = (languages.get(model, unknown) for model in models.tolist())
-    discounts, totals, all_freed = map(np.array, zip(*of_texts))
-    # At each position, the total of its context and what the discounts take off that.
-    total, freed = (np.repeat(each, np.diff(ngrams.offsets)) for each in (totals, all_freed))
-    chance = np.full(len(total), 1 / OPEN_VOCABULARY)
-    for n, (own, counts) in zip(ngrams.orders, found):
-        if not len(counts):
-            break
-        numbers, adjusted = own.numbers(len(chance)), counts[:, 0].copy()
-        texts = ngrams.owners.take(own.first_ends()).astype(np.intp)
-        left = adjusted - discounts[:, n - 1].take(4 * texts + np.minimum(adjusted, 3))
-        mixed = (left.take(numbers) + freed * chance) / np.maximum(total, 1)
-        chance = np.where(total > 0, mixed, chance)
-        if n + 1 in ngrams.orders:
-            taken = np.einsum("ij,ij->i", counts[:, 2:], discounts[:, n, 1:].take(texts, axis=0))
-            contexts = np.roll(numbers, 1)
-            total, freed = np.append(counts[:, 1], 0).take(contexts), taken.take(contexts)
-    log_prob = pa.array(ngrams.sums(np.log(chance)), mask=totals == 0)
+    """The log probability of each text of a block, or null if its language is unknown."""
+    offsets, starts = block.texts.offsets, np.flatnonzero(run_starts(block.models))
+    logs, known = np.zeros(offsets[-1]), np.zeros(len(block.models), bool)
+    for start, stop in pairwise([*starts, len(known)]):
+        if language := languages.get(int(block.models[start])):
+            known[start:stop] = True
+            firsts = range(offsets[start] + 1, offsets[stop], CACHED_VALUES)
+            for first, end in pairwise([*firsts, offsets[stop]]):
+                counts = [of_order.between(first - 1, end) for of_order in found]
+                logs[first:end] = np.log(_chances(language, counts))
+    logs[block.openings(1)] = 0
     return pa.table(
-        {"doc_id": doc_ids, "model": models, "n_tokens": ngrams.n_predicted, "log_prob": log_prob}
+        {
+            "doc_id": block.doc_ids,
+            "model": block.models,
+            "n_tokens": block.texts.sizes - 1,
+            "log_prob": pa.array(Ragged(logs, offsets).sums(), mask=~known),
+        }
     )
+
+
+def _chances(language: Language, counts: list[np.ndarray]) -> np.ndarray:
+    """Interpolate the `counts` by order of consecutive positions; the first is only a context."""
+    # At each position, the total of its context and what the discounts take off that.
+    total, freed, chance = language.total, language.freed, 1 / OPEN_VOCABULARY
+    for discounts, own, contexts in zip(language.discounts, counts, [None, *counts]):
+        if contexts is not None:
+            total = contexts[:-1, 1].astype(float)
+            freed = sum(discounts[k] * contexts[:-1, k + 1] for k in (1, 2, 3))
+        adjusted = own[1:, 0].astype(np.intp)
+        left = adjusted - discounts.take(np.minimum(adjusted, 3))
+        chance = np.where(total > 0, (left + freed * chance) / np.maximum(total, 1), chance)
+    return chance

@@ -20,22 +20,20 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlab.checkpoints import Buckets, GrowingTable, scratch_tables
 from chartlab.llm import compact
-from chartlab.llm.hashing import ascending, range_of
-from chartlab.llm.ngrams import Ngrams
+from chartlab.llm.hashing import ascending, places_of, range_of
 from chartlab.llm.ragged import Ragged, run_starts, text_batches
+from chartlab.llm.token_blocks import BLOCKS, Block, encode
 from chartlab.operators.skew import shuffle_partitions
 
 _BLOCK_BYTES = 4 * 2**20
 _TOKENS_PER_SHARD = 2**19
-_BLOCKS = (
-    "doc_ids array<bigint>, models array<bigint>, sizes array<bigint>, vocabulary binary,"
-    f" tokens {compact.NUMBERS}"
-)
+# Setting a task up costs about as much as answering for one shard, so a task gets several.
+_BLOCKS_PER_TASK, _SHARDS_PER_TASK = 4, 4
 _QUESTIONS = f"shard bigint, n bigint, block bigint, grams {compact.HASHES}"
 _PARCELS = f"{_QUESTIONS}, counts {compact.NUMBERS}"
 _REPLIES = f"shard bigint, n bigint, block bigint, counts {compact.NUMBERS}"
@@ -54,53 +52,38 @@ class Table(NamedTuple):
     n_blocks: int
 
 
-class Distinct(NamedTuple):
-    """A block's distinct `grams` of one order, ascending, and the positions where each `ends`."""
+class Found(NamedTuple):
+    """Rows of `counts` of one order, and the `numbers` of those that go with each position."""
 
-    grams: np.ndarray
-    ends: Ragged
+    counts: np.ndarray
+    numbers: np.ndarray
 
-    def first_ends(self) -> np.ndarray:
-        """One position for each n-gram."""
-        return self.ends.values.take(self.ends.offsets[:-1])
-
-    def numbers(self, n_positions: int) -> np.ndarray:
-        """For each position, the number of the n-gram that ends there, or -1."""
-        steps = np.zeros(len(self.ends.values), np.int32)
-        steps[self.ends.offsets[1:-1]] = 1
-        numbers = np.full(n_positions, -1, np.int32)
-        numbers[self.ends.values] = np.cumsum(steps, out=steps)
-        return numbers.astype(np.intp)
-
-
-# For each order, a block's n-grams and a row of counts for each of them.
-Found = Iterator[tuple[Distinct, np.ndarray]]
+    def between(self, first: int, end: int) -> np.ndarray:
+        """The row of each position in a range."""
+        return self.counts.take(self.numbers[first:end], axis=0)
 
 
 @contextmanager
-def text_blocks(texts: DataFrame, tokenize: Callable[[pa.Array], Ragged]) -> Iterator[DataFrame]:
-    """Store `texts` (doc_id, text, model) for a while, as numbers in each block's vocabulary."""
+def text_blocks(
+    texts: DataFrame, tokenize: Callable[[pa.Array], Ragged], n_bytes: float | None = None
+) -> Iterator[DataFrame]:
+    """Store `texts` (doc_id, text, model) for a while, as numbers in each block's vocabulary.
+
+    If they are known to have about `n_bytes`, that sets the number of tasks which work on them.
+    """
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, _BLOCK_BYTES):
-            tokens = tokenize(batch["text"])
-            numbered = pa.array(tokens.values).dictionary_encode()
-            numbers = numbered.indices.to_numpy().astype(np.int64) + 1
-            # A token's first occurrence is the next in the vocabulary and needs no number.
-            numbers *= ~run_starts(np.maximum.accumulate(numbers))
-            yield pa.record_batch(
-                {
-                    "doc_ids": pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]),
-                    "models": pa.ListArray.from_arrays([0, len(batch)], batch["model"]),
-                    "sizes": [tokens.sizes],
-                    "vocabulary": [numbered.dictionary.to_numpy().tobytes()],
-                    "tokens": compact.pack_numbers(_one_list(numbers), np.uint16),
-                }
-            )
-
-    blocks = texts.mapInArrow(encode, _BLOCKS).withColumn("block", F.monotonically_increasing_id())
-    buckets = Buckets("block", shuffle_partitions(texts.sparkSession))
-    with scratch_tables(texts.sparkSession, "token-blocks", buckets) as store:
+            yield encode(batch, tokenize)
+
+    spark = texts.sparkSession
+    if n_bytes is None:
+        n_tasks = shuffle_partitions(spark)
+    else:
+        n_tasks = _in_waves(spark, n_bytes / (_BLOCKS_PER_TASK * _BLOCK_BYTES))
+        texts = texts.coalesce(n_tasks)
+    blocks = texts.mapInArrow(cut, BLOCKS).withColumn("block", F.monotonically_increasing_id())
+    with scratch_tables(spark, "token-blocks", Buckets("block", n_tasks)) as store:
         yield store(blocks)
 
 
@@ -115,15 +98,16 @@ def count(blocks: DataFrame, order: int) -> Table:
     spark = blocks.sparkSession
     n_shards = math.ceil((n_tokens or 0) / _TOKENS_PER_SHARD)
     n_shards = max(n_shards, spark.sparkContext.defaultParallelism)
-    files = GrowingTable(spark, "ngram-counts", Buckets("shard", n_shards))
+    n_tasks = _in_waves(spark, n_shards / _SHARDS_PER_TASK)
+    files = GrowingTable(spark, "ngram-counts", Buckets("shard", n_tasks))
     table = Table(spark.createDataFrame([], _SHARDS).limit(0), files, order, n_shards, n_blocks)
     for n in range(order, 0, -1):
         # The middle orders have about as many n-grams as the highest, whose table is already there.
         n_passes = 2 if 1 < n < order else 1
         for first in range(n_passes):
             parcels = _parcels(blocks, table, n, range(first, n_shards, n_passes))
-            summed = parcels.groupBy("shard").applyInArrow(_sum, _SHARDS)
-            table = table._replace(shards=files.add(summed))
+            by_shard = parcels.repartition(n_tasks, "shard").groupBy("shard")
+            table = table._replace(shards=files.add(by_shard.applyInArrow(_sum, _SHARDS)))
     return table
 
 
@@ -134,12 +118,12 @@ def tallies(blocks: DataFrame, table: Table) -> DataFrame:
     """
     order = table.order
 
-    def tally(block: pa.Table, claims: pa.Table) -> pa.Table:
-        ngrams, parts = _ngrams(block, order), []
-        models, of_text = np.unique(Ragged.of_lists(block["models"]).values, return_inverse=True)
-        model_at = np.repeat(of_text.astype(np.int32), np.diff(ngrams.offsets))
-        for n in ngrams.orders:
-            ends, adjusted = _claimed(ngrams, n, claims)
+    def tally(row: pa.Table, claims: pa.Table) -> pa.Table:
+        block, parts = Block(row), []
+        models, of_text = np.unique(block.models, return_inverse=True)
+        model_at = np.repeat(of_text.astype(np.int32), block.texts.sizes)
+        for n in range(1, order + 1):
+            ends, adjusted = _claimed(block, n, claims)
             cells = 6 * model_at.take(ends) + np.minimum(adjusted, 5)
             n_grams, totals = np.bincount(cells), np.bincount(cells, adjusted).astype(np.int64)
             at = np.flatnonzero(n_grams)
@@ -159,10 +143,11 @@ def replicate(table: Table, n_grams: int) -> Broadcast:
     def most_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _single_rows(batches):
             grams, counts = _entries(row, row["n"][0].as_py(), order)
-            frequency = counts[:, :2].max(axis=1)
+            frequency = counts.unpack()[:, :2].astype(np.int64, order="F").max(axis=1)
             often = np.flatnonzero(frequency > n_blocks)
             chosen = np.sort(often[np.argsort(-frequency[often])[:quota]])
-            yield pa.record_batch(_row_of_entries(row, grams[chosen], counts[chosen]))
+            packed = counts.take(chosen).pack(np.array([0, len(chosen)]))
+            yield pa.record_batch(_row_of_entries(row, grams[chosen], packed))
 
     rows = table.shards.drop("claims").mapInArrow(most_frequent, _ENTRIES)
     rows = rows.toArrow().sort_by("shard")
@@ -174,20 +159,20 @@ def join(
     blocks: DataFrame,
     table: Table,
     replicated: Broadcast,
-    use: Callable[[pa.Array, Ngrams, Found], pa.Table],
+    use: Callable[[Block, list[Found]], pa.Table],
     schema: str,
 ) -> DataFrame:
-    """What `use` makes of each block's ids, its n-grams and their counts, which are 0 if unseen."""
+    """What `use` makes of each block and its counts by order, which are 0 for unseen n-grams."""
     order, n_shards = table.order, table.n_shards
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _single_rows(batches):
-            ngrams = _ngrams(block, order)
-            for n in ngrams.orders:
-                grams = np.sort(ngrams.hashes[n].take(ngrams.ends(n)))
-                grams = grams.compress(run_starts(grams))
-                grams = np.delete(grams, _find(replicated.value[n][0], grams)[1])
-                yield pa.record_batch(_addressed(block, n, _by_shard(grams, n_shards), n_shards))
+        for row in _single_rows(batches):
+            block = Block(row)
+            for n in range(1, order + 1):
+                grams = block.grams(n)
+                at = places_of(replicated.value[n][0], grams)
+                grams = np.delete(grams, at[at >= 0])
+                yield pa.record_batch(_addressed(row, n, _by_shard(grams, n_shards), n_shards))
 
     def reply(shard: pa.Table, questions: pa.Table) -> pa.Table:
         replies = []
@@ -195,23 +180,23 @@ def join(
             grams, counts = _entries(_of_order(shard, n), n, order)
             asked = _of_order(questions, n)
             wanted = compact.unpack_hashes(asked["grams"])
-            seen, at = _find(wanted.values, grams)
-            found = np.zeros((len(wanted.values), counts.shape[1]), np.int64)
-            found[seen] = counts.take(at, axis=0)
-            packed = _pack_rows(found, wanted.offsets)
+            packed = counts.take(places_of(wanted.values, grams)).pack(wanted.offsets)
             replies.append(asked.drop_columns("grams").append_column("counts", packed))
         return pa.concat_tables(replies)
 
-    def lined_up(ngrams: Ngrams, replies: pa.Table) -> Found:
-        for n in ngrams.orders:
-            own, (near_grams, near_counts) = _distinct(ngrams, n), replicated.value[n]
-            seen, at = _find(near_grams, own.grams)
-            far = _counts(_of_order(replies, n).sort_by("shard"), n, order)
-            yield own, np.insert(far, at - np.arange(len(at)), near_counts[seen], axis=0)
+    def lined_up(block: Block, n: int, replies: pa.Table) -> Found:
+        (grams, numbers), (near_grams, near) = block.numbered(n), replicated.value[n]
+        far = _counts(_of_order(replies, n).sort_by("shard"), n, order)
+        at = places_of(near_grams, grams)
+        seen, n_far = np.flatnonzero(at >= 0), len(far.small)
+        rows = np.insert(np.arange(n_far + 1), at[seen] - np.arange(len(seen)), n_far + seen)
+        # A last row of zeros serves the positions at which no n-gram ends.
+        rows[-1] = -1
+        return Found(far.followed_by(near).take(rows).unpack(), numbers)
 
-    def finish(block: pa.Table, replies: pa.Table) -> pa.Table:
-        ngrams = _ngrams(block, order)
-        return use(block["doc_ids"][0].values, ngrams, lined_up(ngrams, replies))
+    def finish(row: pa.Table, replies: pa.Table) -> pa.Table:
+        block = Block(row)
+        return use(block, [lined_up(block, n, replies) for n in range(1, order + 1)])
 
     questions = blocks.mapInArrow(ask, _QUESTIONS).groupBy("shard")
     shards = table.shards.drop("claims").groupBy("shard")
@@ -219,27 +204,37 @@ def join(
     return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(finish, schema)
 
 
+def _in_waves(spark: SparkSession, n_tasks: float) -> int:
+    """Round `n_tasks` up to as many for each core, within the most buckets a table can have."""
+    n_cores = spark.sparkContext.defaultParallelism
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    return min(n_cores * math.ceil(n_tasks / n_cores), most)
+
+
 def _parcels(blocks: DataFrame, table: Table, n: int, shards: range) -> DataFrame:
     """What each block adds to the counts of order `n` in some `shards`."""
     order, n_shards = table.order, table.n_shards
 
-    def send(block: pa.Table, claims: pa.Table) -> pa.Table:
-        ngrams = _ngrams(block, min(n + 1, order))
-        own = _distinct(ngrams, n)
-        numbers, size = own.numbers(len(ngrams.places)), len(own.grams)
+    def send(row: pa.Table, claims: pa.Table) -> pa.Table:
+        block = Block(row)
+        grams, numbers = block.numbered(n)
+        size = len(grams)
         if n == order:
-            counts = np.bincount(numbers.take(ngrams.predicted(n)), minlength=size)[:, None]
+            # Begin marks are not predicted.
+            numbers[block.openings(1)] = -1
+            counts = np.bincount(numbers[numbers >= 0], minlength=size)[:, None]
         else:
-            ends, adjusted = _claimed(ngrams, n + 1, claims)
-            contexts = numbers.take(ends - 1)
+            ends, adjusted = _claimed(block, n + 1, claims)
+            contexts = numbers.take(ends - 1).astype(np.intp)
             cells = 5 * contexts + 1 + np.minimum(adjusted, 3)
             counts = np.bincount(cells, minlength=5 * size).reshape(size, 5)
             counts[:, 1] = np.bincount(contexts, adjusted, size)
-            # Nothing comes before the start of a text, so there every occurrence counts.
-            opening = np.flatnonzero((ngrams.places == n - 1) & (n > 1))
-            counts[:, 0] = np.bincount(numbers.take(np.append(ends, opening)), minlength=size)
-        grams = _by_shard(own.grams, n_shards)
-        parcels = _addressed(block, n, grams, n_shards)
+            if n > 1:
+                # Nothing comes before the start of a text, so there every occurrence counts.
+                ends = np.append(ends, block.openings(n))
+            counts[:, 0] = np.bincount(numbers.take(ends), minlength=size)
+        grams = _by_shard(grams, n_shards)
+        parcels = _addressed(row, n, grams, n_shards)
         parcels["counts"] = _pack_rows(counts, grams.offsets)
         return pa.table(parcels).filter(np.isin(parcels["shard"], shards))
 
@@ -251,13 +246,17 @@ def _sum(parcels: pa.Table) -> pa.Table:
     sent = compact.unpack_hashes(parcels["grams"])
     parts = compact.unpack_numbers(parcels["counts"]).values.reshape(len(sent.values), -1)
     grams, places = ascending(sent.values)
-    starts = np.flatnonzero(run_starts(grams))
-    counts = np.add.reduceat(parts.take(places, axis=0), starts)
+    starts = run_starts(grams)
+    firsts, again = places.compress(starts), np.flatnonzero(~starts)
+    counts, repeated = parts.take(firsts, axis=0), again - np.arange(1, len(again) + 1)
+    for column, more in zip(counts.T, parts.take(places.take(again), axis=0).T):
+        np.add.at(column, repeated, more)
     claimed = np.zeros(len(parts), np.int64)
-    claimed[places[starts]] = counts[:, 0]
+    claimed[firsts] = counts[:, 0]
     fields = [parcels["block"].combine_chunks(), _pack_rows(claimed[:, None], sent.offsets)]
     claims = pa.StructArray.from_arrays(fields, ["block", "counts"])
-    row = _row_of_entries(parcels, grams[starts], counts)
+    packed = compact.pack_numbers(_one_list(counts.ravel()))
+    row = _row_of_entries(parcels, grams.compress(starts), packed)
     return pa.table(row | {"claims": pa.ListArray.from_arrays([0, len(claims)], claims)})
 
 
@@ -266,26 +265,11 @@ def _with_claims(blocks: DataFrame, shards: DataFrame, use: Callable, schema: st
     return blocks.groupBy("block").cogroup(claims.groupBy("block")).applyInArrow(use, schema)
 
 
-def _claimed(ngrams: Ngrams, n: int, claims: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def _claimed(block: Block, n: int, claims: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Where the n-grams that a block has claimed end, and their adjusted counts."""
     adjusted = compact.unpack_numbers(_of_order(claims, n).sort_by("shard")["counts"]).values
     claimed = np.flatnonzero(adjusted > 0)
-    return _distinct(ngrams, n).first_ends().take(claimed), adjusted.take(claimed)
-
-
-def _ngrams(block: pa.Table, order: int) -> Ngrams:
-    vocabulary = np.frombuffer(block["vocabulary"][0].as_py(), np.int64)
-    numbers = compact.unpack_numbers(block["tokens"], np.uint16).values - 1
-    numbers[np.flatnonzero(numbers < 0)] = np.arange(len(vocabulary))
-    sizes, models = (Ragged.of_lists(block[name]).values for name in ("sizes", "models"))
-    return Ngrams(Ragged.of_sizes(vocabulary.take(numbers), sizes), order, models)
-
-
-def _distinct(ngrams: Ngrams, n: int) -> Distinct:
-    ends = ngrams.ends(n)
-    grams, places = ascending(ngrams.hashes[n].take(ends))
-    starts = np.flatnonzero(run_starts(grams))
-    return Distinct(grams.take(starts), Ragged(ends.take(places), np.append(starts, len(ends))))
+    return block.first_ends(n).take(claimed), adjusted.take(claimed)
 
 
 def _by_shard(grams: np.ndarray, n_shards: int) -> Ragged:
@@ -303,28 +287,21 @@ def _addressed(block: pa.Table, n: int, grams: Ragged, n_shards: int) -> dict:
     }
 
 
-def _find(wanted: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which of `wanted` are among the ascending `grams`, and where."""
-    at = np.searchsorted(grams, wanted)
-    seen = np.flatnonzero((np.append(grams, 0).take(at) == wanted) & (at < len(grams)))
-    return seen, at[seen]
-
-
-def _row_of_entries(like: pa.Table, grams: np.ndarray, counts: np.ndarray) -> dict:
+def _row_of_entries(like: pa.Table, grams: np.ndarray, counts: pa.StructArray) -> dict:
     return {
         "shard": like["shard"][:1],
         "n": like["n"][:1],
         "grams": compact.pack_hashes(_one_list(grams)),
-        "counts": compact.pack_numbers(_one_list(counts.ravel())),
+        "counts": counts,
     }
 
 
-def _entries(rows: pa.Table, n: int, order: int) -> tuple[np.ndarray, np.ndarray]:
+def _entries(rows: pa.Table, n: int, order: int) -> tuple[np.ndarray, compact.Rows]:
     return compact.unpack_hashes(rows["grams"]).values, _counts(rows, n, order)
 
 
-def _counts(rows: pa.Table, n: int, order: int) -> np.ndarray:
-    return compact.unpack_numbers(rows["counts"]).values.reshape(-1, 1 if n == order else 5)
+def _counts(rows: pa.Table, n: int, order: int) -> compact.Rows:
+    return compact.Rows.of(rows["counts"], 1 if n == order else 5)
 
 
 def _pack_rows(counts: np.ndarray, offsets: np.ndarray) -> pa.StructArray:

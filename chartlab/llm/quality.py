@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from chartlab.checkpoints import scratch_tables, stored
 from chartlab.llm import kneser_ney
-from chartlab.llm.hashing import shingle_sets, word_hashes
+from chartlab.llm.hashing import CACHED_TEXT_BYTES, shingle_sets, word_hashes
 from chartlab.llm.minhash import Banding
 from chartlab.llm.ragged import Ragged, text_batches
 from chartlab.llm.stars import crowded_buckets
@@ -91,7 +92,7 @@ def _buckets(docs: DataFrame) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, _BATCH_BYTES):
-            sets = shingle_sets(word_hashes(pc.ascii_lower(batch["text"])), _SHINGLE_WIDTH)
+            sets = _shingle_sets(batch)
             filled = sets.sizes > 0
             keys = _BANDING.buckets(Ragged.of_sizes(sets.values, sets.sizes[filled]))
             keys += batch["language"].to_numpy()[filled, None]
@@ -104,6 +105,13 @@ def _buckets(docs: DataFrame) -> DataFrame:
     return texts.mapInArrow(sign, "doc_id bigint, size bigint, buckets array<bigint>")
 
 
+def _shingle_sets(batch: pa.RecordBatch) -> Ragged:
+    texts = (pc.ascii_lower(some["text"]) for some in text_batches([batch], CACHED_TEXT_BYTES))
+    sets = [shingle_sets(word_hashes(some), _SHINGLE_WIDTH) for some in texts]
+    sizes = np.concatenate([some.sizes for some in sets])
+    return Ragged.of_sizes(np.concatenate([some.values for some in sets]), sizes)
+
+
 def _quantiles(scores: DataFrame, quantile: float) -> DataFrame:
     """Each model's `quantile` and `spread` of log perplexity, from a histogram."""
     log_perplexity = F.round(F.log("perplexity"), 9).alias("value")
